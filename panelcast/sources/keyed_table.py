@@ -1,0 +1,103 @@
+"""A Parquet table with one row per key that takes inserts, replacements and deletions atomically."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelcast.operators.changes import latest_per_key
+from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder
+from panelcast.sources.writers import write_table
+
+_FULL, _CHANGES = "full", "changes"
+_VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_FULL}|{_CHANGES})")
+
+
+class KeyedTable:
+    """Stores a table as numbered folders: a full copy, followed by the sets of rows changed since.
+
+    A folder counts only once Spark has marked its write as finished, and is never written again. A job that
+    stops midway therefore leaves the old table or the new one. A merge writes just the changed rows; after
+    ``compact_after`` of them, the changes are folded into a new full copy to keep reads cheap.
+
+    Keys must not be null, and a table has one writer at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], compact_after: int = 32
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._keys = list(keys)
+        self._compact_after = compact_after
+        self._written: list[str] = []
+
+    def exists(self) -> bool:
+        return bool(self._live_versions())
+
+    def read(self) -> DataFrame:
+        """The table as of now; empty before the first write."""
+        return self._read(self._live_versions())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
+        replaced = self._live_versions()
+        self._write(rows.selectExpr(*self._schema.names), _FULL)
+        if replaced:
+            self._remove_own_versions(before=replaced[0])
+
+    def merge(self, changes: DataFrame, delete_if: Column | None = None) -> None:
+        """Insert or replace the rows of ``changes``, one per key; delete those for which ``delete_if`` holds."""
+        deleted = F.lit(False) if delete_if is None else delete_if
+        versions = self._live_versions()
+        if not versions:
+            self.replace(changes.where(~deleted))
+            return
+        self._write(changes.withColumn("_deleted", deleted).selectExpr(*self._schema.names, "_deleted"), _CHANGES)
+        if len(versions) >= self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into one plain Parquet folder."""
+        self.replace(self.read())
+
+    def _read(self, versions: Sequence[str]) -> DataFrame:
+        folders = [f"{self._path}/{version}" for version in versions]
+        rows = self._spark.read.schema(self._schema).parquet(*folders[:1])
+        if len(folders) <= 1:
+            return rows
+        change_schema = StructType(list(self._schema)).add("_deleted", "boolean")
+        changes = self._spark.read.schema(change_schema).parquet(*folders[1:])
+        untouched = rows.join(changes, self._keys, "left_anti")
+        if len(folders) > 2:
+            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = latest_per_key(changes, self._keys, order_by=["_file"])
+        changed = changes.where(~F.col("_deleted")).selectExpr(*self._schema.names)
+        return changed.unionByName(untouched)
+
+    def _all_versions(self) -> list[str]:
+        return [name for name in child_names(self._spark, self._path) if _VERSION_NAME.fullmatch(name)]
+
+    def _live_versions(self) -> list[str]:
+        """The last finished full copy and the finished change sets after it, oldest first."""
+        live = []
+        for version in reversed(self._all_versions()):
+            if is_complete(self._spark, f"{self._path}/{version}"):
+                live.insert(0, version)
+                if version.endswith(_FULL):
+                    break
+        return live
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        last = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._all_versions()), default=0)
+        version = f"{last + 1:010d}-{kind}"
+        write_table(rows, f"{self._path}/{version}")
+        self._written.append(version)
+
+    def _remove_own_versions(self, before: str) -> None:
+        """Free the outdated folders that this object wrote. The generation just replaced stays for its readers."""
+        while self._written[0] < before:
+            remove_own_folder(self._spark, f"{self._path}/{self._written.pop(0)}")
