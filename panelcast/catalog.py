@@ -12,7 +12,7 @@ from typing import TypeVar
 
 Function = TypeVar("Function", bound=Callable)
 
-_PACKAGES = ("panelcast.plans", "panelcast.streaming")
+PACKAGES = ("panelcast.plans", "panelcast.streaming")
 _queries: dict[str, Callable] = {}
 _jobs: dict[str, Callable] = {}
 
@@ -40,6 +40,6 @@ def jobs() -> dict[str, Callable]:
 
 
 def _import_modules() -> None:
-    for package in _PACKAGES:
+    for package in PACKAGES:
         for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
             importlib.import_module(f"{package}.{module.name}")
