@@ -10,7 +10,7 @@ from panelcast import catalog
 from panelcast.session import get_session
 from panelcast.sources.readers import INPUT_FORMATS, MissingColumnsError
 from panelcast.sources.writers import write_table
-from panelcast.streaming.runner import Pace
+from panelcast.streaming.runner import Intake
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,8 +37,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     function = catalog.jobs()[arguments.job]
     parameters = inspect.signature(function).parameters
     values = {name: value for name, value in vars(arguments).items() if name in parameters}
-    if "pace" in parameters:
-        function(spark, **values, pace=Pace(arguments.interval, arguments.files_per_batch)).wait()
+    if "intake" in parameters:
+        intake = Intake(arguments.stream_format, arguments.interval, arguments.files_per_batch)
+        function(spark, **values, intake=intake).wait()
     else:
         function(spark, **values)
 
@@ -46,7 +47,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = catalog.queries()[arguments.query](spark, arguments.data)
     if arguments.output:
-        write_table(result, arguments.output)
+        write_table(result, f"{arguments.output}/{arguments.query}")
     else:
         result.show(arguments.rows, truncate=False)
 
@@ -68,13 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[session], help="show or store the result of a query")
     query.add_argument("query", choices=catalog.queries(), metavar="QUERY")
     query.add_argument("--data", required=True, help="the folder that holds the input tables as <table>.parquet")
-    query.add_argument("--output", help="replace this folder with the result as Parquet, instead of showing it")
+    query.add_argument("--output", help="store the result as Parquet in OUTPUT/QUERY, instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
 def _add_job_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer a job's paths, input format, whole-number settings and pace as options."""
+    """Offer a job's paths, input format, whole-number settings and intake as options."""
     for name, parameter in inspect.signature(function).parameters.items():
         option = "--" + name.removesuffix("_path").replace("_", "-")
         if name.endswith("_path"):
@@ -83,7 +84,8 @@ def _add_job_options(parser: argparse.ArgumentParser, function: Callable) -> Non
             parser.add_argument(option, choices=INPUT_FORMATS, help="by default told from the file names")
         elif parameter.annotation is int:
             parser.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
-        elif name == "pace":
+        elif name == "intake":
+            parser.add_argument("--stream-format", choices=("parquet", "csv"), default="parquet")
             parser.add_argument("--interval", help='keep running, with a batch every "5 minutes", for example')
             parser.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
 

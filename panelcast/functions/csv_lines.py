@@ -1,12 +1,14 @@
-"""Validate and split CSV records that arrive as one text value per line."""
+"""Validate and split CSV records that arrive as one text value per line.
 
-from collections.abc import Sequence
+``from_csv`` does not serve here: it accepts stray quotes without a word, and alters some control characters.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# Possessive quantifiers keep the matches linear and off the stack, however long a field is.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r'[^,"]*+'
 
 
 def is_well_formed(line: Column, field_count: int) -> Column:
@@ -14,13 +16,17 @@ def is_well_formed(line: Column, field_count: int) -> Column:
 
     A field either has no comma or double quote, or is wrapped in double quotes with inner ones doubled.
     """
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}+\z")
+    field = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+    return line.rlike(rf"\A{field}(?:,{field}){{{field_count - 1}}}+\z")
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """The fields of a well-formed line as a struct of text, empty ones as null; null for any other line."""
-    # Spark's parser drops control characters from a quoted field at the very end of its input, so an empty
-    # field is appended to take that place.
-    schema = ", ".join(f"`{name}` string" for name in [*names, "_end"])
-    fields = F.from_csv(F.concat(line, F.lit(",")), schema, {"escape": '"'})
-    return F.when(is_well_formed(line, len(names)), fields)
+def split_fields(line: Column, field_count: int) -> Column:
+    """The fields of a well-formed line, to be read with :func:`field_text`; null for any other line."""
+    field = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+'
+    fields = F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1))
+    return F.when(is_well_formed(line, field_count), fields.otherwise(F.split(line, ",")))
+
+
+def field_text(fields: str, position: int) -> Column:
+    """One field, counted from 0, of the column that holds :func:`split_fields`. An empty field is null."""
+    return F.expr(f"""nullif(replace(get({fields}, {position}), '""', '"'), '')""")

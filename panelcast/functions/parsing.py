@@ -6,7 +6,7 @@ the exports mean, such as ``1f`` or ``0x1p3`` for a number.
 """
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,6 +18,8 @@ _DATE = rf"\A{_DAY}\z"
 _TIME = rf"\A{_DAY} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER_CHARACTERS = ".-0123456789+eE "
+# No exponent, and too few digits to overflow a double.
+_PLAIN_DECIMALS = r"\A[-.0-9]{0,308}+\z"
 _TRUE = r"(?i)\A *+(?:true|t|yes|y|1) *+\z"
 _FALSE = r"(?i)\A *+(?:false|f|no|n|0) *+\z"
 _MONTHS = [f"{month:02d}" for month in range(1, 13)]
@@ -66,15 +68,18 @@ def parse_number(text: Column) -> Column:
     return _finite(_decimal(text))
 
 
-def parse_numbers(texts: Column, truncated: bool = False) -> Column:
-    """:func:`parse_number`, and optionally :func:`truncate`, for every element of an array.
+def parse_numbers(names: Sequence[str], truncated: bool = False) -> Column:
+    """:func:`parse_number`, and optionally :func:`truncate`, for dozens of columns at once, as one array.
 
-    Use this for dozens of columns at once. One expression per column makes the generated Java method too
-    long for the JIT compiler, and the scan then takes three times as long.
+    Nearly every row holds only short, plain decimals. One match over all its texts shows that, and bare casts then
+    do. Checking each column in an expression of its own would also make the generated Java method too long for the
+    JIT compiler, and the scan three times as slow.
     """
-    if truncated:
-        return F.transform(texts, lambda text: truncate(_decimal(text)))
-    return F.transform(F.transform(texts, _decimal), _finite)
+    cast = "try_cast(try_cast(`{}` AS DOUBLE) AS INT)" if truncated else "try_cast(`{}` AS DOUBLE)"
+    unchecked = F.expr(f"array({', '.join(cast.format(name) for name in names)})")
+    texts = ", ".join(f"`{name}`" for name in names)
+    checked = F.transform(F.transform(F.expr(f"array({texts})"), _decimal), truncate if truncated else _finite)
+    return F.when(F.expr(f"concat({texts})").rlike(_PLAIN_DECIMALS), unchecked).otherwise(checked)
 
 
 def truncate(number: Column) -> Column:

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
 
+# Below this many rows, a task spends more time on being scheduled than on its trees.
+_MIN_ROWS_PER_TASK = 5_000
+
+# MLlib's bootstrap leaves a tree without any of n rows with chance e^-n, and such a tree predicts 0.
+_MIN_ROWS_TO_BOOTSTRAP = 25
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -29,21 +35,19 @@ class TreeEnsemble:
         train_rows, mean = train.agg(F.count("*"), F.avg(self.label)).first()
         if train_rows == 0:
             return FittedEnsemble(self, model=None, train_rows=0, baseline=None)
+        if train_rows == 1:
+            # MLlib takes no more bins than there are rows, and refuses a one-hot slot with only one bin.
+            train = train.union(train)
 
         encoder = feature_encoder(self.categories, self.numbers).fit(train)
-        # The learner reads its input several times before it caches a binned copy of its own.
-        examples = encoder.transform(train).select(FEATURES, self.label).persist()
-        try:
-            trees = self._learner().fit(examples)
-        finally:
-            examples.unpersist()
+        trees = self._learner(train_rows).fit(encoder.transform(_spread(train, train_rows)))
         return FittedEnsemble(self, PipelineModel([*encoder.stages, trees]), train_rows, mean)
 
-    def _learner(self) -> GBTRegressor | RandomForestRegressor:
+    def _learner(self, train_rows: int) -> GBTRegressor | RandomForestRegressor:
         shared = {"featuresCol": FEATURES, "labelCol": self.label, "maxDepth": self.max_depth, "seed": self.seed}
         if self.boosted:
             return GBTRegressor(maxIter=self.tree_cnt, lossType="squared", **shared)
-        return RandomForestRegressor(numTrees=self.tree_cnt, **shared)
+        return RandomForestRegressor(numTrees=self.tree_cnt, bootstrap=train_rows >= _MIN_ROWS_TO_BOOTSTRAP, **shared)
 
 
 @dataclass(frozen=True)
@@ -102,4 +106,17 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction``, or nulls if there is no model."""
     if model is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
-    return model.transform(rows).selectExpr(*rows.columns, "prediction")
+    scored = model.transform(rows)
+    return scored.drop(*set(scored.columns) - {*rows.columns, "prediction"})
+
+
+def _spread(train: DataFrame, row_cnt: int) -> DataFrame:
+    """Deal a training set that lies in far too few partitions over the cores.
+
+    Spark sizes partitions by bytes, but a row costs the learner a hundred times what it costs a scan. Sorting fixes
+    the order within the new partitions, so that a retried task draws the same bootstrap sample.
+    """
+    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
+    if tasks < 2 or tasks < 2 * train.rdd.getNumPartitions():
+        return train
+    return train.repartition(tasks).sortWithinPartitions(F.expr(f"xxhash64({', '.join(train.columns)})"))

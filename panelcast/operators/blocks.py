@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import shuffled
+
 SUMMARY_COLUMNS = ("p_last", "p_mean", "p_min", "p_max")
 
 # Values are added as whole millionths plus a remainder. For amounts with up to six decimals the remainder is 0
@@ -70,4 +72,4 @@ def attach_previous_block(rows: DataFrame, summaries: DataFrame, keys: Sequence[
     adaptive execution splits it.
     """
     previous = summaries.select(*keys, (F.col("block_index") + 1).alias("block_index"), *SUMMARY_COLUMNS)
-    return rows.join(previous, [*keys, "block_index"], "left")
+    return rows.join(shuffled(previous), [*keys, "block_index"], "left")

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import shuffled
+
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key in the given order.
@@ -21,7 +23,7 @@ def unapplied_changes(
     changes: DataFrame, applied: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """The latest change of each key, unless ``applied`` (one row per key) holds the same or a later one."""
-    known = applied.select(*keys, F.struct(*order_by).alias("_applied"))
+    known = shuffled(applied.select(*keys, F.struct(*order_by).alias("_applied")))
     is_news = F.col("_applied").isNull() | (F.struct(*order_by) > F.col("_applied"))
     return latest_per_key(changes, keys, order_by).join(known, list(keys), "left").where(is_news).drop("_applied")
 

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.grouping import attach_aggregate, with_group_totals
+from panelcast.operators.grouping import with_group_totals
+from panelcast.operators.joins import attach_aggregate
 from panelcast.sources.workspace import checkpoint
 
 # A task joins up at most about this many links at a time, which takes some 200 MB.

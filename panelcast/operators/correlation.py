@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import DECIMALS, array_sum, dot, pearson, rounded
 from panelcast.operators.grouping import with_group_totals
+from panelcast.operators.joins import shuffled
 from panelcast.operators.projection import with_columns_once
 from panelcast.operators.ranking import top_k_per_group
 from panelcast.sources.workspace import checkpoint
@@ -59,7 +60,7 @@ def correlated_pairs(
     corr = dot(F.col("a.deviations"), F.col("b.deviations")) / F.sqrt(F.col("a.spread") * F.col("b.spread"))
     pairs = (
         side("a", "b")
-        .join(side("b", "a"), ["tile_a", "tile_b"])
+        .join(shuffled(side("b", "a")), ["tile_a", "tile_b"])
         .where(F.col("a.order") < F.col("b.order"))
         .select(F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b"), rounded(corr).alias("corr"))
     )

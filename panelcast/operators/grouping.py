@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import attach_aggregate
+
 
 def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:
     """The number of rows of each key, in a column called ``name``."""
@@ -30,12 +32,3 @@ def with_group_totals(rows: DataFrame, groups: Sequence[str], **totals: Column)
     """
     per_group = rows.groupBy(*groups).agg(*(total.alias(name) for name, total in totals.items()))
     return attach_aggregate(rows, per_group, groups)
-
-
-def attach_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that was grouped by ``keys``, in such a way that Spark can split a crowded key.
-
-    Adaptive execution broadcasts the aggregate if its measured size allows. Otherwise it splits skewed
-    partitions, but only when both sides come straight from a shuffle, which the rebalance ensures.
-    """
-    return rows.join(aggregate.hint("rebalance"), list(keys), "left")

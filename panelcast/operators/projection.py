@@ -1,6 +1,6 @@
 """Turn raw text columns into typed ones, paying for each conversion once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, so "parse, then
     keep the readable rows" would parse everything twice. It does not push a filter through the generator
-    that made the column, and a one-row generator stays inside whole-stage code generation. Filters on all
-    other columns still reach the scan.
+    that made a column, so the new columns pass through a one-row generator. That costs next to nothing, and
+    filters on all other columns still reach the scan.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, _one_row_generator(columns))
+    added = ", ".join(f"`{name}`" for name in columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({added})", f"inline(array(struct({added})))")
 
 
 def has_no_null(names: Sequence[str]) -> Column:
@@ -30,8 +30,4 @@ def drop_incomplete(rows: DataFrame, names: Sequence[str] | None = None) -> Data
 
 def select_readable(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """Select existing columns by name and new ones by keyword, from the rows in which none of them is null."""
-    return drop_incomplete(rows.select(*names, _one_row_generator(columns)))
-
-
-def _one_row_generator(columns: Mapping[str, Column]) -> Column:
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return drop_incomplete(with_columns_once(rows, **columns).select(*names, *columns))

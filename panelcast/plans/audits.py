@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import query
-from panelcast.functions.parsing import is_digits, parse_flag, parse_int
+from panelcast.functions.parsing import is_digits, parse_flag, parse_int, parse_numbers
 from panelcast.operators.projection import drop_incomplete, has_no_null, with_columns_once
-from panelcast.plans.bars import BLOCK_SIZE, MEASURES, bar_month, bar_year, number_array, with_numeric_profit
+from panelcast.plans.bars import BLOCK_SIZE, MEASURES, bar_month, bar_year, with_numeric_profit
 from panelcast.plans.incidents import occurred_day, received_day, stored_year
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, Table
@@ -54,7 +54,7 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         "side": F.col("side"),
         **{name: F.get("measures", position) for position, name in enumerate(MEASURES)},
     }
-    return column_quality(with_columns_once(bars, measures=number_array(MEASURES)), TRADE_BARS, readings)
+    return column_quality(with_columns_once(bars, measures=parse_numbers(MEASURES)), TRADE_BARS, readings)
 
 
 def repeated_cases(incidents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import query
-from panelcast.functions.parsing import parse_number, truncate
+from panelcast.functions.parsing import parse_number, parse_numbers, truncate
 from panelcast.functions.statistics import rounded
 from panelcast.operators.blocks import (
     SUMMARY_COLUMNS,
@@ -19,16 +19,7 @@ from panelcast.operators.comoments import comoments
 from panelcast.operators.projection import drop_incomplete, with_columns_once
 from panelcast.operators.sequences import Reach, path_summaries, with_range_aggregates
 from panelcast.operators.sketches import quantile_cuts
-from panelcast.plans.bars import (
-    BLOCK_SIZE,
-    MEASURES,
-    bar_month,
-    bar_year,
-    kept_bars,
-    number_array,
-    profit_paths,
-    signal_columns,
-)
+from panelcast.plans.bars import BLOCK_SIZE, MEASURES, bar_month, bar_year, kept_bars, profit_paths, signal_columns
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import SIGNALS, TRADE_BARS
 
@@ -57,7 +48,7 @@ def own_features(kept: DataFrame, size: int = BLOCK_SIZE, truncated: bool = True
     later = kept.where(F.col("bar_num") > size).withColumn("block_index", block_index(F.col("bar_num"), size))
     # The dates are parsed first, so that a filter on them spares the far greater cost of the signals.
     dated = with_columns_once(later, year=bar_year(), month=bar_month())
-    typed = with_columns_once(dated, signals=number_array(SIGNALS, truncated))
+    typed = with_columns_once(dated, signals=parse_numbers(SIGNALS, truncated))
     return typed.select("trade_id", "block_index", "bar_num", "year", "month", "signals", "profit")
 
 
@@ -113,7 +104,7 @@ def trade_summaries(bars: DataFrame) -> DataFrame:
 
 def signal_correlations(bars: DataFrame) -> DataFrame:
     """The correlation of every two of profit and the signals, over the complete bars in which all are readable."""
-    parsed = with_columns_once(drop_incomplete(bars, TRADE_BARS.columns), values=number_array(MEASURES))
+    parsed = with_columns_once(drop_incomplete(bars, TRADE_BARS.columns), values=parse_numbers(MEASURES))
     readable = parsed.where(~F.exists("values", lambda value: value.isNull()))
     # An aggregate without groups yields its row even if no bar is readable.
     matrix = comoments(readable, F.col("values")).agg(
@@ -135,7 +126,7 @@ def signal_correlations(bars: DataFrame) -> DataFrame:
 
 def measure_quantiles(bars: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
     """Approximate cut points that divide the readable values of profit and of each signal into equal ``bins``."""
-    values = bars.select(F.posexplode(number_array(MEASURES)).alias("measure", "value"))
+    values = bars.select(F.posexplode(parse_numbers(MEASURES)).alias("measure", "value"))
     name = F.get(F.lit(list(MEASURES)), "measure").alias("column_name")
     return quantile_cuts(values, ["measure"], "value", bins).select(name, "cut_no", "value_cnt", "cut_value")
 

@@ -1,11 +1,9 @@
 """How the text of a trade bar is read. Batch and streaming jobs share these rules."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.parsing import parse_int, parse_number, parse_numbers
+from panelcast.functions.parsing import parse_int, parse_number
 from panelcast.operators.projection import drop_incomplete, with_columns_once
 from panelcast.sources.schemas import SIGNALS, TRADE_BARS
 
@@ -23,13 +21,8 @@ def bar_month() -> Column:
     return parse_int(F.col("time_stamp").substr(6, 2))
 
 
-def number_array(names: Sequence[str], truncated: bool = False) -> Column:
-    """The named text columns as one array of numbers, with null for each unreadable one."""
-    return parse_numbers(F.expr(f"array({', '.join(names)})"), truncated)
-
-
 def signal_columns(array: str) -> list[str]:
-    """SQL expressions that spread a :func:`number_array` of the signals over columns again."""
+    """SQL expressions that spread an array of the signals over columns again."""
     return [f"get({array}, {position}) AS {name}" for position, name in enumerate(SIGNALS)]
 
 

@@ -19,6 +19,7 @@ from panelcast.operators.projection import drop_incomplete
 from panelcast.plans.incidents import in_years
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import INCIDENTS
+from panelcast.sources.workspace import checkpoint
 
 
 class Eras(NamedTuple):
@@ -77,7 +78,7 @@ def era_shifts(
 ) -> DataFrame:
     """For each ``member`` of each ``dimension``, test whether its share of incidents differs between the eras."""
     labelled = in_years(incidents, eras.years).withColumn("era", eras.label("year"))
-    counts = (
+    counts = checkpoint(
         drop_incomplete(labelled.unpivot("era", list(dimensions), "dimension", "member"), ["member"])
         .groupBy("dimension", "member")
         .agg(F.count_if(F.col("era") == "A").alias("count_a"), F.count_if(F.col("era") == "B").alias("count_b"))

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.functions.csv_lines import split_fields
+from panelcast.functions.csv_lines import field_text, split_fields
 from panelcast.functions.parsing import is_digits, parse_flag, parse_int, parse_time
 from panelcast.operators.projection import with_columns_once
-from panelcast.sources.readers import read_table
+from panelcast.sources.readers import read_lines
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENTS
 from panelcast.sources.workspace import new_folder
 from panelcast.sources.writers import write_table
 
 OK, HEADER, MALFORMED, BAD_ID = "ok", "header", "malformed", "bad_id"
 
+LINES_TABLE = "classified_lines"
+
 # Any 18 digits fit into 64 bits.
 _MAX_ID_DIGITS = 18
 
@@ -29,20 +31,10 @@ _FIELD_READERS = {
 }
 
 
-def equals_first_line(lines: DataFrame) -> Column:
-    """Whether a line repeats the one with the lowest id, which is the export's header.
-
-    Looking that line up by its id lets Parquet skip the text of all other row groups.
-    """
-    first_id = lines.agg(F.min("line_id")).first()[0]
-    header = lines.where(F.col("line_id") == first_id).agg(F.min("line_text")).first()[0]
-    return F.col("line_text") == header
-
-
-def raw_records(lines: DataFrame) -> DataFrame:
+def raw_records(lines: DataFrame, header: str | None) -> DataFrame:
     """The well-formed lines other than headers, as a table of incidents in which every column is text."""
-    records = _with_record(lines.where(~equals_first_line(lines))).where(F.col("record").isNotNull())
-    return records.selectExpr(*(f"record.{name}" for name in INCIDENTS.columns))
+    split = _with_fields(lines.where(F.col("line_text") != header)).where(F.col("fields").isNotNull())
+    return split.select(*_incident_columns())
 
 
 def classify_lines(lines: DataFrame, is_header: Column) -> DataFrame:
@@ -53,16 +45,16 @@ def classify_lines(lines: DataFrame, is_header: Column) -> DataFrame:
     """
     status = (
         F.when(is_header, HEADER)
-        .when(F.col("record").isNull(), MALFORMED)
-        .when(is_digits(F.col("record.incident_id"), _MAX_ID_DIGITS), OK)
+        .when(F.col("fields").isNull(), MALFORMED)
+        .when(is_digits(field_text("fields", 0), _MAX_ID_DIGITS), OK)
         .otherwise(BAD_ID)
     )
     is_ok = F.col("status") == OK
     return (
-        _with_record(lines)
+        _with_fields(lines)
         .withColumn("status", status)
-        .withColumns({"line_text": F.when(~is_ok, F.col("line_text")), "record": F.when(is_ok, F.col("record"))})
-        .selectExpr(*INCIDENT_LINES.columns, "status", *(f"record.{name}" for name in INCIDENTS.columns))
+        .withColumns({"line_text": F.when(~is_ok, F.col("line_text")), "fields": F.when(is_ok, F.col("fields"))})
+        .select(*INCIDENT_LINES.columns, "status", *_incident_columns())
         .withColumns({name: read(F.col(name)) for name, read in _FIELD_READERS.items()})
     )
 
@@ -78,21 +70,25 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return rejected.select(*INCIDENT_LINES.columns, F.col("status").alias("reason"))
 
 
-def _with_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the 19 fields of a well-formed line as text, null for any other line."""
-    return with_columns_once(lines, record=split_fields(F.col("line_text"), INCIDENTS.columns))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return with_columns_once(lines, fields=split_fields(F.col("line_text"), len(INCIDENTS.columns)))
+
+
+def _incident_columns() -> list[Column]:
+    return [field_text("fields", position).alias(name) for position, name in enumerate(INCIDENTS.columns)]
 
 
 @job
 def ingest_lines(spark: SparkSession, lines_path: str, output_path: str, input_format: str | None = None) -> DataFrame:
     """Load raw export lines into a typed table, and quarantine the bad ones.
 
-    The output is partitioned by status, so one parse and one commit fill the typed table (``status=ok``) and the
-    quarantine (``status=malformed`` and ``status=bad_id``). A rerun replaces both. Returns all stored lines;
+    ``classified_lines`` is partitioned by status, so one parse and one commit fill the typed table (``status=ok``)
+    and the quarantine (``status=malformed`` and ``status=bad_id``). A rerun replaces both. Returns all stored lines;
     :func:`loaded_incidents` and :func:`quarantined_lines` read only their own partitions of them.
     """
-    lines = read_table(spark, lines_path, INCIDENT_LINES, input_format)
-    return write_table(classify_lines(lines, equals_first_line(lines)), output_path, ["status"], rebalance=False)
+    lines, header = read_lines(spark, lines_path, input_format)
+    classified = classify_lines(lines, F.col("line_text") == header)
+    return write_table(classified, f"{output_path}/{LINES_TABLE}", ["status"], rebalance=False)
 
 
 @query

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.functions.parsing import parse_flag, parse_int, parse_number, truncate
+from panelcast.functions.parsing import parse_flag, parse_int, parse_number, parse_numbers, truncate
 from panelcast.functions.weeks import iso_year
 from panelcast.operators.projection import drop_incomplete, has_no_null, with_columns_once
-from panelcast.plans.bars import kept_bars, number_array, signal_columns
+from panelcast.plans.bars import kept_bars, signal_columns
 from panelcast.plans.incidents import CELL_INPUTS, occurred_time, received_day, stored_year, violent_flag
 from panelcast.plans.locations import block_prefix
 from panelcast.sources.readers import read_csv, read_table
@@ -38,7 +38,7 @@ def typed_incidents(incidents: DataFrame) -> DataFrame:
 
 def typed_bars(bars: DataFrame) -> DataFrame:
     """The kept bars with numeric columns and their ``period``. An unreadable signal becomes null."""
-    typed = with_columns_once(kept_bars(bars), signals=number_array(SIGNALS))
+    typed = with_columns_once(kept_bars(bars), signals=parse_numbers(SIGNALS))
     numeric = typed.selectExpr("trade_id", "bar_num", "time_stamp", "side", "profit", *signal_columns("signals"))
     return numeric.withColumn("period", _bar_period())
 
@@ -90,28 +90,28 @@ def _bar_period() -> Column:
 def load_incidents(
     spark: SparkSession, incidents_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Replace the typed incident table, partitioned by year. Rows without a year have a partition of their own."""
+    """Replace the table ``typed_incidents``, partitioned by year. Rows without a year have a partition of their own."""
     needed = ["incident_id", "block", "arrest", *CELL_INPUTS]
     incidents = read_table(spark, incidents_path, INCIDENTS, input_format, needed)
-    return write_table(typed_incidents(incidents), output_path, ["year"])
+    return write_table(typed_incidents(incidents), f"{output_path}/typed_incidents", ["year"])
 
 
 @job
 def load_bars(spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None) -> DataFrame:
-    """Replace the typed table ``bars``, partitioned by month, and its ``quarantine``; return their control totals."""
+    """Replace ``typed_bars``, partitioned by month, and ``quarantined_bars``; return their control totals."""
     bars = read_table(spark, bars_path, TRADE_BARS, input_format)
-    loaded = write_table(typed_bars(bars), f"{output_path}/bars", ["period"])
-    return reconcile_bars(loaded, write_table(rejected_bars(bars), f"{output_path}/quarantine"))
+    loaded = write_table(typed_bars(bars), f"{output_path}/typed_bars", ["period"])
+    return reconcile_bars(loaded, write_table(rejected_bars(bars), f"{output_path}/quarantined_bars"))
 
 
 @job
 def load_requests(
     spark: SparkSession, requests_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Replace the ``register`` of vacant-building requests and its ``quarantine``; return the register."""
+    """Replace the tables ``request_register`` and ``quarantined_requests``; return the register."""
     requests = read_table(spark, requests_path, SERVICE_REQUESTS, input_format)
-    write_table(rejected_requests(requests), f"{output_path}/quarantine")
-    return write_table(request_register(requests), f"{output_path}/register")
+    write_table(rejected_requests(requests), f"{output_path}/quarantined_requests")
+    return write_table(request_register(requests), f"{output_path}/request_register")
 
 
 @job
@@ -122,15 +122,16 @@ def export_incidents(
     input_format: str | None = None,
     last_history_year: int = 2017,
 ) -> DataFrame:
-    """Publish incidents as headered CSV: the history replaces the folder, and all other rows are appended.
+    """Write headered CSV to ``published_incidents``: the history replaces it, and all other rows are appended.
 
     Returns the folder as it reads back, which equals the input except that empty text has become null.
     """
     incidents = read_table(spark, incidents_path, INCIDENTS, input_format)
     is_history = F.coalesce(stored_year() <= last_history_year, F.lit(False))
-    write_csv(incidents.where(is_history), output_path, mode="overwrite")
-    write_csv(incidents.where(~is_history), output_path, mode="append")
-    return read_csv(spark, output_path, INCIDENTS.schema, multiline=True)
+    folder = f"{output_path}/published_incidents"
+    write_csv(incidents.where(is_history), folder, mode="overwrite")
+    write_csv(incidents.where(~is_history), folder, mode="append")
+    return read_csv(spark, folder, INCIDENTS.schema, multiline=True)
 
 
 @query

@@ -132,13 +132,13 @@ def incidents_near_requests(incidents: DataFrame, requests: DataFrame, days: int
 def store_block_sketches(
     spark: SparkSession, incidents_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Store a combinable sketch of the distinct blocks of every district and year.
+    """Store a combinable sketch of the distinct blocks of every district and year, as ``block_sketches``.
 
     Returns the estimates per year and for the period ``all``, both taken from the stored sketches alone.
     """
     incidents = read_table(spark, incidents_path, INCIDENTS, input_format, ["district", "block", "incident_year"])
     located = select_readable(incidents, "district", "block", year=stored_year())
-    stored = write_table(distinct_sketches(located, ["district", "year"], "block"), output_path)
+    stored = write_table(distinct_sketches(located, ["district", "year"], "block"), f"{output_path}/block_sketches")
     periods = stored.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
     return estimate_distinct(periods, ["district", "period"]).toDF("district", "period", "incident_cnt", "est_blocks")
 

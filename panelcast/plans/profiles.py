@@ -73,10 +73,10 @@ def daily_rhythm_clusters(incidents: DataFrame, k: int = 4, min_incidents: int =
 def publish_monthly_profile(
     spark: SparkSession, incidents_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Write the average number of incidents in each calendar month as CSV, in month order."""
+    """Write the average number of incidents in each calendar month to the CSV table ``monthly_profile``, in order."""
     incidents = read_table(spark, incidents_path, INCIDENTS, input_format, ["occurred_at", "incident_year"])
     profile = checkpoint(monthly_profile(incidents).select("month", "avg_count"))
-    write_ordered_csv(profile, output_path, ["month"])
+    write_ordered_csv(profile, f"{output_path}/monthly_profile", ["month"])
     return profile
 
 
@@ -84,12 +84,12 @@ def publish_monthly_profile(
 def publish_arrest_profiles(
     spark: SparkSession, incidents_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Write average yearly arrests as the CSV tables ``hour``, ``weekday`` and ``month``, each in bucket order."""
+    """Write average yearly arrests to the ordered CSV tables ``arrests_by_hour``, ``_weekday`` and ``_month``."""
     incidents = read_table(spark, incidents_path, INCIDENTS, input_format, ["occurred_at", "incident_year", "arrest"])
     profiles = checkpoint(arrest_profiles(incidents))
     for name in ARREST_BUCKETS:
         chart = profiles.where(F.col("profile") == name).select(F.col("bucket").alias(name), "avg_count")
-        write_ordered_csv(chart, f"{output_path}/{name}", [name])
+        write_ordered_csv(chart, f"{output_path}/arrests_by_{name}", [name])
     return profiles
 
 

@@ -12,7 +12,7 @@ from panelcast.plans.incidents import stored_year
 from panelcast.plans.locations import RECENT_YEARS, TOP_SIZE, block_prefix, rank_prefixes
 from panelcast.plans.yearly import BEAT_YEARS, of_numbered_beats, rank_beat_pairs
 from panelcast.session import map_concurrently
-from panelcast.sources.readers import literal_table, read_table
+from panelcast.sources.readers import literal_table, read_lines
 from panelcast.sources.schemas import INCIDENT_LINES
 from panelcast.sources.workspace import checkpoint, new_folder
 from panelcast.sources.writers import write_report
@@ -86,7 +86,7 @@ def publish_statistics_reports(
     The lines are parsed once for all three, and a rerun replaces them. Returns the reports' entries as
     ``(report, line_no, label, value)``.
     """
-    counts = checkpoint(_tally(raw_records(read_table(spark, lines_path, INCIDENT_LINES, input_format))))
+    counts = checkpoint(_tally(raw_records(*read_lines(spark, lines_path, input_format))))
 
     def publish(report: str) -> DataFrame:
         build_entries, titles = _REPORTS[report]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
 from panelcast.operators.changes import unapplied_changes
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.plans.incidents import CELL, CELL_INPUTS, incident_cells
 from panelcast.plans.weekly_features import CELL_COUNTS_SCHEMA, cell_counts
 from panelcast.sources.keyed_table import KeyedTable
@@ -83,7 +84,7 @@ def refresh_weekly_counts(
 
     feed = IncidentStore(spark, f"{output_path}/updates")
     feed.apply(read_table(spark, updates_path, INCIDENT_UPDATES, input_format))
-    replaced = export.join(feed.applied(), "incident_id", "left_semi")
+    replaced = export.join(broadcast_if_small(feed.applied().select("incident_id")), "incident_id", "left_semi")
 
     terms = [
         counts.read().selectExpr(*CELL, "incident_cnt AS old_cnt", "0 AS new_cnt"),

@@ -117,8 +117,9 @@ def evaluate_weekly_forecast(
     requests = read_table(spark, requests_path, SERVICE_REQUESTS, input_format, REQUEST_INPUTS)
     scores = evaluate_segments(forecast_features(incidents, requests))
     sentence = "Mean squared error for %s incidents: %s on %d test rows (the training mean scores %s)"
-    line = F.format_string(sentence, "segment", "mse", "test_rows", "baseline_mse")
-    write_report(scores.withColumn("line", line), output_path, ["segment"])
+    error, baseline = (F.coalesce(F.col(name).cast("string"), F.lit("undefined")) for name in ("mse", "baseline_mse"))
+    line = F.format_string(sentence, "segment", error, "test_rows", baseline)
+    write_report(scores.withColumn("line", line), f"{output_path}/forecast_errors", ["segment"])
     return scores
 
 

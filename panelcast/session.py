@@ -13,10 +13,17 @@ Result = TypeVar("Result")
 PARALLELISM_SETTING = "spark.panelcast.parallelism"
 _DEFAULT_PARALLELISM = 8
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. The library itself works in any session."""
-    builder = SparkSession.builder.appName("panelcast").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("panelcast").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.changes import latest_per_key
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder
 from panelcast.sources.writers import write_table
 
@@ -71,7 +72,7 @@ class KeyedTable:
             return rows
         change_schema = StructType(list(self._schema)).add("_deleted", "boolean")
         changes = self._spark.read.schema(change_schema).parquet(*folders[1:])
-        untouched = rows.join(changes, self._keys, "left_anti")
+        untouched = rows.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "left_anti")
         if len(folders) > 2:
             changes = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = latest_per_key(changes, self._keys, order_by=["_file"])

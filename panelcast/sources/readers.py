@@ -2,21 +2,20 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.sources.filesystem import first_data_file
 from panelcast.sources.schemas import INCIDENT_LINES, Table
-from panelcast.sources.workspace import checkpoint
 
-INPUT_FORMATS = ("parquet", "csv", "multiline-csv", "text")
+INPUT_FORMATS = ("parquet", "csv", "multiline-csv")
 
-# At three numbers per split, this many splits (250 TB of text) make a broadcast of about 100 MB.
-_MAX_BROADCAST_SPLITS = 2_000_000
+_IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
 
 
 class MissingColumnsError(ValueError):
@@ -37,19 +36,17 @@ def read_table(
 ) -> DataFrame:
     """Read ``columns`` (by default all) of an input table, and stop if any of them is missing.
 
-    Without ``input_format``, ``.parquet`` files are read as Parquet, and all others as headered CSV, or as
-    plain text for the table of raw lines. Large CSV files are split between tasks, so a record must not span
-    lines; ``multiline-csv`` lifts that rule at the price of one task per file.
+    Without ``input_format``, ``.parquet`` files are read as Parquet, and all others as headered CSV. Large CSV files
+    are split between tasks, so a record must not span lines; ``multiline-csv`` lifts that rule at the price of one
+    task per file.
     """
-    match input_format or _detect_format(spark, path, table):
+    match input_format or _detect_format(spark, path):
         case "parquet":
             rows = spark.read.parquet(path)
         case "csv":
             rows = _read_export(spark, path, table, multiline=False)
         case "multiline-csv":
             rows = _read_export(spark, path, table, multiline=True)
-        case "text":
-            rows = read_lines(spark, path)
         case unknown:
             raise ValueError(f"Unknown input format {unknown!r}; choose from {', '.join(INPUT_FORMATS)}.")
 
@@ -65,31 +62,27 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     return spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=multiline)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(line_id, file_name, line_text)``, numbered from 1 in reading order.
+def read_lines(spark: SparkSession, path: str, input_format: str | None = None) -> tuple[DataFrame, str | None]:
+    """Read raw lines as ``(line_id, file_name, line_text)``, and find the text of the first of them.
 
-    Files go in order of their paths. A first pass counts the lines of every file split; the running total
-    of those counts then numbers the lines where they lie, so the text itself is never shuffled.
+    In a Parquet table the first line has the lowest id. Among text files it opens the first file by path; their
+    lines get ids that are unique, but neither consecutive nor the same in every run. Either way the first line is
+    found without reading the text of all the others.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line_text"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.xxhash64("_metadata.file_path").alias("file_key"),
-        F.monotonically_increasing_id().alias("scan_id"),
-    )
-    so_far = Window.orderBy("file_path", "file_block_start")
-    shifts = checkpoint(
-        lines.groupBy("file_path", "file_key", "file_block_start")
-        .agg(F.count("*").alias("line_cnt"), F.max("scan_id").alias("last_id"))
-        .select("file_key", "file_block_start", (F.sum("line_cnt").over(so_far) - F.col("last_id")).alias("shift"))
-    )
-    if shifts.count() <= _MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, ["file_key", "file_block_start"]).select(
-        (F.col("scan_id") + F.col("shift")).alias("line_id"), "file_name", "line_text"
-    )
+    if (input_format or _detect_format(spark, path)) == "parquet":
+        lines = read_table(spark, path, INCIDENT_LINES, "parquet")
+        first_id = lines.agg(F.min("line_id")).first()[0]
+        return lines, lines.where(F.col("line_id") == first_id).agg(F.min("line_text")).first()[0]
+
+    text = spark.read.text(path)
+    openings = (spark.read.text(unquote(file)).where(_IN_FIRST_SPLIT).first() for file in sorted(text.inputFiles()))
+    first_line = next((opening.value for opening in openings if opening), None)
+    return as_lines(text, F.monotonically_increasing_id()), first_line
+
+
+def as_lines(text: DataFrame, line_id: Column) -> DataFrame:
+    """What Spark's text source reads, in the columns of the table of raw lines."""
+    return text.select(line_id.cast("bigint"), "_metadata.file_name", "value").toDF(*INCIDENT_LINES.columns)
 
 
 def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str | StructType) -> DataFrame:
@@ -101,10 +94,10 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
 
 
-def _detect_format(spark: SparkSession, path: str, table: Table) -> str:
+def _detect_format(spark: SparkSession, path: str) -> str:
     if path.rstrip("/").endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet"):
         return "parquet"
-    return "text" if table is INCIDENT_LINES else "csv"
+    return "csv"
 
 
 def _read_export(spark: SparkSession, path: str, table: Table, multiline: bool) -> DataFrame:

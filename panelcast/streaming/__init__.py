@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep the batch results current as Parquet files arrive.
+"""Structured Streaming jobs that keep the batch results current as files arrive.
 
 Incidents are entered up to years late, and every row must count, so no job sets a watermark. Each one keeps its
 checkpoint beside its output: start it again on the same output and it resumes where it stopped.

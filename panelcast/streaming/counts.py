@@ -15,29 +15,31 @@ from panelcast.plans.weekly_features import LAGS, attach_request_counts, cell_co
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
 from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Pace, for_each_batch, keep_current, read_stream
+from panelcast.streaming.runner import LiveResult, Intake, for_each_batch, keep_current, read_stream
 
 
 @job
 def follow_weekly_panel(
-    spark: SparkSession, incidents_path: str, requests_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession, incidents_path: str, requests_path: str, output_path: str, intake: Intake = Intake()
 ) -> LiveResult:
     """Keep the weekly beat counts and the city's weekly request count current, from two streams.
 
     They are stored apart and joined when read, so neither stream waits for the other, and a late request changes
     one stored row instead of one per beat.
     """
-    incidents = read_stream(spark, incidents_path, INCIDENTS, pace)
-    requests = read_stream(spark, requests_path, SERVICE_REQUESTS, pace)
-    cells = keep_current(cell_counts(incidents), CELL, f"{output_path}/incidents", pace)
-    calls = keep_current(request_counts(requests), YEAR_WEEK, f"{output_path}/requests", pace)
+    incidents = read_stream(spark, incidents_path, INCIDENTS, intake)
+    requests = read_stream(spark, requests_path, SERVICE_REQUESTS, intake)
+    cells = keep_current(cell_counts(incidents), CELL, f"{output_path}/incidents", intake)
+    calls = keep_current(request_counts(requests), YEAR_WEEK, f"{output_path}/requests", intake)
     return LiveResult([*cells.streams, *calls.streams], lambda: attach_request_counts(cells.read(), calls.read()))
 
 
 @job
-def follow_arrest_hours(spark: SparkSession, incidents_path: str, output_path: str, pace: Pace = Pace()) -> LiveResult:
+def follow_arrest_hours(
+    spark: SparkSession, incidents_path: str, output_path: str, intake: Intake = Intake()
+) -> LiveResult:
     """Keep the profile of arrests by hour current. The state is just 24 counts per year."""
-    arrested = arrests(read_stream(spark, incidents_path, INCIDENTS, pace))
+    arrested = arrests(read_stream(spark, incidents_path, INCIDENTS, intake))
     counts = count_by(arrested, [F.hour("time").alias("hour"), "year"], "n")
     schema = "hour int, arrest_cnt bigint, year_cnt bigint, avg_count double"
     table = KeyedTable(spark, f"{output_path}/table", schema, ["hour"])
@@ -45,19 +47,19 @@ def follow_arrest_hours(spark: SparkSession, incidents_path: str, output_path: s
     def refresh(all_counts: DataFrame) -> None:
         table.replace(seasonal_profile(all_counts, ["hour"], "n").withColumnRenamed("total_cnt", "arrest_cnt"))
 
-    return LiveResult([for_each_batch(counts, refresh, output_path, pace, mode="complete")], table.read)
+    return LiveResult([for_each_batch(counts, refresh, output_path, intake, mode="complete")], table.read)
 
 
 @job
 def follow_top_blocks(
-    spark: SparkSession, incidents_path: str, output_path: str, k: int = TOP_SIZE, pace: Pace = Pace()
+    spark: SparkSession, incidents_path: str, output_path: str, k: int = TOP_SIZE, intake: Intake = Intake()
 ) -> LiveResult:
     """Keep each year's ``k`` busiest blocks current.
 
     The state holds the full count of every block. Counts only rise, so the new leaders are always among the old
     ones and the blocks that a batch touched; the other blocks are not read again.
     """
-    located = select_readable(read_stream(spark, incidents_path, INCIDENTS, pace), "block", year=stored_year())
+    located = select_readable(read_stream(spark, incidents_path, INCIDENTS, intake), "block", year=stored_year())
     counts = count_by(located, ["year", "block"], "incident_cnt")
     schema = "year int, rank int, block string, incident_cnt bigint"
     table = KeyedTable(spark, f"{output_path}/table", schema, ["year", "rank"])
@@ -67,28 +69,28 @@ def follow_top_blocks(
         latest = contenders.groupBy("year", "block").agg(F.max("incident_cnt").alias("incident_cnt"))
         table.replace(rank_blocks(latest, "year", k))
 
-    return LiveResult([for_each_batch(counts, refresh, output_path, pace)], table.read)
+    return LiveResult([for_each_batch(counts, refresh, output_path, intake)], table.read)
 
 
 @job
 def follow_rolling_counts(
-    spark: SparkSession, incidents_path: str, output_path: str, weeks: int = LAGS, pace: Pace = Pace()
+    spark: SparkSession, incidents_path: str, output_path: str, weeks: int = LAGS, intake: Intake = Intake()
 ) -> LiveResult:
     """Keep each beat's counts current over windows of ``weeks`` weeks, of which one starts on every Monday."""
-    counts = incidents_per_week(read_stream(spark, incidents_path, INCIDENTS, pace), window_weeks=weeks)
+    counts = incidents_per_week(read_stream(spark, incidents_path, INCIDENTS, intake), window_weeks=weeks)
     monday = week_start(F.col("week_index"))
     windows = counts.select("beat", monday.alias("window_start"), "incident_cnt", "violent_cnt")
-    return keep_current(windows, ["beat", "window_start"], output_path, pace)
+    return keep_current(windows, ["beat", "window_start"], output_path, intake)
 
 
 @job
 def follow_distinct_requests(
-    spark: SparkSession, requests_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession, requests_path: str, output_path: str, intake: Intake = Intake()
 ) -> LiveResult:
     """Keep the weekly count of calls current. A request number counts once per day, however often it is delivered."""
-    calls = drop_nearby_copies(dated_requests(read_stream(spark, requests_path, SERVICE_REQUESTS, pace)))
+    calls = drop_nearby_copies(dated_requests(read_stream(spark, requests_path, SERVICE_REQUESTS, intake)))
     weekly = count_by(calls.dropDuplicates(), year_and_week("day"), "call_cnt")
-    return keep_current(weekly, YEAR_WEEK, output_path, pace)
+    return keep_current(weekly, YEAR_WEEK, output_path, intake)
 
 
 @query

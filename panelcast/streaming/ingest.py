@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.plans.export_lines import BAD_ID, HEADER, MALFORMED, OK, classify_lines
+from panelcast.plans.export_lines import BAD_ID, HEADER, LINES_TABLE, MALFORMED, OK, classify_lines
 from panelcast.plans.updates import IncidentStore
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS
 from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Pace, for_each_batch, read_stream, start
+from panelcast.streaming.runner import LiveResult, Intake, for_each_batch, read_stream, start
 
 # A stream has no first line to compare with, so it knows a header by its start.
 HEADER_START = "ID,"
@@ -27,17 +27,19 @@ def file_totals(classified: DataFrame) -> DataFrame:
 
 
 @job
-def follow_export_lines(spark: SparkSession, lines_path: str, output_path: str, pace: Pace = Pace()) -> LiveResult:
+def follow_export_lines(
+    spark: SparkSession, lines_path: str, output_path: str, intake: Intake = Intake()
+) -> LiveResult:
     """Append arriving export lines to the typed incident table or to the quarantine.
 
-    Both are partitions of the table ``lines``, laid out as in the batch load. Spark's file sink logs the files of
+    Both are partitions of ``classified_lines``, laid out as in the batch load. Spark's file sink logs the files of
     each batch, so readers see every line exactly once, across restarts too.
     """
-    lines = read_stream(spark, lines_path, INCIDENT_LINES, pace)
+    lines = read_stream(spark, lines_path, INCIDENT_LINES, intake)
     classified = classify_lines(lines, F.col("line_text").startswith(HEADER_START))
-    table_path = f"{output_path}/lines"
+    table_path = f"{output_path}/{LINES_TABLE}"
     writer = classified.writeStream.format("parquet").partitionBy("status").option("path", table_path)
-    stream = start(spark, writer, output_path, pace)
+    stream = start(spark, writer, output_path, intake)
     return LiveResult([stream], lambda: spark.read.schema(classified.schema).parquet(table_path))
 
 
@@ -48,13 +50,13 @@ def follow_incident_updates(
     updates_path: str,
     output_path: str,
     input_format: str | None = None,
-    pace: Pace = Pace(),
+    intake: Intake = Intake(),
 ) -> LiveResult:
     """Merge the live change feed into the stored incident table, which starts as the export on the first run."""
     store = IncidentStore(spark, output_path)
     store.start_from(read_table(spark, incidents_path, INCIDENTS, input_format))
-    updates = read_stream(spark, updates_path, INCIDENT_UPDATES, pace)
-    return LiveResult([for_each_batch(updates, store.apply, output_path, pace, mode="append")], store.current)
+    updates = read_stream(spark, updates_path, INCIDENT_UPDATES, intake)
+    return LiveResult([for_each_batch(updates, store.apply, output_path, intake, mode="append")], store.current)
 
 
 @query

@@ -18,7 +18,7 @@ from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import TRADE_BARS
 from panelcast.sources.workspace import new_folder
 from panelcast.sources.writers import write_table
-from panelcast.streaming.runner import LiveResult, Pace, keep_current, read_stream, start
+from panelcast.streaming.runner import LiveResult, Intake, keep_current, read_stream, start
 
 # The live model scores bars from this year on, and is trained on all earlier ones.
 FIRST_LIVE_YEAR = 2015
@@ -51,7 +51,12 @@ class LiveScorer:
         logged_bars = self._log("bars", live.withColumn("row_id", F.monotonically_increasing_id()), batch_id)
         logged_totals = self._log("totals", profit_totals(kept), batch_id)
 
+        # Trades are numbered as they open, so the span of this batch's ids lets Parquet skip most older files.
         is_new = F.col("batch_id") == batch_id
+        lowest, highest = logged_totals.where(is_new).agg(F.min("trade_id"), F.max("trade_id")).first()
+        in_span = F.col("trade_id").between(lowest, highest)
+        logged_bars, logged_totals = logged_bars.where(in_span), logged_totals.where(in_span)
+
         affected = _blocks(logged_bars.where(is_new), 0).union(_blocks(logged_totals.where(is_new), 1)).distinct()
         totals = combine_block_totals(logged_totals.join(_blocks(affected, -1), _BLOCK, "left_semi"), ["trade_id"])
         features = complete_features(logged_bars.join(affected, _BLOCK, "left_semi"), closed_summaries(totals))
@@ -78,9 +83,11 @@ def _blocks(rows: DataFrame, steps_on: int) -> DataFrame:
 
 
 @job
-def follow_block_summaries(spark: SparkSession, bars_path: str, output_path: str, pace: Pace = Pace()) -> LiveResult:
+def follow_block_summaries(
+    spark: SparkSession, bars_path: str, output_path: str, intake: Intake = Intake()
+) -> LiveResult:
     """Publish each ten-bar profit summary once its closing bar has arrived, and revise it for late bars."""
-    return keep_current(block_summaries(read_stream(spark, bars_path, TRADE_BARS, pace)), _BLOCK, output_path, pace)
+    return keep_current(block_summaries(read_stream(spark, bars_path, TRADE_BARS, intake)), _BLOCK, output_path, intake)
 
 
 @job
@@ -91,10 +98,13 @@ def train_live_model(
     input_format: str | None = None,
     first_year: int = FIRST_LIVE_YEAR,
 ) -> str | None:
-    """Fit the profit forest on the years before ``first_year`` and save it; return its path, or None without rows."""
+    """Fit the profit forest on the years before ``first_year``, and save it as ``model``.
+
+    Returns the model's path, or None if there was nothing to train on.
+    """
     rows = model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))
     with staged(rows.where(F.col("year") < first_year)) as train:
-        return PROFIT_FOREST.fit(train).save(output_path)
+        return PROFIT_FOREST.fit(train).save(f"{output_path}/model")
 
 
 @job
@@ -104,12 +114,12 @@ def follow_profit_predictions(
     model_path: str | None,
     output_path: str,
     first_year: int = FIRST_LIVE_YEAR,
-    pace: Pace = Pace(),
+    intake: Intake = Intake(),
 ) -> LiveResult:
     """Score the bars from ``first_year`` on with a saved forest, and again whenever their previous block changes."""
     scorer = LiveScorer(spark, load_model(model_path), output_path, first_year)
-    writer = read_stream(spark, bars_path, TRADE_BARS, pace).writeStream.foreachBatch(scorer.add_batch)
-    return LiveResult([start(spark, writer, output_path, pace)], scorer.predictions)
+    writer = read_stream(spark, bars_path, TRADE_BARS, intake).writeStream.foreachBatch(scorer.add_batch)
+    return LiveResult([start(spark, writer, output_path, intake)], scorer.predictions)
 
 
 @query
@@ -122,5 +132,5 @@ def stream_bar_block_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the streamed bars of 2015 and later, from a saved forest that was trained on earlier years."""
     bars_path, output_path = TRADE_BARS.path(data_dir), new_folder(spark, "live-predictions")
-    model_path = train_live_model(spark, bars_path, f"{output_path}/model")
+    model_path = train_live_model(spark, bars_path, output_path)
     return follow_profit_predictions(spark, bars_path, model_path, output_path).wait()

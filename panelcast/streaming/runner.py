@@ -3,13 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.sources.filesystem import is_file
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.schemas import Table
+from panelcast.sources.readers import as_lines
+from panelcast.sources.schemas import INCIDENT_LINES, Table
 
 # State that grows with the data belongs on disk rather than on the heap, and is checkpointed change by change.
 _STATE_SETTINGS = {
@@ -21,13 +24,15 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class Pace:
+class Intake:
     """How a stream takes its input.
 
-    With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without one it works off the files that
-    are there and ends. ``files_per_batch`` cuts a backlog into several batches.
+    Files arrive as ``parquet`` or as headered ``csv`` with the table's columns in order. With an ``interval`` such as
+    ``"5 minutes"`` the stream runs until stopped; without one it works off the files that are there and ends.
+    ``files_per_batch`` cuts a backlog into several batches.
     """
 
+    file_format: Literal["parquet", "csv"] = "parquet"
     interval: str | None = None
     files_per_batch: int | None = None
 
@@ -54,40 +59,44 @@ class LiveResult:
             stream.stop()
 
 
-def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files of a folder, or a single such file, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+def read_stream(spark: SparkSession, path: str, table: Table, intake: Intake) -> DataFrame:
+    """The files that arrive in a folder, or a single file, as a stream with the table's declared schema."""
+    reader = spark.readStream
+    if intake.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file's name is turned into a pattern for just that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    if intake.file_format == "parquet":
+        return reader.schema(table.schema).parquet(path)
+    if table is INCIDENT_LINES:
+        return as_lines(reader.text(path), line_id=F.lit(None))
+    return reader.schema(table.schema).csv(path, header=True, escape='"')
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, intake: Intake) -> StreamingQuery:
     """Start a stream whose checkpoint lies under ``output_path``."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     with _state_defaults(spark):
         return writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
 
 
 def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame], None], output_path: str, pace: Pace, mode: str = "update"
+    rows: DataFrame, store: Callable[[DataFrame], None], output_path: str, intake: Intake, mode: str = "update"
 ) -> StreamingQuery:
     """Hand each batch to ``store``. After a stop the last batch comes again, so ``store`` must be idempotent."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: store(batch))
-    return start(rows.sparkSession, writer, output_path, pace)
+    return start(rows.sparkSession, writer, output_path, intake)
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], output_path: str, pace: Pace) -> LiveResult:
+def keep_current(aggregate: DataFrame, keys: Sequence[str], output_path: str, intake: Intake) -> LiveResult:
     """Mirror a streaming aggregate in a stored table.
 
     A batch emits the new totals of only the keys it touched. They replace the stored ones, so a batch that is
     replayed changes nothing.
     """
     table = KeyedTable(aggregate.sparkSession, f"{output_path}/table", aggregate.schema, keys)
-    return LiveResult([for_each_batch(aggregate, table.merge, output_path, pace)], table.read)
+    return LiveResult([for_each_batch(aggregate, table.merge, output_path, intake)], table.read)
 
 
 @contextmanager
