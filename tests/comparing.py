@@ -29,6 +29,12 @@ def stated_rows(data_dir: str, name: str) -> list[dict]:
     return sql_rows(data_dir, plain_sql.statement(name))
 
 
+def with_statements(body: str, *names: str) -> str:
+    """A statement that may read the named statements of the library as tables."""
+    definitions = ", ".join(f"{name} AS ({plain_sql.statement(name)})" for name in names)
+    return f"WITH {definitions} {body}"
+
+
 def records(frame: DataFrame) -> list[dict]:
     return [row.asDict() for row in frame.collect()]
 

@@ -1,14 +1,16 @@
 """Builders for input rows. Every row here, and all the deliberate damage in them, is made up for the tests."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from panelcast.sources.readers import literal_table
 from panelcast.sources.schemas import (
     INCIDENT_LINES,
     INCIDENT_UPDATES,
@@ -117,6 +119,11 @@ def frame(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return literal_table(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
 def write_parquet(path: Path, table: Table, rows: Sequence[dict]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, rows), path)
