@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer a job's paths, input format, whole-number settings and intake as options."""
+    """Offer a job's paths, input format, numbers, spans of years and intake as options."""
     for name, parameter in inspect.signature(function).parameters.items():
         option = "--" + name.removesuffix("_path").replace("_", "-")
         if name.endswith("_path"):
@@ -84,12 +84,22 @@ def _add_job_options(parser: argparse.ArgumentParser, function: Callable) -> Non
             parser.add_argument(option, choices=INPUT_FORMATS, help="by default told from the file names")
         elif parameter.annotation is int:
             parser.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
+        elif parameter.annotation is range:
+            usual = f"default: {parameter.default[0]}-{parameter.default[-1]}"
+            parser.add_argument(option, type=_years, default=parameter.default, metavar="FIRST-LAST", help=usual)
         elif name == "intake":
             parser.add_argument("--stream-format", choices=("parquet", "csv"), default="parquet")
             parser.add_argument("--interval", help='keep running, with a batch every "5 minutes", for example')
             parser.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
 
 
+def _years(text: str) -> range:
+    first, _, last = text.partition("-")
+    if not (first.isdigit() and last.isdigit() and int(first) <= int(last)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a span of years such as 2018-2020")
+    return range(int(first), int(last) + 1)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

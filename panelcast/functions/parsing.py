@@ -22,6 +22,7 @@ _NUMBER_CHARACTERS = ".-0123456789+eE "
 _PLAIN_DECIMALS = r"\A[-.0-9]{0,308}+\z"
 _TRUE = r"(?i)\A *+(?:true|t|yes|y|1) *+\z"
 _FALSE = r"(?i)\A *+(?:false|f|no|n|0) *+\z"
+_MAX_SUBSTRING_TESTS = 8
 _MONTHS = [f"{month:02d}" for month in range(1, 13)]
 
 
@@ -58,9 +59,12 @@ def may_read_as(text: Column, values: Iterable[int]) -> Column:
     """True for every text that :func:`parse_int` reads as one of ``values``, and for few others.
 
     Unlike a test on the parsed value, this one reaches the Parquet scan, which then skips the row groups
-    whose dictionary holds no match.
+    whose dictionary holds no match. Many values are matched by their tens, to keep the test cheap.
     """
-    return reduce(or_, (text.contains(str(abs(value))) for value in values), F.lit(False))
+    digits = {str(abs(value)) for value in values}
+    if len(digits) > _MAX_SUBSTRING_TESTS:
+        digits = {number[:-1] for number in digits}
+    return reduce(or_, (text.contains(number) for number in sorted(digits)), F.lit(False))
 
 
 def parse_number(text: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
+from panelcast.operators.partitions import core_count, is_cramped
 
 # Below this many rows, a task spends more time on being scheduled than on its trees.
 _MIN_ROWS_PER_TASK = 5_000
@@ -116,7 +117,7 @@ def _spread(train: DataFrame, row_cnt: int) -> DataFrame:
     Spark sizes partitions by bytes, but a row costs the learner a hundred times what it costs a scan. Sorting fixes
     the order within the new partitions, so that a retried task draws the same bootstrap sample.
     """
-    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or tasks < 2 * train.rdd.getNumPartitions():
+    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, core_count(train))
+    if not is_cramped(train, tasks):
         return train
     return train.repartition(tasks).sortWithinPartitions(F.expr(f"xxhash64({', '.join(train.columns)})"))

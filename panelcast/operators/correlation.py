@@ -1,126 +1,61 @@
-"""Pearson correlations between series.
-
-Comparing series with each other is quadratic work, so the series are dealt into tiles of about ``TILE_SIZE``
-and each pair of tiles is one piece of work. No task ever holds more than that, however large a group is.
-"""
+"""Pearson correlations that are wanted in full: of all pairs of short series, and of a series with shifted ones."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.statistics import DECIMALS, array_sum, dot, pearson, rounded
-from panelcast.operators.grouping import with_group_totals
+from panelcast.functions.statistics import pearson, rounded
 from panelcast.operators.joins import shuffled
-from panelcast.operators.projection import with_columns_once
-from panelcast.operators.ranking import top_k_per_group
+from panelcast.operators.partitions import core_count
+from panelcast.operators.similarity import TILE_SIZE, tile_of
 from panelcast.sources.workspace import checkpoint
 
-TILE_SIZE = 1024
-
 # How many pairs of tiles one task of the pair join takes on, once there is work for every core.
-_TILE_PAIRS_PER_TASK = 16
+_TILE_PAIRS_PER_TASK = 4
 
 
-def correlated_pairs(
-    rows: DataFrame,
-    member: str,
-    series: str,
-    order: Column,
-    at_least: float | None = None,
-    tile_size: int = TILE_SIZE,
+def pair_correlations(
+    rows: DataFrame, member: str, series: str, period_cnt: int, order: Column, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """``(member_a, member_b, corr)`` for every two members, or only those with a ``corr`` of ``at_least``.
+    """``(member_a, member_b, corr)`` for every two members, with ``member_a`` first by ``order``.
 
-    ``series`` is an array column of one length. Constant series have no correlation and are left out, and
-    ``member_a`` comes first by ``order``. Use :func:`strongest_partners` unless the pairs are the result wanted.
+    ``series`` is an array of a few values, ``period_cnt`` of them. Constant series have no correlation and are left
+    out. The result itself is quadratic, so use :mod:`panelcast.operators.similarity` unless all of it is wanted. The
+    series are dealt into tiles and joined on pairs of tile numbers, which gives every task a like share of the pairs.
     """
-    varying = rows.where(F.array_min(series) < F.array_max(series))
+    periods = range(period_cnt)
+    values = [f"CAST({series}[{period}] AS DOUBLE)" for period in periods]
     # Deviations from the mean are scaled by the length, which keeps those of whole numbers exact.
-    deviations = F.transform(series, lambda value: value.cast("double") * F.size(series) - F.col("_total"))
+    total = " + ".join(values)
+    deviations = [F.expr(f"{period_cnt} * {values[period]} - ({total}) AS d{period}") for period in periods]
     centred = checkpoint(
-        with_columns_once(varying, _total=array_sum(F.col(series)))
-        .select(F.col(member).alias("member"), order.alias("order"), deviations.alias("deviations"))
-        .withColumn("spread", dot(F.col("deviations"), F.col("deviations")))
+        rows.where(F.array_min(series) < F.array_max(series))
+        .select(F.col(member).alias("member"), order.alias("place"), *deviations)
+        .withColumn("spread", F.expr(" + ".join(f"d{period} * d{period}" for period in periods)))
     )
     tiles = max(1, math.ceil(centred.count() / tile_size))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(tiles**2, max(2 * cores, tiles**2 // _TILE_PAIRS_PER_TASK))
+    tasks = min(tiles**2, max(2 * core_count(rows), tiles**2 // _TILE_PAIRS_PER_TASK))
 
     def side(name: str, other: str) -> DataFrame:
         return centred.select(
             F.struct(*centred.columns).alias(name),
-            _tile_of("member", F.lit(tiles)).alias(f"tile_{name}"),
+            tile_of("member", F.lit(tiles)).alias(f"tile_{name}"),
             F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{other}"),
         ).repartition(tasks, "tile_a", "tile_b")
 
-    corr = dot(F.col("a.deviations"), F.col("b.deviations")) / F.sqrt(F.col("a.spread") * F.col("b.spread"))
-    pairs = (
+    products = " + ".join(f"a.d{period} * b.d{period}" for period in periods)
+    return (
         side("a", "b")
         .join(shuffled(side("b", "a")), ["tile_a", "tile_b"])
-        .where(F.col("a.order") < F.col("b.order"))
-        .select(F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b"), rounded(corr).alias("corr"))
-    )
-    return pairs if at_least is None else pairs.where(F.col("corr") >= at_least)
-
-
-def sparse_series(counts: DataFrame, keys: Sequence[str], period: str, value: str, period_cnt: int) -> DataFrame:
-    """Per key, the ``total`` and the ``cells`` of its positive counts, as :func:`strongest_partners` takes them.
-
-    A series has ``period_cnt`` periods, and is 0 in those without a row. Constant series are left out.
-    """
-    varies = (F.count("*") < period_cnt) | (F.min(value) < F.max(value))
-    cell = F.struct(F.col(period).alias("period"), F.col(value).alias("value"))
-    return (
-        counts.groupBy(*keys)
-        .agg(F.sum(value).alias("total"), F.collect_list(cell).alias("cells"), varies.alias("_varies"))
-        .where("_varies")
-        .drop("_varies")
-    )
-
-
-def strongest_partners(
-    series: DataFrame,
-    member: str,
-    period_cnt: int,
-    k: int,
-    groups: Sequence[str] = (),
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """For each :func:`sparse_series`, the ``k`` others of its group with the highest signed correlation.
-
-    Returns the groups and member with ``total``, ``candidate_cnt``, ``partner``, ``corr`` and ``rank``. Ties
-    go to the smallest partner. The search is exact: a pair of tiles is one matrix product, of which only each
-    member's best ``k`` leave the task, so the pairs themselves never become rows.
-    """
-    series = checkpoint(series)
-    if groups:
-        sized = with_group_totals(series, groups, candidate_cnt=F.count("*") - 1)
-    else:
-        sized = series.withColumn("candidate_cnt", F.lit(series.count() - 1).cast("bigint"))
-
-    carried = [*groups, member, "total", "candidate_cnt"]
-    tiles = F.ceil((F.col("candidate_cnt") + 1) / tile_size).cast("int")
-    dealt = sized.select(
-        *carried,
-        "cells",
-        _tile_of(member, tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
-    ).withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-
-    schema = sized.select(*carried, F.col(member).alias("partner"), F.lit(0.0).alias("corr")).schema.toNullable()
-    finalists = dealt.groupBy(*groups, "low_tile", "high_tile").applyInArrow(
-        lambda tile_pair: _best_in_tile_pair(tile_pair, member, carried, period_cnt, k), schema
+        .where("a.place < b.place")
+        .select("a.member", "b.member", rounded(F.expr(f"({products}) / sqrt(a.spread * b.spread)")))
+        .toDF("member_a", "member_b", "corr")
     )
-    return top_k_per_group(finalists, [*groups, member], [F.desc("corr"), "partner"], k)
 
 
-def shifted_correlations(
-    rows: DataFrame, keys: Sequence[str], earlier: str, later: str, shifts: range
-) -> DataFrame:
+def shifted_correlations(rows: DataFrame, keys: Sequence[str], earlier: str, later: str, shifts: range) -> DataFrame:
     """Per key and ``shift``, the ``corr`` of the arrays ``earlier[t]`` and ``later[t + shift]``.
 
     ``pair_cnt`` counts the positions that both arrays have. ``corr`` is null if either side is constant on them.
@@ -134,55 +69,3 @@ def shifted_correlations(
         .groupBy(*keys, "shift")
         .agg(F.count("x").alias("pair_cnt"), rounded(pearson(F.col("x"), F.col("y"))).alias("corr"))
     )
-
-
-def _tile_of(member: str, tiles: Column) -> Column:
-    return F.pmod(F.xxhash64(member), tiles).cast("int")
-
-
-def _best_in_tile_pair(tile_pair: pa.Table, member: str, carried: list[str], period_cnt: int, k: int) -> pa.Table:
-    """Each member's best ``k`` partners in the other tile, or in its own if a tile is paired with itself."""
-    tile_pair = tile_pair.sort_by(member)
-    vectors = _unit_vectors(tile_pair["cells"].combine_chunks(), period_cnt)
-    tile, other_tile = tile_pair["tile"].to_numpy(), tile_pair["other_tile"].to_numpy()
-
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for own in np.unique(tile):
-        seekers = np.flatnonzero(tile == own)
-        searched = other_tile[seekers[0]]
-        candidates = np.flatnonzero(tile == searched)
-        scores = vectors[seekers] @ vectors[candidates].T
-        if searched == own:
-            np.fill_diagonal(scores, -np.inf)
-        for columns, corr in _row_leaders(scores, min(k, len(candidates) - int(searched == own))):
-            found.append((seekers, candidates[columns], corr))
-
-    members, partners, corr = map(np.concatenate, zip(*found))
-    best = tile_pair.select(carried).take(members)
-    return best.append_column("partner", tile_pair[member].take(partners)).append_column("corr", pa.array(corr))
-
-
-def _unit_vectors(cells: pa.ListArray, period_cnt: int) -> np.ndarray:
-    """Centred series of length 1, whose dot products are their correlations.
-
-    The periods in which all these series are 0 share one weighted column, so a long, mostly empty calendar
-    costs nothing.
-    """
-    flat = cells.flatten()
-    periods, columns = np.unique(flat.field("period").to_numpy(), return_inverse=True)
-    vectors = np.zeros((len(cells), len(periods) + 1))
-    vectors[cells.value_parent_indices().to_numpy(), columns] = flat.field("value").to_numpy()
-    vectors -= vectors.sum(axis=1, keepdims=True) / period_cnt
-    vectors[:, -1] *= math.sqrt(period_cnt - len(periods))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _row_leaders(scores: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``count`` times, take from each row the first column whose rounded score is the highest left."""
-    scale = 10.0**DECIMALS
-    for _ in range(count):
-        highest = scores.max(axis=1)
-        steps = np.floor(highest * scale + 0.5)
-        columns = (scores >= np.minimum((steps - 0.5) / scale, highest)[:, None]).argmax(axis=1)
-        scores[np.arange(len(scores)), columns] = -np.inf
-        yield columns, steps / scale

@@ -16,17 +16,19 @@ from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, T
 
 def column_quality(rows: DataFrame, table: Table, readings: Mapping[str, Column]) -> DataFrame:
     """One row per audited column, from one scan: its null values, and the others whose reading is null."""
-    findings = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
-            (F.count(name) - F.count(reading)).alias("unreadable_rows"),
-        )
-        for name, reading in readings.items()
-    ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    counts = rows.agg(
+        F.count("*").alias("total_rows"),
+        F.array(*map(F.count, readings)).alias("filled"),
+        F.array(*map(F.count, readings.values())).alias("readable"),
+    )
+    columns = F.arrays_zip(F.lit(list(readings)).alias("column_name"), "filled", "readable")
+    return counts.select("total_rows", F.inline(columns)).select(
+        F.lit(table.name).alias("table_name"),
+        "column_name",
+        "total_rows",
+        (F.col("total_rows") - F.col("filled")).alias("null_rows"),
+        (F.col("filled") - F.col("readable")).alias("unreadable_rows"),
+    )
 
 
 def incident_quality(incidents: DataFrame) -> DataFrame:

@@ -39,6 +39,12 @@ class Eras(NamedTuple):
 # Seven years under each of two city administrations.
 ERAS = Eras(range(2004, 2011), range(2011, 2018))
 
+_TESTS = {
+    "uniform": lambda a, b: uniform_test(F.concat(a, b)),
+    "expected": goodness_of_fit_test,
+    "independence": independence_test,
+}
+
 
 def era_counts(incidents: DataFrame, eras: Eras = ERAS) -> DataFrame:
     """``(era, year, era_position, incident_cnt)`` for the years of both eras that have incidents."""
@@ -52,8 +58,8 @@ def place_in_eras(yearly: DataFrame, eras: Eras = ERAS) -> DataFrame:
     return labelled.select("era", "year", position.alias("era_position"), "incident_cnt")
 
 
-def compare_eras(counts: DataFrame) -> DataFrame:
-    """``(mode, statistic, dof, p_value)`` for three chi-square tests on :func:`era_counts`.
+def compare_eras(counts: DataFrame, modes: Sequence[str] = tuple(_TESTS)) -> DataFrame:
+    """``(mode, statistic, dof, p_value)`` for up to three chi-square tests on :func:`era_counts`.
 
     ``uniform`` tests all years against equal counts, ``expected`` tests era A against era B rescaled, and
     ``independence`` takes the eras as the rows of a contingency table. The last two pair years by position, so
@@ -64,12 +70,8 @@ def compare_eras(counts: DataFrame) -> DataFrame:
         entry = F.when(F.col("era") == era, F.struct("year", "incident_cnt"))
         return F.sort_array(F.collect_list(entry))["incident_cnt"].alias(era)
 
-    a, b = F.col("A"), F.col("B")
-    tests = counts.agg(in_order("A"), in_order("B")).select(
-        uniform_test(F.concat(a, b)).alias("uniform"),
-        goodness_of_fit_test(a, b).alias("expected"),
-        independence_test(a, b).alias("independence"),
-    )
+    both = counts.agg(in_order("A"), in_order("B"))
+    tests = both.select(*(_TESTS[mode](F.col("A"), F.col("B")).alias(mode) for mode in modes))
     return _with_p_value(tests.unpivot([], tests.columns, "mode", "test").select("mode", "test.*"))
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
 from panelcast.functions.metrics import abs_pct_error
-from panelcast.models.splits import FOLD_LABELS, Fold, split_at_year
+from panelcast.models.splits import FOLD_LABELS, Fold, half_year_folds, split_at_year
 from panelcast.models.trees import TreeEnsemble
-from panelcast.plans.profit_folds import FOLD_KEY, FOLDS, INPUTS, model_rows, staged, write_backtest
+from panelcast.plans.profit_folds import FOLD_KEY, FOLD_YEARS, FOLDS, INPUTS, model_rows, staged, write_backtest
 from panelcast.session import map_concurrently
 from panelcast.sources.filesystem import is_complete
 from panelcast.sources.readers import literal_table, load, read_table
@@ -93,25 +93,17 @@ def _score(fold: Fold, ensemble: TreeEnsemble, train: DataFrame, table: DataFram
 
 @job
 def backtest_profit(
-    spark: SparkSession,
-    bars_path: str,
-    output_path: str,
-    input_format: str | None = None,
-    folds: Sequence[Fold] = FOLDS,
+    spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Backtest a fresh forest per half-year on the month after it, and write ``folds`` and ``summary`` as CSV."""
-    errors = walk_forward(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format)), folds)
+    errors = walk_forward(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format)), half_year_folds(years))
     write_backtest(errors, output_path)
     return errors
 
 
 @job
 def predict_tested_bars(
-    spark: SparkSession,
-    bars_path: str,
-    output_path: str,
-    input_format: str | None = None,
-    folds: Sequence[Fold] = FOLDS,
+    spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Save each fold's forest under ``models``, and write its ``predictions`` for the test month, by fold."""
     with staged(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))) as table:
@@ -123,25 +115,21 @@ def predict_tested_bars(
             labels = (F.lit(fold.labels[name]).alias(name) for name in FOLD_KEY)
             return scored.select(*labels, "trade_id", "bar_num", "profit", "baseline", "prediction")
 
-        predictions = reduce(DataFrame.unionByName, map_concurrently(spark, predict_fold, folds))
+        predictions = reduce(DataFrame.unionByName, map_concurrently(spark, predict_fold, half_year_folds(years)))
         predictions = predictions.withColumn("abs_pct_error", abs_pct_error("profit", "prediction"))
         return write_table(predictions, f"{output_path}/predictions", FOLD_KEY, rebalance=False)
 
 
 @job
 def backtest_expanding(
-    spark: SparkSession,
-    bars_path: str,
-    output_path: str,
-    input_format: str | None = None,
-    folds: Sequence[Fold] = FOLDS,
+    spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Backtest forests that each train on all earlier months, storing every fold's result as it finishes.
 
     Run it again on the same output after a stop, and it fits only the folds that have no result yet.
     """
-    folders = {fold: f"{output_path}/{fold.name}" for fold in folds}
-    unfinished = [fold for fold in folds if not is_complete(spark, folders[fold])]
+    folders = {fold: f"{output_path}/{fold.name}" for fold in half_year_folds(years)}
+    unfinished = [fold for fold, folder in folders.items() if not is_complete(spark, folder)]
     if unfinished:
         with staged(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))) as table:
 

@@ -20,7 +20,8 @@ from panelcast.sources.workspace import checkpoint, new_folder, scratch_folder
 from panelcast.sources.writers import write_csv, write_ordered_csv, write_table
 
 # The backtest trains on each half of these years, and predicts profit from these columns.
-FOLDS = half_year_folds(range(2008, 2016))
+FOLD_YEARS = range(2008, 2016)
+FOLDS = half_year_folds(FOLD_YEARS)
 INPUTS = (*SIGNALS, *SUMMARY_COLUMNS)
 
 FOLD_KEY = ("train_year", "train_month")
@@ -125,10 +126,11 @@ def _for_every_fold(figures: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
 @job
 def backtest_last_value(
-    spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None
+    spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Score the guess that profit stays at the previous block's last value, and write ``folds`` and ``summary``."""
-    errors = checkpoint(last_value_errors(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))))
+    rows = model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))
+    errors = checkpoint(last_value_errors(rows, half_year_folds(years)))
     write_backtest(errors, output_path)
     summary = mape_summary(errors).select(F.struct("*")).scalar()
     return errors.withColumn("summary", summary).select(*errors.columns, "summary.*")

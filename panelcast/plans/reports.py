@@ -1,12 +1,15 @@
 """Three text reports straight from the raw export lines: top blocks, beat correlations and the two eras."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
 from panelcast.operators.projection import drop_incomplete
 from panelcast.operators.ranking import top_k
-from panelcast.plans.eras import ERAS, compare_eras, place_in_eras
+from panelcast.plans.eras import ERAS, Eras, compare_eras, place_in_eras
 from panelcast.plans.export_lines import raw_records
 from panelcast.plans.incidents import stored_year
 from panelcast.plans.locations import RECENT_YEARS, TOP_SIZE, block_prefix, rank_prefixes
@@ -20,6 +23,13 @@ from panelcast.sources.writers import write_report
 _COUNT, _STATISTIC = "%.0f", "%.9f"
 
 
+class _Report(NamedTuple):
+    """The title of each section of a report, and its entries with their ``rank`` in the whole report."""
+
+    titles: list[str]
+    entries: DataFrame
+
+
 def _tally(records: DataFrame) -> DataFrame:
     """All that the reports need from the records: counts by year and ``block_prefix``, and by year and ``beat``.
 
@@ -31,23 +41,31 @@ def _tally(records: DataFrame) -> DataFrame:
     )
 
 
-def _block_entries(counts: DataFrame) -> DataFrame:
-    recent = drop_incomplete(counts, ["block_prefix"]).where(F.col("year").isin(*RECENT_YEARS))
+def _blocks_report(counts: DataFrame, years: range) -> _Report:
+    recent = drop_incomplete(counts, ["block_prefix"]).where(F.col("year").isin(*years))
     ranked = rank_prefixes(_add_up(recent, "block_prefix"))
-    return ranked.select("rank", *_entry(F.lit(0), F.col("block_prefix"), "incident_cnt", _COUNT))
+    return _Report(
+        titles=[f"The {TOP_SIZE} block prefixes with the most incidents, {_span(years)}"],
+        entries=ranked.select("rank", *_entry(F.lit(0), F.col("block_prefix"), "incident_cnt", _COUNT)),
+    )
 
 
-def _correlation_entries(counts: DataFrame) -> DataFrame:
-    ranked = rank_beat_pairs(of_numbered_beats(counts))
-    return ranked.select("rank", *_entry(F.lit(0), F.col("pair"), "corr", _STATISTIC))
+def _correlations_report(counts: DataFrame, years: range) -> _Report:
+    ranked = rank_beat_pairs(of_numbered_beats(counts), years)
+    return _Report(
+        titles=[f"Pairs of beats by the correlation of their yearly counts, {_span(years)}"],
+        entries=ranked.select("rank", *_entry(F.lit(0), F.col("pair"), "corr", _STATISTIC)),
+    )
 
 
-def _era_entries(counts: DataFrame) -> DataFrame:
-    yearly = place_in_eras(_add_up(counts.where("by_beat"), "year"))
+def _eras_report(counts: DataFrame, eras: Eras) -> _Report:
+    yearly = place_in_eras(_add_up(counts.where("by_beat"), "year"), eras)
     years = yearly.select(*_entry((F.col("era") == "B").cast("int"), F.col("year"), "incident_cnt", _COUNT))
-    uniform = compare_eras(yearly).where("mode = 'uniform'")
-    test = uniform.select(*_entry(F.lit(2), F.lit("p_value"), "p_value", _STATISTIC))
-    return top_k(years.unionByName(test), ["section", "label"], len(ERAS.years) + 1)
+    test = compare_eras(yearly, ["uniform"]).select(*_entry(F.lit(2), F.lit("p_value"), "p_value", _STATISTIC))
+    return _Report(
+        titles=[*(f"Incidents per year, {_span(era)}" for era in eras), "Chi-square test against equal yearly counts"],
+        entries=checkpoint(top_k(years.unionByName(test), ["section", "label"], len(eras.years) + 1)),
+    )
 
 
 def _add_up(counts: DataFrame, key: str) -> DataFrame:
@@ -66,20 +84,16 @@ def _span(years: range) -> str:
     return f"{years[0]}-{years[-1]}"
 
 
-# For each report, the function that gives its entries and the titles of its sections.
-_REPORTS = {
-    "blocks": (_block_entries, [f"The {TOP_SIZE} block prefixes with the most incidents, {_span(RECENT_YEARS)}"]),
-    "correlations": (_correlation_entries, [f"Beats by the correlation of their yearly counts, {_span(BEAT_YEARS)}"]),
-    "eras": (
-        _era_entries,
-        [*(f"Incidents per year, {_span(era)}" for era in ERAS), "Chi-square test against equal yearly counts"],
-    ),
-}
-
-
 @job
 def publish_statistics_reports(
-    spark: SparkSession, lines_path: str, output_path: str, input_format: str | None = None
+    spark: SparkSession,
+    lines_path: str,
+    output_path: str,
+    input_format: str | None = None,
+    block_years: range = RECENT_YEARS,
+    beat_years: range = BEAT_YEARS,
+    era_a: range = ERAS.a,
+    era_b: range = ERAS.b,
 ) -> DataFrame:
     """Write the titled text reports ``blocks``, ``correlations`` and ``eras`` from raw export lines.
 
@@ -87,17 +101,21 @@ def publish_statistics_reports(
     ``(report, line_no, label, value)``.
     """
     counts = checkpoint(_tally(raw_records(*read_lines(spark, lines_path, input_format))))
-
-    def publish(report: str) -> DataFrame:
-        build_entries, titles = _REPORTS[report]
-        entries = build_entries(counts).withColumn("line_no", F.col("rank").cast("bigint"))
-        headings = [{"section": section, "line_no": 0, "line": title} for section, title in enumerate(titles)]
+    builders = {
+        "blocks": lambda: _blocks_report(counts, block_years),
+        "correlations": lambda: _correlations_report(counts, beat_years),
+        "eras": lambda: _eras_report(counts, Eras(era_a, era_b)),
+    }
+
+    def publish(name: str) -> DataFrame:
+        report = builders[name]()
+        entries = report.entries.withColumn("line_no", F.col("rank").cast("bigint"))
+        headings = [{"section": section, "line_no": 0, "line": title} for section, title in enumerate(report.titles)]
         text = literal_table(spark, headings, "section int, line_no bigint, line string")
-        write_report(text.unionByName(entries.select(*text.columns)), f"{output_path}/{report}", ["section", "line_no"])
-        return entries.select(F.lit(report).alias("report"), "line_no", "label", "value")
+        write_report(text.unionByName(entries.select(*text.columns)), f"{output_path}/{name}", ["section", "line_no"])
+        return entries.select(F.lit(name).alias("report"), "line_no", "label", "value")
 
-    blocks, correlations, eras = map_concurrently(spark, publish, _REPORTS)
-    return blocks.unionByName(correlations).unionByName(eras)
+    return reduce(DataFrame.unionByName, map_concurrently(spark, publish, builders))
 
 
 @query

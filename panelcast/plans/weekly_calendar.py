@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import query
 from panelcast.functions.weeks import iso_year, week_index, week_start
-from panelcast.operators.correlation import shifted_correlations, sparse_series, strongest_partners
+from panelcast.operators.correlation import shifted_correlations
 from panelcast.operators.grouping import count_by
 from panelcast.operators.panel import add_lags_and_target, densify, lag_names, period_span, zero_filled_series
+from panelcast.operators.partitions import core_count
 from panelcast.operators.projection import select_readable
+from panelcast.operators.similarity import sparse_series, strongest_partners
 from panelcast.operators.smoothing import best_smoothing
 from panelcast.plans.incidents import SERIES, dated_requests, occurred_day, violent_flag
 from panelcast.plans.weekly_features import LAGS
@@ -86,8 +88,8 @@ def spikes(incidents: DataFrame, weeks: int = 8, factor: float = 3.0, min_incide
 def weekly_peers(incidents: DataFrame, k: int = 5) -> DataFrame:
     """For each beat, the ``k`` others whose weekly counts correlate most with its own."""
     counts, calendar = _on_calendar(incidents_per_week(incidents).drop("violent_cnt"))
-    series = sparse_series(counts, ["beat"], "week_index", "incident_cnt", len(calendar))
-    peers = strongest_partners(series, "beat", len(calendar), k)
+    series = sparse_series(counts, ["beat"], "week_index", "incident_cnt", calendar)
+    peers = strongest_partners(series, "beat", calendar, k)
     return peers.selectExpr("beat", "rank", "partner AS peer_beat", "corr")
 
 
@@ -125,8 +127,10 @@ def _on_calendar(counts: DataFrame) -> tuple[DataFrame, range]:
 
 
 def _beat_series(incidents: DataFrame) -> DataFrame:
+    """One array per beat. They are small but much work follows, so Spark is kept from merging their partitions."""
     counts, calendar = _on_calendar(incidents_per_week(incidents).drop("violent_cnt"))
-    return zero_filled_series(counts, ["beat"], "week_index", "incident_cnt", calendar)
+    spread = counts.repartition(core_count(counts), "beat")
+    return zero_filled_series(spread, ["beat"], "week_index", "incident_cnt", calendar)
 
 
 @query

@@ -7,11 +7,12 @@ from panelcast.catalog import query
 from panelcast.functions.categories import numeric_order
 from panelcast.functions.parsing import is_digits
 from panelcast.operators.components import with_components
-from panelcast.operators.correlation import correlated_pairs, sparse_series, strongest_partners
+from panelcast.operators.correlation import pair_correlations
 from panelcast.operators.grouping import count_by, with_group_totals
 from panelcast.operators.panel import densify, period_vectors, zero_filled_series
 from panelcast.operators.projection import drop_incomplete
 from panelcast.operators.ranking import number_rows
+from panelcast.operators.similarity import sparse_series, strong_links, strongest_partners
 from panelcast.plans.incidents import in_years, stored_year
 from panelcast.sources.readers import literal_table, load
 from panelcast.sources.schemas import INCIDENTS
@@ -51,7 +52,7 @@ def yearly_vectors(incidents: DataFrame, years: range = BEAT_YEARS) -> DataFrame
 def rank_beat_pairs(counts: DataFrame, years: range = BEAT_YEARS) -> DataFrame:
     """Every two beats of :func:`beat_year_counts`, ranked by the correlation of their counts in ``years``."""
     series = zero_filled_series(counts, ["beat"], "year", "incident_cnt", years)
-    pairs = correlated_pairs(series, "beat", "series", numeric_order(F.col("beat"))).select(
+    pairs = pair_correlations(series, "beat", "series", len(years), numeric_order(F.col("beat"))).select(
         F.col("member_a").alias("beat_a"),
         F.col("member_b").alias("beat_b"),
         F.concat_ws("-", "member_a", "member_b").alias("pair"),
@@ -62,17 +63,16 @@ def rank_beat_pairs(counts: DataFrame, years: range = BEAT_YEARS) -> DataFrame:
 
 def linked_beat_groups(incidents: DataFrame, years: range = BEAT_YEARS, at_least: float = 0.95) -> DataFrame:
     """Group the beats that chains of correlations of ``at_least`` join. A group is named after its first beat."""
-    series = zero_filled_series(beat_year_counts(incidents), ["beat"], "year", "incident_cnt", years)
+    series = sparse_series(beat_year_counts(incidents), ["beat"], "year", "incident_cnt", years)
     beats = number_rows(series, [numeric_order(F.col("beat"))], "node")
-    links = checkpoint(correlated_pairs(beats, "node", "series", F.col("node"), at_least).drop("corr"))
-    degrees = count_by(links.select(F.explode(F.array(*links.columns)).alias("node")), ["node"], "link_cnt")
+    links = checkpoint(strong_links(beats, "node", years, at_least).drop("corr"))
     grouped = with_group_totals(
-        with_components(beats.select("node", "beat"), "node", links),
+        with_components(beats.select("node", "beat"), "node", links.where("node < partner")),
         ["component"],
         group_beat=F.min_by("beat", "node"),
         group_size=F.count("*"),
     )
-    return grouped.join(degrees, "node", "left").select(
+    return grouped.join(count_by(links, ["node"], "link_cnt"), "node", "left").select(
         "beat", F.zeroifnull("link_cnt").alias("link_cnt"), "group_beat", "group_size"
     )
 
@@ -81,8 +81,8 @@ def block_partners(incidents: DataFrame, years: range = BLOCK_YEARS, min_inciden
     """For each block with ``min_incidents`` in a beat, the beat's other such block whose years run most alike."""
     located = in_years(of_numbered_beats(drop_incomplete(incidents, ["block"])), years)
     counts = count_by(located, ["beat", "block", "year"], "n")
-    busy = sparse_series(counts, ["beat", "block"], "year", "n", len(years)).where(F.col("total") >= min_incidents)
-    return strongest_partners(busy, "block", len(years), k=1, groups=["beat"]).selectExpr(
+    busy = sparse_series(counts, ["beat", "block"], "year", "n", years).where(F.col("total") >= min_incidents)
+    return strongest_partners(busy, "block", years, k=1, groups=["beat"]).selectExpr(
         "beat", "block", "total AS incident_cnt", "candidate_cnt", "partner AS partner_block", "corr"
     )
 

@@ -1,7 +1,7 @@
 import pytest
 
 from panelcast import catalog, cli
-from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
+from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, TRADE_BARS
 from tests.comparing import assert_same_rows, stated_rows, text_lines
 
 
@@ -21,6 +21,13 @@ def test_a_job_takes_its_paths_as_options(tmp_path, awkward_dir):
     assert len(text_lines(tmp_path / "monthly_profile")) == 13
 
 
+def test_a_job_takes_other_years(tmp_path, awkward_dir):
+    paths = ["--bars", TRADE_BARS.path(awkward_dir), "--output", str(tmp_path)]
+    cli.main(["run", "backtest_last_value", *paths, "--years", "2014-2015"])
+    assert [line[:6] for line in text_lines(tmp_path / "folds")[1:]] == ["2014,1", "2014,7", "2015,1", "2015,7"]
+    assert text_lines(tmp_path / "summary")[0] == "avg_mape,min_mape,max_mape"
+
+
 def test_a_stream_ends_when_it_has_caught_up(spark, tmp_path, awkward_dir):
     paths = ["--incidents", INCIDENTS.path(awkward_dir), "--output", str(tmp_path)]
     cli.main(["run", "follow_top_blocks", *paths, "--k", "1"])

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
@@ -12,10 +12,11 @@ from panelcast.operators.blocks import block_totals, closed_summaries, combine_b
 from panelcast.operators.changes import drop_nearby_copies
 from panelcast.operators.comoments import comoments
 from panelcast.operators.components import with_components
-from panelcast.operators.correlation import correlated_pairs, shifted_correlations, sparse_series, strongest_partners
+from panelcast.operators.correlation import pair_correlations, shifted_correlations
 from panelcast.operators.panel import add_lags_and_target, densify
 from panelcast.operators.ranking import number_rows
 from panelcast.operators.sequences import Reach, path_summaries, with_range_aggregates
+from panelcast.operators.similarity import sparse_series, strong_links, strongest_partners
 from panelcast.operators.sketches import distinct_sketches, estimate_distinct, frequent_items, quantile_cuts
 from panelcast.operators.smoothing import best_smoothing
 from tests.comparing import assert_same_rows, records, settings, tuples
@@ -63,7 +64,17 @@ def test_tiled_pairs_are_all_pairs_of_varying_series(spark, draw):
     varying = [member for member, values in series.items() if len(set(values)) > 1]
     pairs = combinations(varying, 2)
     expected = [{"member_a": a, "member_b": b, "corr": pearson(series[a], series[b])} for a, b in pairs]
-    assert_same_rows(correlated_pairs(rows, "member", "series", F.col("member"), tile_size=6), expected)
+    assert_same_rows(pair_correlations(rows, "member", "series", 4, F.col("member"), tile_size=6), expected)
+
+
+def test_strong_links_include_those_exactly_at_the_threshold(spark, draw):
+    series = {member: [draw.randrange(3) for _ in range(3)] for member in range(40)}
+    cells = [(member, at, n) for member, values in series.items() for at, n in [*enumerate(values), (7, 1)] if n]
+    sparse = sparse_series(table_of(spark, "member int, at int, n bigint", cells), ["member"], "at", "n", range(3))
+    varying = [member for member, values in series.items() if len(set(values)) > 1]
+    expected = [(a, b, corr) for a, b in permutations(varying, 2) if (corr := pearson(series[a], series[b])) >= 0.5]
+    assert any(corr == 0.5 for _, _, corr in expected)
+    assert tuples(strong_links(sparse, "member", range(3), at_least=0.5, tile_size=6)) == expected
 
 
 @pytest.mark.parametrize("tile_size", [1, 7, 1000])
@@ -76,8 +87,8 @@ def test_strongest_partners_are_exact_for_any_tile_size(spark, draw, tile_size):
     }
     cells = [(*key, period, n) for key, values in series.items() for period, n in enumerate(values) if n]
     counts = table_of(spark, "area string, name string, at int, n bigint", cells)
-    sparse = sparse_series(counts, ["area", "name"], "at", "n", 5)
-    found = strongest_partners(sparse, "name", 5, k=3, groups=["area"], tile_size=tile_size)
+    sparse = sparse_series(counts, ["area", "name"], "at", "n", range(5))
+    found = strongest_partners(sparse, "name", range(5), k=3, groups=["area"], tile_size=tile_size)
 
     expected = []
     for (group, name), values in series.items():

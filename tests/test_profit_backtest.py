@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows, stated_rows, text_lines, tuples
 from tests.samples import bar, table_of
 
 # The last of these folds has training rows but no test rows.
-LATE_FOLDS = half_year_folds(range(2014, 2016))
+LATE_YEARS = range(2014, 2016)
+LATE_FOLDS = half_year_folds(LATE_YEARS)
 
 
 def usable_rows(data_dir: str) -> list[dict]:
@@ -62,7 +63,7 @@ def test_the_backtest_runs_from_csv_to_separate_folds_and_summary(spark, tmp_pat
     bars = [bar(1, 10, 3, "2015-06"), bar(1, 11, 4, "2015-06"), bar(1, 12, 8, "2015-07")]
     path = samples.write_export(tmp_path / "bars.csv", TRADE_BARS, bars)
     for _ in range(2):
-        profit_backtest.backtest_profit(spark, path, str(tmp_path), folds=LATE_FOLDS[-2:])
+        profit_backtest.backtest_profit(spark, path, str(tmp_path), years=range(2015, 2016))
     assert text_lines(tmp_path / "folds") == [
         "train_year,train_month,test_year,test_month,train_rows,test_rows,scored_rows,mape,baseline_mape",
         "2015,1-6,2015,7,1,1,1,0.5,0.5",
@@ -95,7 +96,7 @@ def test_ridge_errors_equal_those_of_a_direct_least_squares_fit(spark, request,
 
 def test_every_tested_bar_is_predicted_by_its_folds_saved_model(spark, tmp_path, generated_dir, rows):
     path = TRADE_BARS.path(generated_dir)
-    predictions = profit_backtest.predict_tested_bars(spark, path, str(tmp_path), folds=LATE_FOLDS).collect()
+    predictions = profit_backtest.predict_tested_bars(spark, path, str(tmp_path), years=LATE_YEARS).collect()
     for fold in LATE_FOLDS:
         train, test = sides(rows, fold.labels)
         profits = [row["profit"] for row in train]
@@ -149,7 +150,7 @@ def test_a_restarted_expanding_backtest_fits_only_unfinished_folds(spark, tmp_pa
 
     def run():
         bars_path = TRADE_BARS.path(generated_dir)
-        return profit_backtest.backtest_expanding(spark, bars_path, str(tmp_path), folds=LATE_FOLDS)
+        return profit_backtest.backtest_expanding(spark, bars_path, str(tmp_path), years=LATE_YEARS)
 
     monkeypatch.setattr(TreeEnsemble, "fit", fit_or_fail_once)
     with pytest.raises(TimeoutError):
