@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import query
 from panelcast.functions.parsing import is_digits, parse_flag, parse_int, parse_numbers
-from panelcast.operators.projection import drop_incomplete, has_no_null, with_columns_once
+from panelcast.functions.weeks import iso_year
+from panelcast.operators.changes import latest_per_key
+from panelcast.operators.grouping import count_by
+from panelcast.operators.joins import shuffled
+from panelcast.operators.projection import drop_incomplete, has_no_null, select_readable, with_columns_once
 from panelcast.plans.bars import BLOCK_SIZE, MEASURES, bar_month, bar_year, with_numeric_profit
 from panelcast.plans.incidents import occurred_day, received_day, stored_year
+from panelcast.plans.updates import UPDATE_ORDER
 from panelcast.sources.readers import load
-from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, Table
+from panelcast.sources.schemas import INCIDENT_UPDATES, INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, Table
+from panelcast.sources.workspace import checkpoint
 
 
 def column_quality(rows: DataFrame, table: Table, readings: Mapping[str, Column]) -> DataFrame:
@@ -74,6 +80,51 @@ def repeated_cases(incidents: DataFrame) -> DataFrame:
     return cases.where("record_cnt > 1")
 
 
+def misplaced_weeks(incidents: DataFrame) -> DataFrame:
+    """Per stored year: the incidents of the weekly panel that it files under another year than their week's.
+
+    Such an incident lands about a year away in its series, and so distorts lags and labels. ``wrong_year_cnt`` are
+    those whose stored year disagrees with their time. ``year_edge_cnt`` are correctly recorded, but fall on the days
+    around New Year that belong to the other year's ISO week.
+    """
+    dated = select_readable(incidents, "beat", year=stored_year(), day=occurred_day())
+    is_misplaced, is_as_recorded = F.col("year") != iso_year(F.col("day")), F.col("year") == F.year("day")
+    return dated.groupBy("year").agg(
+        F.count("*").alias("incident_cnt"),
+        F.count_if(is_misplaced & ~is_as_recorded).alias("wrong_year_cnt"),
+        F.count_if(is_misplaced & is_as_recorded).alias("year_edge_cnt"),
+        F.avg(is_misplaced.cast("int")).alias("misplaced_share"),
+    )
+
+
+def feed_outcomes(incidents: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per daily batch of the change feed: its messages, and what became of each once the whole feed was applied.
+
+    A message is a copy, is superseded, or wins. A winner replaces, adds or removes an incident of the export, or
+    withdraws an unknown one. These six counts add up to ``message_cnt``, and added less removed is the table's growth.
+    """
+    distinct = checkpoint(count_by(updates, ["incident_id", "withdrawn", *UPDATE_ORDER], "deliveries"))
+    exported = shuffled(incidents.selectExpr("incident_id", "true AS is_known"))
+    winners = latest_per_key(distinct, ["incident_id"], UPDATE_ORDER).join(exported, "incident_id", "left")
+    is_known, withdrawn = F.col("is_known").isNotNull(), F.col("withdrawn")
+    effects = {
+        "replaced_cnt": ~withdrawn & is_known,
+        "added_cnt": ~withdrawn & ~is_known,
+        "removed_cnt": withdrawn & is_known,
+        "unknown_withdrawal_cnt": withdrawn & ~is_known,
+    }
+    won = winners.groupBy("published_at").agg(*(F.count_if(test).alias(name) for name, test in effects.items()))
+    sent = distinct.groupBy("published_at").agg(F.sum("deliveries").alias("message_cnt"), F.count("*").alias("updates"))
+    batches = sent.join(won, "published_at", "left").fillna(0, list(effects))
+    return batches.select(
+        "published_at",
+        "message_cnt",
+        (F.col("message_cnt") - F.col("updates")).alias("copy_cnt"),
+        (F.col("updates") - sum(map(F.col, effects))).alias("superseded_cnt"),
+        *effects,
+    )
+
+
 def bar_sequences(bars: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
     """Per trade: its rows, its kept bars, and the lost, repeated and conflicting ones among those numbered from 1.
 
@@ -115,6 +166,18 @@ def repeated_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_cases(load(spark, data_dir, INCIDENTS))
 
 
+@query
+def week_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many incidents the weekly panel files under the wrong year, and why."""
+    return misplaced_weeks(load(spark, data_dir, INCIDENTS))
+
+
+@query
+def update_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the change feed: what each daily batch did to the incident table."""
+    return feed_outcomes(load(spark, data_dir, INCIDENTS), load(spark, data_dir, INCIDENT_UPDATES))
+
+
 @query
 def bar_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's lost, repeated and conflicting bars, and its missing closing bars."""

@@ -143,6 +143,12 @@ def bar_profit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_features(load(spark, data_dir, TRADE_BARS))
 
 
+@query
+def bar_text_extreme_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit model's input table with block extremes in text order, to reconcile it with older results."""
+    return profit_features(load(spark, data_dir, TRADE_BARS), extremes="text")
+
+
 @query
 def bar_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresher profit features, from the ten bars just before each bar instead of the previous fixed block."""

@@ -14,6 +14,7 @@ from panelcast.models.splits import Fold, assign_folds, fold_table, half_year_fo
 from panelcast.operators.blocks import SUMMARY_COLUMNS
 from panelcast.operators.projection import drop_incomplete
 from panelcast.plans.bar_features import profit_features
+from panelcast.plans.bars import BLOCK_SIZE
 from panelcast.sources.readers import load, read_table
 from panelcast.sources.schemas import SIGNALS, TRADE_BARS
 from panelcast.sources.workspace import checkpoint, new_folder, scratch_folder
@@ -90,6 +91,17 @@ def last_value_errors(rows: DataFrame, folds: Sequence[Fold] = FOLDS) -> DataFra
     return _for_every_fold(errors, folds).select(*FOLD_KEY, "scored_rows", "mape").fillna({"scored_rows": 0})
 
 
+def summary_staleness(rows: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
+    """How the previous block's last and mean profit do as guesses, by the ``bars_since_close`` of that block."""
+    return rows.groupBy(((F.col("bar_num") - 1) % size + 1).alias("bars_since_close")).agg(
+        F.count("*").alias("row_cnt"),
+        mse("profit", "p_last").alias("last_mse"),
+        mse("profit", "p_mean").alias("mean_mse"),
+        mape("profit", "p_last").alias("last_mape"),
+        mape("profit", "p_mean").alias("mean_mape"),
+    )
+
+
 def ridge_errors(rows: DataFrame, folds: Sequence[Fold] = FOLDS, penalty: float = 1.0) -> DataFrame:
     """Each fold's errors with a ridge regression. One pass fits all folds, and a second scores them."""
     inputs = F.expr(f"array({', '.join(INPUTS)})")
@@ -154,6 +166,12 @@ def profit_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_last_value(spark, TRADE_BARS.path(data_dir), new_folder(spark, "last-value-backtest"))
 
 
+@query
+def block_summary_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast a block's profit summary loses its worth over the next ten bars, as a guide to the block size."""
+    return summary_staleness(model_rows(load(spark, data_dir, TRADE_BARS)))
+
+
 @query
 def profit_ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walk-forward errors of a linear profit model, an exactly repeatable rival to the forest."""
