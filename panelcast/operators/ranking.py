@@ -13,7 +13,8 @@ Order = Sequence[str | Column]
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank`` from 1. Each task sends on only its own first ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    leaders = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return leaders.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
