@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import pearson, rounded
 from panelcast.operators.joins import shuffled
-from panelcast.operators.partitions import core_count
-from panelcast.operators.similarity import TILE_SIZE, tile_of
+from panelcast.operators.partitions import task_count
+from panelcast.operators.similarity import tile_of
 from panelcast.sources.workspace import checkpoint
 
-# How many pairs of tiles one task of the pair join takes on, once there is work for every core.
-_TILE_PAIRS_PER_TASK = 4
-
 
 def pair_correlations(
-    rows: DataFrame, member: str, series: str, period_cnt: int, order: Column, tile_size: int = TILE_SIZE
+    rows: DataFrame, member: str, series: str, period_cnt: int, order: Column, tile_size: int = 1024
 ) -> DataFrame:
     """``(member_a, member_b, corr)`` for every two members, with ``member_a`` first by ``order``.
 
@@ -36,7 +33,7 @@ def pair_correlations(
         .withColumn("spread", F.expr(" + ".join(f"d{period} * d{period}" for period in periods)))
     )
     tiles = max(1, math.ceil(centred.count() / tile_size))
-    tasks = min(tiles**2, max(2 * core_count(rows), tiles**2 // _TILE_PAIRS_PER_TASK))
+    tasks = task_count(rows, tiles**2)
 
     def side(name: str, other: str) -> DataFrame:
         return centred.select(

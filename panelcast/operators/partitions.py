@@ -1,12 +1,25 @@
-"""Parallelism for work that costs far more per row than the row's bytes suggest."""
+"""Parallelism for work that costs far more per row than the row's bytes suggest.
+
+Spark sizes partitions by compressed bytes, and would leave such work to a few long tasks.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 
+_TASKS_PER_CORE = 4
+
 
 def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(rows: DataFrame, worthwhile_tasks: float) -> int:
+    """As many tasks as the work is worth, up to a few per core or the session's number of shuffle partitions."""
+    most = max(_TASKS_PER_CORE * core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(math.ceil(worthwhile_tasks), most))
+
+
 def is_cramped(rows: DataFrame, tasks: int) -> bool:
     """Whether stored rows, such as a compressed file or a small table, would keep at most half of ``tasks`` busy."""
     return tasks >= 2 and tasks >= 2 * rows.rdd.getNumPartitions()

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import DECIMALS
 from panelcast.operators.grouping import with_group_totals
+from panelcast.operators.partitions import task_count
 from panelcast.operators.ranking import top_k_per_group
 from panelcast.sources.workspace import checkpoint
 
-TILE_SIZE = 1024
+TILE_SIZE = 2048
+_COMPARISONS_PER_TASK = 2 * TILE_SIZE**2
 
 # Given a matrix of correlations, yields the rows, columns and rounded values of the entries to keep.
 _Selector = Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
@@ -67,11 +69,16 @@ def _search(
     series: DataFrame, member: str, span: range, groups: Sequence[str], select: _Selector, tile_size: int
 ) -> DataFrame:
     varying = checkpoint(series.where("varies").select(*groups, member, "total", "cells"))
+    sizes = varying.groupBy(*groups).count()
+    # Handling a series at all costs about as much as comparing it with a full tile.
+    work = F.col("count").cast("double") * F.greatest("count", F.lit(tile_size))
+    series_cnt, comparisons = sizes.agg(F.sum("count"), F.sum(work)).fillna(0).first()
     if groups:
         sized = with_group_totals(varying, groups, candidate_cnt=F.count("*") - 1)
     else:
-        sized = varying.withColumn("candidate_cnt", F.lit(varying.count() - 1).cast("bigint"))
+        sized = varying.withColumn("candidate_cnt", F.lit(series_cnt - 1).cast("bigint"))
 
+    tile_pair_key = [*groups, "low_tile", "high_tile"]
     carried = [*groups, member, "total", "candidate_cnt"]
     schema = sized.select(*carried, F.col(member).alias("partner"), F.lit(0.0).alias("corr")).schema.toNullable()
     tiles = F.ceil((F.col("candidate_cnt") + 1) / tile_size).cast("int")
@@ -79,7 +86,8 @@ def _search(
         sized.withColumn("tile", tile_of(member, tiles))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .groupBy(*groups, "low_tile", "high_tile")
+        .repartition(task_count(series, comparisons / _COMPARISONS_PER_TASK), *tile_pair_key)
+        .groupBy(*tile_pair_key)
         .applyInArrow(lambda tile_pair: _search_tile_pair(tile_pair, member, carried, len(span), select), schema)
     )
 
