@@ -54,7 +54,8 @@ def nonzero_entries(vector: Column) -> Column:
 def category_indexes(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The numbering that :func:`feature_encoder` would learn from ``rows``, as a table.
 
-    Returns ``feature``, ``category`` (as text), ``row_cnt`` and ``category_index`` from 0.
+    Returns ``feature``, ``category`` (as text), ``row_cnt`` and ``category_index`` from 0. The rows are counted
+    first, so the window holds just one row per category, as the model's own dictionary does.
     """
     texts = rows.select(*(F.col(name).cast("string") for name in categories))
     counts = count_by(texts.unpivot([], list(categories), "feature", "category"), ["feature", "category"], "row_cnt")

@@ -44,6 +44,12 @@ class TreeEnsemble:
         trees = self._learner(train_rows).fit(encoder.transform(_spread(train, train_rows)))
         return FittedEnsemble(self, PipelineModel([*encoder.stages, trees]), train_rows, mean)
 
+    def trial(self, train: DataFrame, test: DataFrame) -> dict[str, float | None]:
+        """Fit and :meth:`~FittedEnsemble.evaluate`. If there is nothing to test on, the fit is spared."""
+        if test.isEmpty():
+            return FittedEnsemble(self, model=None, train_rows=train.count(), baseline=None).evaluate(test)
+        return self.fit(train).evaluate(test)
+
     def _learner(self, train_rows: int) -> GBTRegressor | RandomForestRegressor:
         shared = {"featuresCol": FEATURES, "labelCol": self.label, "maxDepth": self.max_depth, "seed": self.seed}
         if self.boosted:

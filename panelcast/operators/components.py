@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.grouping import with_group_totals
-from panelcast.operators.joins import attach_aggregate
+from panelcast.operators.joins import attach_aggregate, shuffled
 from panelcast.sources.workspace import checkpoint
 
 # A task joins up at most about this many links at a time, which takes some 200 MB.
@@ -31,7 +31,7 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     while not _is_settled(links):
         links = _join_within_partitions(_small_star(_large_star(links)))
     roots = links.select(F.col("child").alias(node), F.col("parent").alias("component"))
-    return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
+    return nodes.join(shuffled(roots), node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def seasonal_profile(counts: DataFrame, buckets: Sequence[str], value: str) -> D
 def with_group_totals(rows: DataFrame, groups: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group that a window would take.
 
-    Group columns must not be null.
+    This reads ``rows`` twice, so they should come from a checkpoint. Group columns must not be null.
     """
     per_group = rows.groupBy(*groups).agg(*(total.alias(name) for name, total in totals.items()))
     return attach_aggregate(rows, per_group, groups)

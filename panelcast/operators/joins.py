@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With a few short columns per row, this many rows make a hash table of about 100 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+from panelcast.sources.workspace import checkpoint
+
+# With a few short columns per row, the default makes a hash table of about 100 MB.
+BROADCAST_ROWS_SETTING = "spark.panelcast.maxBroadcastRows"
+_DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -18,15 +21,16 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table, and have it broadcast only if it has at most ``max_rows``; else it is :func:`shuffled`."""
-    return F.broadcast(keys) if keys.count() <= max_rows else shuffled(keys)
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Count a narrow table, and have it broadcast only if it is within the limit; else it is :func:`shuffled`."""
+    limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(side) if side.count() <= limit else shuffled(side)
 
 
 def attach_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that was grouped by ``keys``, in such a way that Spark can split a crowded key.
+    """Left-join a table that was grouped by ``keys``, without sending a crowded key's rows to one task.
 
-    If the aggregate is too large to broadcast, adaptive execution splits the skewed partitions of ``rows``. It does
-    so only when both sides come straight from a shuffle, which the rebalance ensures.
+    A small aggregate is broadcast. For a large one, Spark splits the skewed partitions of ``rows``, but only if no
+    aggregation stands between the other side's shuffle and the join, which the checkpoint ensures.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys), "left")
+    return rows.join(broadcast_if_small(checkpoint(aggregate)), list(keys), "left")

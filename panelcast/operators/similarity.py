@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import DECIMALS
-from panelcast.operators.grouping import with_group_totals
+from panelcast.operators.joins import attach_aggregate
 from panelcast.operators.partitions import task_count
 from panelcast.operators.ranking import top_k_per_group
 from panelcast.sources.workspace import checkpoint
@@ -69,14 +69,14 @@ def _search(
     series: DataFrame, member: str, span: range, groups: Sequence[str], select: _Selector, tile_size: int
 ) -> DataFrame:
     varying = checkpoint(series.where("varies").select(*groups, member, "total", "cells"))
-    sizes = varying.groupBy(*groups).count()
+    sizes = varying.groupBy(*groups).agg((F.count("*") - 1).alias("candidate_cnt"))
     # Handling a series at all costs about as much as comparing it with a full tile.
-    work = F.col("count").cast("double") * F.greatest("count", F.lit(tile_size))
-    series_cnt, comparisons = sizes.agg(F.sum("count"), F.sum(work)).fillna(0).first()
+    work = (F.col("candidate_cnt") + 1.0) * F.greatest("candidate_cnt", F.lit(tile_size))
+    most_candidates, comparisons = sizes.agg(F.max("candidate_cnt"), F.sum(work)).fillna(0).first()
     if groups:
-        sized = with_group_totals(varying, groups, candidate_cnt=F.count("*") - 1)
+        sized = attach_aggregate(varying, sizes, groups)
     else:
-        sized = varying.withColumn("candidate_cnt", F.lit(series_cnt - 1).cast("bigint"))
+        sized = varying.withColumn("candidate_cnt", F.lit(most_candidates).cast("bigint"))
 
     tile_pair_key = [*groups, "low_tile", "high_tile"]
     carried = [*groups, member, "total", "candidate_cnt"]

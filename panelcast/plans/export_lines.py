@@ -15,6 +15,7 @@ from panelcast.sources.writers import write_table
 
 OK, HEADER, MALFORMED, BAD_ID = "ok", "header", "malformed", "bad_id"
 
+FIELD_COUNT = len(INCIDENTS.columns)
 LINES_TABLE = "classified_lines"
 
 # Any 18 digits fit into 64 bits.
@@ -32,9 +33,12 @@ _FIELD_READERS = {
 }
 
 
-def raw_records(lines: DataFrame, header: str | None) -> DataFrame:
-    """The well-formed lines other than headers, as a table of incidents in which every column is text."""
-    split = _with_fields(lines.where(F.col("line_text") != header)).where(F.col("fields").isNotNull())
+def raw_records(lines: DataFrame, header: str | None, field_count: int = FIELD_COUNT) -> DataFrame:
+    """The well-formed lines other than headers, as a table of incidents in which every column is text.
+
+    An export with further columns at its end takes a higher ``field_count``; those columns are ignored.
+    """
+    split = _with_fields(lines.where(F.col("line_text") != header), field_count).where(F.col("fields").isNotNull())
     return split.select(*_incident_columns())
 
 
@@ -71,11 +75,11 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return rejected.select(*INCIDENT_LINES.columns, F.col("status").alias("reason"))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, field_count: int = FIELD_COUNT) -> DataFrame:
     # Splitting a line costs ten times more than moving it, so lines from a few compressed files are dealt out first.
     if not lines.isStreaming and is_cramped(lines, core_count(lines)):
         lines = lines.repartition(core_count(lines))
-    return with_columns_once(lines, fields=split_fields(F.col("line_text"), len(INCIDENTS.columns)))
+    return with_columns_once(lines, fields=split_fields(F.col("line_text"), field_count))
 
 
 def _incident_columns() -> list[Column]:

@@ -9,6 +9,7 @@ from panelcast.catalog import job, query
 from panelcast.functions.parsing import parse_int
 from panelcast.operators.components import with_components
 from panelcast.operators.grouping import count_by, with_group_totals
+from panelcast.operators.joins import shuffled
 from panelcast.operators.projection import drop_incomplete, select_readable
 from panelcast.operators.ranking import top_k, top_k_per_group
 from panelcast.operators.sequences import Reach, with_range_aggregates
@@ -80,7 +81,7 @@ def hot_spots(
     hot = cells.where(F.col("incident_cnt") >= threshold)
     hot = hot.withColumn("node", F.col("cell_x") * F.lit(_COLUMN) + F.col("cell_y"))
     neighbours = F.explode(F.array(*(F.col("node") + step for step in _STEPS_TO_NEIGHBOURS)))
-    edges = hot.select(F.col("node").alias("start"), neighbours.alias("node")).join(hot, "node", "left_semi")
+    edges = hot.select(F.col("node").alias("start"), neighbours.alias("node")).join(shuffled(hot), "node", "left_semi")
 
     clustered = with_group_totals(
         with_components(hot, "node", edges),

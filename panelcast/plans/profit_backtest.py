@@ -88,7 +88,7 @@ def tune_forest(
 
 
 def _score(fold: Fold, ensemble: TreeEnsemble, train: DataFrame, table: DataFrame) -> dict:
-    return {**fold.labels, **ensemble.fit(train).evaluate(fold.test(table))}
+    return {**fold.labels, **ensemble.trial(train, fold.test(table))}
 
 
 @job

@@ -10,7 +10,7 @@ from panelcast.catalog import job, query
 from panelcast.operators.projection import drop_incomplete
 from panelcast.operators.ranking import top_k
 from panelcast.plans.eras import ERAS, Eras, compare_eras, place_in_eras
-from panelcast.plans.export_lines import raw_records
+from panelcast.plans.export_lines import FIELD_COUNT, raw_records
 from panelcast.plans.incidents import stored_year
 from panelcast.plans.locations import RECENT_YEARS, TOP_SIZE, block_prefix, rank_prefixes
 from panelcast.plans.yearly import BEAT_YEARS, of_numbered_beats, rank_beat_pairs
@@ -90,6 +90,7 @@ def publish_statistics_reports(
     lines_path: str,
     output_path: str,
     input_format: str | None = None,
+    field_count: int = FIELD_COUNT,
     block_years: range = RECENT_YEARS,
     beat_years: range = BEAT_YEARS,
     era_a: range = ERAS.a,
@@ -100,7 +101,7 @@ def publish_statistics_reports(
     The lines are parsed once for all three, and a rerun replaces them. Returns the reports' entries as
     ``(report, line_no, label, value)``.
     """
-    counts = checkpoint(_tally(raw_records(*read_lines(spark, lines_path, input_format))))
+    counts = checkpoint(_tally(raw_records(*read_lines(spark, lines_path, input_format), field_count)))
     builders = {
         "blocks": lambda: _blocks_report(counts, block_years),
         "correlations": lambda: _correlations_report(counts, beat_years),

@@ -54,7 +54,7 @@ def evaluate_segments(features: DataFrame, forest: TreeEnsemble = WEEKLY_FOREST)
 
     def evaluate(segment: str) -> dict:
         rows = features.where(SEGMENTS[segment])
-        scores = forest.fit(rows.where("side = 'train'")).evaluate(rows.where("side = 'test'"))
+        scores = forest.trial(rows.where("side = 'train'"), rows.where("side = 'test'"))
         return {"segment": segment, "total_rows": scores["train_rows"] + scores["test_rows"], **scores}
 
     schema = "segment string, total_rows bigint, test_rows bigint, mse double, baseline_mse double"
@@ -100,7 +100,7 @@ def ablate_inputs(features: DataFrame, last_training_year: int = LAST_TRAINING_Y
     is_early = F.col("year") <= last_training_year
 
     def evaluate(forest: TreeEnsemble) -> dict:
-        return forest.fit(features.where(is_early)).evaluate(features.where(~is_early))
+        return forest.trial(features.where(is_early), features.where(~is_early))
 
     scores = dict(zip(ABLATIONS, map_concurrently(spark, evaluate, ABLATIONS.values())))
     schema = "variant string, train_rows bigint, test_rows bigint, baseline_mse double, mse double"

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from panelcast.operators.changes import latest_per_key
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder
+from panelcast.sources.readers import literal_table
 from panelcast.sources.writers import write_table
 
 _FULL, _CHANGES = "full", "changes"
@@ -66,9 +67,11 @@ class KeyedTable:
         self.replace(self.read())
 
     def _read(self, versions: Sequence[str]) -> DataFrame:
+        if not versions:
+            return literal_table(self._spark, [], self._schema)
         folders = [f"{self._path}/{version}" for version in versions]
-        rows = self._spark.read.schema(self._schema).parquet(*folders[:1])
-        if len(folders) <= 1:
+        rows = self._spark.read.schema(self._schema).parquet(folders[0])
+        if len(folders) == 1:
             return rows
         change_schema = StructType(list(self._schema)).add("_deleted", "boolean")
         changes = self._spark.read.schema(change_schema).parquet(*folders[1:])

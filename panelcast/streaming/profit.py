@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelcast.catalog import job, query
 from panelcast.models.trees import load_model, predict
 from panelcast.operators.blocks import closed_summaries, combine_block_totals
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.projection import has_no_null
 from panelcast.plans.bar_features import block_summaries, complete_features, own_features, profit_totals
 from panelcast.plans.bars import kept_bars
@@ -58,8 +59,9 @@ class LiveScorer:
         logged_bars, logged_totals = logged_bars.where(in_span), logged_totals.where(in_span)
 
         affected = _blocks(logged_bars.where(is_new), 0).union(_blocks(logged_totals.where(is_new), 1)).distinct()
-        totals = combine_block_totals(logged_totals.join(_blocks(affected, -1), _BLOCK, "left_semi"), ["trade_id"])
-        features = complete_features(logged_bars.join(affected, _BLOCK, "left_semi"), closed_summaries(totals))
+        rescored = logged_bars.join(broadcast_if_small(affected), _BLOCK, "left_semi")
+        totals = logged_totals.join(broadcast_if_small(_blocks(affected, -1)), _BLOCK, "left_semi")
+        features = complete_features(rescored, closed_summaries(combine_block_totals(totals, ["trade_id"])))
 
         # A revision can also take a feature away, by pushing it beyond 32 bits. Such a bar passes through the model
         # with zeros in place of its nulls, only to have its stored prediction deleted.

@@ -93,6 +93,21 @@ def test_reports_from_text_files_equal_those_from_the_table(spark, tmp_path, gen
         assert written == [(row["label"], pytest.approx(row["value"], abs=1.1e-9)) for row in rows]
 
 
+def test_reports_take_a_wider_export_and_other_years(spark, tmp_path):
+    lines = [samples.EXPORT_HEADER, samples.csv_line(list(incident(1, datetime(2005, 1, 1)).values()))]
+    (tmp_path / "export.csv").write_text("".join(f'{line},1.5,"(1.5, -2.5)"\n' for line in lines))
+    paths = str(tmp_path / "export.csv"), str(tmp_path)
+    reports.publish_statistics_reports(spark, *paths, field_count=21, block_years=range(2005, 2007))
+    assert text_lines(tmp_path / "blocks") == ["The 10 block prefixes with the most incidents, 2005-2006", "001XX\t1"]
+    assert text_lines(tmp_path / "eras") == [
+        "Incidents per year, 2004-2010",
+        "2005\t1",
+        "Incidents per year, 2011-2017",
+        "Chi-square test against equal yearly counts",
+        "p_value\tundefined",
+    ]
+
+
 @pytest.mark.parametrize("data", ["generated_dir", "awkward_dir", "empty_dir"])
 def test_frequent_blocks_stay_within_their_error(spark, request, data):
     data_dir = request.getfixturevalue(data)

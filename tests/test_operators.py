@@ -45,6 +45,16 @@ def test_rows_are_numbered_across_partitions_even_if_most_tie(spark, many_partit
     assert tuples(numbered, "rank", "id", "score") == [(rank, *row) for rank, row in enumerate(ranked, start=1)]
 
 
+def test_row_numbers_survive_the_loss_of_all_executor_data(spark, many_partitions):
+    numbered = number_rows(spark.range(5000).selectExpr("xxhash64(id) AS value"), ["value"], "rank")
+    before = tuples(numbered)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert tuples(numbered) == before
+
+
 def test_densifying_fills_every_gap_and_keeps_keys_outside_the_span(spark):
     counts = table_of(spark, "key string, at int, n bigint", [("a", 4, 7), ("a", 2, 5), ("a", 9, 1), ("b", None, 3)])
     dense = densify(counts, ["key"], "at", "n", range(1, 6))

@@ -139,20 +139,20 @@ def test_a_restarted_expanding_backtest_fits_only_unfinished_folds(spark, tmp_pa
         fold: [row for row in rows if (row["year"], row["month"]) < tuple(fold.labels.values())[2:]]
         for fold in LATE_FOLDS
     }
-    failing_size, fitted_sizes, real_fit = len(histories[LATE_FOLDS[1]]), [], TreeEnsemble.fit
+    failing_size, fitted_sizes, real_trial = len(histories[LATE_FOLDS[1]]), [], TreeEnsemble.trial
 
-    def fit_or_fail_once(ensemble, train):
+    def fit_or_fail_once(ensemble, train, test):
         size = train.count()
         fitted_sizes.append(size)
         if size == failing_size and fitted_sizes.count(size) == 1:
             raise TimeoutError
-        return real_fit(ensemble, train)
+        return real_trial(ensemble, train, test)
 
     def run():
         bars_path = TRADE_BARS.path(generated_dir)
         return profit_backtest.backtest_expanding(spark, bars_path, str(tmp_path), years=LATE_YEARS)
 
-    monkeypatch.setattr(TreeEnsemble, "fit", fit_or_fail_once)
+    monkeypatch.setattr(TreeEnsemble, "trial", fit_or_fail_once)
     with pytest.raises(TimeoutError):
         run()
     results = tuples(run())

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.grouping import with_group_totals
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small
 from panelcast.plans import bar_features, locations, weekly_features
 from panelcast.sources.schemas import SIGNALS
 from tests.comparing import settings
 
 # Thresholds at which a few thousand rows already count as a skewed partition.
 SENSITIVE_TO_SKEW = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_ROWS_SETTING: "100",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -58,10 +58,10 @@ def test_bars_are_never_broadcast_however_small_their_files_look(spark, awkward_
     assert "Broadcast" not in plan(bar_features.bar_profit_features(spark, awkward_dir).dropna())
 
 
-def test_a_table_is_broadcast_only_up_to_a_counted_size(spark):
-    keys = spark.range(10)
-    assert "BroadcastHashJoin" in plan(spark.range(100).join(broadcast_if_small(keys, max_rows=10), "id"))
-    assert "Broadcast" not in plan(spark.range(100).join(broadcast_if_small(keys, max_rows=9), "id"))
+@pytest.mark.parametrize("row_cnt, join", [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_a_counted_size(spark, row_cnt, join):
+    with settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
+        assert join in plan(spark.range(100).join(broadcast_if_small(spark.range(row_cnt)), "id"))
 
 
 def test_a_crowded_group_is_split_when_it_gets_its_totals(spark):
