@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = inspect.signature(function).parameters
     values = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "intake" in parameters:
-        intake = Intake(arguments.stream_format, arguments.interval, arguments.files_per_batch)
+        intake = Intake(**{field.name: getattr(arguments, field.name) for field in fields(Intake)})
         function(spark, **values, intake=intake).wait()
     else:
         function(spark, **values)
@@ -88,9 +89,10 @@ def _add_job_options(parser: argparse.ArgumentParser, function: Callable) -> Non
             usual = f"default: {parameter.default[0]}-{parameter.default[-1]}"
             parser.add_argument(option, type=_years, default=parameter.default, metavar="FIRST-LAST", help=usual)
         elif name == "intake":
-            parser.add_argument("--stream-format", choices=("parquet", "csv"), default="parquet")
+            parser.add_argument("--stream-format", dest="file_format", choices=("parquet", "csv"), default="parquet")
             parser.add_argument("--interval", help='keep running, with a batch every "5 minutes", for example')
             parser.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
+            parser.add_argument("--state-partitions", type=int, help="fixed by the first run; default: one per core")
 
 
 def _years(text: str) -> range:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.catalog import job, query
 from panelcast.operators.changes import unapplied_changes
 from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.keyed_table import KeyedTable
 from panelcast.plans.incidents import CELL, CELL_INPUTS, incident_cells
 from panelcast.plans.weekly_features import CELL_COUNTS_SCHEMA, cell_counts
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import INCIDENT_UPDATES, INCIDENTS
 from panelcast.sources.workspace import checkpoint, new_folder

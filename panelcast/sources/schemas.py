@@ -27,7 +27,7 @@ class Table:
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
 
 # The 28 trading signals, one for every two of eight series: var12, var13, ..., var78.

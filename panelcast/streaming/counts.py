@@ -7,15 +7,15 @@ from panelcast.catalog import job, query
 from panelcast.functions.weeks import week_start
 from panelcast.operators.changes import drop_nearby_copies
 from panelcast.operators.grouping import count_by, seasonal_profile
+from panelcast.operators.keyed_table import KeyedTable
 from panelcast.operators.projection import select_readable
 from panelcast.plans.incidents import CELL, YEAR_WEEK, arrests, dated_requests, stored_year, year_and_week
 from panelcast.plans.locations import TOP_SIZE, rank_blocks
 from panelcast.plans.weekly_calendar import incidents_per_week
 from panelcast.plans.weekly_features import LAGS, attach_request_counts, cell_counts, request_counts
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
 from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Intake, for_each_batch, keep_current, read_stream
+from panelcast.streaming.runner import LiveResult, Intake, keep_current, read_stream, start_aggregate
 
 
 @job
@@ -47,7 +47,7 @@ def follow_arrest_hours(
     def refresh(all_counts: DataFrame) -> None:
         table.replace(seasonal_profile(all_counts, ["hour"], "n").withColumnRenamed("total_cnt", "arrest_cnt"))
 
-    return LiveResult([for_each_batch(counts, refresh, output_path, intake, mode="complete")], table.read)
+    return LiveResult([start_aggregate(counts, refresh, output_path, intake, mode="complete")], table.read)
 
 
 @job
@@ -69,7 +69,7 @@ def follow_top_blocks(
         latest = contenders.groupBy("year", "block").agg(F.max("incident_cnt").alias("incident_cnt"))
         table.replace(rank_blocks(latest, "year", k))
 
-    return LiveResult([for_each_batch(counts, refresh, output_path, intake)], table.read)
+    return LiveResult([start_aggregate(counts, refresh, output_path, intake)], table.read)
 
 
 @job

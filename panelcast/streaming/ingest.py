@@ -9,7 +9,7 @@ from panelcast.plans.updates import IncidentStore
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS
 from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Intake, for_each_batch, read_stream, start
+from panelcast.streaming.runner import LiveResult, Intake, read_stream, start
 
 # A stream has no first line to compare with, so it knows a header by its start.
 HEADER_START = "ID,"
@@ -39,7 +39,7 @@ def follow_export_lines(
     classified = classify_lines(lines, F.col("line_text").startswith(HEADER_START))
     table_path = f"{output_path}/{LINES_TABLE}"
     writer = classified.writeStream.format("parquet").partitionBy("status").option("path", table_path)
-    stream = start(spark, writer, output_path, intake)
+    stream = start(writer, output_path, intake)
     return LiveResult([stream], lambda: spark.read.schema(classified.schema).parquet(table_path))
 
 
@@ -56,7 +56,8 @@ def follow_incident_updates(
     store = IncidentStore(spark, output_path)
     store.start_from(read_table(spark, incidents_path, INCIDENTS, input_format))
     updates = read_stream(spark, updates_path, INCIDENT_UPDATES, intake)
-    return LiveResult([for_each_batch(updates, store.apply, output_path, intake, mode="append")], store.current)
+    writer = updates.writeStream.foreachBatch(lambda batch, _batch_id: store.apply(batch))
+    return LiveResult([start(writer, output_path, intake)], store.current)
 
 
 @query

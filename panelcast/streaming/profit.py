@@ -8,13 +8,13 @@ from panelcast.catalog import job, query
 from panelcast.models.trees import load_model, predict
 from panelcast.operators.blocks import closed_summaries, combine_block_totals
 from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.keyed_table import KeyedTable
 from panelcast.operators.projection import has_no_null
 from panelcast.plans.bar_features import block_summaries, complete_features, own_features, profit_totals
 from panelcast.plans.bars import kept_bars
 from panelcast.plans.profit_backtest import PROFIT_FOREST
 from panelcast.plans.profit_folds import INPUTS, model_rows, staged
 from panelcast.sources.filesystem import is_complete
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import TRADE_BARS
 from panelcast.sources.workspace import new_folder
@@ -121,7 +121,7 @@ def follow_profit_predictions(
     """Score the bars from ``first_year`` on with a saved forest, and again whenever their previous block changes."""
     scorer = LiveScorer(spark, load_model(model_path), output_path, first_year)
     writer = read_stream(spark, bars_path, TRADE_BARS, intake).writeStream.foreachBatch(scorer.add_batch)
-    return LiveResult([start(spark, writer, output_path, intake)], scorer.predictions)
+    return LiveResult([start(writer, output_path, intake)], scorer.predictions)
 
 
 @query

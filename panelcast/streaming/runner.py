@@ -1,7 +1,6 @@
 """Starting streams, and merging what they emit into stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -9,19 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.operators.keyed_table import KeyedTable
+from panelcast.session import temporary_settings
 from panelcast.sources.filesystem import is_file
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.readers import as_lines
 from panelcast.sources.schemas import INCIDENT_LINES, Table
 
 # State that grows with the data belongs on disk rather than on the heap, and is checkpointed change by change.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -30,11 +33,15 @@ class Intake:
     Files arrive as ``parquet`` or as headered ``csv`` with the table's columns in order. With an ``interval`` such as
     ``"5 minutes"`` the stream runs until stopped; without one it works off the files that are there and ends.
     ``files_per_batch`` cuts a backlog into several batches.
+
+    ``state_partitions`` is fixed by a stream's first run. Every batch commits every one of them, however little it
+    holds, so the default is one per core; set it if the cluster starts much smaller than it will run.
     """
 
     file_format: Literal["parquet", "csv"] = "parquet"
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -74,19 +81,23 @@ def read_stream(spark: SparkSession, path: str, table: Table, intake: Intake) ->
     return reader.schema(table.schema).csv(path, header=True, escape='"')
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, intake: Intake) -> StreamingQuery:
+def start(writer: DataStreamWriter, output_path: str, intake: Intake) -> StreamingQuery:
     """Start a stream whose checkpoint lies under ``output_path``."""
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
-    with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
 
 
-def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame], None], output_path: str, intake: Intake, mode: str = "update"
+def start_aggregate(
+    aggregate: DataFrame, store: Callable[[DataFrame], None], output_path: str, intake: Intake, mode: str = "update"
 ) -> StreamingQuery:
-    """Hand each batch to ``store``. After a stop the last batch comes again, so ``store`` must be idempotent."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: store(batch))
-    return start(rows.sparkSession, writer, output_path, intake)
+    """Start a stateful stream that hands what each batch emits to ``store``.
+
+    After a stop the last batch comes again, so ``store`` must be idempotent.
+    """
+    writer = aggregate.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: store(batch))
+    # A stream copies the session's settings as it starts.
+    with temporary_settings(aggregate.sparkSession, _state_settings(aggregate.sparkSession, intake)):
+        return start(writer, output_path, intake)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output_path: str, intake: Intake) -> LiveResult:
@@ -96,17 +107,12 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output_path: str, in
     replayed changes nothing.
     """
     table = KeyedTable(aggregate.sparkSession, f"{output_path}/table", aggregate.schema, keys)
-    return LiveResult([for_each_batch(aggregate, table.merge, output_path, intake)], table.read)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``_STATE_SETTINGS`` that the session leaves open, just while a stream copies its settings."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return LiveResult([start_aggregate(aggregate, table.merge, output_path, intake)], table.read)
+
+
+def _state_settings(spark: SparkSession, intake: Intake) -> dict[str, str]:
+    """Those ``_STATE_DEFAULTS`` that the session leaves open, and the number of state stores."""
+    per_core = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    partitions = intake.state_partitions or min(per_core, int(spark.conf.get(_PARTITIONS_SETTING)))
+    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    return {**unset, _PARTITIONS_SETTING: str(partitions)}

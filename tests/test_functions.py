@@ -15,8 +15,9 @@ from panelcast.functions.categories import category_flag, numeric_order
 from panelcast.functions.csv_lines import field_text, is_well_formed, split_fields
 from panelcast.functions.metrics import mape, mse
 from panelcast.functions.statistics import chi_square_tail
+from panelcast.session import temporary_settings
 from panelcast.sources.readers import literal_table
-from tests import comparing, samples
+from tests import samples
 
 READINGS = {
     parsing.parse_time: {
@@ -59,7 +60,7 @@ def plain_number(text: str) -> float | None:
 @pytest.mark.parametrize("reader", READINGS, ids=lambda reader: reader.__name__)
 def test_readers_accept_exactly_their_form(spark, reader, ansi):
     cases = {**READINGS[reader], "": None, None: None}
-    with comparing.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, evaluate(spark, reader, cases))) == cases
 
 

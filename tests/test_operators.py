@@ -19,13 +19,14 @@ from panelcast.operators.sequences import Reach, path_summaries, with_range_aggr
 from panelcast.operators.similarity import sparse_series, strong_links, strongest_partners
 from panelcast.operators.sketches import distinct_sketches, estimate_distinct, frequent_items, quantile_cuts
 from panelcast.operators.smoothing import best_smoothing
-from tests.comparing import assert_same_rows, records, settings, tuples
+from panelcast.session import temporary_settings
+from tests.comparing import assert_same_rows, records, tuples
 from tests.samples import table_of
 
 
 @pytest.fixture
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -159,7 +160,7 @@ def test_block_totals_of_parts_combine_to_those_of_the_whole(spark, draw):
 def test_comoments_stay_accurate_far_from_zero_and_exact_for_constants(spark):
     matrix = np.random.default_rng(1).normal(size=(300, 3)) * [1, 5, 0] + [1e8, -3, 0.1]
     rows = table_of(spark, "side int, values array<double>", [(i % 2, row) for i, row in enumerate(matrix.tolist())])
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         results = comoments(rows.repartition(5), F.col("values"), F.col("side")).collect()
     assert sorted((result.group, result.row_cnt) for result in results) == [(0, 150), (1, 150)]
     for result in results:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from panelcast.operators.grouping import with_group_totals
 from panelcast.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small
 from panelcast.plans import bar_features, locations, weekly_features
+from panelcast.session import temporary_settings
 from panelcast.sources.schemas import SIGNALS
-from tests.comparing import settings
 
 # Thresholds at which a few thousand rows already count as a skewed partition.
 SENSITIVE_TO_SKEW = {
@@ -25,7 +25,8 @@ SENSITIVE_TO_SKEW = {
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "200"}):
+    limits = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "200"}
+    with temporary_settings(spark, limits):
         yield
 
 
@@ -60,13 +61,13 @@ def test_bars_are_never_broadcast_however_small_their_files_look(spark, awkward_
 
 @pytest.mark.parametrize("row_cnt, join", [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_up_to_a_counted_size(spark, row_cnt, join):
-    with settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
+    with temporary_settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
         assert join in plan(spark.range(100).join(broadcast_if_small(spark.range(row_cnt)), "id"))
 
 
 def test_a_crowded_group_is_split_when_it_gets_its_totals(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS noise")
-    with settings(spark, SENSITIVE_TO_SKEW):
+    with temporary_settings(spark, SENSITIVE_TO_SKEW):
         totalled = with_group_totals(rows, ["key"], size=F.count("*"))
         assert max(row.size for row in totalled.collect()) == 10_000
         assert "skew=true" in plan(totalled)
@@ -80,7 +81,7 @@ def test_a_crowded_block_is_split_when_it_gets_its_summary(spark):
         "'long' AS side",
         *(f"string(hash(id, '{name}')) AS {name}" for name in ("profit", *SIGNALS)),
     )
-    with settings(spark, SENSITIVE_TO_SKEW):
+    with temporary_settings(spark, SENSITIVE_TO_SKEW):
         features = bar_features.profit_features(bars)
         assert sum(row.bar_num == 15 for row in features.collect()) == 3_000
         assert "skew=true" in plan(features)

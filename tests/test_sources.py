@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.sources.keyed_table import KeyedTable
+from panelcast.operators.keyed_table import KeyedTable
 from panelcast.sources.readers import MissingColumnsError, read_lines, read_table
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
 from panelcast.sources.workspace import scratch_folder, shared_folder

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from panelcast.models.trees import load_model, predict
 from panelcast.plans.export_lines import quarantined_lines
 from panelcast.plans.profit_folds import model_rows
+from panelcast.session import temporary_settings
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, Table
 from panelcast.streaming import counts, ingest, profit
 from panelcast.streaming.runner import Intake
 from tests import samples
-from tests.comparing import assert_same_rows, records, settings, sql_rows, stated_rows, tuples
+from tests.comparing import assert_same_rows, records, sql_rows, stated_rows, tuples
 from tests.samples import bar, incident
 
 ONE_FILE_AT_A_TIME = Intake(files_per_batch=1)
@@ -23,7 +24,7 @@ ONE_FILE_AT_A_TIME = Intake(files_per_batch=1)
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -135,9 +136,13 @@ def test_streams_also_take_csv_exports(spark, tmp_path):
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, awkward_dir):
-    live = counts.follow_top_blocks(spark, INCIDENTS.path(awkward_dir), str(tmp_path))
+    intake = Intake(state_partitions=3)
+    live = counts.follow_top_blocks(spark, INCIDENTS.path(awkward_dir), str(tmp_path), intake=intake)
     live.wait()
-    assert any(name.startswith("rocksdb") for name in live.streams[0].lastProgress.stateOperators[0].customMetrics)
+    state = live.streams[0].lastProgress.stateOperators[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert state.numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
