@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
-from panelcast.operators.partitions import core_count, is_cramped
+from panelcast.operators.partitions import is_cramped
+from panelcast.session import available_cores
 
 # Below this many rows, a task spends more time on being scheduled than on its trees.
 _MIN_ROWS_PER_TASK = 5_000
@@ -41,7 +42,12 @@ class TreeEnsemble:
             train = train.union(train)
 
         encoder = feature_encoder(self.categories, self.numbers).fit(train)
-        trees = self._learner(train_rows).fit(encoder.transform(_spread(train, train_rows)))
+        # The learner reads its input three times before it has a binned copy of its own.
+        examples = encoder.transform(_spread(train, train_rows)).select(FEATURES, self.label).persist()
+        try:
+            trees = self._learner(train_rows).fit(examples)
+        finally:
+            examples.unpersist()
         return FittedEnsemble(self, PipelineModel([*encoder.stages, trees]), train_rows, mean)
 
     def trial(self, train: DataFrame, test: DataFrame) -> dict[str, float | None]:
@@ -123,7 +129,7 @@ def _spread(train: DataFrame, row_cnt: int) -> DataFrame:
     Spark sizes partitions by bytes, but a row costs the learner a hundred times what it costs a scan. Sorting fixes
     the order within the new partitions, so that a retried task draws the same bootstrap sample.
     """
-    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, core_count(train))
+    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, available_cores(train.sparkSession))
     if not is_cramped(train, tasks):
         return train
     return train.repartition(tasks).sortWithinPartitions(F.expr(f"xxhash64({', '.join(train.columns)})"))

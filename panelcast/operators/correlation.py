@@ -33,7 +33,7 @@ def pair_correlations(
         .withColumn("spread", F.expr(" + ".join(f"d{period} * d{period}" for period in periods)))
     )
     tiles = max(1, math.ceil(centred.count() / tile_size))
-    tasks = task_count(rows, tiles**2)
+    tasks = task_count(rows.sparkSession, tiles**2)
 
     def side(name: str, other: str) -> DataFrame:
         return centred.select(

@@ -5,18 +5,16 @@ Spark sizes partitions by compressed bytes, and would leave such work to a few l
 
 import math
 
-from pyspark.sql import DataFrame
-
-_TASKS_PER_CORE = 4
+from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import available_cores
 
-def core_count(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+_TASKS_PER_CORE = 4
 
 
-def task_count(rows: DataFrame, worthwhile_tasks: float) -> int:
+def task_count(spark: SparkSession, worthwhile_tasks: float) -> int:
     """As many tasks as the work is worth, up to a few per core or the session's number of shuffle partitions."""
-    most = max(_TASKS_PER_CORE * core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most = max(_TASKS_PER_CORE * available_cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(1, min(math.ceil(worthwhile_tasks), most))
 
 

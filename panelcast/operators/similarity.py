@@ -86,7 +86,7 @@ def _search(
         sized.withColumn("tile", tile_of(member, tiles))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .repartition(task_count(series, comparisons / _COMPARISONS_PER_TASK), *tile_pair_key)
+        .repartition(task_count(series.sparkSession, comparisons / _COMPARISONS_PER_TASK), *tile_pair_key)
         .groupBy(*tile_pair_key)
         .applyInArrow(lambda tile_pair: _search_tile_pair(tile_pair, member, carried, len(span), select), schema)
     )

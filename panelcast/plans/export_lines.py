@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from panelcast.catalog import job, query
 from panelcast.functions.csv_lines import field_text, split_fields
 from panelcast.functions.parsing import is_digits, parse_flag, parse_int, parse_time
-from panelcast.operators.partitions import core_count, is_cramped
+from panelcast.operators.partitions import is_cramped
 from panelcast.operators.projection import with_columns_once
+from panelcast.session import available_cores
 from panelcast.sources.readers import read_lines
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENTS
 from panelcast.sources.workspace import new_folder
@@ -77,8 +78,9 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame, field_count: int = FIELD_COUNT) -> DataFrame:
     # Splitting a line costs ten times more than moving it, so lines from a few compressed files are dealt out first.
-    if not lines.isStreaming and is_cramped(lines, core_count(lines)):
-        lines = lines.repartition(core_count(lines))
+    cores = available_cores(lines.sparkSession)
+    if not lines.isStreaming and is_cramped(lines, cores):
+        lines = lines.repartition(cores)
     return with_columns_once(lines, fields=split_fields(F.col("line_text"), field_count))
 
 

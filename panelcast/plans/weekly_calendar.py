@@ -10,12 +10,12 @@ from panelcast.functions.weeks import iso_year, week_index, week_start
 from panelcast.operators.correlation import shifted_correlations
 from panelcast.operators.grouping import count_by
 from panelcast.operators.panel import add_lags_and_target, densify, lag_names, period_span, zero_filled_series
-from panelcast.operators.partitions import core_count
 from panelcast.operators.projection import select_readable
 from panelcast.operators.similarity import sparse_series, strongest_partners
 from panelcast.operators.smoothing import best_smoothing
 from panelcast.plans.incidents import SERIES, dated_requests, occurred_day, violent_flag
 from panelcast.plans.weekly_features import LAGS
+from panelcast.session import available_cores
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
 from panelcast.sources.workspace import checkpoint
@@ -129,7 +129,7 @@ def _on_calendar(counts: DataFrame) -> tuple[DataFrame, range]:
 def _beat_series(incidents: DataFrame) -> DataFrame:
     """One array per beat. They are small but much work follows, so Spark is kept from merging their partitions."""
     counts, calendar = _on_calendar(incidents_per_week(incidents).drop("violent_cnt"))
-    spread = counts.repartition(core_count(counts), "beat")
+    spread = counts.repartition(available_cores(counts.sparkSession), "beat")
     return zero_filled_series(spread, ["beat"], "week_index", "incident_cnt", calendar)
 
 

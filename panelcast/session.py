@@ -1,8 +1,10 @@
 """The Spark session: starting one, changing a setting for a moment, and running actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_threads_sharing_cores = ContextVar("threads_sharing_cores", default=1)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. The library itself works in any session."""
@@ -44,6 +48,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def available_cores(spark: SparkSession) -> int:
+    """The cluster's cores, or within :func:`map_concurrently` the calling thread's share of them."""
+    return math.ceil(spark.sparkContext.defaultParallelism / _threads_sharing_cores.get())
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work``, which submits Spark jobs, to several items at a time; results keep their order.
 
@@ -51,7 +60,9 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     use those gaps. ``spark.panelcast.parallelism`` limits how many run at once, and so how many training sets
     are cached at once. The threads inherit the caller's job group and scheduler pool.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLELISM_SETTING, str(_DEFAULT_PARALLELISM))))
+    items = list(items)
+    threads = max(1, min(len(items), int(spark.conf.get(PARALLELISM_SETTING, str(_DEFAULT_PARALLELISM)))))
+    pool = ThreadPoolExecutor(threads, initializer=_threads_sharing_cores.set, initargs=(threads,))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

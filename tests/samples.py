@@ -58,15 +58,15 @@ _ODD_VALUES = {
     "primary_type": [None, "", "robbery", "ROBBERY "],
     "description": [None, "", 'SAID "STOP", RAN', '"', "BACK\\SLASH\\", "  PADDED  ", "ID", "LONG " * 2000],
     "arrest": [None, "", "TRUE", " y ", "1", "t", "No", "0", "pending", "\ttrue", "yes\n"],
-    "beat": [None, "", "UNK", "211", "00211", " 0211", "0211\n", "__unknown"],
+    "beat": [None, "", "UNK", "211", "00211", " 0211", "0211\n", "__unknown", "9" * 30],
     "district": [None, "", "001 "],
     "x_coordinate": [None, "0", "-500", " 1200 ", "1200.5", "2147483647", "2147483648"],
-    "incident_year": _ODD_INTEGERS,
+    "incident_year": [*_ODD_INTEGERS, "2147483647", "-2147483648"],
     "request_number": [None, "", "V-1", "v-1"],
     "received_date": [None, "", "not given", "13/01/2016", "2016-01-01", "01/01/2016", "12/31/2018", " 01/05/2016"],
     "trade_id": [None],
     "bar_num": [None, "?", "0", "-3", "-10", " 20 ", "+30", "11.0", "2147483640", "2147483647", "-2147483648"],
-    "time_stamp": [None, "", "not recorded", "2015-07", "2015/01/05", "2014-13-01 00:00:00", "2015- 7-01"],
+    "time_stamp": [None, "", "not recorded", "2015-07", "2015/01/05", "2014-13-01 00:00:00", "2015- 7-01", "-999--9"],
     "side": [None, ""],
     "profit": [*_ODD_NUMBERS, "3000000000", "0.75", "-0.25"],
     "var12": [*_ODD_NUMBERS, "2147483648"],
