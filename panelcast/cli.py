@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from panelcast import catalog
 from panelcast.session import get_session
 from panelcast.sources.readers import INPUT_FORMATS, MissingColumnsError
-from panelcast.sources.writers import write_table
+from panelcast.sources.writers import write_parquet
 from panelcast.streaming.runner import Intake
 
 
@@ -48,7 +48,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = catalog.queries()[arguments.query](spark, arguments.data)
     if arguments.output:
-        write_table(result, f"{arguments.output}/{arguments.query}")
+        write_parquet(result, f"{arguments.output}/{arguments.query}")
     else:
         result.show(arguments.rows, truncate=False)
 

@@ -11,7 +11,7 @@ from panelcast.operators.changes import latest_per_key
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder
 from panelcast.sources.readers import literal_table
-from panelcast.sources.writers import write_table
+from panelcast.sources.writers import write_parquet
 
 _FULL, _CHANGES = "full", "changes"
 _VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_FULL}|{_CHANGES})")
@@ -98,7 +98,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         last = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._all_versions()), default=0)
         version = f"{last + 1:010d}-{kind}"
-        write_table(rows, f"{self._path}/{version}")
+        write_parquet(rows, f"{self._path}/{version}")
         self._written.append(version)
 
     def _remove_own_versions(self, before: str) -> None:

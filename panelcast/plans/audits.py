@@ -38,6 +38,7 @@ def column_quality(rows: DataFrame, table: Table, readings: Mapping[str, Column]
 
 
 def incident_quality(incidents: DataFrame) -> DataFrame:
+    """The :func:`column_quality` of incidents. A beat counts as unreadable unless it is made only of digits."""
     readings = {
         "occurred_at": occurred_day(),
         "block": F.col("block"),
@@ -50,11 +51,13 @@ def incident_quality(incidents: DataFrame) -> DataFrame:
 
 
 def request_quality(requests: DataFrame) -> DataFrame:
+    """The :func:`column_quality` of the two request columns that decide whether a request counts."""
     readings = {"request_number": F.col("request_number"), "received_date": received_day()}
     return column_quality(requests, SERVICE_REQUESTS, readings)
 
 
 def bar_quality(bars: DataFrame) -> DataFrame:
+    """The :func:`column_quality` of all bar columns. A time stamp is readable if both its year and its month are."""
     readings = {
         "trade_id": F.col("trade_id"),
         "bar_num": parse_int(F.col("bar_num")),

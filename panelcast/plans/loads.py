@@ -13,7 +13,7 @@ from panelcast.plans.locations import block_prefix
 from panelcast.sources.readers import read_csv, read_table
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, SIGNALS, TRADE_BARS
 from panelcast.sources.workspace import new_folder
-from panelcast.sources.writers import write_csv, write_table
+from panelcast.sources.writers import write_csv, write_parquet, write_table
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def load_requests(
 ) -> DataFrame:
     """Replace the tables ``request_register`` and ``quarantined_requests``; return the register."""
     requests = read_table(spark, requests_path, SERVICE_REQUESTS, input_format)
-    write_table(rejected_requests(requests), f"{output_path}/quarantined_requests")
+    write_parquet(rejected_requests(requests), f"{output_path}/quarantined_requests")
     return write_table(request_register(requests), f"{output_path}/request_register")
 
 

@@ -18,7 +18,7 @@ from panelcast.sources.filesystem import is_complete
 from panelcast.sources.readers import literal_table, load, read_table
 from panelcast.sources.schemas import TRADE_BARS
 from panelcast.sources.workspace import new_folder
-from panelcast.sources.writers import write_table
+from panelcast.sources.writers import write_parquet, write_table
 
 PROFIT_FOREST = TreeEnsemble("profit", INPUTS)
 RIVALS = {"boosted": replace(PROFIT_FOREST, boosted=True), "forest": PROFIT_FOREST}
@@ -135,7 +135,7 @@ def backtest_expanding(
 
             def finish(fold: Fold) -> None:
                 result = _score(fold, PROFIT_FOREST, fold.history(table), table)
-                write_table(literal_table(spark, [result], _EXPANDING_RESULT), folders[fold])
+                write_parquet(literal_table(spark, [result], _EXPANDING_RESULT), folders[fold])
 
             # The late folds are the largest. Starting with them keeps one long fit from running on alone.
             map_concurrently(spark, finish, reversed(unfinished))

@@ -48,7 +48,7 @@ def dense_features(incidents: DataFrame, requests: DataFrame, lags: int = LAGS)
     counts, calendar = _on_calendar(incidents_per_week(incidents))
     others = F.col("incident_cnt") - F.col("violent_cnt")
     both = counts.select("beat", "week_index", F.posexplode(F.array(others, "violent_cnt")).alias("violent", "n"))
-    dense = densify(both, SERIES, "week_index", "n", calendar)
+    dense = densify(_per_core(both, SERIES), SERIES, "week_index", "n", calendar)
     lagged = add_lags_and_target(dense, SERIES, ["week_index"], "n", lags, "next_count")
     monday = week_start(F.col("week_index"))
     # Request dates have four-digit years, so there are under 530,000 weeks to broadcast for any input.
@@ -126,11 +126,14 @@ def _on_calendar(counts: DataFrame) -> tuple[DataFrame, range]:
     return counts, period_span(counts, "week_index")
 
 
+def _per_core(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal series over the cores. Spark would merge such small partitions, unaware of the work that follows."""
+    return counts.repartition(available_cores(counts.sparkSession), *keys)
+
+
 def _beat_series(incidents: DataFrame) -> DataFrame:
-    """One array per beat. They are small but much work follows, so Spark is kept from merging their partitions."""
     counts, calendar = _on_calendar(incidents_per_week(incidents).drop("violent_cnt"))
-    spread = counts.repartition(available_cores(counts.sparkSession), "beat")
-    return zero_filled_series(spread, ["beat"], "week_index", "incident_cnt", calendar)
+    return zero_filled_series(_per_core(counts, ["beat"]), ["beat"], "week_index", "incident_cnt", calendar)
 
 
 @query

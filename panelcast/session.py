@@ -21,13 +21,15 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One session needs no class loader of its own, which would slow down the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _threads_sharing_cores = ContextVar("threads_sharing_cores", default=1)
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. The library itself works in any session."""
+    """A session with a few defaults, which ``settings`` override. The library itself works in any session."""
     builder = SparkSession.builder.appName("panelcast").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

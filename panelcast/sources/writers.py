@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the Parquet table at ``path`` with ``rows``, just as they are partitioned."""
+    _writer(rows, "overwrite").parquet(path, partitionBy=list(partition_by) or None)
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrame:
@@ -18,7 +23,7 @@ def write_table(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    _writer(rows, "overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

@@ -18,7 +18,7 @@ from panelcast.sources.filesystem import is_complete
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import TRADE_BARS
 from panelcast.sources.workspace import new_folder
-from panelcast.sources.writers import write_table
+from panelcast.sources.writers import write_parquet
 from panelcast.streaming.runner import LiveResult, Intake, keep_current, read_stream, start
 
 # The live model scores bars from this year on, and is trained on all earlier ones.
@@ -69,6 +69,7 @@ class LiveScorer:
         self._table.merge(predict(self._model, marked), delete_if=F.col("unusable"))
 
     def predictions(self) -> DataFrame:
+        """One row for each live bar whose features are complete as of now."""
         return self._table.read().drop(*_ARRIVAL)
 
     def _log(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -76,7 +77,7 @@ class LiveScorer:
         log_path = f"{self._output_path}/{name}"
         batch_path = f"{log_path}/batch_id={batch_id}"
         if not is_complete(self._spark, batch_path):
-            write_table(rows, batch_path)
+            write_parquet(rows, batch_path)
         return self._spark.read.schema(rows.schema.toNullable().add("batch_id", "long")).parquet(log_path)
 
 

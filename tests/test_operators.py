@@ -1,13 +1,17 @@
 """Operators against brute force, with tiles, segments and partitions made small so that their seams are tested."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from panelcast.operators import similarity
 from panelcast.operators.blocks import block_totals, closed_summaries, combine_block_totals
 from panelcast.operators.changes import drop_nearby_copies
 from panelcast.operators.comoments import comoments
@@ -210,3 +214,9 @@ def test_nearby_copies_are_thinned_and_no_row_is_lost(spark):
     copies = Counter(row.key for row in drop_nearby_copies(rows).collect())
     assert len(copies) == 301
     assert copies["hot"] == 3
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['panelcast'] = None; pickle.load(sys.stdin.buffer)"
+    task_code = cloudpickle.dumps(similarity._search_tile_pair)
+    subprocess.run([sys.executable, "-c", script], input=task_code, cwd=tmp_path, check=True, timeout=120)
