@@ -1,5 +1,6 @@
 """Starting streams, and merging what they emit into stored tables."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -25,6 +26,8 @@ _STATE_DEFAULTS = {
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MIN_STATE_PARTITIONS = 8
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -95,8 +98,8 @@ def start_aggregate(
     After a stop the last batch comes again, so ``store`` must be idempotent.
     """
     writer = aggregate.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: store(batch))
-    # A stream copies the session's settings as it starts.
-    with temporary_settings(aggregate.sparkSession, _state_settings(aggregate.sparkSession, intake)):
+    # A stream copies the session's settings as it starts. The lock keeps two starts from restoring each other's.
+    with _starting, temporary_settings(aggregate.sparkSession, _state_settings(aggregate.sparkSession, intake)):
         return start(writer, output_path, intake)
 
 

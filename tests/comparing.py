@@ -42,14 +42,14 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or frame.columns).collect()), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
+def assert_same_rows(actual: DataFrame, expected: list[dict], context: str = "") -> None:
     """Equal as multisets of rows, allowing floats the last of nine decimals."""
     if expected:
-        assert actual.columns == list(expected[0])
+        assert actual.columns == list(expected[0]), context
     found, wanted = tuples(actual), sorted((tuple(row.values()) for row in expected), key=_sort_key)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), context
     mismatches = [(left, right) for left, right in zip(found, wanted) if not _close(left, right)]
-    assert mismatches[:3] == []
+    assert mismatches[:3] == [], context
 
 
 def text_lines(folder: Path) -> list[str]:

@@ -3,15 +3,18 @@
 import pytest
 
 from panelcast import catalog, plain_sql
+from panelcast.session import map_concurrently
 from tests.comparing import assert_same_rows, stated_rows
 
-EXACT_QUERIES = [name for name in catalog.queries() if plain_sql.has_statement(name)]
+QUERIES = catalog.queries()
 
 
-@pytest.mark.parametrize("data", ["generated_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_equals_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = stated_rows(data_dir, name)
-    assert expected or data == "empty_dir"
-    assert_same_rows(catalog.queries()[name](spark, data_dir), expected)
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has_statement(name)])
+def test_query_equals_its_sql(spark, name, generated_dir, awkward_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        expected = stated_rows(data_dir, name)
+        assert expected or data_dir == empty_dir, data_dir
+        assert_same_rows(QUERIES[name](spark, data_dir), expected, context=data_dir)
+
+    # These small runs consist mostly of waiting, so they go side by side.
+    map_concurrently(spark, compare, [generated_dir, awkward_dir, empty_dir])
