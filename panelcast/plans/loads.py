@@ -98,10 +98,19 @@ def load_incidents(
 
 @job
 def load_bars(spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None) -> DataFrame:
-    """Replace ``typed_bars``, partitioned by month, and ``quarantined_bars``; return their control totals."""
+    """Replace ``typed_bars``, partitioned by month, ``quarantined_bars``, and the ``bar_totals`` of both.
+
+    Returns the totals, which are taken from the stored tables, and stops if they do not add up to the bars read.
+    """
     bars = read_table(spark, bars_path, TRADE_BARS, input_format)
     loaded = write_table(typed_bars(bars), f"{output_path}/typed_bars", ["period"])
-    return reconcile_bars(loaded, write_table(rejected_bars(bars), f"{output_path}/quarantined_bars"))
+    quarantined = write_table(rejected_bars(bars), f"{output_path}/quarantined_bars")
+    totals = write_table(reconcile_bars(loaded, quarantined), f"{output_path}/bar_totals")
+
+    read, stored = bars.count(), totals.agg(F.zeroifnull(F.sum("bar_cnt"))).first()[0]
+    if stored != read:
+        raise RuntimeError(f"Read {read} bars from {bars_path}, but stored {stored}.")
+    return totals
 
 
 @job

@@ -13,7 +13,8 @@ from panelcast.plans.incidents import CELL, CELL_INPUTS, incident_cells
 from panelcast.plans.weekly_features import CELL_COUNTS_SCHEMA, cell_counts
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import INCIDENT_UPDATES, INCIDENTS
-from panelcast.sources.workspace import checkpoint, new_folder
+from panelcast.sources.workspace import new_folder
+from panelcast.sources.writers import write_table
 
 # Of an incident's updates, the last in this order wins, whenever it arrives.
 UPDATE_ORDER = ("published_at", "update_id")
@@ -29,9 +30,12 @@ class IncidentStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, INCIDENT_UPDATES.schema, ["incident_id"])
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def start_from(self, export: DataFrame) -> None:
         """Store the export as the table, unless an earlier run has."""
-        if not self._table.exists():
+        if not self.exists():
             no_update = {name: F.lit(None).cast(INCIDENT_UPDATES.type_of(name)) for name in UPDATE_ORDER}
             self._table.replace(export.withColumns({**no_update, "withdrawn": F.lit(False)}))
 
@@ -65,11 +69,20 @@ def upsert_incidents(
     return store.current()
 
 
+@job
+def publish_current_incidents(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
+    """Write a stored incident table, as it stands, to ``current_incidents``: plain Parquet that any job can read."""
+    store = IncidentStore(spark, store_path)
+    if not store.exists():
+        raise FileNotFoundError(f"There is no stored incident table at {store_path}.")
+    return write_table(store.current(), f"{output_path}/current_incidents")
+
+
 @job
 def refresh_weekly_counts(
     spark: SparkSession, incidents_path: str, updates_path: str, output_path: str, input_format: str | None = None
 ) -> DataFrame:
-    """Bring the stored weekly beat counts up to date with the change feed, and return the cells that changed.
+    """Bring the stored weekly beat counts up to date with the change feed, and list this run's ``changed_cells``.
 
     The export is counted once. After that, only updated incidents are parsed: each leaves the cell it had in the
     export and enters that of its winning update. The counts are always derived from all updates applied so far,
@@ -92,12 +105,12 @@ def refresh_weekly_counts(
         incident_cells(replaced).selectExpr(*CELL, "0 AS old_cnt", "-1 AS new_cnt"),
         incident_cells(feed.current()).selectExpr(*CELL, "0 AS old_cnt", "1 AS new_cnt"),
     ]
-    changed = checkpoint(
+    totals = (
         reduce(DataFrame.unionByName, terms)
         .groupBy(*CELL)
         .agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
-        .where("old_cnt != new_cnt")
     )
+    changed = write_table(totals.where("old_cnt != new_cnt"), f"{output_path}/changed_cells")
     counts.merge(changed.withColumn("incident_cnt", F.col("new_cnt")), delete_if=F.col("new_cnt") == 0)
     return changed
 

@@ -4,7 +4,7 @@ import pytest
 
 from panelcast.plans import export_lines, loads, updates
 from panelcast.plans.weekly_features import cell_counts
-from panelcast.sources.readers import MissingColumnsError, load
+from panelcast.sources.readers import MissingColumnsError, load, read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS, SERVICE_REQUESTS, TRADE_BARS
 from panelcast.sources.writers import write_table
 from tests import samples
@@ -54,6 +54,14 @@ def test_every_bar_is_either_loaded_or_quarantined_unchanged(spark, tmp_path, aw
     assert dict(spark.read.parquet(str(tmp_path / "typed_bars" / "period=2015-01")).dtypes)["var78"] == "double"
 
 
+def test_a_load_that_loses_bars_stops(spark, tmp_path, monkeypatch):
+    path = samples.write_export(tmp_path / "bars.csv", TRADE_BARS, [samples.bar(1, number, 0) for number in (1, 2, 3)])
+    typed_bars = loads.typed_bars
+    monkeypatch.setattr(loads, "typed_bars", lambda bars: typed_bars(bars).where("bar_num > 1"))
+    with pytest.raises(RuntimeError, match="Read 3 bars .* but stored 2"):
+        loads.load_bars(spark, path, str(tmp_path))
+
+
 def test_every_request_is_either_registered_or_quarantined(spark, tmp_path, awkward_dir):
     register = loads.load_requests(spark, SERVICE_REQUESTS.path(awkward_dir), str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantined_requests")).collect()
@@ -89,6 +97,16 @@ def test_late_and_repeated_updates_change_nothing(spark, tmp_path):
     assert (2, 2) in tuples(store.current(), "incident_id", "last_update_id")
 
 
+def test_the_merged_table_is_published_as_an_input_for_other_jobs(spark, tmp_path, awkward_dir):
+    store_path = str(tmp_path / "store")
+    with pytest.raises(FileNotFoundError):
+        updates.publish_current_incidents(spark, store_path, str(tmp_path))
+    updates.upsert_incidents(spark, INCIDENTS.path(awkward_dir), INCIDENT_UPDATES.path(awkward_dir), store_path)
+    published = updates.publish_current_incidents(spark, store_path, str(tmp_path))
+    assert_same_rows(published, stated_rows(awkward_dir, "incident_upsert"))
+    assert read_table(spark, str(tmp_path / "current_incidents"), INCIDENTS).count() == published.count()
+
+
 def test_refreshed_counts_equal_a_recount_however_the_feed_is_delivered(spark, tmp_path, awkward_dir):
     feed = records(load(spark, awkward_dir, INCIDENT_UPDATES))
     for number, part in enumerate([feed[:300], feed[200:], feed]):
