@@ -74,9 +74,13 @@ def _partition_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _to_stars(links: pa.Table) -> pa.RecordBatch:
-    """Link every node to the smallest node that these links connect it with."""
-    ends = np.concatenate([links["child"].to_numpy(), links["parent"].to_numpy()]).astype(np.int64)
-    nodes, numbered = np.unique(ends, return_inverse=True)
+    child, parent = spanning_stars(links["child"].to_numpy(), links["parent"].to_numpy())
+    return pa.record_batch({"child": child, "parent": parent})
+
+
+def spanning_stars(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link every node to the smallest node that the given links connect it with: the same components, fewest links."""
+    nodes, numbered = np.unique(np.concatenate([one_end, other_end]).astype(np.int64), return_inverse=True)
     left, right = np.split(numbered, 2)
     root = np.arange(len(nodes))
     while (left != right).any():
@@ -85,4 +89,4 @@ def _to_stars(links: pa.Table) -> pa.RecordBatch:
             root = onward
         left, right = root[left], root[right]
     linked = nodes != nodes[root]
-    return pa.record_batch({"child": nodes[linked], "parent": nodes[root][linked]})
+    return nodes[linked], nodes[root][linked]

@@ -37,6 +37,12 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and working folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder. Call this only for one that the caller named and wrote in the current run."""
     file_system, location = _locate(spark, folder)
