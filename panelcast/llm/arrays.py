@@ -8,10 +8,10 @@ import pyarrow as pa
 _ROWS_AT_ONCE = 256
 
 
-def slices_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices_of[Batch: (pa.RecordBatch, pa.Array)](batches: Iterable[Batch]) -> Iterator[Batch]:
     """The same rows in small batches, so that few texts are Python objects at a time."""
     for batch in batches:
-        for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
             yield batch.slice(first, _ROWS_AT_ONCE)
 
 

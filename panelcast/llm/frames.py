@@ -50,6 +50,11 @@ def word_count(text: str | Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
 
 
+def is_finite_vector(vector: str | Column) -> Column:
+    """Whether all components are finite numbers. Spark sorts NaN above infinity."""
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < math.inf), F.lit(False))
+
+
 def parts_needed(total: float | None, per_part: int) -> int:
     """How many parts of at most ``per_part`` hold ``total``; at least one."""
     return max(1, math.ceil((total or 0) / per_part))

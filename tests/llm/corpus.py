@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +29,16 @@ def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return table(spark, rows, "doc_id bigint, text string")
+
+
+def smallest_reachable(ids: list[int | None], linked: Callable[[int, int], bool]) -> list[int | None]:
+    """For each row, the smallest id in its component, given whether the rows at two places are linked."""
+    smallest, unseen = {}, set(range(len(ids)))
+    while unseen:
+        members = [unseen.pop()]
+        for member in members:
+            reached = {other for other in unseen if linked(member, other)}
+            members += reached
+            unseen -= reached
+        smallest |= dict.fromkeys(members, min((ids[i] for i in members if ids[i] is not None), default=None))
+    return [smallest[place] for place in range(len(ids))]
