@@ -7,9 +7,20 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import BLANKS, utf8
+from panelcast.llm import recipe
+from panelcast.llm.capture_index import capture_histories
+from panelcast.llm.embedding_dedup import near_duplicate_vectors
+from panelcast.llm.frames import BLANKS, stage, utf8, word_count
+from panelcast.llm.impact_search import to_fixed_point, top_inner_products
+from panelcast.llm.mixing import mix_sources
+from panelcast.llm.packing import pack_sequences
 from panelcast.llm.prefix_free import remove_repeated_bytes
+from panelcast.llm.quality import fit_quality_model, score_quality
 from panelcast.llm.relative_lz import remove_repeated_passages
+from panelcast.llm.simhash import near_duplicate_groups
+from panelcast.llm.token_counts import count_tokens, tokenizer_path
+from panelcast.llm.warc import write_archives
+from panelcast.sources.workspace import new_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,11 +29,35 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier document has."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=50)
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), recipe.REPEAT_WORDS)
     kept_words = F.trim(F.regexp_replace("text", BLANKS, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(utf8(kept_words), 256).alias("kept_sha256"))
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and whether it is kept, from a model that learns without labelled documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality_score", "kept")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the words of each document go in training sequences of 512 to 8,192 words."""
+    return pack_sequences(read_corpus_table(spark, data_dir, "documents"), word_count("text"), recipe.SEQUENCE_COSTS)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, among the vectors of its label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a weighted mix of one and a half times the corpus takes from each document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sizes = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
+    mixed = mix_sources(sizes, F.col("size"), **recipe.MIX)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that an earlier document has."""
     cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=50)
@@ -33,3 +68,31 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and where to cut it for a limit of 512."""
+    limit = 512
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), limit)
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "fitting_chars", "fitting_tokens")
+
+
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it reads back from newly written WARC archives, with its place in the history of its URL."""
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_histories(archives).select(*record, "url_key", "timestamp", "capture_no", "index_position")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group of documents linked by at most two differing bits."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), **recipe.SIMHASH)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product in fixed point."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_fixed_point("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
