@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from panelcast import catalog
 from panelcast.session import get_session
-from panelcast.sources.readers import INPUT_FORMATS, MissingColumnsError
+from panelcast.sources.readers import INPUT_FORMATS, InputError
 from panelcast.sources.writers import write_parquet
 from panelcast.streaming.runner import Intake
 
@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = get_session(arguments.master, dict(arguments.conf))
     try:
         (_run_job if arguments.command == "run" else _run_query)(spark, arguments)
-    except MissingColumnsError as error:
+    except InputError as error:
         parser.exit(1, f"{error}\n")
 
 

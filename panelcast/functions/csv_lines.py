@@ -20,11 +20,25 @@ def is_well_formed(line: Column, field_count: int) -> Column:
     return line.rlike(rf"\A{field}(?:,{field}){{{field_count - 1}}}+\z")
 
 
-def split_fields(line: Column, field_count: int) -> Column:
+def count_fields(line: Column) -> Column:
+    """The number of fields with which the line is well-formed; null if there is none. An empty line has one."""
+    field = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+    separators = F.regexp_replace(line, r'"[^"]*+"|[^,"]++', "")
+    return F.when(line.rlike(rf"\A{field}(?:,{field})*+\z"), F.length(separators) + 1)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and never closes it, as where a record goes on in the next line."""
+    closed_field = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field})*+"{_QUOTED_TEXT}\z')
+
+
+def split_fields(line: Column, field_count: int | None = None) -> Column:
     """The fields of a well-formed line, to be read with :func:`field_text`; null for any other line."""
+    fits = count_fields(line).isNotNull() if field_count is None else is_well_formed(line, field_count)
     field = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+'
     fields = F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1))
-    return F.when(is_well_formed(line, field_count), fields.otherwise(F.split(line, ",")))
+    return F.when(fits, fields.otherwise(F.split(line, ",")))
 
 
 def field_text(fields: str, position: int) -> Column:

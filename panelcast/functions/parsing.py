@@ -3,11 +3,13 @@
 Each reader returns null for a value that does not fit its form. None of them raises, and none depends on
 the session's ANSI mode or time zone. The patterns are there because Spark's casts alone accept more than
 the exports mean, such as ``1f`` or ``0x1p3`` for a number.
+
+A column that is not text, as in the tables that the loads write, passes through without being parsed.
 """
 
 import sys
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import reduce, wraps
 from operator import or_
 
 from pyspark.sql import Column
@@ -25,12 +27,30 @@ _FALSE = r"(?i)\A *+(?:false|f|no|n|0) *+\z"
 _MAX_SUBSTRING_TESTS = 8
 _MONTHS = [f"{month:02d}" for month in range(1, 13)]
 
+Reader = Callable[[Column], Column]
+
+
+def _if_text(value: Column, for_text: Column, otherwise: Column) -> Column:
+    """Catalyst knows the type while it plans, and keeps only the branch that applies."""
+    return F.when(F.typeof(value) == "string", for_text).otherwise(otherwise)
+
+
+def _reads(result_type: str) -> Callable[[Reader], Reader]:
+    """Apply a reader only to text, and cast any other column to its ``result_type``."""
+
+    def decorate(read: Reader) -> Reader:
+        return wraps(read)(lambda value: _if_text(value, read(value.cast("string")), value.try_cast(result_type)))
+
+    return decorate
+
 
+@_reads("date")
 def parse_date(text: Column) -> Column:
     """Read ``MM/dd/yyyy`` as a date."""
     return F.when(text.rlike(_DATE), _iso_day(text).try_cast("date"))
 
 
+@_reads("timestamp_ntz")
 def parse_time(text: Column) -> Column:
     """Read ``MM/dd/yyyy hh:mm:ss AM`` as a wall-clock time without a zone; 12 AM is hour 0."""
     afternoon = F.when(text.substr(21, 1).isin("P", "p"), 12).otherwise(0)
@@ -39,6 +59,7 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), iso_time.try_cast("timestamp_ntz"))
 
 
+@_reads("date")
 def parse_day_of_time(text: Column) -> Column:
     """The date of a text that :func:`parse_time` can read, without the cost of building the time."""
     return F.when(text.rlike(_TIME), _iso_day(text).try_cast("date"))
@@ -46,16 +67,17 @@ def parse_day_of_time(text: Column) -> Column:
 
 def parse_leading_month(text: Column) -> Column:
     """Read the first two characters as a month from ``01`` to ``12``, whatever follows them."""
-    month = text.substr(1, 2)
-    return F.when(month.isin(_MONTHS), month.try_cast("int"))
+    month = text.cast("string").substr(1, 2)
+    return _if_text(text, F.when(month.isin(_MONTHS), month.try_cast("int")), F.month(text.try_cast("date")))
 
 
+@_reads("int")
 def parse_int(text: Column) -> Column:
     """Read an optional sign and digits as a 32-bit integer, ignoring outer spaces."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def may_read_as(text: Column, values: Iterable[int]) -> Column:
+def may_read_as(text: Column, values: Sequence[int]) -> Column:
     """True for every text that :func:`parse_int` reads as one of ``values``, and for few others.
 
     Unlike a test on the parsed value, this one reaches the Parquet scan, which then skips the row groups
@@ -64,7 +86,8 @@ def may_read_as(text: Column, values: Iterable[int]) -> Column:
     digits = {str(abs(value)) for value in values}
     if len(digits) > _MAX_SUBSTRING_TESTS:
         digits = {number[:-1] for number in digits}
-    return reduce(or_, (text.contains(number) for number in sorted(digits)), F.lit(False))
+    likely = reduce(or_, (text.cast("string").contains(number) for number in sorted(digits)), F.lit(False))
+    return _if_text(text, likely, text.try_cast("int").isin(*values))
 
 
 def parse_number(text: Column) -> Column:
@@ -83,7 +106,8 @@ def parse_numbers(names: Sequence[str], truncated: bool = False) -> Column:
     unchecked = F.expr(f"array({', '.join(cast.format(name) for name in names)})")
     texts = ", ".join(f"`{name}`" for name in names)
     checked = F.transform(F.transform(F.expr(f"array({texts})"), _decimal), truncate if truncated else _finite)
-    return F.when(F.expr(f"concat({texts})").rlike(_PLAIN_DECIMALS), unchecked).otherwise(checked)
+    is_plain = _if_text(F.col(names[0]), F.expr(f"concat({texts})").rlike(_PLAIN_DECIMALS), F.lit(False))
+    return F.when(is_plain, unchecked).otherwise(checked)
 
 
 def truncate(number: Column) -> Column:
@@ -91,11 +115,13 @@ def truncate(number: Column) -> Column:
     return number.try_cast("int")
 
 
+@_reads("boolean")
 def parse_flag(text: Column) -> Column:
     """Read ``true t yes y 1`` and ``false f no n 0`` as a boolean, ignoring case and outer spaces."""
     return F.when(text.rlike(_FALSE), False).when(reads_true(text), True)
 
 
+@_reads("boolean")
 def reads_true(text: Column) -> Column:
     """Whether :func:`parse_flag` reads the text as true."""
     return text.rlike(_TRUE)
@@ -110,6 +136,7 @@ def _iso_day(text: Column) -> Column:
     return F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
 
 
+@_reads("double")
 def _decimal(text: Column) -> Column:
     return F.when(F.ltrim(text, F.lit(_NUMBER_CHARACTERS)) == "", text.try_cast("double"))
 

@@ -6,12 +6,28 @@ from pyspark.sql import functions as F
 # Statistics are reported and ranked at this precision, so that floating-point noise cannot reorder ties.
 DECIMALS = 9
 
+_UNITS = 1e6
+_LARGEST_IN_UNITS = 1e9
+
 
 def rounded(value: Column) -> Column:
     """The value at the precision at which statistics are reported."""
     return F.round(value, DECIMALS)
 
 
+def exact_parts(amount: Column) -> tuple[Column, Column]:
+    """An amount as whole millionths and a remainder, to be added up separately.
+
+    With up to six decimals the remainder is 0, so the sum is exact and does not depend on the order of the rows.
+    """
+    units = F.when(F.abs(amount) < _LARGEST_IN_UNITS, F.rint(amount * _UNITS)).otherwise(0.0)
+    return units, amount - units / _UNITS
+
+
+def from_exact_parts(units: Column, remainder: Column) -> Column:
+    return units / _UNITS + remainder
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array as a double; null if any element is."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -21,6 +21,12 @@ def bar_month() -> Column:
     return parse_int(F.col("time_stamp").substr(6, 2))
 
 
+def bar_day() -> Column:
+    """The real date, written ``yyyy-MM-dd``, with which the time stamp begins."""
+    day = F.col("time_stamp").substr(1, 10)
+    return F.when(day.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), day.try_cast("date"))
+
+
 def signal_columns(array: str) -> list[str]:
     """SQL expressions that spread an array of the signals over columns again."""
     return [f"get({array}, {position}) AS {name}" for position, name in enumerate(SIGNALS)]
@@ -31,13 +37,20 @@ def with_numeric_profit(bars: DataFrame) -> DataFrame:
     return with_columns_once(bars, bar_num=parse_int(F.col("bar_num")), profit=parse_number(F.col("profit")))
 
 
+def is_loaded(bars: DataFrame) -> bool:
+    """Whether the bars are the typed load's table, which holds just the kept bars and is partitioned by ``period``."""
+    return "period" in bars.columns and dict(bars.dtypes)["profit"] == "double"
+
+
 def kept_bars(bars: DataFrame) -> DataFrame:
     """The bars that have no null column and a readable ``bar_num`` and ``profit``, with those two as numbers.
 
     Repeated bars stay. ``profit_text`` is the profit as it was written.
     """
-    complete = drop_incomplete(bars, TRADE_BARS.columns).withColumn("profit_text", F.col("profit"))
-    return drop_incomplete(with_numeric_profit(complete), ["bar_num", "profit"])
+    written = bars.withColumn("profit_text", F.col("profit").cast("string"))
+    if is_loaded(bars):
+        return written
+    return drop_incomplete(with_numeric_profit(drop_incomplete(written, TRADE_BARS.columns)), ["bar_num", "profit"])
 
 
 def profit_paths(bars: DataFrame) -> DataFrame:

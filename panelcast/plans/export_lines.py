@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.functions.csv_lines import field_text, split_fields
-from panelcast.functions.parsing import is_digits, parse_flag, parse_int, parse_time
+from panelcast.functions.csv_lines import count_fields, field_text, split_fields
+from panelcast.functions.parsing import is_digits
 from panelcast.operators.partitions import is_cramped
 from panelcast.operators.projection import with_columns_once
+from panelcast.plans.incidents import with_parsed_fields
 from panelcast.session import available_cores
-from panelcast.sources.readers import read_lines
+from panelcast.sources.exports import header_titles
+from panelcast.sources.readers import InputError, read_lines
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENTS
 from panelcast.sources.workspace import new_folder
 from panelcast.sources.writers import write_table
@@ -22,25 +24,20 @@ LINES_TABLE = "classified_lines"
 # Any 18 digits fit into 64 bits.
 _MAX_ID_DIGITS = 18
 
-_FIELD_READERS = {
-    "incident_id": lambda text: text.try_cast("bigint"),
-    "occurred_at": parse_time,
-    "arrest": parse_flag,
-    "domestic": parse_flag,
-    "x_coordinate": parse_int,
-    "y_coordinate": parse_int,
-    "incident_year": parse_int,
-    "updated_on": parse_time,
-}
-
 
 def raw_records(lines: DataFrame, header: str | None, field_count: int = FIELD_COUNT) -> DataFrame:
     """The well-formed lines other than headers, as a table of incidents in which every column is text.
 
-    An export with further columns at its end takes a higher ``field_count``; those columns are ignored.
+    An export with further columns at its end takes a higher ``field_count``; those columns are ignored. If the
+    header has another width, and more lines have that width than ``field_count``, this stops instead of dropping them.
     """
-    split = _with_fields(lines.where(F.col("line_text") != header), field_count).where(F.col("fields").isNotNull())
-    return split.select(*_incident_columns())
+    records = lines.where(F.col("line_text") != header)
+    header_width = len(header_titles(header or ""))
+    if header_width > 1 and header_width != field_count:
+        width = count_fields(F.col("line_text"))
+        if records.agg(F.count_if(width == header_width) > F.count_if(width == field_count)).first()[0]:
+            raise InputError(f"The export has {header_width} fields, not {field_count}. Give that as the field count.")
+    return _with_fields(records, field_count).where(F.col("fields").isNotNull()).select(*_incident_columns())
 
 
 def classify_lines(lines: DataFrame, is_header: Column) -> DataFrame:
@@ -56,12 +53,12 @@ def classify_lines(lines: DataFrame, is_header: Column) -> DataFrame:
         .otherwise(BAD_ID)
     )
     is_ok = F.col("status") == OK
-    return (
+    return with_parsed_fields(
         _with_fields(lines)
         .withColumn("status", status)
         .withColumns({"line_text": F.when(~is_ok, F.col("line_text")), "fields": F.when(is_ok, F.col("fields"))})
         .select(*INCIDENT_LINES.columns, "status", *_incident_columns())
-        .withColumns({name: read(F.col(name)) for name, read in _FIELD_READERS.items()})
+        .withColumn("incident_id", F.col("incident_id").try_cast("bigint"))
     )
 
 

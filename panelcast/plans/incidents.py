@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import weeks
 from panelcast.functions.categories import category_flag
-from panelcast.functions.parsing import may_read_as, parse_date, parse_day_of_time, parse_int, parse_time, reads_true
-from panelcast.operators.projection import select_readable, with_columns_once
+from panelcast.functions.parsing import (
+    may_read_as,
+    parse_date,
+    parse_day_of_time,
+    parse_flag,
+    parse_int,
+    parse_leading_month,
+    parse_time,
+    reads_true,
+)
+from panelcast.operators.projection import has_no_null, select_readable, with_columns_once
+from panelcast.sources.schemas import INCIDENTS
 
 # The offense types that count as violent.
 VIOLENT_TYPES = ("HOMICIDE", "ROBBERY", "CRIMINAL SEXUAL ASSAULT", "ASSAULT")
@@ -22,6 +32,19 @@ CELL = (*SERIES, *YEAR_WEEK)
 CELL_INPUTS = ("beat", "primary_type", "incident_year", "occurred_at")
 REQUEST_INPUTS = ("request_number", "received_date")
 
+_READERS = {"timestamp_ntz": parse_time, "boolean": parse_flag, "int": parse_int}
+
+
+def with_parsed_fields(incidents: DataFrame) -> DataFrame:
+    """The incidents with their times, flags and integers typed, null where unreadable."""
+    types = {name: parsed for name, parsed in INCIDENTS.parsed_types.items() if name in incidents.columns}
+    return incidents.withColumns({name: _READERS[parsed](F.col(name)) for name, parsed in types.items()})
+
+
+def stated_month(incidents: DataFrame) -> Column:
+    """The month with which the time's text begins, even if the rest is damaged. The typed table keeps it."""
+    return F.col("stated_month") if "stated_month" in incidents.columns else parse_leading_month(F.col("occurred_at"))
+
 
 def stored_year() -> Column:
     """The year recorded with the incident, which does not always agree with its time."""
@@ -61,8 +84,13 @@ def incident_cells(incidents: DataFrame, iso_year: bool = False) -> DataFrame:
     The ISO week number is paired with the stored year, so the last days of December can share a cell with the
     first days of the January before. ``iso_year`` pairs it with the year that the week belongs to instead.
     """
-    year = weeks.iso_year(occurred_day()) if iso_year else stored_year()
-    return select_readable(incidents, "beat", violent=violent_flag(), year=year, week=F.weekofyear(occurred_day()))
+    return select_readable(incidents, "beat", **_cell_parts(iso_year))
+
+
+def with_cell(incidents: DataFrame) -> DataFrame:
+    """Add the struct ``cell``, as in :func:`incident_cells`; null for an incident that has none."""
+    placed = with_columns_once(incidents, **_cell_parts(iso_year=False))
+    return placed.select(*incidents.columns, F.when(has_no_null(CELL), F.struct(*CELL)).alias("cell"))
 
 
 def dated_requests(requests: DataFrame, *names: str) -> DataFrame:
@@ -74,3 +102,8 @@ def year_and_week(day: str, iso_year: bool = False) -> list[Column]:
     """The ``YEAR_WEEK`` of a date: its calendar year, or its ISO year, and its ISO week number."""
     year = weeks.iso_year(F.col(day)) if iso_year else F.year(day)
     return [year.alias("year"), F.weekofyear(day).alias("week")]
+
+
+def _cell_parts(iso_year: bool) -> dict[str, Column]:
+    year = weeks.iso_year(occurred_day()) if iso_year else stored_year()
+    return {"violent": violent_flag(), "year": year, "week": F.weekofyear(occurred_day())}

@@ -4,35 +4,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.functions.parsing import parse_flag, parse_int, parse_number, parse_numbers, truncate
+from panelcast.functions.parsing import parse_int, parse_number, parse_numbers, truncate
 from panelcast.functions.weeks import iso_year
 from panelcast.operators.projection import drop_incomplete, has_no_null, with_columns_once
 from panelcast.plans.bars import kept_bars, signal_columns
-from panelcast.plans.incidents import CELL_INPUTS, occurred_time, received_day, stored_year, violent_flag
+from panelcast.plans.incidents import (
+    CELL_INPUTS,
+    received_day,
+    stated_month,
+    stored_year,
+    violent_flag,
+    with_parsed_fields,
+)
 from panelcast.plans.locations import block_prefix
-from panelcast.sources.readers import read_csv, read_table
+from panelcast.sources.readers import as_exported, read_csv, read_table
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS, SIGNALS, TRADE_BARS
 from panelcast.sources.workspace import new_folder
 from panelcast.sources.writers import write_csv, write_parquet, write_table
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:
-    """Every incident with its time, calendar fields and flags as typed columns, null where unreadable."""
-    typed = with_columns_once(incidents, occurred_at=occurred_time())
-    return typed.withColumn("occurred_on", F.to_date("occurred_at")).select(
-        "incident_id",
-        "occurred_at",
-        "occurred_on",
-        stored_year().alias("year"),
-        F.month("occurred_on").alias("month"),
-        F.weekofyear("occurred_on").alias("week"),
-        iso_year(F.col("occurred_on")).alias("iso_year"),
-        F.dayofweek("occurred_on").alias("weekday"),
-        F.hour("occurred_at").alias("hour"),
-        parse_flag(F.col("arrest")).alias("arrest"),
-        violent_flag().alias("violent"),
-        "beat",
-        block_prefix().alias("block_prefix"),
+    """Every incident with its columns typed, null where unreadable, and with calendar fields and flags added.
+
+    Every analysis of incidents can read this instead of the export, and gives the same figures.
+    """
+    typed = with_parsed_fields(incidents.withColumn("stated_month", stated_month(incidents)))
+    day = F.to_date("occurred_at")
+    return typed.withColumnRenamed("incident_year", "year").withColumns(
+        {
+            "occurred_on": day,
+            "month": F.month(day),
+            "week": F.weekofyear(day),
+            "iso_year": iso_year(day),
+            "weekday": F.dayofweek(day),
+            "hour": F.hour("occurred_at"),
+            "violent": violent_flag(),
+            "block_prefix": block_prefix(),
+        }
     )
 
 
@@ -92,7 +100,7 @@ def load_incidents(
 ) -> DataFrame:
     """Replace the table ``typed_incidents``, partitioned by year. Rows without a year have a partition of their own."""
     needed = ["incident_id", "block", "arrest", *CELL_INPUTS]
-    incidents = read_table(spark, incidents_path, INCIDENTS, input_format, needed)
+    incidents = read_table(spark, incidents_path, INCIDENTS, input_format, needed, optional=INCIDENTS.columns)
     return write_table(typed_incidents(incidents), f"{output_path}/typed_incidents", ["year"])
 
 
@@ -135,7 +143,7 @@ def export_incidents(
 
     Returns the folder as it reads back, which equals the input except that empty text has become null.
     """
-    incidents = read_table(spark, incidents_path, INCIDENTS, input_format)
+    incidents = as_exported(read_table(spark, incidents_path, INCIDENTS, input_format), INCIDENTS)
     is_history = F.coalesce(stored_year() <= last_history_year, F.lit(False))
     folder = f"{output_path}/published_incidents"
     write_csv(incidents.where(is_history), folder, mode="overwrite")
@@ -146,7 +154,9 @@ def export_incidents(
 @query
 def incident_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents with typed times, calendar fields and flags, as stored by year."""
-    return load_incidents(spark, INCIDENTS.path(data_dir), new_folder(spark, "typed-incidents"))
+    stored = load_incidents(spark, INCIDENTS.path(data_dir), new_folder(spark, "typed-incidents"))
+    calendar = ["occurred_at", "occurred_on", "year", "month", "week", "iso_year", "weekday", "hour"]
+    return stored.select("incident_id", *calendar, "arrest", "violent", "beat", "block_prefix")
 
 
 @query

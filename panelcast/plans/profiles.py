@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
-from panelcast.functions.parsing import parse_flag, parse_leading_month
+from panelcast.functions.parsing import parse_flag
 from panelcast.models.clustering import stable_clusters
 from panelcast.operators.grouping import count_by, seasonal_profile
 from panelcast.operators.panel import zero_filled_series
 from panelcast.operators.projection import select_readable, with_columns_once
-from panelcast.plans.incidents import arrests, occurred_time, stored_year
+from panelcast.plans.incidents import arrests, occurred_time, stated_month, stored_year
 from panelcast.sources.readers import load, read_table
 from panelcast.sources.schemas import INCIDENTS
 from panelcast.sources.workspace import checkpoint, new_folder
@@ -26,7 +26,7 @@ def monthly_profile(incidents: DataFrame, *by: str) -> DataFrame:
 
     The month is read from the start of the time's text, so an incident with a damaged time of day still counts.
     """
-    dated = select_readable(incidents, *by, month=parse_leading_month(F.col("occurred_at")), year=stored_year())
+    dated = select_readable(incidents, *by, month=stated_month(incidents), year=stored_year())
     return seasonal_profile(count_by(dated, dated.columns, "n"), [*by, "month"], "n").drop("total_cnt")
 
 

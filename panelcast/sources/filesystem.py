@@ -37,6 +37,17 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a data file at or below ``path`` is added, removed or rewritten. None is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return str(files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0])
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the file system and working folder that Spark would assume for it."""
     file_system, location = _locate(spark, path)

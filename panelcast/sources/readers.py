@@ -1,8 +1,6 @@
 """Read the input tables from Parquet, headered CSV or text files, on any file system Spark can reach."""
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.sources.exports import IN_FIRST_SPLIT, column_names, export_records, first_line
 from panelcast.sources.filesystem import first_data_file
 from panelcast.sources.schemas import INCIDENT_LINES, Table
 
 INPUT_FORMATS = ("parquet", "csv", "multiline-csv")
 
-_IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
+_EXPORT_TIME = {"timestampNTZFormat": "MM/dd/yyyy hh:mm:ss a"}
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """An input is not laid out as a job needs it."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that a job needs."""
 
 
@@ -33,28 +36,42 @@ def read_table(
     table: Table,
     input_format: str | None = None,
     columns: Sequence[str] | None = None,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Read ``columns`` (by default all) of an input table, and stop if any of them is missing.
 
     Without ``input_format``, ``.parquet`` files are read as Parquet, and all others as headered CSV. Large CSV files
-    are split between tasks, so a record must not span lines; ``multiline-csv`` lifts that rule at the price of one
-    task per file.
+    are split between tasks, so a record that spans lines stops the job; ``multiline-csv`` reads it at the price of one
+    task per file. Columns that a load has typed keep their types. ``optional`` columns are read if they are there.
     """
     match input_format or _detect_format(spark, path):
         case "parquet":
             rows = spark.read.parquet(path)
+            rows = rows.withColumnsRenamed({old: new for old, new in table.titles.items() if new not in rows.columns})
         case "csv":
-            rows = _read_export(spark, path, table, multiline=False)
+            rows = export_records(spark.read.text(path), first_line(spark, path), table)
         case "multiline-csv":
-            rows = _read_export(spark, path, table, multiline=True)
+            rows = _read_multiline_export(spark, path, table)
         case unknown:
             raise ValueError(f"Unknown input format {unknown!r}; choose from {', '.join(INPUT_FORMATS)}.")
 
+    found = dict(rows.dtypes)
     columns = columns or table.columns
-    missing = sorted(set(columns) - set(rows.columns))
-    if missing:
+    if missing := sorted(set(columns) - set(found)):
         raise MissingColumnsError(f"{table.name} at {path} lacks the columns: {', '.join(missing)}")
-    return rows.selectExpr(*(f"try_cast({name} AS {table.type_of(name)}) AS {name}" for name in columns))
+    types = {name: table.type_of(name) for name in (*columns, *optional) if name in found}
+    types |= {name: parsed for name, parsed in table.parsed_types.items() if name in types and found[name] != "string"}
+    casts = [f"try_cast({name} AS {wanted}) AS {name}" for name, wanted in types.items()]
+    return rows.selectExpr(*casts, *(name for name in table.derived if name in found))
+
+
+def as_exported(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns, with any that a load has typed written as an export would, for jobs that pass text on."""
+    times = {name for name, found in rows.dtypes if found == "timestamp_ntz" and table.type_of(name) == "string"}
+    # Unlike date_format, to_csv takes a wall-clock time as it is, even in an hour that the session's time zone skips.
+    written = {name: F.when(F.col(name).isNotNull(), F.to_csv(F.struct(name), _EXPORT_TIME)) for name in times}
+    texts = rows.withColumns(written)
+    return texts.selectExpr(*(f"CAST({name} AS {table.type_of(name)}) AS {name}" for name in table.columns))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
@@ -65,19 +82,17 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
 def read_lines(spark: SparkSession, path: str, input_format: str | None = None) -> tuple[DataFrame, str | None]:
     """Read raw lines as ``(line_id, file_name, line_text)``, and find the text of the first of them.
 
-    In a Parquet table the first line has the lowest id. Among text files it opens the first file by path; their
-    lines get ids that are unique, but neither consecutive nor the same in every run. Either way the first line is
-    found without reading the text of all the others.
+    In a Parquet table the first line has the lowest id. Among text files it opens the first file by path. Their lines
+    get ids that are unique and lowest for the first line of each file, but neither consecutive nor the same in every
+    run. Either way the first line is found without reading the text of all the others.
     """
     if (input_format or _detect_format(spark, path)) == "parquet":
         lines = read_table(spark, path, INCIDENT_LINES, "parquet")
         first_id = lines.agg(F.min("line_id")).first()[0]
         return lines, lines.where(F.col("line_id") == first_id).agg(F.min("line_text")).first()[0]
 
-    text = spark.read.text(path)
-    openings = (spark.read.text(unquote(file)).where(_IN_FIRST_SPLIT).first() for file in sorted(text.inputFiles()))
-    first_line = next((opening.value for opening in openings if opening), None)
-    return as_lines(text, F.monotonically_increasing_id()), first_line
+    line_id = F.monotonically_increasing_id() + F.when(F.expr(IN_FIRST_SPLIT), 0).otherwise(1 << 62)
+    return as_lines(spark.read.text(path), line_id), first_line(spark, path)
 
 
 def as_lines(text: DataFrame, line_id: Column) -> DataFrame:
@@ -100,9 +115,8 @@ def _detect_format(spark: SparkSession, path: str) -> str:
     return "csv"
 
 
-def _read_export(spark: SparkSession, path: str, table: Table, multiline: bool) -> DataFrame:
+def _read_multiline_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A CSV export under the table's column names, without the headers that recur inside it."""
-    export = read_csv(spark, path, multiline=multiline)
-    titles = [re.sub(r"\W+", "_", title.strip().lower()) for title in export.columns]
-    names = [table.titles.get(title, title) for title in titles]
+    export = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    names = column_names(export.columns, table)
     return export.toDF(*names).where(~F.col(names[0]).eqNullSafe(export.columns[0]))

@@ -10,13 +10,16 @@ class Table:
     """An input table.
 
     ``types`` lists the columns that are not text. ``titles`` maps the titles that an export's header may
-    use, in snake case, to the column they stand for.
+    use, in snake case, to the column they stand for. ``parsed_types`` lists the types that text columns have in a table
+    that was typed already, and ``derived`` the further columns of such a table that analyses make use of.
     """
 
     name: str
     columns: tuple[str, ...]
     types: Mapping[str, str] = field(default_factory=dict)
     titles: Mapping[str, str] = field(default_factory=dict)
+    parsed_types: Mapping[str, str] = field(default_factory=dict)
+    derived: tuple[str, ...] = ()
 
     def type_of(self, column: str) -> str:
         return self.types.get(column, "string")
@@ -58,6 +61,12 @@ INCIDENTS = Table(
     ),
     types={"incident_id": "bigint"},
     titles={"id": "incident_id", "date": "occurred_at", "year": "incident_year"},
+    parsed_types={
+        **dict.fromkeys(("occurred_at", "updated_on"), "timestamp_ntz"),
+        **dict.fromkeys(("arrest", "domestic"), "boolean"),
+        **dict.fromkeys(("x_coordinate", "y_coordinate", "incident_year"), "int"),
+    },
+    derived=("stated_month",),
 )
 
 INCIDENT_LINES = Table(
@@ -70,16 +79,20 @@ INCIDENT_UPDATES = Table(
     "incident_updates",
     columns=("update_id", "published_at", "withdrawn", *INCIDENTS.columns),
     types={"update_id": "bigint", "published_at": "timestamp_ntz", "withdrawn": "boolean", **INCIDENTS.types},
+    titles=INCIDENTS.titles,
 )
 
 SERVICE_REQUESTS = Table(
     "service_requests",
     columns=("request_number", "received_date", "building_state", "entry_note", "block", "district"),
     titles={"service_request_number": "request_number", "date_service_request_was_received": "received_date"},
+    parsed_types={"received_date": "date"},
 )
 
 TRADE_BARS = Table(
     "trade_bars",
     columns=("trade_id", "bar_num", "time_stamp", "side", "profit", *SIGNALS),
     types={"trade_id": "bigint"},
+    parsed_types={"bar_num": "int", **dict.fromkeys(("profit", *SIGNALS), "double")},
+    derived=("period",),
 )
