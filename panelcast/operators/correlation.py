@@ -20,7 +20,7 @@ def pair_correlations(
 
     ``series`` is an array of a few values, ``period_cnt`` of them. Constant series have no correlation and are left
     out. The result itself is quadratic, so use :mod:`panelcast.operators.similarity` unless all of it is wanted. The
-    series are dealt into tiles and joined on pairs of tile numbers, which gives every task a like share of the pairs.
+    series are dealt into tiles, and every two tiles are joined once, which gives every task a like share of the pairs.
     """
     periods = range(period_cnt)
     values = [f"CAST({series}[{period}] AS DOUBLE)" for period in periods]
@@ -33,22 +33,24 @@ def pair_correlations(
         .withColumn("spread", F.expr(" + ".join(f"d{period} * d{period}" for period in periods)))
     )
     tiles = max(1, math.ceil(centred.count() / tile_size))
-    tasks = task_count(rows.sparkSession, tiles**2)
+    tasks = task_count(rows.sparkSession, tiles * (tiles + 1) / 2)
+    tile = tile_of("member", F.lit(tiles))
 
-    def side(name: str, other: str) -> DataFrame:
-        return centred.select(
-            F.struct(*centred.columns).alias(name),
-            tile_of("member", F.lit(tiles)).alias(f"tile_{name}"),
-            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{other}"),
-        ).repartition(tasks, "tile_a", "tile_b")
+    def side(name: str, other: str, other_tiles: Column) -> DataFrame:
+        columns = F.struct(*centred.columns), tile, F.explode(other_tiles)
+        named = centred.select(*columns).toDF(name, f"tile_{name}", f"tile_{other}")
+        return named.repartition(tasks, "tile_a", "tile_b")
 
     products = " + ".join(f"a.d{period} * b.d{period}" for period in periods)
     return (
-        side("a", "b")
-        .join(shuffled(side("b", "a")), ["tile_a", "tile_b"])
-        .where("a.place < b.place")
-        .select("a.member", "b.member", rounded(F.expr(f"({products}) / sqrt(a.spread * b.spread)")))
-        .toDF("member_a", "member_b", "corr")
+        side("a", "b", F.sequence(tile, F.lit(tiles - 1)))
+        .join(shuffled(side("b", "a", F.sequence(F.lit(0), tile))), ["tile_a", "tile_b"])
+        .where("tile_a < tile_b OR a.place < b.place")
+        .select(
+            F.expr("if(a.place < b.place, a.member, b.member) AS member_a"),
+            F.expr("if(a.place < b.place, b.member, a.member) AS member_b"),
+            rounded(F.expr(f"({products}) / sqrt(a.spread * b.spread)")).alias("corr"),
+        )
     )
 
 

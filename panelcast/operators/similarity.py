@@ -60,9 +60,9 @@ def strongest_partners(
 
 
 def strong_links(series: DataFrame, member: str, span: range, at_least: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each :func:`sparse_series`, every ``partner`` with which it has a ``corr`` of ``at_least``."""
+    """For each :func:`sparse_series`, every greater ``partner`` with which it has a ``corr`` of ``at_least``."""
     links = _search(series, member, span, (), partial(_entries_from, at_least), tile_size)
-    return links.select(member, "partner", "corr")
+    return links.where(F.col(member) < F.col("partner")).select(member, "partner", "corr")
 
 
 def _search(

@@ -67,12 +67,13 @@ def linked_beat_groups(incidents: DataFrame, years: range = BEAT_YEARS, at_least
     beats = number_rows(series, [numeric_order(F.col("beat"))], "node")
     links = checkpoint(strong_links(beats, "node", years, at_least).drop("corr"))
     grouped = with_group_totals(
-        with_components(beats.select("node", "beat"), "node", links.where("node < partner")),
+        with_components(beats.select("node", "beat"), "node", links),
         ["component"],
         group_beat=F.min_by("beat", "node"),
         group_size=F.count("*"),
     )
-    return grouped.join(count_by(links, ["node"], "link_cnt"), "node", "left").select(
+    ends = links.select(F.explode(F.array("node", "partner")).alias("node"))
+    return grouped.join(count_by(ends, ["node"], "link_cnt"), "node", "left").select(
         "beat", F.zeroifnull("link_cnt").alias("link_cnt"), "group_beat", "group_size"
     )
 
