@@ -12,6 +12,8 @@ FOLD_LABELS = "train_year int, train_month string, test_year int, test_month int
 
 _DRAWS = 2**32
 
+Number = Column | int
+
 
 def in_training(keys: Sequence[str], fraction: float, seed: int) -> Column:
     """True with chance ``fraction``, decided by a hash of the seed and the row's key.
@@ -36,7 +38,8 @@ def split_at_year(rows: DataFrame, year: int) -> tuple[DataFrame, DataFrame, Dat
 class Fold:
     """Trains on one half-year and tests on the month after it.
 
-    Its filters apply to rows :func:`with_half_year`, and prune a table that is partitioned by ``half``.
+    Its tests take the ``half`` and ``month`` of rows :func:`with_half_year`, as numbers or as columns. On columns they
+    prune a table that is partitioned by ``half``.
     """
 
     half: int
@@ -54,15 +57,15 @@ class Fold:
             return {"train_year": year, "train_month": "7-12", "test_year": year + 1, "test_month": 1}
         return {"train_year": year, "train_month": "1-6", "test_year": year, "test_month": 7}
 
-    def train(self, rows: DataFrame) -> DataFrame:
-        return rows.where((F.col("half") == self.half) & F.col("month").between(1, 12))
+    def trains_on(self, half: Number, month: Number) -> Column | bool:
+        return (half == self.half) & (month >= 1) & (month <= 12)
 
-    def history(self, rows: DataFrame) -> DataFrame:
-        """All rows before the test month, for a training window that expands."""
-        return rows.where(F.col("half") <= self.half)
+    def comes_after(self, half: Number, month: Number) -> Column | bool:
+        """Whether the test month is later by year, then month, so that a window that expands trains on this one."""
+        return (half <= self.half) | ((half == self.half + 1) & (month < self.labels["test_month"]))
 
-    def test(self, rows: DataFrame) -> DataFrame:
-        return rows.where((F.col("half") == self.half + 1) & (F.col("month") == self.labels["test_month"]))
+    def tests_on(self, half: Number, month: Number) -> Column | bool:
+        return (half == self.half + 1) & (month == self.labels["test_month"])
 
 
 def half_year_folds(years: range) -> tuple[Fold, ...]:

@@ -1,23 +1,41 @@
 """Random forests and gradient-boosted trees for regression, each scored against the training mean."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
-from panelcast.operators.partitions import is_cramped
-from panelcast.session import available_cores
 
-# Below this many rows, a task spends more time on being scheduled than on its trees.
-_MIN_ROWS_PER_TASK = 5_000
+# With fewer rows, a task spends more time on being scheduled than on its trees. With more, they outgrow its memory.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
 
-# MLlib's bootstrap leaves a tree without any of n rows with chance e^-n, and such a tree predicts 0.
-_MIN_ROWS_TO_BOOTSTRAP = 25
+
+class Labels(NamedTuple):
+    """What a fit needs to know about its training labels before it starts."""
+
+    row_cnt: int
+    total: float | None
+    lowest: float | None
+    highest: float | None
+
+    @staticmethod
+    def aggregates(label: str) -> list[Column]:
+        return [F.count("*"), F.sum(label), F.min(label), F.max(label)]
+
+    @classmethod
+    def combined(cls, parts: list["Labels"]) -> "Labels":
+        if not parts:
+            return cls(0, None, None, None)
+        row_cnts, totals, lowest, highest = zip(*parts)
+        return cls(sum(row_cnts), sum(totals), min(lowest), max(highest))
 
 
 @dataclass(frozen=True)
@@ -32,35 +50,49 @@ class TreeEnsemble:
     max_depth: int = 5
     seed: int = 10
 
-    def fit(self, train: DataFrame) -> "FittedEnsemble":
-        """Learn the categories and the trees from ``train`` alone. Without rows, the result has no model."""
-        train_rows, mean = train.agg(F.count("*"), F.avg(self.label)).first()
-        if train_rows == 0:
+    def fit(self, train: DataFrame, labels: Labels | None = None) -> "FittedEnsemble":
+        """Learn the categories and the trees from ``train`` alone. Without rows, the result has no model.
+
+        The rows and the seed fix the model, whatever the rows' layout and the size of the cluster. A caller that knows
+        the ``labels`` already saves a pass by giving them.
+        """
+        labels = labels or Labels(*train.agg(*Labels.aggregates(self.label)).first())
+        if labels.row_cnt == 0:
             return FittedEnsemble(self, model=None, train_rows=0, baseline=None)
-        if train_rows == 1:
-            # MLlib takes no more bins than there are rows, and refuses a one-hot slot with only one bin.
-            train = train.union(train)
 
         encoder = feature_encoder(self.categories, self.numbers).fit(train)
+        encoded = encoder.transform(self._in_fixed_layout(train, labels.row_cnt)).select(FEATURES, self.label)
+        # One-hot slots split just as well as plain numbers, and as categories MLlib refuses them in a single row.
+        width = {"ml_attr": {"num_attrs": encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]}}
         # The learner reads its input three times before it has a binned copy of its own.
-        examples = encoder.transform(_spread(train, train_rows)).select(FEATURES, self.label).persist()
+        examples = encoded.withMetadata(FEATURES, width).persist()
         try:
-            trees = self._learner(train_rows).fit(examples)
+            trees = self._learner().fit(examples)
         finally:
             examples.unpersist()
-        return FittedEnsemble(self, PipelineModel([*encoder.stages, trees]), train_rows, mean)
 
-    def trial(self, train: DataFrame, test: DataFrame) -> dict[str, float | None]:
-        """Fit and :meth:`~FittedEnsemble.evaluate`. If there is nothing to test on, the fit is spared."""
-        if test.isEmpty():
-            return FittedEnsemble(self, model=None, train_rows=train.count(), baseline=None).evaluate(test)
-        return self.fit(train).evaluate(test)
+        # A tree whose bootstrap sample is empty predicts 0, which can pull a tiny forest out of its labels' range.
+        within_range = f"greatest(double({labels.lowest}), least(double({labels.highest}), estimate))"
+        clamp = SQLTransformer(statement=f"SELECT *, {within_range} AS prediction FROM __THIS__")
+        model = PipelineModel([*encoder.stages, trees, clamp])
+        return FittedEnsemble(self, model, labels.row_cnt, labels.total / labels.row_cnt)
 
-    def _learner(self, train_rows: int) -> GBTRegressor | RandomForestRegressor:
-        shared = {"featuresCol": FEATURES, "labelCol": self.label, "maxDepth": self.max_depth, "seed": self.seed}
+    def trial(self, train: DataFrame, test: DataFrame, labels: Labels | None = None) -> dict[str, float | None]:
+        """Fit and :meth:`~FittedEnsemble.evaluate`."""
+        return self.fit(train, labels).evaluate(test)
+
+    def _learner(self) -> GBTRegressor | RandomForestRegressor:
+        columns = {"featuresCol": FEATURES, "labelCol": self.label, "predictionCol": "estimate"}
         if self.boosted:
-            return GBTRegressor(maxIter=self.tree_cnt, lossType="squared", **shared)
-        return RandomForestRegressor(numTrees=self.tree_cnt, bootstrap=train_rows >= _MIN_ROWS_TO_BOOTSTRAP, **shared)
+            return GBTRegressor(maxIter=self.tree_cnt, maxDepth=self.max_depth, seed=self.seed, **columns)
+        return RandomForestRegressor(numTrees=self.tree_cnt, maxDepth=self.max_depth, seed=self.seed, **columns)
+
+    def _in_fixed_layout(self, train: DataFrame, row_cnt: int) -> DataFrame:
+        """Partition and sort the rows by a hash of their content, because MLlib draws its samples by position."""
+        tasks = math.ceil(max(math.sqrt(row_cnt / _FEWEST_ROWS_PER_TASK), row_cnt / _MOST_ROWS_PER_TASK))
+        content = f"xxhash64({', '.join(sorted(train.columns))}) AS _content"
+        hashed = train.selectExpr(*self.categories, *self.numbers, self.label, content)
+        return hashed.repartition(tasks, "_content").sortWithinPartitions("_content")
 
 
 @dataclass(frozen=True)
@@ -98,15 +130,16 @@ class FittedEnsemble:
             return {}
         sources = slot_sources(self.model.transform(rows), self.spec.categories, self.spec.numbers)
         shares = Counter()
-        for source, share in zip(sources, self.model.stages[-1].featureImportances.toArray().tolist(), strict=True):
+        for source, share in zip(sources, self.model.stages[-2].featureImportances.toArray().tolist(), strict=True):
             shares[source] += share
         return dict(shares)
 
-    def save(self, path: str) -> str | None:
-        """Store the model with its categories, replacing an earlier one. Returns the path; None without a model."""
-        if self.model is None:
-            return None
-        self.model.write().overwrite().save(path)
+    def save(self, path: str) -> str:
+        """Store the model with its categories, and return the path.
+
+        Without a model, one that predicts null is stored, so that the model of an earlier run cannot pass for this one.
+        """
+        (self.model or _null_model()).write().overwrite().save(path)
         return path
 
 
@@ -117,19 +150,9 @@ def load_model(path: str | None) -> PipelineModel | None:
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction``, or nulls if there is no model."""
-    if model is None:
-        return rows.withColumn("prediction", F.lit(None).cast("double"))
-    scored = model.transform(rows)
+    scored = (model or _null_model()).transform(rows)
     return scored.drop(*set(scored.columns) - {*rows.columns, "prediction"})
 
 
-def _spread(train: DataFrame, row_cnt: int) -> DataFrame:
-    """Deal a training set that lies in far too few partitions over the cores.
-
-    Spark sizes partitions by bytes, but a row costs the learner a hundred times what it costs a scan. Sorting fixes
-    the order within the new partitions, so that a retried task draws the same bootstrap sample.
-    """
-    tasks = min(row_cnt // _MIN_ROWS_PER_TASK, available_cores(train.sparkSession))
-    if not is_cramped(train, tasks):
-        return train
-    return train.repartition(tasks).sortWithinPartitions(F.expr(f"xxhash64({', '.join(train.columns)})"))
+def _null_model() -> PipelineModel:
+    return PipelineModel([SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")])

@@ -10,14 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.statistics import exact_parts, from_exact_parts
 from panelcast.operators.joins import shuffled
 
 SUMMARY_COLUMNS = ("p_last", "p_mean", "p_min", "p_max")
 
-# Values are added as whole millionths plus a remainder. For amounts with up to six decimals the remainder is 0
-# and the sum is exact, so a mean that is a whole number truncates the same way in any row order.
-_UNITS = 1e6
-_LARGEST_IN_UNITS = 1e9
+_ENDING = "ending_"
 
 
 def block_index(position: Column, size: int) -> Column:
@@ -29,14 +27,18 @@ def block_totals(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, size: int, extras: Sequence[Column] = ()
 ) -> DataFrame:
     """Combinable totals per key and ``block_index``, along with any ``extras`` aggregates."""
-    amount = F.col(value)
-    units = F.when(F.abs(amount) < _LARGEST_IN_UNITS, F.rint(amount * _UNITS)).otherwise(0.0)
-    return rows.groupBy(*keys, block_index(F.col(position), size).alias("block_index")).agg(
+    amount, place = F.col(value), F.col(position)
+    units, remainder = exact_parts(amount)
+    # A maximum of (position, value) pairs would make Spark sort all rows, so each offset at which a closed block can
+    # end has a maximum of its own. Only up to block 0 can that be another offset than the last.
+    offset = f"{position} - ({position} - 1L) DIV {size} * {size}"
+    endings = [f"{position} < {size} AND {offset} = {early}" for early in range(size)] + [f"{offset} = {size}"]
+    return rows.groupBy(*keys, block_index(place, size).alias("block_index")).agg(
         F.count("*").alias("row_cnt"),
-        F.bool_or(F.col(position) % size == 0).alias("closed"),
-        F.max(F.struct(F.col(position).alias("position"), amount.alias("value"))).alias("last"),
+        F.bool_or(place % size == 0).alias("closed"),
+        *(F.expr(f"max(if({test}, {value}, NULL)) AS {_ENDING}{number}") for number, test in enumerate(endings)),
         F.sum(units).alias("units"),
-        F.sum(amount - units / _UNITS).alias("remainder"),
+        F.sum(remainder).alias("remainder"),
         F.min(amount).alias("p_min"),
         F.max(amount).alias("p_max"),
         *extras,
@@ -47,7 +49,7 @@ def combine_block_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine :func:`block_totals` that were taken over separate parts of the rows."""
     return totals.groupBy(*keys, "block_index").agg(
         *(F.sum(name).alias(name) for name in ("row_cnt", "units", "remainder")),
-        *(F.max(name).alias(name) for name in ("closed", "last", "p_max")),
+        *(F.max(name).alias(name) for name in ("closed", *_endings(totals), "p_max")),
         F.min("p_min").alias("p_min"),
     )
 
@@ -55,13 +57,14 @@ def combine_block_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def closed_summaries(totals: DataFrame) -> DataFrame:
     """``row_cnt`` and the ``SUMMARY_COLUMNS`` of the blocks that hold a position divisible by the block size.
 
-    ``p_last`` is the value at the highest position, and the greatest one if that position is repeated.
+    ``p_last`` is the value at the highest position, and the greatest one if that position is repeated. A mean that is a
+    whole number comes out as exactly that, in any row order.
     """
-    mean = (F.col("units") / _UNITS + F.col("remainder")) / F.col("row_cnt")
+    mean = from_exact_parts(F.col("units"), F.col("remainder")) / F.col("row_cnt")
     return (
         totals.where("closed")
-        .withColumns({"p_last": F.col("last.value"), "p_mean": mean})
-        .drop("closed", "last", "units", "remainder")
+        .withColumns({"p_last": F.coalesce(*reversed(_endings(totals))), "p_mean": mean})
+        .drop("closed", "units", "remainder", *_endings(totals))
     )
 
 
@@ -73,3 +76,7 @@ def attach_previous_block(rows: DataFrame, summaries: DataFrame, keys: Sequence[
     """
     previous = summaries.select(*keys, (F.col("block_index") + 1).alias("block_index"), *SUMMARY_COLUMNS)
     return rows.join(shuffled(previous), [*keys, "block_index"], "left")
+
+
+def _endings(totals: DataFrame) -> list[str]:
+    return [name for name in totals.columns if name.startswith(_ENDING)]

@@ -4,7 +4,9 @@ Spark's own choice rests on an estimate: compressed file size, scaled by nominal
 can be a hundred times too low, and a side that grows with the data would then be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from panelcast.sources.workspace import checkpoint
 BROADCAST_ROWS_SETTING = "spark.panelcast.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2_000_000
 
+_MOST_KEY_SPANS = 32
+
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def shuffled(side: DataFrame) -> DataFrame:
     """Have the join with ``side`` shuffle and sort both sides. It can spill, and Spark splits its skewed partitions."""
@@ -34,3 +40,18 @@ def attach_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str])
     aggregation stands between the other side's shuffle and the join, which the checkpoint ensures.
     """
     return rows.join(broadcast_if_small(checkpoint(aggregate)), list(keys), "left")
+
+
+def matching(keys: DataFrame) -> KeyFilter:
+    """A filter that keeps the rows which agree with a row of ``keys``, without a shuffle if the keys are few.
+
+    The first key must be an integer. Its values are also described by a few tight spans, which reach the scan. Files
+    that are sorted by it are then mostly skipped, and one stray key adds a span instead of widening another.
+    """
+    first = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+    width = 1 if lowest is None else (highest - lowest) // _MOST_KEY_SPANS + 1
+    spans = keys.groupBy(F.floor(first / width)).agg(F.min(first), F.max(first)).collect()
+    in_spans = reduce(or_, (first.between(start, end) for _, start, end in sorted(spans)), F.lit(False))
+    wanted = broadcast_if_small(keys)
+    return lambda rows: rows.where(in_spans).join(wanted, keys.columns, "left_semi").select(*rows.columns)

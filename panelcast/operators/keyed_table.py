@@ -2,106 +2,175 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.changes import latest_per_key
-from panelcast.operators.joins import broadcast_if_small
-from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder
+from panelcast.operators.joins import KeyFilter, broadcast_if_small
+from panelcast.sources.filesystem import child_names, is_complete, remove_own_folder, stored_bytes
 from panelcast.sources.readers import literal_table
 from panelcast.sources.writers import write_parquet
 
-_FULL, _CHANGES = "full", "changes"
-_VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_FULL}|{_CHANGES})")
+_VERSION_NAME = re.compile(r"(\d{10})-(?:(full)|changes(?:-since-(\d+))?)(?:-tag-(.+))?")
+_KEY_POSITION = "key_position"
+
+
+class _Version(NamedTuple):
+    """A folder of the table. It stands for all versions from ``since`` to itself, so 0 marks a full copy."""
+
+    number: int
+    since: int
+    tag: str | None
+
+    @property
+    def name(self) -> str:
+        kind = {0: "full", self.number: "changes"}.get(self.since, f"changes-since-{self.since}")
+        return f"{self.number:010d}-{kind}" + (f"-tag-{self.tag}" if self.tag else "")
 
 
 class KeyedTable:
     """Stores a table as numbered folders: a full copy, followed by the sets of rows changed since.
 
-    A folder counts only once Spark has marked its write as finished, and is never written again. A job that
-    stops midway therefore leaves the old table or the new one. A merge writes just the changed rows; after
-    ``compact_after`` of them, the changes are folded into a new full copy to keep reads cheap.
+    A folder counts only once Spark has marked its write as finished, and is never written again. A job that stops
+    midway therefore leaves the old table or the new one.
+
+    A merge writes just the changed rows, sorted by key. Beyond ``most_change_sets``, the newest and smallest sets are
+    folded into one, so a read opens few folders. Only :meth:`compact` rewrites the full copy.
 
     Keys must not be null, and a table has one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], most_change_sets: int = 16
     ):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._keys = list(keys)
-        self._compact_after = compact_after
-        self._written: list[str] = []
+        self._most_change_sets = most_change_sets
+        self._written: set[_Version] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and keys that its full copy records."""
+        if not (versions := _live_versions(spark, path)):
+            raise FileNotFoundError(f"There is no stored table at {path}.")
+        schema = spark.read.parquet(f"{path}/{versions[0].name}").schema
+        positions = {field.name: field.metadata[_KEY_POSITION] for field in schema if _KEY_POSITION in field.metadata}
+        return cls(spark, path, schema, sorted(positions, key=positions.get))
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
+        return bool(self._live())
+
+    def tag(self) -> str | None:
+        """The tag of the last merge that changed the table."""
+        return next((version.tag for version in reversed(self._live())), None)
 
-    def read(self) -> DataFrame:
-        """The table as of now; empty before the first write."""
-        return self._read(self._live_versions())
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The table as of now, or ``only`` some of its keys; empty before the first write."""
+        versions, narrow = self._live(), only or (lambda rows: rows)
+        rows = narrow(self._rows_in(versions[:1])).drop("_deleted")
+        if len(versions) < 2:
+            return rows
+        changes = narrow(self._rows_in(versions[1:]).withColumn("_file", F.col("_metadata.file_path")))
+        untouched = rows.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "left_anti")
+        if len(versions) > 2:
+            changes = latest_per_key(changes, self._keys, order_by=["_file"])
+        return changes.where("NOT _deleted").selectExpr(*self._schema.names).unionByName(untouched)
 
-    def replace(self, rows: DataFrame) -> None:
+    def written_rows(self) -> DataFrame:
+        """The rows as they are stored, among them some that were replaced since. Unlike :meth:`read`, it only scans."""
+        return self._rows_in(self._live()).where("_deleted IS NOT TRUE").drop("_deleted")
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
-        replaced = self._live_versions()
-        self._write(rows.selectExpr(*self._schema.names), _FULL)
-        if replaced:
-            self._remove_own_versions(before=replaced[0])
+        rows = rows.selectExpr(*self._schema.names)
+        for position, key in enumerate(self._keys):
+            rows = rows.withMetadata(key, {_KEY_POSITION: position})
+        self._supersede(rows, since=0, tag=tag)
+
+    def merge(self, changes: DataFrame, delete_if: Column | None = None, tag: str | None = None) -> None:
+        """Insert or replace the rows of ``changes``, one per key; delete those for which ``delete_if`` holds.
 
-    def merge(self, changes: DataFrame, delete_if: Column | None = None) -> None:
-        """Insert or replace the rows of ``changes``, one per key; delete those for which ``delete_if`` holds."""
+        Nothing is written if there are none, or if the last merge had the same ``tag``. They are computed in full in
+        any case, which a stateful stream requires.
+        """
         deleted = F.lit(False) if delete_if is None else delete_if
-        versions = self._live_versions()
-        if not versions:
-            self.replace(changes.where(~deleted))
-            return
-        self._write(changes.withColumn("_deleted", deleted).selectExpr(*self._schema.names, "_deleted"), _CHANGES)
-        if len(versions) >= self._compact_after:
-            self.compact()
+        changes = changes.withColumn("_deleted", deleted).selectExpr(*self._schema.names, "_deleted").persist()
+        try:
+            if changes.count() == 0 or (tag and tag == self.tag()):
+                return
+            if not self.exists():
+                self.replace(changes.where("NOT _deleted").orderBy(*self._keys), tag)
+                return
+            self._write(changes.orderBy(*self._keys), since=None, tag=tag)
+        finally:
+            changes.unpersist()
+        self._fold_newest()
 
     def compact(self) -> None:
-        """Fold all changes into one plain Parquet folder."""
-        self.replace(self.read())
-
-    def _read(self, versions: Sequence[str]) -> DataFrame:
+        """Fold all changes into a new full copy, sorted by key. This costs as much as the whole table."""
+        if len(self._live()) > 1:
+            self.replace(self.read().orderBy(*self._keys), self.tag())
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that the table no longer reads. Those of earlier runs are left for their owner to expire."""
+        live = self._live()
+        outdated = (version for version in _all_versions(self._spark, self._path) if version not in live)
+        return [self._folder(version) for version in outdated if live and version.number < live[-1].number]
+
+    def _fold_newest(self) -> None:
+        """Fold the newest two change sets, and each older one that is no larger than all after it together."""
+        change_sets = self._live()[1:]
+        if len(change_sets) <= self._most_change_sets:
+            return
+        sizes = [stored_bytes(self._spark, self._folder(version)) for version in change_sets]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        changes = self._rows_in(change_sets[first:]).withColumn("_file", F.col("_metadata.file_path"))
+        latest = latest_per_key(changes, self._keys, order_by=["_file"]).drop("_file").orderBy(*self._keys)
+        self._supersede(latest, change_sets[first].since, change_sets[-1].tag)
+
+    def _supersede(self, rows: DataFrame, since: int, tag: str | None) -> None:
+        """Write a version that replaces others, which stay for their readers until this happens again."""
+        outdated = self._written - set(self._live())
+        self._write(rows, since, tag)
+        self._written -= outdated
+        for version in outdated:
+            remove_own_folder(self._spark, self._folder(version))
+
+    def _write(self, rows: DataFrame, since: int | None, tag: str | None) -> None:
+        number = 1 + max((version.number for version in _all_versions(self._spark, self._path)), default=0)
+        version = _Version(number, number if since is None else since, tag)
+        write_parquet(rows, self._folder(version))
+        self._written.add(version)
+
+    def _rows_in(self, versions: Sequence[_Version]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("_deleted", "boolean")
         if not versions:
-            return literal_table(self._spark, [], self._schema)
-        folders = [f"{self._path}/{version}" for version in versions]
-        rows = self._spark.read.schema(self._schema).parquet(folders[0])
-        if len(folders) == 1:
-            return rows
-        change_schema = StructType(list(self._schema)).add("_deleted", "boolean")
-        changes = self._spark.read.schema(change_schema).parquet(*folders[1:])
-        untouched = rows.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "left_anti")
-        if len(folders) > 2:
-            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = latest_per_key(changes, self._keys, order_by=["_file"])
-        changed = changes.where(~F.col("_deleted")).selectExpr(*self._schema.names)
-        return changed.unionByName(untouched)
-
-    def _all_versions(self) -> list[str]:
-        return [name for name in child_names(self._spark, self._path) if _VERSION_NAME.fullmatch(name)]
-
-    def _live_versions(self) -> list[str]:
-        """The last finished full copy and the finished change sets after it, oldest first."""
-        live = []
-        for version in reversed(self._all_versions()):
-            if is_complete(self._spark, f"{self._path}/{version}"):
-                live.insert(0, version)
-                if version.endswith(_FULL):
-                    break
-        return live
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._all_versions()), default=0)
-        version = f"{last + 1:010d}-{kind}"
-        write_parquet(rows, f"{self._path}/{version}")
-        self._written.append(version)
-
-    def _remove_own_versions(self, before: str) -> None:
-        """Free the outdated folders that this object wrote. The generation just replaced stays for its readers."""
-        while self._written[0] < before:
-            remove_own_folder(self._spark, f"{self._path}/{self._written.pop(0)}")
+            return literal_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*map(self._folder, versions))
+
+    def _live(self) -> list[_Version]:
+        return _live_versions(self._spark, self._path)
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self._path}/{version.name}"
+
+
+def _all_versions(spark: SparkSession, path: str) -> list[_Version]:
+    names = (name.groups() for name in map(_VERSION_NAME.fullmatch, child_names(spark, path)) if name)
+    return [_Version(int(number), 0 if full else int(since or number), tag) for number, full, since, tag in names]
+
+
+def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
+    """The finished versions that no later one stands for, from the full copy on."""
+    live: list[_Version] = []
+    for version in reversed(_all_versions(spark, path)):
+        if (not live or version.number < live[0].since) and is_complete(spark, f"{path}/{version.name}"):
+            live.insert(0, version)
+    return live

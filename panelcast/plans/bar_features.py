@@ -19,9 +19,20 @@ from panelcast.operators.comoments import comoments
 from panelcast.operators.projection import drop_incomplete, with_columns_once
 from panelcast.operators.sequences import Reach, path_summaries, with_range_aggregates
 from panelcast.operators.sketches import quantile_cuts
-from panelcast.plans.bars import BLOCK_SIZE, MEASURES, bar_month, bar_year, kept_bars, profit_paths, signal_columns
+from panelcast.plans.bars import (
+    BLOCK_SIZE,
+    MEASURES,
+    bar_month,
+    bar_year,
+    is_loaded,
+    kept_bars,
+    profit_paths,
+    signal_columns,
+)
 from panelcast.sources.readers import load
 from panelcast.sources.schemas import SIGNALS, TRADE_BARS
+from panelcast.sources.workspace import new_folder
+from panelcast.sources.writers import write_table
 
 # The number of bins into which a forest sorts each input.
 FOREST_BINS = 32
@@ -43,13 +54,25 @@ def block_summaries(bars: DataFrame, size: int = BLOCK_SIZE, with_text: bool = F
     return summaries.select("trade_id", "block_index", F.col("row_cnt").alias("bar_cnt"), *SUMMARY_COLUMNS, *extras)
 
 
-def own_features(kept: DataFrame, size: int = BLOCK_SIZE, truncated: bool = True) -> DataFrame:
-    """What each kept bar after its trade's first block brings to the model itself, with ``signals`` as one array."""
-    later = kept.where(F.col("bar_num") > size).withColumn("block_index", block_index(F.col("bar_num"), size))
-    # The dates are parsed first, so that a filter on them spares the far greater cost of the signals.
-    dated = with_columns_once(later, year=bar_year(), month=bar_month())
-    typed = with_columns_once(dated, signals=parse_numbers(SIGNALS, truncated))
-    return typed.select("trade_id", "block_index", "bar_num", "year", "month", "signals", "profit")
+def parsed_bars(
+    kept: DataFrame, size: int = BLOCK_SIZE, truncated: bool = True, years: range | None = None
+) -> DataFrame:
+    """Kept bars with their ``year`` and ``month``, and with their ``signals`` as one array if the model takes them.
+
+    It takes those after their trade's first block, in any of ``years``. The others are spared the cost of the signals.
+    """
+    is_wanted = F.col("bar_num") > size
+    if years is not None:
+        is_wanted &= F.col("year").between(years.start, years.stop - 1)
+    dated = with_columns_once(kept, year=bar_year(), month=bar_month())
+    typed = with_columns_once(dated, signals=F.when(is_wanted, parse_numbers(SIGNALS, truncated)))
+    return typed.select("trade_id", "bar_num", "year", "month", "signals", "profit", "profit_text")
+
+
+def own_features(parsed: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
+    """What each of the :func:`parsed_bars` that the model takes brings to it by itself."""
+    taken = drop_incomplete(parsed, ["signals"]).withColumn("block_index", block_index(F.col("bar_num"), size))
+    return taken.select("trade_id", "block_index", "bar_num", "year", "month", "signals", "profit")
 
 
 def complete_features(own: DataFrame, summaries: DataFrame, truncated: bool = True) -> DataFrame:
@@ -62,18 +85,40 @@ def complete_features(own: DataFrame, summaries: DataFrame, truncated: bool = Tr
 
 
 def profit_features(
-    bars: DataFrame, size: int = BLOCK_SIZE, truncated: bool = True, extremes: Literal["numeric", "text"] = "numeric"
+    bars: DataFrame,
+    size: int = BLOCK_SIZE,
+    truncated: bool = True,
+    extremes: Literal["numeric", "text"] = "numeric",
+    years: range | None = None,
 ) -> DataFrame:
     """Each bar after its trade's first block, with its signals and the profit summary of the block before its own.
 
     The summary is null if that block lost its closing bar. ``truncated`` cuts all amounts to integers after
     summarising. ``extremes="text"`` picks ``p_min`` and ``p_max`` by the order of the profits' text, for comparison
-    with older results that were computed on untyped columns.
+    with older results that were computed on untyped columns. ``years`` limits the bars, but not their summaries, since
+    a block may begin in an earlier year.
+
+    Raw text is checked and parsed once, into a table in the shared folder. The summaries read three columns of that.
     """
-    summaries = block_summaries(bars, size, with_text=extremes == "text")
-    if extremes == "text":
+    kept, by_text = kept_bars(bars), extremes == "text"
+    if is_loaded(bars):
+        if by_text:
+            raise ValueError("The typed bars no longer have their profits as text; use the raw bars.")
+        wanted = parsed_bars(kept if years is None else kept.where(_may_lie_in(years)), size, truncated, years)
+    else:
+        parsed = parsed_bars(kept, size, truncated, years).drop(*([] if by_text else ["profit_text"]))
+        kept = wanted = write_table(parsed, new_folder(bars.sparkSession, "parsed-bars"))
+
+    summaries = closed_summaries(profit_totals(kept, size, with_text=by_text))
+    if by_text:
         summaries = summaries.withColumns({f"p_{end}": parse_number(F.col(f"text_{end}")) for end in ("min", "max")})
-    return complete_features(own_features(kept_bars(bars), size, truncated), summaries, truncated)
+    return complete_features(own_features(wanted, size), summaries, truncated)
+
+
+def _may_lie_in(years: range) -> Column:
+    """A test on the loaded bars' partitions."""
+    year = F.col("period").substr(1, 4).try_cast("int")
+    return year.isNull() | year.between(years.start, years.stop - 1)
 
 
 def trailing_features(bars: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:

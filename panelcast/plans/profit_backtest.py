@@ -1,6 +1,6 @@
 """Predict each bar's profit with tree ensembles that are always tested on later months than they trained on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import product
@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from panelcast.catalog import job, query
 from panelcast.functions.metrics import abs_pct_error
 from panelcast.models.splits import FOLD_LABELS, Fold, half_year_folds, split_at_year
-from panelcast.models.trees import TreeEnsemble
-from panelcast.plans.profit_folds import FOLD_KEY, FOLD_YEARS, FOLDS, INPUTS, model_rows, staged, write_backtest
+from panelcast.models.trees import Labels, TreeEnsemble
+from panelcast.plans.profit_folds import (
+    FOLD_KEY,
+    FOLD_YEARS,
+    FOLDS,
+    INPUTS,
+    fold_rows,
+    model_rows,
+    staged,
+    write_backtest,
+    years_before,
+)
 from panelcast.session import map_concurrently
-from panelcast.sources.filesystem import is_complete
+from panelcast.sources.filesystem import is_complete, listing_digest
 from panelcast.sources.readers import literal_table, load, read_table
 from panelcast.sources.schemas import TRADE_BARS
 from panelcast.sources.workspace import new_folder
@@ -24,14 +34,40 @@ PROFIT_FOREST = TreeEnsemble("profit", INPUTS)
 RIVALS = {"boosted": replace(PROFIT_FOREST, boosted=True), "forest": PROFIT_FOREST}
 
 _ERRORS = "test_rows bigint, baseline_mse double, mse double, mape double"
-_EXPANDING_RESULT = f"test_year int, test_month int, train_rows bigint, {_ERRORS}"
+_EXPANDING_RESULT = f"test_year int, test_month int, train_rows bigint, {_ERRORS}, half int, basis string"
+
+
+class _Months:
+    """Staged model rows, and their labels month by month, which one pass finds for all folds.
+
+    Months are chosen by one of the tests of a :class:`~panelcast.models.splits.Fold`.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+        months = table.groupBy("half", "month").agg(*Labels.aggregates("profit")).collect()
+        self._labels = {(half, month): Labels(*figures) for half, month, *figures in months}
+
+    def rows(self, chosen: Callable) -> DataFrame:
+        return self._table.where(chosen(F.col("half"), F.col("month")))
+
+    def labels(self, chosen: Callable) -> Labels:
+        return Labels.combined([labels for month, labels in self._labels.items() if chosen(*month)])
+
+    def score(self, fold: Fold, ensemble: TreeEnsemble, trains_on: Callable) -> dict:
+        """A fold's sizes and errors. If there is nothing to test on, the fit is spared."""
+        labels = self.labels(trains_on)
+        if self.labels(fold.tests_on).row_cnt == 0:
+            return {**fold.labels, "train_rows": labels.row_cnt, "test_rows": 0, "scored_rows": 0}
+        return {**fold.labels, **ensemble.trial(self.rows(trains_on), self.rows(fold.tests_on), labels)}
 
 
 def walk_forward(rows: DataFrame, folds: Sequence[Fold] = FOLDS, ensemble: TreeEnsemble = PROFIT_FOREST) -> DataFrame:
     """Each fold's percentage error with a fresh model, and with its training mean; null for an empty fold."""
     spark = rows.sparkSession
     with staged(rows) as table:
-        scores = map_concurrently(spark, lambda fold: _score(fold, ensemble, fold.train(table), table), folds)
+        months = _Months(table)
+        scores = map_concurrently(spark, lambda fold: months.score(fold, ensemble, fold.trains_on), folds)
     counts = "train_rows bigint, test_rows bigint, scored_rows bigint"
     return literal_table(spark, scores, f"{FOLD_LABELS}, {counts}, mape double, baseline_mape double")
 
@@ -40,10 +76,11 @@ def compare_models(rows: DataFrame, folds: Sequence[Fold] = FOLDS) -> DataFrame:
     """The errors of each of the ``RIVALS`` on the same folds."""
     spark = rows.sparkSession
     with staged(rows) as table:
+        months = _Months(table)
 
         def score(trial: tuple[str, Fold]) -> dict:
             model, fold = trial
-            return {"model": model, **_score(fold, RIVALS[model], fold.train(table), table)}
+            return {"model": model, **months.score(fold, RIVALS[model], fold.trains_on)}
 
         scores = map_concurrently(spark, score, product(RIVALS, folds))
     return literal_table(spark, scores, f"train_year int, train_month string, model string, {_ERRORS}")
@@ -87,16 +124,13 @@ def tune_forest(
     )
 
 
-def _score(fold: Fold, ensemble: TreeEnsemble, train: DataFrame, table: DataFrame) -> dict:
-    return {**fold.labels, **ensemble.trial(train, fold.test(table))}
-
-
 @job
 def backtest_profit(
     spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Backtest a fresh forest per half-year on the month after it, and write ``folds`` and ``summary`` as CSV."""
-    errors = walk_forward(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format)), half_year_folds(years))
+    rows = fold_rows(read_table(spark, bars_path, TRADE_BARS, input_format), years)
+    errors = walk_forward(rows, half_year_folds(years))
     write_backtest(errors, output_path)
     return errors
 
@@ -106,12 +140,13 @@ def predict_tested_bars(
     spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Save each fold's forest under ``models``, and write its ``predictions`` for the test month, by fold."""
-    with staged(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))) as table:
+    with staged(fold_rows(read_table(spark, bars_path, TRADE_BARS, input_format), years)) as table:
+        months = _Months(table)
 
         def predict_fold(fold: Fold) -> DataFrame:
-            forest = PROFIT_FOREST.fit(fold.train(table))
+            forest = PROFIT_FOREST.fit(months.rows(fold.trains_on), months.labels(fold.trains_on))
             forest.save(f"{output_path}/models/{fold.name}")
-            scored = forest.score(fold.test(table)).where(F.lit(forest.model is not None))
+            scored = forest.score(months.rows(fold.tests_on)).where(F.lit(forest.model is not None))
             labels = (F.lit(fold.labels[name]).alias(name) for name in FOLD_KEY)
             return scored.select(*labels, "trade_id", "bar_num", "profit", "baseline", "prediction")
 
@@ -126,20 +161,29 @@ def backtest_expanding(
 ) -> DataFrame:
     """Backtest forests that each train on all earlier months, storing every fold's result as it finishes.
 
-    Run it again on the same output after a stop, and it fits only the folds that have no result yet.
+    Run it again on the same output after a stop, and it fits only the folds that have no result yet. Each result names
+    the input files and the forest that it rests on, and is made anew if either has changed.
     """
+    basis = f"{PROFIT_FOREST} on the files {listing_digest(spark, bars_path)}"
     folders = {fold: f"{output_path}/{fold.name}" for fold in half_year_folds(years)}
-    unfinished = [fold for fold, folder in folders.items() if not is_complete(spark, folder)]
-    if unfinished:
-        with staged(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))) as table:
+
+    def results() -> DataFrame:
+        stored = [folder for folder in folders.values() if is_complete(spark, folder)]
+        return spark.read.schema(_EXPANDING_RESULT).parquet(*stored).where(F.col("basis") == basis)
+
+    finished = {Fold(result.half) for result in results().collect()}
+    if unfinished := [fold for fold in folders if fold not in finished]:
+        bars = read_table(spark, bars_path, TRADE_BARS, input_format)
+        with staged(model_rows(bars, years_before(years.stop + 1))) as table:
+            months = _Months(table)
 
             def finish(fold: Fold) -> None:
-                result = _score(fold, PROFIT_FOREST, fold.history(table), table)
+                result = {**months.score(fold, PROFIT_FOREST, fold.comes_after), "half": fold.half, "basis": basis}
                 write_parquet(literal_table(spark, [result], _EXPANDING_RESULT), folders[fold])
 
             # The late folds are the largest. Starting with them keeps one long fit from running on alone.
             map_concurrently(spark, finish, reversed(unfinished))
-    return spark.read.schema(_EXPANDING_RESULT).parquet(*folders.values())
+    return results().drop("half", "basis")
 
 
 @query
@@ -163,7 +207,7 @@ def profit_expanding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def profit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest against gradient-boosted trees, on the same walk-forward folds."""
-    return compare_models(model_rows(load(spark, data_dir, TRADE_BARS)))
+    return compare_models(fold_rows(load(spark, data_dir, TRADE_BARS)))
 
 
 @query

@@ -28,20 +28,29 @@ INPUTS = (*SIGNALS, *SUMMARY_COLUMNS)
 FOLD_KEY = ("train_year", "train_month")
 
 
-def model_rows(bars: DataFrame) -> DataFrame:
+def model_rows(bars: DataFrame, years: range | None = None) -> DataFrame:
     """The profit features without a null, with their ``half``. A summary may come from before the half-year began."""
-    return with_half_year(drop_incomplete(profit_features(bars)))
+    return with_half_year(drop_incomplete(profit_features(bars, years=years)))
+
+
+def fold_rows(bars: DataFrame, years: range = FOLD_YEARS) -> DataFrame:
+    """Only the :func:`model_rows` of the years that the folds of ``years`` train or test on."""
+    return model_rows(bars, range(years.start, years.stop + 1))
+
+
+def years_before(year: int) -> range:
+    """All earlier years that the four characters of a time stamp can spell."""
+    return range(-999, year)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`model_rows` as a temporary table, for work that reads them more than once.
 
-    The table is partitioned by half-year, so a fit reads only its own months and never parses a bar again. Its
-    files fix the order of the rows, so a retried task draws the same bootstrap sample as the one it replaces.
+    The table is partitioned by half-year, so a fit reads only its own months and never joins a bar again.
     """
     with scratch_folder(rows.sparkSession, "profit-rows") as folder:
-        yield write_table(rows, folder, partition_by=["half"], sort_by=["trade_id", "bar_num", "profit"])
+        yield write_table(rows, folder, partition_by=["half"])
 
 
 def fold_sizes(rows: DataFrame, folds: Sequence[Fold] = FOLDS) -> DataFrame:
@@ -105,18 +114,19 @@ def summary_staleness(rows: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
 def ridge_errors(rows: DataFrame, folds: Sequence[Fold] = FOLDS, penalty: float = 1.0) -> DataFrame:
     """Each fold's errors with a ridge regression. One pass fits all folds, and a second scores them."""
     inputs = F.expr(f"array({', '.join(INPUTS)})")
-    models = fit_ridge(assign_folds(rows, folds).where("NOT is_test"), "fold", inputs, "profit", penalty)
-    errors = (
-        assign_folds(rows, folds, tests_only=True)
-        .join(F.broadcast(models), "fold", "left")
-        .withColumn("prediction", ridge_prediction(inputs))
-        .groupBy("fold")
-        .agg(
-            F.count("*").alias("test_rows"),
-            mse("profit", "prediction").alias("mse"),
-            mape("profit", "prediction").alias("mape"),
+    with staged(rows) as table:
+        models = fit_ridge(assign_folds(table, folds).where("NOT is_test"), "fold", inputs, "profit", penalty)
+        errors = checkpoint(
+            assign_folds(table, folds, tests_only=True)
+            .join(F.broadcast(models), "fold", "left")
+            .withColumn("prediction", ridge_prediction(inputs))
+            .groupBy("fold")
+            .agg(
+                F.count("*").alias("test_rows"),
+                mse("profit", "prediction").alias("mse"),
+                mape("profit", "prediction").alias("mape"),
+            )
         )
-    )
     results = _for_every_fold(models.selectExpr("fold", "row_cnt AS train_rows").join(errors, "fold", "full"), folds)
     return results.select(*FOLD_KEY, "train_rows", "test_rows", "mse", "mape").fillna(0, ["train_rows", "test_rows"])
 
@@ -141,7 +151,7 @@ def backtest_last_value(
     spark: SparkSession, bars_path: str, output_path: str, input_format: str | None = None, years: range = FOLD_YEARS
 ) -> DataFrame:
     """Score the guess that profit stays at the previous block's last value, and write ``folds`` and ``summary``."""
-    rows = model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))
+    rows = fold_rows(read_table(spark, bars_path, TRADE_BARS, input_format), years)
     errors = checkpoint(last_value_errors(rows, half_year_folds(years)))
     write_backtest(errors, output_path)
     summary = mape_summary(errors).select(F.struct("*")).scalar()
@@ -151,13 +161,13 @@ def backtest_last_value(
 @query
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the 16 walk-forward folds, and the trades that span their training and test months."""
-    return fold_sizes(model_rows(load(spark, data_dir, TRADE_BARS)))
+    return fold_sizes(fold_rows(load(spark, data_dir, TRADE_BARS)))
 
 
 @query
 def fold_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input and the label move between a fold's training months and its test month."""
-    return feature_drift(model_rows(load(spark, data_dir, TRADE_BARS)))
+    return feature_drift(fold_rows(load(spark, data_dir, TRADE_BARS)))
 
 
 @query
@@ -175,4 +185,4 @@ def block_summary_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def profit_ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walk-forward errors of a linear profit model, an exactly repeatable rival to the forest."""
-    return ridge_errors(model_rows(load(spark, data_dir, TRADE_BARS)))
+    return ridge_errors(fold_rows(load(spark, data_dir, TRADE_BARS)))

@@ -1,24 +1,37 @@
 """Apply the feed of corrections, late reports and withdrawals to stored incidents and to stored weekly counts."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
 from panelcast.operators.changes import unapplied_changes
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.grouping import count_by
+from panelcast.operators.joins import matching, shuffled
 from panelcast.operators.keyed_table import KeyedTable
-from panelcast.plans.incidents import CELL, CELL_INPUTS, incident_cells
-from panelcast.plans.weekly_features import CELL_COUNTS_SCHEMA, cell_counts
-from panelcast.sources.readers import read_table
+from panelcast.plans.incidents import CELL, CELL_INPUTS, with_cell
+from panelcast.plans.weekly_features import CELL_COUNTS_SCHEMA
+from panelcast.sources.readers import as_exported, literal_table, read_table
 from panelcast.sources.schemas import INCIDENT_UPDATES, INCIDENTS
-from panelcast.sources.workspace import new_folder
-from panelcast.sources.writers import write_table
+from panelcast.sources.workspace import checkpoint, new_folder
+from panelcast.sources.writers import write_report, write_table
 
 # Of an incident's updates, the last in this order wins, whenever it arrives.
 UPDATE_ORDER = ("published_at", "update_id")
 
+# The year leads, so that the stored counts of the years without changes are skipped.
+_COUNT_KEYS = ("year", "week", "beat", "violent")
+_CELL_TYPE = "struct<beat: string, violent: int, year: int, week: int>"
+_PLACEMENTS = (
+    f"incident_id bigint, published_at timestamp_ntz, update_id bigint, cell {_CELL_TYPE}, "
+    f"previous_cell {_CELL_TYPE}, refresh int"
+)
+
+
+def as_not_updated() -> dict[str, Column]:
+    """The columns of the feed, for a row that comes from the export."""
+    unset = {name: F.lit(None).cast(INCIDENT_UPDATES.type_of(name)) for name in UPDATE_ORDER}
+    return {**unset, "withdrawn": F.lit(False)}
+
 
 class IncidentStore:
     """The stored incident table, kept current by the change feed.
@@ -36,16 +49,15 @@ class IncidentStore:
     def start_from(self, export: DataFrame) -> None:
         """Store the export as the table, unless an earlier run has."""
         if not self.exists():
-            no_update = {name: F.lit(None).cast(INCIDENT_UPDATES.type_of(name)) for name in UPDATE_ORDER}
-            self._table.replace(export.withColumns({**no_update, "withdrawn": F.lit(False)}))
+            self._table.replace(as_exported(export, INCIDENTS).withColumns(as_not_updated()))
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge any part of the feed in one atomic step. An update replaces the whole record, nulls included."""
-        self._table.merge(unapplied_changes(updates, self.applied(), ["incident_id"], UPDATE_ORDER))
+        """Merge any part of the feed in one atomic step. An update replaces the whole record, nulls included.
 
-    def applied(self) -> DataFrame:
-        """The winning update of every incident that has had one."""
-        return self._table.read().where(F.col("update_id").isNotNull())
+        Only the incidents that it names are looked up, and Parquet's statistics skip the files without any update.
+        """
+        applied = self._table.read(matching(updates.select("incident_id"))).where(F.col("update_id").isNotNull())
+        self._table.merge(unapplied_changes(updates, applied, ["incident_id"], UPDATE_ORDER))
 
     def current(self) -> DataFrame:
         """The incidents that stand, with ``last_update_id``; it is null for those still as exported."""
@@ -53,9 +65,54 @@ class IncidentStore:
         return standing.selectExpr(*INCIDENTS.columns, "update_id AS last_update_id")
 
 
+class WeeklyCounts:
+    """Stored weekly counts that follow the change feed at the cost of the changes alone.
+
+    A second table holds each incident's cell. A refresh first records there, under its number, where the updated
+    incidents were and now are. It then moves them in the counts, which it tags with the same number. Differing tags
+    show that a refresh stopped in between, so no move is lost or made twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.counts = KeyedTable(spark, f"{path}/counts", CELL_COUNTS_SCHEMA, _COUNT_KEYS)
+        self._placements = KeyedTable(spark, f"{path}/placements", _PLACEMENTS, ["incident_id"])
+
+    def start_from(self, export: DataFrame) -> None:
+        """Count the export, which is not needed again."""
+        unmoved = {**as_not_updated(), "previous_cell": F.lit(None).cast(_CELL_TYPE), "refresh": F.lit(0)}
+        self._placements.replace(with_cell(export).withColumns(unmoved))
+        cells = self._placements.read().where(F.col("cell").isNotNull()).select("cell.*")
+        self.counts.replace(count_by(cells, CELL, "incident_cnt"))
+
+    def apply(self, updates: DataFrame) -> DataFrame:
+        """Take in any part of the feed, and return the cells that it changed, with ``old_cnt`` and ``new_cnt``."""
+        if (last_refresh := self._placements.tag()) != self.counts.tag():
+            self._move_incidents(int(last_refresh))
+        refresh = int(last_refresh or 0) + 1
+
+        placed = with_cell(updates).selectExpr("incident_id", *UPDATE_ORDER, "if(withdrawn, NULL, cell) AS cell")
+        known = checkpoint(self._placements.read(matching(updates.select("incident_id"))))
+        news = unapplied_changes(placed, known, ["incident_id"], UPDATE_ORDER)
+        moves = news.join(shuffled(known.selectExpr("incident_id", "cell AS previous_cell")), "incident_id", "left")
+        self._placements.merge(moves.withColumn("refresh", F.lit(refresh)), tag=str(refresh))
+        return self._move_incidents(refresh)
+
+    def _move_incidents(self, refresh: int) -> DataFrame:
+        moves = self._placements.written_rows().where(F.col("refresh") == refresh)
+        steps = moves.selectExpr("stack(2, previous_cell, -1, cell, 1) AS (cell, step)").where("cell IS NOT NULL")
+        totals = steps.select("cell.*", "step").groupBy(*CELL).agg(F.sum("step").alias("difference"))
+        differences = checkpoint(totals.where("difference != 0"))
+        stored = self.counts.read(matching(differences.select(*_COUNT_KEYS)))
+        old_cnt = F.zeroifnull("incident_cnt")
+        both = old_cnt.alias("old_cnt"), (old_cnt + F.col("difference")).alias("new_cnt")
+        changed = checkpoint(differences.join(shuffled(stored), list(CELL), "left").select(*CELL, *both))
+        self.counts.merge(changed.withColumn("incident_cnt", F.col("new_cnt")), F.col("new_cnt") == 0, str(refresh))
+        return changed
+
+
 def stored_weekly_counts(spark: SparkSession, output_path: str) -> KeyedTable:
     """The table that :func:`refresh_weekly_counts` keeps current."""
-    return KeyedTable(spark, f"{output_path}/counts", CELL_COUNTS_SCHEMA, CELL)
+    return WeeklyCounts(spark, output_path).counts
 
 
 @job
@@ -84,35 +141,28 @@ def refresh_weekly_counts(
 ) -> DataFrame:
     """Bring the stored weekly beat counts up to date with the change feed, and list this run's ``changed_cells``.
 
-    The export is counted once. After that, only updated incidents are parsed: each leaves the cell it had in the
-    export and enters that of its winning update. The counts are always derived from all updates applied so far,
-    never incremented, so repeating a feed or restarting after a stop cannot count anything twice.
+    The export is read on the first run only. After that, each newly updated incident leaves the cell that it was in and
+    enters that of its update. Repeating a feed or restarting after a stop cannot count anything twice.
+    """
+    weekly = WeeklyCounts(spark, output_path)
+    if not weekly.counts.exists():
+        weekly.start_from(read_table(spark, incidents_path, INCIDENTS, input_format, ["incident_id", *CELL_INPUTS]))
+    changed = weekly.apply(read_table(spark, updates_path, INCIDENT_UPDATES, input_format))
+    return write_table(changed, f"{output_path}/changed_cells")
+
+
+@job
+def compact_stored_table(spark: SparkSession, store_path: str, output_path: str) -> list[str]:
+    """Rewrite a stored table with its changes folded in, and list the folders it no longer reads in ``outdated``.
+
+    Run it while no other job writes the table, once the changes have grown to a good part of it.
     """
-    export = read_table(spark, incidents_path, INCIDENTS, input_format, ["incident_id", *CELL_INPUTS])
-    exported = KeyedTable(spark, f"{output_path}/export_counts", CELL_COUNTS_SCHEMA, CELL)
-    counts = stored_weekly_counts(spark, output_path)
-    if not counts.exists():
-        exported.replace(cell_counts(export))
-        counts.replace(exported.read())
-
-    feed = IncidentStore(spark, f"{output_path}/updates")
-    feed.apply(read_table(spark, updates_path, INCIDENT_UPDATES, input_format))
-    replaced = export.join(broadcast_if_small(feed.applied().select("incident_id")), "incident_id", "left_semi")
-
-    terms = [
-        counts.read().selectExpr(*CELL, "incident_cnt AS old_cnt", "0 AS new_cnt"),
-        exported.read().selectExpr(*CELL, "0 AS old_cnt", "incident_cnt AS new_cnt"),
-        incident_cells(replaced).selectExpr(*CELL, "0 AS old_cnt", "-1 AS new_cnt"),
-        incident_cells(feed.current()).selectExpr(*CELL, "0 AS old_cnt", "1 AS new_cnt"),
-    ]
-    totals = (
-        reduce(DataFrame.unionByName, terms)
-        .groupBy(*CELL)
-        .agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
-    )
-    changed = write_table(totals.where("old_cnt != new_cnt"), f"{output_path}/changed_cells")
-    counts.merge(changed.withColumn("incident_cnt", F.col("new_cnt")), delete_if=F.col("new_cnt") == 0)
-    return changed
+    table = KeyedTable.open(spark, store_path)
+    table.compact()
+    folders = table.outdated_folders()
+    lines = literal_table(spark, ({"line": folder} for folder in folders), "line string")
+    write_report(lines, f"{output_path}/outdated", ["line"])
+    return folders
 
 
 @query

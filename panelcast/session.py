@@ -1,10 +1,8 @@
 """The Spark session: starting one, changing a setting for a moment, and running actions side by side."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,8 +23,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_threads_sharing_cores = ContextVar("threads_sharing_cores", default=1)
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with a few defaults, which ``settings`` override. The library itself works in any session."""
@@ -51,8 +47,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def available_cores(spark: SparkSession) -> int:
-    """The cluster's cores, or within :func:`map_concurrently` the calling thread's share of them."""
-    return math.ceil(spark.sparkContext.defaultParallelism / _threads_sharing_cores.get())
+    return spark.sparkContext.defaultParallelism
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -64,7 +59,7 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     """
     items = list(items)
     threads = max(1, min(len(items), int(spark.conf.get(PARALLELISM_SETTING, str(_DEFAULT_PARALLELISM)))))
-    pool = ThreadPoolExecutor(threads, initializer=_threads_sharing_cores.set, initargs=(threads,))
+    pool = ThreadPoolExecutor(threads)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -10,19 +10,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     _writer(rows, "overwrite").parquet(path, partitionBy=list(partition_by) or None)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 
     A partitioned table is rebalanced first: Spark splits a crowded partition between tasks and merges small
     ones, instead of every task opening a file in every partition. Turn ``rebalance`` off where nearly all rows go
-    to one partition anyway. ``sort_by`` orders the rows of each file.
+    to one partition anyway.
     """
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
@@ -34,7 +30,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def write_ordered_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+def write_ordered_csv(rows: DataFrame, path: str, order: Sequence[str | Column]) -> None:
     """Replace ``path`` with one sorted CSV file. This is for tables of a fixed size, such as one row per month."""
     write_csv(rows.coalesce(1).sortWithinPartitions(*order), path)
 

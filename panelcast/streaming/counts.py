@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import job, query
 from panelcast.functions.weeks import week_start
-from panelcast.operators.changes import drop_nearby_copies
 from panelcast.operators.grouping import count_by, seasonal_profile
+from panelcast.operators.joins import matching
 from panelcast.operators.keyed_table import KeyedTable
 from panelcast.operators.projection import select_readable
 from panelcast.plans.incidents import CELL, YEAR_WEEK, arrests, dated_requests, stored_year, year_and_week
@@ -14,8 +14,8 @@ from panelcast.plans.locations import TOP_SIZE, rank_blocks
 from panelcast.plans.weekly_calendar import incidents_per_week
 from panelcast.plans.weekly_features import LAGS, attach_request_counts, cell_counts, request_counts
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
-from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Intake, keep_current, read_stream, start_aggregate
+from panelcast.sources.workspace import checkpoint, new_folder
+from panelcast.streaming.runner import Intake, LiveResult, batch_tag, keep_current, read_stream, start, start_aggregate
 
 
 @job
@@ -44,7 +44,7 @@ def follow_arrest_hours(
     schema = "hour int, arrest_cnt bigint, year_cnt bigint, avg_count double"
     table = KeyedTable(spark, f"{output_path}/table", schema, ["hour"])
 
-    def refresh(all_counts: DataFrame) -> None:
+    def refresh(all_counts: DataFrame, _batch_id: int) -> None:
         table.replace(seasonal_profile(all_counts, ["hour"], "n").withColumnRenamed("total_cnt", "arrest_cnt"))
 
     return LiveResult([start_aggregate(counts, refresh, output_path, intake, mode="complete")], table.read)
@@ -64,7 +64,7 @@ def follow_top_blocks(
     schema = "year int, rank int, block string, incident_cnt bigint"
     table = KeyedTable(spark, f"{output_path}/table", schema, ["year", "rank"])
 
-    def refresh(touched: DataFrame) -> None:
+    def refresh(touched: DataFrame, _batch_id: int) -> None:
         contenders = touched.unionByName(table.read().drop("rank"))
         latest = contenders.groupBy("year", "block").agg(F.max("incident_cnt").alias("incident_cnt"))
         table.replace(rank_blocks(latest, "year", k))
@@ -87,10 +87,23 @@ def follow_rolling_counts(
 def follow_distinct_requests(
     spark: SparkSession, requests_path: str, output_path: str, intake: Intake = Intake()
 ) -> LiveResult:
-    """Keep the weekly count of calls current. A request number counts once per day, however often it is delivered."""
-    calls = drop_nearby_copies(dated_requests(read_stream(spark, requests_path, SERVICE_REQUESTS, intake)))
-    weekly = count_by(calls.dropDuplicates(), year_and_week("day"), "call_cnt")
-    return keep_current(weekly, YEAR_WEEK, output_path, intake)
+    """Keep the weekly count of calls current. A request number counts once per day, however often it is delivered.
+
+    Each batch merges its different calls into a stored table, and counts again the weeks in which they fall.
+    """
+    call_keys = [*YEAR_WEEK, "day", "request_number"]
+    calls = KeyedTable(spark, f"{output_path}/calls", "year int, week int, day date, request_number string", call_keys)
+    weekly = KeyedTable(spark, f"{output_path}/table", "year int, week int, call_cnt bigint", YEAR_WEEK)
+
+    def recount(requests: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(requests, batch_id)
+        arrived = checkpoint(dated_requests(requests).distinct().select("*", *year_and_week("day")))
+        calls.merge(arrived, tag=tag)
+        touched = calls.read(matching(arrived.select(*YEAR_WEEK).distinct()))
+        weekly.merge(count_by(touched, YEAR_WEEK, "call_cnt"), tag=tag)
+
+    writer = read_stream(spark, requests_path, SERVICE_REQUESTS, intake).writeStream.foreachBatch(recount)
+    return LiveResult([start(writer, output_path, intake)], weekly.read)
 
 
 @query

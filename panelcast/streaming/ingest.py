@@ -9,7 +9,7 @@ from panelcast.plans.updates import IncidentStore
 from panelcast.sources.readers import read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS
 from panelcast.sources.workspace import new_folder
-from panelcast.streaming.runner import LiveResult, Intake, read_stream, start
+from panelcast.streaming.runner import Intake, LiveResult, read_stream, start
 
 # A stream has no first line to compare with, so it knows a header by its start.
 HEADER_START = "ID,"

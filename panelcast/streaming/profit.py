@@ -3,26 +3,26 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.catalog import job, query
 from panelcast.models.trees import load_model, predict
 from panelcast.operators.blocks import closed_summaries, combine_block_totals
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import matching
 from panelcast.operators.keyed_table import KeyedTable
 from panelcast.operators.projection import has_no_null
-from panelcast.plans.bar_features import block_summaries, complete_features, own_features, profit_totals
+from panelcast.plans.bar_features import block_summaries, complete_features, own_features, parsed_bars, profit_totals
 from panelcast.plans.bars import kept_bars
 from panelcast.plans.profit_backtest import PROFIT_FOREST
-from panelcast.plans.profit_folds import INPUTS, model_rows, staged
-from panelcast.sources.filesystem import is_complete
-from panelcast.sources.readers import read_table
+from panelcast.plans.profit_folds import INPUTS, model_rows, staged, years_before
+from panelcast.sources.readers import literal_table, read_table
 from panelcast.sources.schemas import TRADE_BARS
-from panelcast.sources.workspace import new_folder
-from panelcast.sources.writers import write_parquet
-from panelcast.streaming.runner import LiveResult, Intake, keep_current, read_stream, start
+from panelcast.sources.workspace import checkpoint, new_folder
+from panelcast.streaming.runner import Intake, LiveResult, batch_tag, keep_current, read_stream, start
 
 # The live model scores bars from this year on, and is trained on all earlier ones.
 FIRST_LIVE_YEAR = 2015
+_YEARS_END = 10_000
 
 _BLOCK = ["trade_id", "block_index"]
 _ARRIVAL = ["batch_id", "row_id"]
@@ -36,49 +36,58 @@ class LiveScorer:
     logs its live bars and its block totals. It then scores again the logged bars of the blocks that it affects:
     those it adds bars to, and those that follow a block it adds to. The waiting bars lie in Parquet rather than in
     streaming state, so all steps are joins and aggregates, and no trade has to fit into one task.
+
+    Both logs are kept in a bounded number of folders, sorted by trade, and a batch reads only the parts of them that
+    can hold its trades.
     """
 
-    def __init__(self, spark: SparkSession, model: PipelineModel | None, output_path: str, first_year: int):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        model: PipelineModel | None,
+        output_path: str,
+        first_year: int,
+        most_folders: int = 16,
+    ):
         self._model = model
-        self._output_path = output_path
         self._first_year = first_year
-        self._table = KeyedTable(spark, f"{output_path}/table", _PREDICTIONS, _ARRIVAL)
+
+        def table(name: str, schema: str | StructType, keys: list[str]) -> KeyedTable:
+            return KeyedTable(spark, f"{output_path}/{name}", schema, keys, most_change_sets=most_folders - 1)
+
+        no_bars, no_totals = self._entries(literal_table(spark, [], TRADE_BARS.schema), batch_id=0)
+        self.bar_log = table("bars", no_bars.schema, [*_BLOCK, *_ARRIVAL])
+        self.totals_log = table("totals", no_totals.schema, [*_BLOCK, "batch_id"])
+        self._table = table("table", _PREDICTIONS, _ARRIVAL)
 
     def add_batch(self, bars: DataFrame, batch_id: int) -> None:
-        """Take in one batch of raw bars. Doing so again with the same batch changes nothing."""
-        kept = kept_bars(bars)
-        live = own_features(kept).where(F.col("year") >= self._first_year)
-        logged_bars = self._log("bars", live.withColumn("row_id", F.monotonically_increasing_id()), batch_id)
-        logged_totals = self._log("totals", profit_totals(kept), batch_id)
+        """Take in one batch of raw bars. Doing so again with the same batch writes nothing."""
+        tag = batch_tag(bars, batch_id)
+        for log, entries in zip((self.bar_log, self.totals_log), self._entries(bars, batch_id)):
+            log.merge(entries, tag=tag)
+        logged_bars, logged_totals = self.bar_log.written_rows(), self.totals_log.written_rows()
 
-        # Trades are numbered as they open, so the span of this batch's ids lets Parquet skip most older files.
         is_new = F.col("batch_id") == batch_id
-        lowest, highest = logged_totals.where(is_new).agg(F.min("trade_id"), F.max("trade_id")).first()
-        in_span = F.col("trade_id").between(lowest, highest)
-        logged_bars, logged_totals = logged_bars.where(in_span), logged_totals.where(in_span)
-
-        affected = _blocks(logged_bars.where(is_new), 0).union(_blocks(logged_totals.where(is_new), 1)).distinct()
-        rescored = logged_bars.join(broadcast_if_small(affected), _BLOCK, "left_semi")
-        totals = logged_totals.join(broadcast_if_small(_blocks(affected, -1)), _BLOCK, "left_semi")
+        affected = _blocks(logged_bars.where(is_new), 0).union(_blocks(logged_totals.where(is_new), 1))
+        affected = checkpoint(affected.distinct())
+        rescored, totals = matching(affected)(logged_bars), matching(_blocks(affected, -1))(logged_totals)
         features = complete_features(rescored, closed_summaries(combine_block_totals(totals, ["trade_id"])))
 
         # A revision can also take a feature away, by pushing it beyond 32 bits. Such a bar passes through the model
         # with zeros in place of its nulls, only to have its stored prediction deleted.
         marked = features.withColumn("unusable", ~has_no_null(features.columns)).fillna(0, INPUTS)
-        self._table.merge(predict(self._model, marked), delete_if=F.col("unusable"))
+        self._table.merge(predict(self._model, marked), delete_if=F.col("unusable"), tag=tag)
 
     def predictions(self) -> DataFrame:
         """One row for each live bar whose features are complete as of now."""
         return self._table.read().drop(*_ARRIVAL)
 
-    def _log(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, unless an earlier attempt has, and return the rows of all batches."""
-        log_path = f"{self._output_path}/{name}"
-        batch_path = f"{log_path}/batch_id={batch_id}"
-        if not is_complete(self._spark, batch_path):
-            write_parquet(rows, batch_path)
-        return self._spark.read.schema(rows.schema.toNullable().add("batch_id", "long")).parquet(log_path)
+    def _entries(self, bars: DataFrame, batch_id: int) -> list[DataFrame]:
+        """What a batch adds to the log of bars and to the log of totals."""
+        kept = kept_bars(bars)
+        live = own_features(parsed_bars(kept, years=range(self._first_year, _YEARS_END)))
+        entries = live.withColumn("row_id", F.monotonically_increasing_id()), profit_totals(kept)
+        return [rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")) for rows in entries]
 
 
 def _blocks(rows: DataFrame, steps_on: int) -> DataFrame:
@@ -100,13 +109,12 @@ def train_live_model(
     output_path: str,
     input_format: str | None = None,
     first_year: int = FIRST_LIVE_YEAR,
-) -> str | None:
+) -> str:
     """Fit the profit forest on the years before ``first_year``, and save it as ``model``.
 
-    Returns the model's path, or None if there was nothing to train on.
+    Returns the model's path. If there was nothing to train on, the model predicts null.
     """
-    rows = model_rows(read_table(spark, bars_path, TRADE_BARS, input_format))
-    with staged(rows.where(F.col("year") < first_year)) as train:
+    with staged(model_rows(read_table(spark, bars_path, TRADE_BARS, input_format), years_before(first_year))) as train:
         return PROFIT_FOREST.fit(train).save(f"{output_path}/model")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.operators.keyed_table import KeyedTable
 from panelcast.session import temporary_settings
+from panelcast.sources.exports import export_records, first_line
 from panelcast.sources.filesystem import is_file
 from panelcast.sources.readers import as_lines
 from panelcast.sources.schemas import INCIDENT_LINES, Table
@@ -28,14 +29,16 @@ _MIN_STATE_PARTITIONS = 8
 
 _starting = threading.Lock()
 
+Store = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Intake:
     """How a stream takes its input.
 
-    Files arrive as ``parquet`` or as headered ``csv`` with the table's columns in order. With an ``interval`` such as
-    ``"5 minutes"`` the stream runs until stopped; without one it works off the files that are there and ends.
-    ``files_per_batch`` cuts a backlog into several batches.
+    Files arrive as ``parquet`` or as headered ``csv``. With an ``interval`` such as ``"5 minutes"`` the stream runs
+    until stopped; without one it works off the files that are there and ends. ``files_per_batch`` cuts a backlog into
+    several batches.
 
     ``state_partitions`` is fixed by a stream's first run. Every batch commits every one of them, however little it
     holds, so the default is one per core; set it if the cluster starts much smaller than it will run.
@@ -70,7 +73,11 @@ class LiveResult:
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, intake: Intake) -> DataFrame:
-    """The files that arrive in a folder, or a single file, as a stream with the table's declared schema."""
+    """The files that arrive in a folder, or a single file, as a stream with the table's declared schema.
+
+    CSV columns are found by the header of the first file that is there at the start, or else stand in the table's
+    order. A file with another layout stops the stream.
+    """
     reader = spark.readStream
     if intake.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
@@ -81,7 +88,13 @@ def read_stream(spark: SparkSession, path: str, table: Table, intake: Intake) ->
         return reader.schema(table.schema).parquet(path)
     if table is INCIDENT_LINES:
         return as_lines(reader.text(path), line_id=F.lit(None))
-    return reader.schema(table.schema).csv(path, header=True, escape='"')
+    records = export_records(reader.text(path), first_line(spark, path), table)
+    return records.select(*(F.col(name).try_cast(table.type_of(name)).alias(name) for name in records.columns))
+
+
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name for a stream's batch, which stays the same if the batch comes again after a stop."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 def start(writer: DataStreamWriter, output_path: str, intake: Intake) -> StreamingQuery:
@@ -91,13 +104,13 @@ def start(writer: DataStreamWriter, output_path: str, intake: Intake) -> Streami
 
 
 def start_aggregate(
-    aggregate: DataFrame, store: Callable[[DataFrame], None], output_path: str, intake: Intake, mode: str = "update"
+    aggregate: DataFrame, store: Store, output_path: str, intake: Intake, mode: str = "update"
 ) -> StreamingQuery:
-    """Start a stateful stream that hands what each batch emits to ``store``.
+    """Start a stateful stream that hands what each batch emits, and its number, to ``store``.
 
     After a stop the last batch comes again, so ``store`` must be idempotent.
     """
-    writer = aggregate.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: store(batch))
+    writer = aggregate.writeStream.outputMode(mode).foreachBatch(store)
     # A stream copies the session's settings as it starts. The lock keeps two starts from restoring each other's.
     with _starting, temporary_settings(aggregate.sparkSession, _state_settings(aggregate.sparkSession, intake)):
         return start(writer, output_path, intake)
@@ -106,11 +119,15 @@ def start_aggregate(
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output_path: str, intake: Intake) -> LiveResult:
     """Mirror a streaming aggregate in a stored table.
 
-    A batch emits the new totals of only the keys it touched. They replace the stored ones, so a batch that is
-    replayed changes nothing.
+    A batch emits the new totals of only the keys it touched. They replace the stored ones, and a batch that is
+    replayed writes nothing.
     """
     table = KeyedTable(aggregate.sparkSession, f"{output_path}/table", aggregate.schema, keys)
-    return LiveResult([start_aggregate(aggregate, table.merge, output_path, intake)], table.read)
+
+    def store(totals: DataFrame, batch_id: int) -> None:
+        table.merge(totals, tag=batch_tag(totals, batch_id))
+
+    return LiveResult([start_aggregate(aggregate, store, output_path, intake)], table.read)
 
 
 def _state_settings(spark: SparkSession, intake: Intake) -> dict[str, str]:

@@ -57,6 +57,11 @@ def text_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
 
+def files_in(*folders: Path) -> dict[Path, int]:
+    """Every file below the folders, with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for folder in folders for file in folder.rglob("*") if file.is_file()}
+
+
 def _sort_key(row: tuple) -> list:
     return [(False, 0) if value is None else (True, _coarse(value)) for value in row]
 

@@ -1,10 +1,16 @@
 """Loads, exports and the change feed. The damaged values are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
+from panelcast.operators.keyed_table import KeyedTable
 from panelcast.plans import export_lines, loads, updates
-from panelcast.plans.weekly_features import cell_counts
-from panelcast.sources.readers import MissingColumnsError, load, read_table
+from panelcast.plans.bar_features import profit_features
+from panelcast.plans.locations import busiest_prefixes
+from panelcast.plans.profiles import arrest_profiles, monthly_profile
+from panelcast.plans.weekly_features import cell_counts, forecast_features
+from panelcast.sources.readers import InputError, MissingColumnsError, as_exported, load, read_lines, read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS, SERVICE_REQUESTS, TRADE_BARS
 from panelcast.sources.writers import write_table
 from tests import samples
@@ -92,6 +98,7 @@ def test_late_and_repeated_updates_change_nothing(spark, tmp_path):
         store.apply(samples.frame(spark, INCIDENT_UPDATES, feed))
         standing = tuples(store.current(), "incident_id", "beat", "last_update_id")
         assert standing == [(1, None, 5), (3, "0111", None), (4, "0111", 1)]
+    assert len(list(tmp_path.iterdir())) == 2
 
     store.apply(samples.frame(spark, INCIDENT_UPDATES, [update(2, 10, incident(2))]))
     assert (2, 2) in tuples(store.current(), "incident_id", "last_update_id")
@@ -116,3 +123,55 @@ def test_refreshed_counts_equal_a_recount_however_the_feed_is_delivered(spark, t
 
     merged = samples.frame(spark, INCIDENTS, stated_rows(awkward_dir, "incident_upsert"))
     assert tuples(updates.stored_weekly_counts(spark, str(tmp_path)).read()) == tuples(cell_counts(merged))
+
+
+def test_a_refresh_that_stops_between_its_two_tables_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    weekly = updates.WeeklyCounts(spark, str(tmp_path))
+    weekly.start_from(samples.frame(spark, INCIDENTS, [incident(1), incident(2), incident(3)]))
+    monkeypatch.setattr(weekly.counts, "merge", lambda *arguments: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        weekly.apply(samples.frame(spark, INCIDENT_UPDATES, [update(1, 1, incident(1, beat="0999"))]))
+
+    KeyedTable.open(spark, str(tmp_path / "placements")).compact()
+    weekly = updates.WeeklyCounts(spark, str(tmp_path))
+    weekly.apply(samples.frame(spark, INCIDENT_UPDATES, [withdrawal(2, 1, 2)]))
+    assert tuples(weekly.counts.read(), "beat", "incident_cnt") == [("0111", 1), ("0999", 1)]
+
+
+def test_analyses_give_the_same_figures_on_the_typed_incidents(spark, tmp_path, awkward_dir):
+    loads.load_incidents(spark, INCIDENTS.path(awkward_dir), str(tmp_path))
+    typed, raw = read_table(spark, str(tmp_path / "typed_incidents"), INCIDENTS), load(spark, awkward_dir, INCIDENTS)
+    requests = load(spark, awkward_dir, SERVICE_REQUESTS)
+    for analysis in (
+        monthly_profile, arrest_profiles, busiest_prefixes, lambda rows: forecast_features(rows, requests)
+    ):
+        assert tuples(analysis(typed)) == tuples(analysis(raw)) != []
+
+
+def test_profit_features_are_the_same_on_the_typed_bars(spark, tmp_path, awkward_dir):
+    loads.load_bars(spark, TRADE_BARS.path(awkward_dir), str(tmp_path))
+    typed, expected = read_table(
+        spark, str(tmp_path / "typed_bars"), TRADE_BARS
+    ), stated_rows(awkward_dir, "bar_profit_features")
+    assert_same_rows(profit_features(typed), expected)
+    for bars in (typed, load(spark, awkward_dir, TRADE_BARS)):
+        assert_same_rows(
+            profit_features(bars, years=range(2015, 2016)), [row for row in expected if row["year"] == 2015]
+        )
+
+
+def test_ingested_lines_can_be_analysed_and_exported_again(spark, tmp_path):
+    # The session's time zone skips the hour of the first incident.
+    rows = [incident(1, datetime(2016, 3, 13, 2, 30)), incident(2, arrest=None), incident(3, x_coordinate="7")]
+    export_lines.ingest_lines(spark, samples.write_export(tmp_path / "in.csv", INCIDENTS, rows), str(tmp_path))
+    typed = read_table(spark, str(tmp_path / "classified_lines" / "status=ok"), INCIDENTS)
+    assert tuples(monthly_profile(typed), "month", "avg_count") == [(3, 1), (7, 2)]
+    assert_same_rows(as_exported(typed, INCIDENTS), rows)
+
+
+def test_a_wider_export_stops_the_reports_unless_its_width_is_given(spark, tmp_path):
+    line = samples.csv_line([*incident(1).values(), "41.9", "-87.6"])
+    (tmp_path / "wide.csv").write_text(f"{samples.EXPORT_HEADER},Latitude,Longitude\n{line}\n")
+    with pytest.raises(InputError, match="21 fields, not 19"):
+        export_lines.raw_records(*read_lines(spark, str(tmp_path)))
+    assert tuples(export_lines.raw_records(*read_lines(spark, str(tmp_path)), field_count=21), "beat") == [("0111",)]

@@ -11,6 +11,7 @@ from panelcast.models.encoding import FEATURES, category_indexes, feature_encode
 from panelcast.models.splits import half_year_folds, in_training
 from panelcast.models.trees import TreeEnsemble, load_model, predict
 from panelcast.plans.profiles import beat_hour_clusters
+from panelcast.session import PARALLELISM_SETTING, map_concurrently, temporary_settings
 from tests.comparing import sql_rows, tuples, with_statements
 from tests.samples import table_of
 
@@ -73,10 +74,29 @@ def test_a_forest_finds_a_planted_signal_and_survives_saving(spark, tmp_path):
     assert FOREST.fit(rows).evaluate(test) == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("labels", [[5], [5, 5], [5, 6, 7]])
-def test_a_forest_of_very_few_rows_predicts_within_their_labels(spark, labels):
+@pytest.mark.parametrize("labels", [[5], [5, 5], [5, 6, 7], range(-30, -6), range(5, 30)])
+def test_a_forest_of_very_few_rows_predicts_within_their_labels(spark, tmp_path, labels):
     rows = table_of(spark, SCHEMA, [(str(label), label, label) for label in labels])
-    assert all(min(labels) <= row.prediction <= max(labels) for row in FOREST.fit(rows).score(rows).collect())
+    fitted = FOREST.fit(rows)
+    model = load_model(fitted.save(str(tmp_path / "m"))) if len(labels) == 1 else fitted.model
+    assert model.stages[-2].getBootstrap()
+    assert all(min(labels) <= row.prediction <= max(labels) for row in predict(model, rows).collect())
+
+
+def test_the_seed_fixes_a_forest_whatever_the_layout_and_the_number_of_threads(spark):
+    rows = spark.range(12_000, numPartitions=1).selectExpr("string(id % 3) kind", "id % 997 x", "hash(id) % 9 y")
+    layouts = [rows, rows.repartition(7).sortWithinPartitions("y").select("y", "x", "kind")]
+    predictions = []
+    for threads in ("1", "8"):
+        with temporary_settings(spark, {PARALLELISM_SETTING: threads}):
+            predictions += map_concurrently(spark, lambda train: tuples(FOREST.fit(train).score(rows)), layouts)
+    assert all(other == predictions[0] for other in predictions)
+
+
+def test_an_expanding_window_orders_odd_months_by_year_then_month():
+    tests_january_2015 = half_year_folds(range(2014, 2015))[1]
+    months = [(2 * 2014 + 1, 13), (2 * 2015, 0), (2 * 2015, 1)]
+    assert [tests_january_2015.comes_after(*month) for month in months] == [True, True, False]
 
 
 def test_without_training_rows_errors_are_null(spark):

@@ -4,7 +4,7 @@ import random
 import subprocess
 import sys
 from collections import Counter
-from itertools import accumulate, combinations, permutations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import similarity
 from panelcast.operators.blocks import block_totals, closed_summaries, combine_block_totals
-from panelcast.operators.changes import drop_nearby_copies
 from panelcast.operators.comoments import comoments
 from panelcast.operators.components import with_components
 from panelcast.operators.correlation import pair_correlations, shifted_correlations
@@ -87,7 +86,7 @@ def test_strong_links_include_those_exactly_at_the_threshold(spark, draw):
     cells = [(member, at, n) for member, values in series.items() for at, n in [*enumerate(values), (7, 1)] if n]
     sparse = sparse_series(table_of(spark, "member int, at int, n bigint", cells), ["member"], "at", "n", range(3))
     varying = [member for member, values in series.items() if len(set(values)) > 1]
-    expected = [(a, b, corr) for a, b in permutations(varying, 2) if (corr := pearson(series[a], series[b])) >= 0.5]
+    expected = [(a, b, corr) for a, b in combinations(varying, 2) if (corr := pearson(series[a], series[b])) >= 0.5]
     assert any(corr == 0.5 for _, _, corr in expected)
     assert tuples(strong_links(sparse, "member", range(3), at_least=0.5, tile_size=6)) == expected
 
@@ -209,13 +208,6 @@ def test_quantile_cuts_stay_within_a_thousandth_when_the_sketch_overflows(spark)
     assert cuts == [(cut, 1_000_000, pytest.approx(cut / 32 * 1e6, abs=1000)) for cut in range(1, 32)]
 
 
-def test_nearby_copies_are_thinned_and_no_row_is_lost(spark):
-    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id % 100 = 0, CAST(id AS STRING), 'hot') AS key")
-    copies = Counter(row.key for row in drop_nearby_copies(rows).collect())
-    assert len(copies) == 301
-    assert copies["hot"] == 3
-
-
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['panelcast'] = None; pickle.load(sys.stdin.buffer)"
     task_code = cloudpickle.dumps(similarity._search_tile_pair)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from panelcast.models.splits import half_year_folds
-from panelcast.models.trees import TreeEnsemble, load_model
+from panelcast.models.trees import TreeEnsemble, load_model, predict
 from panelcast.plans import profit_backtest, profit_folds
 from panelcast.plans.importance import forest_feature_importance
 from panelcast.plans.profit_folds import FOLDS, INPUTS, model_rows
@@ -77,6 +77,33 @@ def test_the_summary_weighs_folds_equally_and_skips_empty_ones(spark):
     assert tuples(profit_folds.mape_summary(folds)) == [(1.0, 0.5, 1.5)]
 
 
+def test_the_summary_of_a_recorded_backtest(spark):
+    # The percentage errors of the two folds of each year in one real backtest. The last fold had nothing to test on.
+    recorded = {
+        2008: (0.9750909250057289, 0.9846612290154159),
+        2009: (1.0375420068053312, 0.9955778480124622),
+        2010: (0.9126767899611419, 1.0933623240869301),
+        2011: (0.9207545734699569, 0.8507700374780873),
+        2012: (0.87910962336064, 0.9491358568428547),
+        2013: (0.9045355553775817, 0.7929050559017237),
+        2014: (0.6419880001118556, 0.9887827332950133),
+        2015: (0.9892291542298944, None),
+    }
+    folds = table_of(spark, "mape double", [(error,) for pair in recorded.values() for error in pair])
+    summary = (0.9277414475303077, 0.6419880001118556, 1.0933623240869301)
+    assert tuple(profit_folds.mape_summary(folds).first()) == pytest.approx(summary, abs=1e-15)
+
+
+def test_a_rerun_on_other_bars_keeps_neither_results_nor_models_of_the_earlier_ones(spark, tmp_path):
+    earlier = [bar(1, 10, 3, "2015-06"), bar(1, 11, 4, "2015-06"), bar(1, 12, 8, "2015-07")]
+    for bars, train_rows in ((earlier, [1, 2]), (earlier[::2], [0, 1])):
+        path = samples.write_parquet(tmp_path / "bars.parquet", TRADE_BARS, bars)
+        results = profit_backtest.backtest_expanding(spark, path, str(tmp_path / "folds"), years=range(2015, 2016))
+        assert [row.train_rows for row in results.orderBy("test_year").collect()] == train_rows
+        profit_backtest.predict_tested_bars(spark, path, str(tmp_path), years=range(2015, 2016))
+    assert predict(load_model(str(tmp_path / "models" / "2015-H1")), spark.range(1)).first().prediction is None
+
+
 @pytest.mark.parametrize("data", ["generated_dir", "awkward_dir", "empty_dir"])
 def test_ridge_errors_equal_those_of_a_direct_least_squares_fit(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -108,7 +135,7 @@ def test_every_tested_bar_is_predicted_by_its_folds_saved_model(spark, tmp_path,
             assert row.abs_pct_error == pytest.approx(errors([row], [row.prediction])["mape"])
     learned, naive = (errors(predictions, [row[name] for row in predictions]) for name in ("prediction", "baseline"))
     assert learned["mse"] < naive["mse"] / 2
-    assert load_model(str(tmp_path / "models" / "2014-H2")).stages[-1].numFeatures == len(INPUTS)
+    assert load_model(str(tmp_path / "models" / "2014-H2")).stages[-2].numFeatures == len(INPUTS)
     assert (tmp_path / "predictions" / "train_year=2014" / "train_month=7-12").is_dir()
 
 
@@ -141,12 +168,12 @@ def test_a_restarted_expanding_backtest_fits_only_unfinished_folds(spark, tmp_pa
     }
     failing_size, fitted_sizes, real_trial = len(histories[LATE_FOLDS[1]]), [], TreeEnsemble.trial
 
-    def fit_or_fail_once(ensemble, train, test):
+    def fit_or_fail_once(ensemble, train, test, labels):
         size = train.count()
         fitted_sizes.append(size)
         if size == failing_size and fitted_sizes.count(size) == 1:
             raise TimeoutError
-        return real_trial(ensemble, train, test)
+        return real_trial(ensemble, train, test, labels)
 
     def run():
         bars_path = TRADE_BARS.path(generated_dir)

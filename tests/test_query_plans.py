@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.grouping import with_group_totals
-from panelcast.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small
-from panelcast.plans import bar_features, locations, weekly_features
+from panelcast.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small, matching
+from panelcast.plans import bar_features, loads, locations, weekly_features
 from panelcast.session import temporary_settings
-from panelcast.sources.schemas import SIGNALS
+from panelcast.sources.readers import load, read_table
+from panelcast.sources.schemas import INCIDENTS, SIGNALS, TRADE_BARS
+from panelcast.sources.writers import write_table
 
 # Thresholds at which a few thousand rows already count as a skewed partition.
 SENSITIVE_TO_SKEW = {
@@ -55,6 +57,30 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan(locations.top_blocks_per_beat(spark, awkward_dir)))
 
 
+def test_profit_features_read_the_text_once_and_summarise_three_columns_without_sorting(spark, awkward_dir):
+    text = plan(bar_features.bar_profit_features(spark, awkward_dir))
+    assert "trade_bars.parquet" not in text and "SortAggregate" not in text
+    assert text.count("FileScan") == 2 and "ReadSchema: struct<trade_id:bigint,bar_num:int,profit:double>" in text
+
+
+def test_a_year_filter_prunes_the_partitions_of_the_typed_tables(spark, tmp_path, awkward_dir):
+    loads.load_incidents(spark, INCIDENTS.path(awkward_dir), str(tmp_path))
+    incidents = read_table(spark, str(tmp_path / "typed_incidents"), INCIDENTS)
+    assert re.search(r"PartitionFilters: \[year#\d+ IN \(2018,2019,2020\)", plan(locations.busiest_prefixes(incidents)))
+
+    write_table(loads.typed_bars(load(spark, awkward_dir, TRADE_BARS)), str(tmp_path / "bars"), ["period"])
+    features = bar_features.profit_features(
+        read_table(spark, str(tmp_path / "bars"), TRADE_BARS), years=range(2014, 2015)
+    )
+    assert re.search(r"PartitionFilters: \[[^\]]*period", plan(features))
+
+
+def test_a_stray_key_adds_a_span_to_a_lookup_instead_of_widening_one(spark, awkward_dir):
+    keys = spark.range(2_000, 2_010).union(spark.range(7, 8)).toDF("incident_id")
+    pushed = re.search(r"PushedFilters: \[.*?\]", plan(matching(keys)(load(spark, awkward_dir, INCIDENTS))))[0]
+    assert re.findall(r"\d+", pushed) == ["7", "7", "2000", "2009"]
+
+
 def test_bars_are_never_broadcast_however_small_their_files_look(spark, awkward_dir):
     assert "Broadcast" not in plan(bar_features.bar_profit_features(spark, awkward_dir).dropna())
 

@@ -1,8 +1,6 @@
-import math
-
 import pytest
 
-from panelcast.session import PARALLELISM_SETTING, available_cores, map_concurrently, temporary_settings
+from panelcast.session import PARALLELISM_SETTING, map_concurrently, temporary_settings
 
 
 def test_concurrent_work_keeps_its_order_and_the_callers_job_group(spark):
@@ -16,13 +14,6 @@ def test_concurrent_work_keeps_its_order_and_the_callers_job_group(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_concurrent_work_shares_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    with temporary_settings(spark, {PARALLELISM_SETTING: "2"}):
-        assert set(map_concurrently(spark, lambda _: available_cores(spark), range(5))) == {math.ceil(cores / 2)}
-    assert available_cores(spark) == cores
-
-
 def test_a_failure_reaches_the_caller_and_settings_are_restored(spark):
     with pytest.raises(ZeroDivisionError), temporary_settings(spark, {PARALLELISM_SETTING: "1"}):
         map_concurrently(spark, lambda divisor: 1 / divisor, [1, 0, 2])

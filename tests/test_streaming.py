@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.models.trees import load_model, predict
 from panelcast.plans.export_lines import quarantined_lines
+from panelcast.plans.incidents import REQUEST_INPUTS
 from panelcast.plans.profit_folds import model_rows
+from panelcast.plans.weekly_features import request_counts
 from panelcast.session import temporary_settings
-from panelcast.sources.readers import load
+from panelcast.sources.readers import load, read_table
 from panelcast.sources.schemas import INCIDENT_LINES, INCIDENT_UPDATES, INCIDENTS, SERVICE_REQUESTS, TRADE_BARS, Table
 from panelcast.streaming import counts, ingest, profit
 from panelcast.streaming.runner import Intake
 from tests import samples
-from tests.comparing import assert_same_rows, records, sql_rows, stated_rows, tuples
+from tests.comparing import assert_same_rows, files_in, records, sql_rows, stated_rows, tuples
 from tests.samples import bar, incident
 
 ONE_FILE_AT_A_TIME = Intake(files_per_batch=1)
@@ -28,6 +30,11 @@ def few_state_partitions(spark):
         yield
 
 
+def lose_commit(log: Path, batch_id: int) -> None:
+    (log / str(batch_id)).unlink()
+    (log / f".{batch_id}.crc").unlink(missing_ok=True)
+
+
 def run_with_a_crash(start, folder: Path, data_dir: str, *tables: Table):
     """Deliver each table shuffled into three files, and lose the commit of the second batch before the third."""
     output = folder / "out"
@@ -47,8 +54,7 @@ def run_with_a_crash(start, folder: Path, data_dir: str, *tables: Table):
     commits = list(output.glob("**/checkpoint/commits"))
     assert len(commits) == len(tables)
     for log in commits:
-        (log / "1").unlink()
-        (log / ".1.crc").unlink(missing_ok=True)
+        lose_commit(log, 1)
     return deliver_and_run(2)
 
 
@@ -135,6 +141,45 @@ def test_streams_also_take_csv_exports(spark, tmp_path):
     assert tuples(ingest.file_totals(lines).drop("last_occurred_at")) == [("a.csv", 1, 2, 0)]
 
 
+def test_a_stream_reads_reordered_columns_and_repeated_headers_as_a_batch_does(spark, tmp_path):
+    folder, header = tmp_path / "in", "Date Service Request Was Received,Kind,Service Request Number\n"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{header}03/09/2016,vacant,R-1\n{header}03/10/2016,,R-2\n")
+    paths, as_csv = (str(folder), str(tmp_path / "out")), Intake(file_format="csv")
+    in_batch = request_counts(read_table(spark, str(folder), SERVICE_REQUESTS, columns=REQUEST_INPUTS))
+    assert tuples(counts.follow_distinct_requests(spark, *paths, as_csv).wait()) == tuples(in_batch) == [(2016, 10, 2)]
+
+    (folder / "b.csv").write_text("Service Request Number,Kind,Date Service Request Was Received\nR-3,,03/11/2016\n")
+    with pytest.raises(StreamingQueryException, match="header with other columns"):
+        counts.follow_distinct_requests(spark, *paths, as_csv).wait()
+
+
+def test_a_replayed_batch_writes_nothing(spark, tmp_path, awkward_dir):
+    profit.follow_block_summaries(spark, TRADE_BARS.path(awkward_dir), str(tmp_path)).wait()
+    stored = files_in(tmp_path / "table")
+    lose_commit(tmp_path / "checkpoint" / "commits", 0)
+    replay = profit.follow_block_summaries(spark, TRADE_BARS.path(awkward_dir), str(tmp_path))
+    replay.wait()
+    assert replay.streams[0].recentProgress[0].numInputRows > 0 and files_in(tmp_path / "table") == stored
+    assert all(replay.streams[0].id in file.parent.name for file in stored)
+
+
+def test_the_live_scorer_reads_few_folders_after_many_batches_and_a_late_bar(spark, tmp_path):
+    batches = [
+        [bar(trade, number, number + trade) for number in (9, 10, 11, 12) if (trade, number) != (0, 10)]
+        for trade in range(6)
+    ]
+    batches.append([bar(0, 10, 77), bar(5, 13, 1)])
+    scorer = profit.LiveScorer(spark, None, str(tmp_path), 2015, most_folders=3)
+    for batch_id, bars in enumerate(batches):
+        scorer.add_batch(samples.frame(spark, TRADE_BARS, bars), batch_id)
+        for log in (scorer.bar_log, scorer.totals_log):
+            assert len({Path(file).parent for file in log.written_rows().inputFiles()}) <= 3
+    in_batch = predict(None, model_rows(samples.frame(spark, TRADE_BARS, sum(batches, []))))
+    assert tuples(scorer.predictions()) == tuples(in_batch, *scorer.predictions().columns)
+    assert (0, 11, 77) in tuples(scorer.predictions(), "trade_id", "bar_num", "p_last")
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, awkward_dir):
     intake = Intake(state_partitions=3)
     live = counts.follow_top_blocks(spark, INCIDENTS.path(awkward_dir), str(tmp_path), intake=intake)
