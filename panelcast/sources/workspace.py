@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,15 +11,27 @@ from panelcast.sources.filesystem import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_local_folder: str | None = None
+
+
+def use_local_folder(folder: str) -> None:
+    """Name the folder for those local sessions of this process that leave ``spark.checkpoint.dir`` unset."""
+    global _local_folder
+    _local_folder = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave the setting out."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out. It then uses the folder that its program gave to
+    :func:`use_local_folder`, or else one in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="panelcast-")
+        folder = _local_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

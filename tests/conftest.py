@@ -13,6 +13,9 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, on which no result may depend."""
     settings = {
+        "spark.driver.memory": "3g",
+        # These runs are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     """Realistic tables, large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

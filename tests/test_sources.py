@@ -4,13 +4,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import matching
 from panelcast.operators.keyed_table import KeyedTable
+from panelcast.plans.updates import compact_stored_table
+from panelcast.sources import workspace
 from panelcast.sources.readers import MissingColumnsError, read_lines, read_table
 from panelcast.sources.schemas import INCIDENTS, SERVICE_REQUESTS
 from panelcast.sources.workspace import scratch_folder, shared_folder
 from panelcast.sources.writers import write_table
 from tests import samples
-from tests.comparing import records, tuples
+from tests.comparing import files_in, records, text_lines, tuples
 from tests.samples import table_of
 
 SCHEMA = "key int, value string"
@@ -37,6 +40,22 @@ def test_records_may_span_lines_if_asked_for(spark, tmp_path):
     rows = [samples.incident(1, description="TWO\nLINES")]
     path = samples.write_export(tmp_path / "export.csv", INCIDENTS, rows)
     assert records(read_table(spark, path, INCIDENTS, "multiline-csv")) == rows
+    with pytest.raises(Exception, match="multiline-csv"):
+        read_table(spark, path, INCIDENTS, columns=["incident_id"]).count()
+
+
+def test_a_stray_quote_is_no_reason_to_stop(spark, tmp_path):
+    (tmp_path / "requests.csv").write_text('request_number,entry_note\nR-1,a 5" gap\n\nR-2\n')
+    requests = read_table(spark, str(tmp_path), SERVICE_REQUESTS, columns=["request_number", "entry_note"])
+    assert tuples(requests) == [("R-1", 'a 5" gap'), ("R-2", None)]
+
+
+@pytest.mark.parametrize("input_format", ["csv", "multiline-csv"])
+def test_files_with_different_column_orders_stop_the_job(spark, tmp_path, input_format):
+    (tmp_path / "a.csv").write_text("request_number,received_date\nR-1,03/09/2016\n")
+    (tmp_path / "b.csv").write_text("received_date,request_number\n03/10/2016,R-2\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), SERVICE_REQUESTS, input_format, ["request_number"]).collect()
 
 
 def test_a_folder_of_parquet_is_recognised_by_its_files(spark, tmp_path):
@@ -66,16 +85,26 @@ def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     assert not Path(folder.removeprefix("file:")).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    monkeypatch.setattr(workspace, "_local_folder", None)
+    assert shared_folder(session) == "/tables/_scratch"
+    workspace.use_local_folder("/chosen")
+    assert shared_folder(session) == "/chosen"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("most_change_sets", [1, 2, 32])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, most_change_sets):
     batches = [{1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None}, {}, {1: "e", 3: None}, {2: "f"}, {2: None}]
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after), {}
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], most_change_sets), {}
     assert tuples(table.read()) == []
     for batch in batches:
         table.merge(table_of(spark, SCHEMA, batch.items()), delete_if=F.col("value").isNull())
@@ -104,3 +133,32 @@ def test_a_keyed_table_frees_only_outdated_folders_of_its_own_run(spark, tmp_pat
     for _ in range(4):
         table.replace(rows)
     assert sorted(int(folder.name.partition("-")[0]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+
+
+def test_forty_small_merges_leave_the_full_copy_alone_until_it_is_compacted(spark, tmp_path):
+    store = tmp_path / "store"
+    table, expected = KeyedTable(spark, str(store), SCHEMA, ["key"]), dict.fromkeys(range(1_000), "old")
+    table.replace(table_of(spark, SCHEMA, expected.items()))
+    full_copy = files_in(store)
+    for number in range(40):
+        change = {number % 25: None if number % 7 == 0 else str(number)}
+        table.merge(table_of(spark, SCHEMA, change.items()), delete_if=F.col("value").isNull(), tag=str(number))
+        expected = {key: value for key, value in (expected | change).items() if value}
+    assert files_in(*store.glob("*-full*")) == full_copy
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 17
+    assert tuples(table.read()) == sorted(expected.items())
+    assert tuples(table.read(matching(table_of(spark, "key int", [(3,), (4,), (900,)])))) == [(4, "29"), (900, "old")]
+
+    before = sorted(map(str, store.iterdir()))
+    assert compact_stored_table(spark, str(store), str(tmp_path)) == before == text_lines(tmp_path / "outdated")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert (tuples(table.read()), table.tag()) == (sorted(expected.items()), "39")
+
+
+def test_an_empty_or_repeated_merge_writes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.merge(table_of(spark, SCHEMA, [(1, "a")]), tag="first")
+    stored = files_in(tmp_path)
+    table.merge(table_of(spark, SCHEMA, []), tag="second")
+    table.merge(table_of(spark, SCHEMA, [(1, "a")]), tag="first")
+    assert files_in(tmp_path) == stored
