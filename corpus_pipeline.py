@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources, null among them, reach their weights. Repeats keep their id."""
+    """Repeat or leave out documents so that each source, null too, reaches its weight. Repeats keep their id."""
     return repeat_copies(mix_sources(docs, word_count("text"), **recipe.MIX)).select(*DOCUMENT_COLUMNS)
 
 

@@ -27,7 +27,10 @@ from panelcast.operators.ranking import number_rows
 from panelcast.sources.readers import literal_table
 from panelcast.sources.workspace import scratch_folder
 
-_URL_PARTS = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL_PARTS = re.compile(
+    r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"(?P<host>[^/?#]*?)(?P<port>:\d*)?(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 _SAMPLE_PER_RANGE = 16
 # The splitters and the ranges' summaries pass through the submitting process, so ranges grow beyond this number.
 _MOST_RANGES = 200_000

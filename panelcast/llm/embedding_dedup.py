@@ -4,8 +4,8 @@ A unit vector ``u`` is stored as ``s * q``, with ``q`` in int8, and misses by a
 Cauchy-Schwarz inequality, the cosine of two vectors is at most ``s1 * s2 * (q1 . q2) + e1 + e2 + e1 * e2``. Only pairs
 for which this reaches the threshold are computed again in double precision, so no link is missed and none is false.
 
-The vectors of a label are cut into tiles, and every two tiles are one unit of work. Arithmetic and shuffle are therefore
-quadratic in the number of different vectors of a label, but evenly spread, and pairs never become rows.
+The vectors of a label are cut into tiles, and every two tiles are one unit of work. Arithmetic and shuffle are
+therefore quadratic in the number of different vectors of a label, but evenly spread, and pairs never become rows.
 """
 
 from collections.abc import Iterator
@@ -51,12 +51,13 @@ def near_duplicate_vectors(
     that a chain of links reaches; and ``kept``, whether that is its own.
 
     Without a ``label_column`` all vectors are compared. A row links with nothing if its label is null, or its vector is
-    null, empty, zero, or has a null or non-finite component. Vectors of different lengths are not compared. Equal vectors
-    are always linked and are searched once. A repeated row is linked with its repeats, and a row without an id is linked
-    but never kept.
+    null, empty, zero, or has a null or non-finite component. Vectors of different lengths are not compared. Equal
+    vectors are always linked and are searched once. A repeated row is linked with its repeats, and a row without an id
+    is linked but never kept.
     """
     label = F.col(label_column) if label_column else F.lit(0)
-    rows = embeddings.select(id_column, label, F.col(vector_column).cast("array<double>")).toDF("vec_id", "label", "vector")
+    vector = F.col(vector_column).cast("array<double>")
+    rows = embeddings.select(id_column, label, vector).toDF("vec_id", "label", "vector")
     usable = F.col("label").isNotNull() & is_finite_vector("vector") & F.exists("vector", lambda value: value != 0)
 
     with scratch_folder(embeddings.sparkSession, "embedding-dedup") as folder:
@@ -100,7 +101,7 @@ def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
 
 
 def _search_tiles(classes: DataFrame, threshold: float, tile_rows: int, folder: str) -> DataFrame:
-    """From every two tiles, one row per linked class: how many rows it is linked with, and a class that it can reach."""
+    """From every two tiles, one row per linked class: how many rows it is linked with, and a class it reaches."""
     classes = classes.withColumn("width", F.size("vector"))
     sizes = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tile_cnt"))
     groups = stage(sizes.withColumn("group", F.monotonically_increasing_id()), "groups", folder)
@@ -113,7 +114,8 @@ def _search_tiles(classes: DataFrame, threshold: float, tile_rows: int, folder:
     meeting = ["group", "low", "high"]
     return (
         classes.join(broadcast_if_small(groups), ["label", "width"])
-        .select("group", "width", "tile_cnt", part_of(F.col("tile_cnt"), "node").alias("tile"), "node", "copies", "vector")
+        .select("group", "width", "tile_cnt", "node", "copies", "vector")
+        .withColumn("tile", part_of(F.col("tile_cnt"), "node"))
         .groupBy("group", "tile")
         .applyInArrow(_pack_tile, "group bigint, width int, tile_cnt int, tile int, members binary")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tile_cnt") - 1)))
@@ -125,8 +127,8 @@ def _search_tiles(classes: DataFrame, threshold: float, tile_rows: int, folder:
 
 
 def _tile_type(width: int) -> np.dtype:
-    quantised = [("scale", "f4"), ("error", "f4"), ("codes", "i1", (width,))]
-    return np.dtype([("node", "i8"), ("copies", "i8"), ("norm", "f8"), ("vector", "f8", (width,)), *quantised], align=True)
+    exact = [("node", "i8"), ("copies", "i8"), ("norm", "f8"), ("vector", "f8", (width,))]
+    return np.dtype([*exact, ("scale", "f4"), ("error", "f4"), ("codes", "i1", (width,))], align=True)
 
 
 def _pack_tile(rows: pa.Table) -> pa.Table:

@@ -5,7 +5,8 @@ quantised to seven bits. A query adds up segments in descending order of impact
 segments and the quantisation can still add to any score is bounded, so the query stops once that bound proves all but a
 few vectors to be out. Those few are scored exactly.
 
-Spark cuts the vectors into shards and the queries into blocks, searches each shard with each block, and merges the lists.
+Spark cuts the vectors into shards and the queries into blocks, searches each shard with each block, and merges the
+lists.
 """
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import enumerate_counts
-from panelcast.llm.frames import is_finite_vector, part_of, parts_needed, stage
+from panelcast.llm.frames import part_of, parts_needed, stage
 from panelcast.operators.partitions import task_count
 from panelcast.operators.ranking import top_k_per_group
 
@@ -34,7 +35,7 @@ def to_fixed_point(vector: str | Column, scale: float) -> Column:
     Null for a vector that is null, has a null or non-finite component, or is so long that its scores could overflow.
     """
     scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    return F.when(is_finite_vector(scaled) & _cannot_overflow(scaled), F.transform(scaled, lambda value: F.floor(value)))
+    return F.when(_has_bounded_length(scaled), F.transform(scaled, lambda value: F.floor(value)))
 
 
 def top_inner_products(
@@ -48,10 +49,10 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, as ``(query_id, rank, vec_id, score)``.
 
-    Both tables hold integer vectors, such as those of :func:`to_fixed_point`. A query never finds its own id. Ties go to
-    the smaller id, and a query with fewer candidates gets them all. A shorter vector counts as padded with zeros. Rows
-    take no part if their id, their vector or a component is null, or if their scores could overflow. Of rows with the
-    same id, only the smallest vector counts.
+    Both tables hold integer vectors, such as those of :func:`to_fixed_point`. A query never finds its own id. Ties go
+    to the smaller id, and a query with fewer candidates gets them all. A shorter vector counts as padded with zeros.
+    Rows take no part if their id, their vector or a component is null, or if their scores could overflow. Of rows with
+    the same id, only the smallest vector counts.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -114,13 +115,15 @@ class ImpactIndex:
         return possible[best], scores[best]
 
 
-def _cannot_overflow(vector: str | Column) -> Column:
+def _has_bounded_length(vector: str | Column) -> Column:
+    """Not true either for a vector with a null or non-finite component."""
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2)) < _LARGEST_SQUARED_LENGTH
 
 
 def _one_vector_per_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>")).toDF("id", "vector")
-    smallest = F.min(F.when(_cannot_overflow("vector"), F.col("vector")))
+    vector = F.col(vector_column).cast("array<bigint>")
+    named = rows.select(F.col(id_column).cast("bigint").alias("id"), vector.alias("vector"))
+    smallest = F.min(F.when(_has_bounded_length("vector"), F.col("vector")))
     return named.groupBy("id").agg(smallest.alias("vector")).dropna()
 
 

@@ -31,8 +31,8 @@ def mix_sources(
     goes to the others, again by weight. If all are full, the mix stays under budget. ``weights`` maps sources to
     weights, with 0 for those that it leaves out, or is a pattern that repeats over the sources in order, null last.
 
-    A source's documents all appear once per whole epoch. For the fraction left, whole documents are taken once more in a
-    seeded random order, which brings the source to within half a document of its target. Reruns agree.
+    A source's documents all appear once per whole epoch. For the fraction left, whole documents are taken once more in
+    a seeded random order, which brings the source to within half a document of its target. Reruns agree.
 
     Every row comes back with ``size``, ``source_size``, ``target`` (its source's), ``copies`` and ``taken`` (size times
     copies), which replace any columns of the same names. A null source is a source like any other. A null or negative
@@ -65,15 +65,16 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 def fill_to_caps(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
     """Add a ``target`` to stored rows with a ``source_size`` and a ``weight``, by capped water-filling.
 
-    The level is what a source gets per unit of weight. Each pass clamps the sources that the level has filled, and raises
-    it until the others hold the rest of the budget. That ends when no further source is filled.
+    The level is what a source gets per unit of weight. Each pass clamps the sources that the level has filled, and
+    raises it until the others hold the rest of the budget. That ends when no further source is filled.
     """
     cap = F.col("source_size") * float(max_epochs)
     level, open_cnt = 0.0, None
     while True:
         is_open = F.col("weight") * level < cap
         rest = F.sum("source_size") * float(budget_share) - F.sum(F.when(is_open, 0.0).otherwise(cap))
-        raised, still_open = sources.agg(F.try_divide(rest, F.sum(F.when(is_open, F.col("weight")))), F.count_if(is_open)).first()
+        open_weight = F.sum(F.when(is_open, F.col("weight")))
+        raised, still_open = sources.agg(F.try_divide(rest, open_weight), F.count_if(is_open)).first()
         if raised is None or still_open == open_cnt:
             return sources.withColumn("target", F.least(F.col("weight") * level, cap))
         level, open_cnt = max(level, raised), still_open
@@ -87,7 +88,7 @@ def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         # This window holds one row per source.
         return F.get(listed, (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(values))
-    place = F.array_position(F.array(*(F.lit(source).cast("string") for source in weights)), F.col("source").cast("string"))
+    place = F.array_position(F.lit(list(weights)).cast("array<string>"), F.col("source").cast("string"))
     named = F.coalesce(F.get(listed, place.cast("int") - 1), F.lit(0.0))
     return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(named)
 
@@ -106,7 +107,8 @@ def _with_cutoffs(sources: DataFrame, slices: DataFrame, sizes: DataFrame) -> Da
         .where((F.col("missing") >= 0) & (F.col("missing") < F.col("size")))
         .drop("size")
     )
-    draws = _join_by_source(sizes, last_slices, "slice").groupBy("source", "missing", "draw").agg(F.sum("size").alias("size"))
+    in_last_slices = _join_by_source(sizes, last_slices, "slice")
+    draws = in_last_slices.groupBy("source", "missing", "draw").agg(F.sum("size").alias("size"))
     is_taken = _size_before("draw") + F.col("size") / 2 < F.col("missing")
     cutoff = F.coalesce(F.min(F.when(~F.col("is_taken"), F.col("draw"))), F.max("draw") + 1)
     cutoffs = draws.withColumn("is_taken", is_taken).groupBy("source").agg(cutoff.alias("cutoff"))

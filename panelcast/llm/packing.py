@@ -55,7 +55,7 @@ def pack_sequences(
     def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "copy", "start"))]
         shard = shard.drop_columns("shard").sort_by(order)
-        bins, positions, capacities = (np.array(part, np.int64) for part in best_fit(shard["length"].to_pylist(), costs))
+        bins, positions, capacities = map(np.array, best_fit(shard["length"].to_pylist(), costs))
         placed = {"sequence_id": (key[0].as_py() << 32) + bins, "position": positions, "capacity": capacities[bins]}
         return pa.table({**dict(zip(shard.column_names, shard.columns)), **placed})
 

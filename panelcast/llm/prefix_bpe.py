@@ -44,7 +44,8 @@ class Vocabulary(NamedTuple):
     def keeps_apart(self, left: bytes, right: bytes, before_rank: float = math.inf) -> bool:
         """Whether no merge crosses the border between two tokens. Their own merges are undone, latest first."""
         while self.ranks.get((left, right), math.inf) >= before_rank:
-            left_rank, right_rank = self.ranks.get(self.halves.get(left), -1), self.ranks.get(self.halves.get(right), -1)
+            left_rank = self.ranks.get(self.halves.get(left), -1)
+            right_rank = self.ranks.get(self.halves.get(right), -1)
             if left_rank > right_rank:
                 before_rank, left = left_rank, self.halves[left][1]
             elif right_rank >= 0:
@@ -138,7 +139,7 @@ class PrefixCounter:
         return steps
 
     def _last_token_lengths(self, data: bytes) -> list[int]:
-        """For each prefix of a piece, the length of its last token, continuing from the longest prefix already solved."""
+        """For each prefix of a piece, the length of its last token, going on from the longest solved prefix."""
         solved = min(len(data), _LONGEST_REMEMBERED)
         while solved and data[:solved] not in self._last_lengths:
             solved -= 1

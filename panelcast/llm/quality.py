@@ -5,7 +5,7 @@ expectation-maximisation estimates each labeller's accuracy. The resulting proba
 logistic regression on hashed features, which scores the corpus and also covers texts on which the rules abstain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,9 +47,9 @@ def fit_quality_model(
     """Learn from ``docs`` themselves which of them are good.
 
     The label model covers all documents: the counts of vote patterns, at most three to the power of the number of
-    labellers, are all that it needs. The scorer is trained on at most ``max_training_docs`` documents, chosen by a seeded
-    hash of their ids, which take ``4 * bucket_cnt`` bytes each. Texts without words train nothing. With no other texts,
-    the scorer gives everything one half.
+    labellers, are all that it needs. The scorer is trained on at most ``max_training_docs`` documents, chosen by a
+    seeded hash of their ids, which take ``4 * bucket_cnt`` bytes each. Texts without words train nothing. With no other
+    texts, the scorer gives everything one half.
     """
     votes = _per_text(lambda texts: cast_votes(tally(texts), labellers), text_column).alias("votes")
     patterns = sorted(docs.select(votes).groupBy("votes").count().collect())
@@ -85,11 +85,12 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5,
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
-def _per_text(measure, text_column: str) -> Column:
+def _per_text(measure: Callable[[list[bytes]], np.ndarray], text_column: str) -> Column:
     """The bytes of each text's row in the matrix that ``measure`` makes of some texts."""
 
     def rows(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for some in slices_of([texts]) for row in measure(some.to_pylist())], pa.binary())
+        matrices = (measure(some.to_pylist()) for some in slices_of([texts]))
+        return pa.array([row.tobytes() for matrix in matrices for row in matrix], pa.binary())
 
     return F.arrow_udf(rows, "binary")(utf8(text_column))
 

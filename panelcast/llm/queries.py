@@ -4,6 +4,9 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings
 ``pages`` (page_id, url, html). Where an operator returns texts, its query reports their digests.
 """
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def plain_sql(query: Callable) -> str:
+    """A query restated by brute force in DuckDB SQL, for tables that fit one machine. Not every query has one."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier document has."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), recipe.REPEAT_WORDS)

@@ -46,8 +46,8 @@ def near_duplicate_groups(
     smallest id that a chain of links reaches. No link is missed. Equal fingerprints are searched once, so a large group
     of copies costs as much as one document.
 
-    Null and empty texts form a group like any others. Repeated rows give repeated results. A row without an id is linked
-    too, but never names a group; a group of only such rows has a null ``component_id``.
+    Null and empty texts form a group like any others. Repeated rows give repeated results. A row without an id is
+    linked too, but never names a group; a group of only such rows has a null ``component_id``.
     """
     columns = F.col(id_column).alias("doc_id"), simhash(text_column, shingle_words).alias("fingerprint")
     members = stage(docs.select(*columns), "fingerprints")

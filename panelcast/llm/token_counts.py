@@ -27,8 +27,8 @@ def count_tokens(
 ) -> DataFrame:
     """Count the tokens of every whole text as the ``tokenizers`` library would, adding no special tokens.
 
-    ``tokenizer_file`` holds a byte-level BPE, and is read only where the job is submitted. Every row comes back with these
-    columns, which replace any of the same names:
+    ``tokenizer_file`` holds a byte-level BPE, and is read only where the job is submitted. Every row comes back with
+    these columns, which replace any of the same names:
 
     - ``n_bytes`` and ``n_tokens``;
     - ``fitting_chars`` and ``fitting_tokens``: the longest prefix that has at most ``limit`` tokens when encoded on its

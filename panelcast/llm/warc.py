@@ -44,8 +44,8 @@ def write_archives(
 ) -> DataFrame:
     """Write one record per row into ``.warc.gz`` files in ``folder``, which must be new or empty.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, that with the smallest id is a response and the
-    others are revisits of it. Returns the list of the files, in the column ``archive``. It is also stored as
+    Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, that with the smallest id is a response and
+    the others are revisits of it. Returns the list of the files, in the column ``archive``. It is also stored as
     ``_archives`` in the folder, once all files are complete. A task that is run again replaces its own files.
 
     A null payload is empty, a null or empty URL is ``about:blank``, and a missing time of capture is the start of 1970.
@@ -96,13 +96,14 @@ def captures_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Captur
 
 def _revisits(digests: DataFrame, folder: str) -> DataFrame:
     """The id and digest of each page whose payload a page with a smaller id has, with that ``original``."""
-    spreads = digests.groupBy("digest").agg(F.min(F.struct(*Page._fields)).alias("original"), F.max("page_id").alias("last"))
-    originals = stage(spreads.where(F.col("original.page_id") < F.col("last")).drop("last"), "originals", folder)
+    ends = F.min(F.struct(*Page._fields)).alias("original"), F.max("page_id").alias("last")
+    repeated = digests.groupBy("digest").agg(*ends).where(F.col("original.page_id") < F.col("last"))
+    originals = stage(repeated.drop("last"), "originals", folder)
     later = digests.join(shuffled(originals), "digest").where(F.col("page_id") > F.col("original.page_id"))
     return later.select("page_id", "digest", "original").distinct()
 
 
-def _write_partition(folder: str, max_archive_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_partition(folder: str, max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, path = FileSystem.from_uri(folder)
     records = _records(batches)
     for number, (date, first_record) in enumerate(records):
@@ -113,7 +114,7 @@ def _write_partition(folder: str, max_archive_bytes: int, batches: Iterable[pa.R
             size = stream.write(info_record(name, date))
             for _, record in chain([(date, first_record)], records):
                 size += stream.write(record)
-                if size >= max_archive_bytes:
+                if size >= max_bytes:
                     break
         file_system.move(unfinished, f"{path}/{name}")
         yield pa.record_batch({"archive": [f"{folder}/{name}"]})

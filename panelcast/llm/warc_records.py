@@ -1,4 +1,4 @@
-"""The WARC 1.1 format (ISO 28500): records, each compressed as a gzip member of its own so that it can be read alone."""
+"""The WARC 1.1 format (ISO 28500): records, each a gzip member of its own so that it can be read alone."""
 
 import hashlib
 import string

@@ -1,7 +1,7 @@
 """Quality labels without an annotator: rules of thumb vote, and expectation-maximisation learns how far to trust each.
 
-The model is that of Dawid and Skene (1979). Each labeller has one accuracy on good texts and one on bad texts, because a
-rule against symbols rarely condemns good prose, but happily passes junk of another kind. Abstaining says nothing.
+The model is that of Dawid and Skene (1979). Each labeller has one accuracy on good texts and one on bad texts, because
+a rule against symbols rarely condemns good prose, but happily passes junk of another kind. Abstaining says nothing.
 """
 
 from collections.abc import Callable

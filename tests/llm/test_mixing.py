@@ -17,16 +17,14 @@ SIZED = "doc_id bigint, source string, size bigint"
 @pytest.mark.parametrize(
     ("budget_share", "targets"),
     [
-        (0.01, [6, 3, 1, 0, 0]),
+        (0.011, [6, 4, 1, 0, 0]),
         # The second source is filled only by what the first cannot take.
         (0.5, [20, 380, 100, 0, 0]),
         (5, [20, 380, 1_400, 0, 0]),
     ],
 )
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark, budget_share, targets):
-    rows = [("a", 10, 6.0), ("b", 190, 3.0), ("c", 700, 1.0), ("d", 0, 9.0), ("e", 100, 0.0)]
-    if budget_share == 0.5:
-        rows[1] = ("b", 190, 4.0)
+    rows = [("a", 10, 6.0), ("b", 190, 4.0), ("c", 700, 1.0), ("d", 0, 9.0), ("e", 100, 0.0)]
     filled = fill_to_caps(table(spark, rows, "source string, source_size bigint, weight double"), budget_share, 2)
     assert [target for _, target in tuples(filled, "source", "target")] == pytest.approx(targets)
 
@@ -51,7 +49,9 @@ def test_each_source_comes_within_half_a_document_of_its_target_in_any_layout(sp
 
 def test_named_weights_awkward_rows_and_clashing_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (3, None, "w " * 100_000), (4, "b", "x"), (5, "c", "")]
-    docs = table(spark, rows, "doc_id bigint, source string, text string").withColumns({"plan": F.lit(7), "size": F.lit("")})
+    docs = table(
+        spark, rows, "doc_id bigint, source string, text string"
+    ).withColumns({"plan": F.lit(7), "size": F.lit("")})
     mixed = mix_sources(docs, word_count("text"), {"a": 1, None: 1, "c": 1}, budget_share=3)
     assert tuples(mixed, "doc_id", "size", "target", "copies", "plan") == [
         (None, 0, 8, 2, 7),

@@ -51,7 +51,11 @@ def test_every_word_is_placed_once_with_little_padding_in_any_layout(spark):
         by_document[piece.doc_id].append(piece)
         by_sequence[piece.sequence_id].append(piece)
     assert {piece.length for piece in by_sequence.pop(None)} == {0}
-    cuts = [(doc_id, start, min(4_096, (size or 0) - start)) for doc_id, size in rows for start in range(0, size or 1, 4_096)]
+    cuts = [
+        (doc_id, start, min(4_096, (size or 0) - start))
+        for doc_id, size in rows
+        for start in range(0, size or 1, 4_096)
+    ]
     assert Counter(cuts) == Counter((p.doc_id, p.start, p.length) for pieces in by_document.values() for p in pieces)
     for pieces in by_sequence.values():
         pieces.sort(key=lambda piece: piece.position)

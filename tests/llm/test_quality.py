@@ -37,14 +37,18 @@ def test_expectation_maximisation_recovers_planted_accuracies():
     votes = np.where(rng.random((100_000, 5)) < 0.2, ABSTAIN, np.where(is_right == is_good, GOOD, BAD))
 
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert np.allclose([model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad], [0.7, *on_good, *on_bad], atol=0.02)
+    assert np.allclose(
+        [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad], [0.7, *on_good, *on_bad], atol=0.02
+    )
     assert ((model.posterior(votes) > 0.5) == is_good[:, 0]).mean() > ((votes.sum(axis=1) >= 0) == is_good[:, 0]).mean()
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, generated_dir):
     docs = read_corpus_table(spark, generated_dir, "documents")
     model = fit_quality_model(docs.where("doc_id % 2 = 0"), max_training_docs=400)
-    judged = score_quality(docs.where("doc_id % 2 = 1"), model).join(read_corpus_table(spark, generated_dir, "labels"), "doc_id")
+    judged = score_quality(docs.where("doc_id % 2 = 1"), model).join(
+        read_corpus_table(spark, generated_dir, "labels"), "doc_id"
+    )
     kept_share = dict(tuples(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] >= 0.98 and kept_share[0] <= 0.1
 
@@ -52,7 +56,9 @@ def test_held_out_documents_are_judged_like_their_labels(spark, generated_dir):
 def test_awkward_rows_get_a_verdict_that_ignores_partitioning(spark):
     rng = random.Random(2)
     good = [prose(rng, rng.randint(3, 30)) for _ in range(60)] + [prose(rng, 6_000)]
-    junk = ["buy " * 300, " | ".join(words(rng, 90)), "!! ".join(words(rng, 90)).upper(), "$$$ ".join(words(rng, 90))] * 3
+    junk = [
+        "buy " * 300, " | ".join(words(rng, 90)), "!! ".join(words(rng, 90)).upper(), "$$$ ".join(words(rng, 90))
+    ] * 3
     rows = [*enumerate([*good, *junk, None, "", " \t"]), (0, good[0]), (None, good[1])]
     docs = documents(spark, rows).withColumns({"kept": F.lit("mine"), "votes": F.lit(1), "draw": F.lit(2)})
 

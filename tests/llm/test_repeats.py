@@ -42,7 +42,9 @@ def runs_of(flags: list[bool]) -> list[tuple[int, int]]:
 
 
 def numbered(spark, rows: list[tuple]):
-    return spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], "doc_id bigint, text string, n int").coalesce(3)
+    return spark.createDataFrame(
+        [(*row, n) for n, row in enumerate(rows)], "doc_id bigint, text string, n int"
+    ).coalesce(3)
 
 
 def assert_words_match(spark, rows: list[tuple], window: int, **sizes: int) -> None:

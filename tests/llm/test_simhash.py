@@ -29,7 +29,9 @@ def clustered_points(seed: int, center_cnt: int, per_center: int) -> np.ndarray:
 
 
 def pairs_by_brute_force(points: np.ndarray, reach: int) -> list[tuple[int, int]]:
-    left, right = (points[ends].view(np.int64) for ends in np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach))
+    left, right = (
+        points[ends].view(np.int64) for ends in np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach)
+    )
     return sorted(zip(left[left > right].tolist(), right[left > right].tolist()))
 
 

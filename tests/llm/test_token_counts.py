@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, prose
 
 FILE_NAME = "byte_bpe_50k.json"
 # Fragments at whose borders the cutting into pieces or the merging is delicate.
-FRAGMENTS = [*" \n\t\x00\x1c\x85\xa0'.<|>!1éa=", "  ", "\n\n", "'re", "'ve", "'ll", "'s", "the", "日本", "🙂", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\x00\x1c\x85\xa0'.<|>!1éa=", "  ", "\n\n", "'re", "'ve", "'ll", "'s", "the", "日本", "🙂", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,7 @@ def test_every_prefix_has_the_count_of_its_own_encoding(counter, encoded_length,
 
 def test_counts_and_cuts_of_awkward_rows(spark, encoded_length):
     long = prose(random.Random(1), 3_000)
-    rows = [(1, None), (2, ""), (3, "hi <|endoftext|> there"), (3, "hi <|endoftext|> there"), (None, "é" * 20_000), (5, long)]
+    rows = [(1, None), (2, ""), *[(3, "hi <|endoftext|> there")] * 2, (None, "é" * 20_000), (5, long)]
     docs = documents(spark, rows).withColumns({"counted": F.lit("mine"), "n_tokens": F.lit("stale")})
     found = count_tokens(docs, tokenizer_path(FILE_NAME), limit=20).collect()
     assert len(found) == len(rows)

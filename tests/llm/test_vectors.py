@@ -32,16 +32,24 @@ def test_links_and_groups_equal_brute_force_across_tiles(spark):
     # This much noise puts many cosines within the quantisation error of the threshold.
     vectors = (rng.standard_normal((6, 16))[rng.integers(0, 6, 700)] + 0.2 * rng.standard_normal((700, 16))).tolist()
     vectors += [vectors[0]] * 300 + [[0.0] * 16, [], [1.0, 2.0], [2.0, 4.0], *UNUSABLE] * 4
-    rows = [(vec_id, vector, [1, 1, 1, 2, None][n % 5]) for n, (vec_id, vector) in enumerate(zip(rng.permutation(2_000).tolist(), vectors))]
+    rows = [
+        (vec_id, vector, [1, 1, 1, 2, None][n % 5])
+        for n, (vec_id, vector) in enumerate(zip(rng.permutation(2_000).tolist(), vectors))
+    ]
     rows += [rows[5], (None, *rows[6][1:])]
 
     def direction(vector, label):
-        usable = label is not None and vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector)
+        usable = label is not None and vector and all(
+            x is not None and math.isfinite(x) for x in vector
+        ) and any(vector)
         return np.array(vector) / np.linalg.norm(vector) if usable else None
 
     units = [direction(vector, label) for _, vector, label in rows]
     kinds = [None if unit is None else (row[2], len(unit)) for row, unit in zip(rows, units)]
-    links = [{j for j, other in enumerate(kinds) if kind and kind == other and i != j and units[i] @ units[j] >= 0.98} for i, kind in enumerate(kinds)]
+    links = [
+        {j for j, other in enumerate(kinds) if kind and kind == other and i != j and units[i] @ units[j] >= 0.98}
+        for i, kind in enumerate(kinds)
+    ]
     groups = smallest_reachable([row[0] for row in rows], lambda i, j: j in links[i])
     expected = [(row[0], len(linked), group, row[0] == group) for row, linked, group in zip(rows, links, groups)]
 
@@ -61,7 +69,9 @@ def test_extreme_magnitudes_keep_their_direction(spark):
 def test_the_index_finds_the_exact_best_whatever_the_magnitudes_and_ties(matrix):
     query, vectors = matrix[0], matrix[1:]
     best = np.argsort(-(vectors @ query), kind="stable")[:3]
-    assert [part.tolist() for part in ImpactIndex(vectors).search(query, 3)] == [best.tolist(), (vectors[best] @ query).tolist()]
+    assert [
+        part.tolist() for part in ImpactIndex(vectors).search(query, 3)
+    ] == [best.tolist(), (vectors[best] @ query).tolist()]
 
 
 def test_a_proof_ends_the_search_before_all_postings_are_read():
@@ -82,9 +92,13 @@ def test_top_lists_equal_brute_force_across_shards_and_blocks(spark):
     whole = [[math.floor(256 * x) for x in vector] for vector in usable]
     expected = []
     for query_id in (i for i in range(len(whole)) if i % 10 == 0 or i >= 450):
-        scores = sorted((-sum(a * b for a, b in zip(whole[query_id], other)), i) for i, other in enumerate(whole) if i != query_id)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(whole[query_id], other)), i) for i, other in enumerate(whole) if i != query_id
+        )
         expected += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
-    found = top_inner_products(vectors.where("vec_id % 10 = 0 OR vec_id >= 450"), vectors, 5, shard_rows=100, block_rows=20)
+    found = top_inner_products(
+        vectors.where("vec_id % 10 = 0 OR vec_id >= 450"), vectors, 5, shard_rows=100, block_rows=20
+    )
     assert tuples(found) == expected
 
 

@@ -29,7 +29,10 @@ def pages() -> list[tuple]:
     urls = ["http://www.example.org/hot"] * 9 + [None, "", "http://[", "https://b.example.com/é x\r\nInjected: 1"]
     urls += [f"https://example.com/{n}" for n in range(12)]
     ids = rng.sample(range(-500, 500), len(bodies))
-    rows = [(page_id, rng.choice(urls), body, rng.choice([None, 1, 1_710_039_600, 1_720_000_000])) for page_id, body in zip(ids, bodies)]
+    rows = [
+        (page_id, rng.choice(urls), body, rng.choice([None, 1, 1_710_039_600, 1_720_000_000]))
+        for page_id, body in zip(ids, bodies)
+    ]
     return [*rows, rows[-2], (None, urls[0], bodies[5], 1)]
 
 
@@ -52,7 +55,9 @@ def test_every_page_reads_back_as_a_response_or_a_revisit_of_the_first(pages, ar
         revisits = page_id is not None and len(payload) >= 100 and first < page_id
         outcome = ("revisit", first, None) if revisits else ("response", None, payload)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *outcome))
-    found = read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    found = read_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
+    )
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
