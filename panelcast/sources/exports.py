@@ -51,9 +51,9 @@ def export_records(lines: DataFrame, header: str | None, table: Table) -> DataFr
         .otherwise(F.raise_error(reordered))
     )
     schema = ", ".join(f"f{position} string" for position in range(len(names)))
-    records = lines.where(is_record).withColumn("value", F.from_csv(line, schema, {"escape": '"'}))
-    positions = {name: names.index(name) for name in table.columns if name in names}
-    return records.withColumns({name: line[f"f{position}"] for name, position in positions.items()}).drop("value")
+    # Behind a generator, the parser is not copied into each later filter on a field.
+    records = lines.where(is_record).select(F.inline(F.array(F.from_csv(line, schema, {"escape": '"'}))))
+    return records.selectExpr(*(f"f{names.index(name)} AS {name}" for name in table.columns if name in names))
 
 
 def _looks_like_header(line: Column, names: list[str], table: Table) -> Column:
