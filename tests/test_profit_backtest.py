@@ -184,7 +184,8 @@ def test_a_restarted_expanding_backtest_fits_only_unfinished_folds(spark, tmp_pa
         run()
     results = tuples(run())
     assert tuples(run()) == results
-    assert sorted(fitted_sizes) == sorted([failing_size, *map(len, histories.values())])
+    # The last fold has nothing to test on, so it is not fitted at all.
+    assert sorted(fitted_sizes) == sorted([failing_size, *(len(histories[fold]) for fold in LATE_FOLDS[:-1])])
 
     for result, (fold, history) in zip(results, histories.items(), strict=True):
         test = sides(rows, fold.labels)[1]

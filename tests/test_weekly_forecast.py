@@ -125,7 +125,7 @@ def test_every_long_enough_series_gets_a_forecast_from_the_saved_model(spark, re
     rows = weekly_forecast.forecast_next_week(spark, INCIDENTS.path(data_dir), str(tmp_path)).collect()
     assert sorted(row[:-1] for row in rows) == [weeks[-1] for weeks in series.values() if len(weeks) >= 9]
     assert all(min(labels) <= row.forecast <= max(labels) for row in rows)
-    assert load_model(str(tmp_path / "model")).stages[-1].getNumTrees == 20
+    assert load_model(str(tmp_path / "model")).stages[-2].getNumTrees == 20
     if data == "generated_dir":
         assert correlation([row.forecast for row in rows], [row.incident_cnt for row in rows]) > 0
 
