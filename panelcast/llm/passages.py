@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import opens_run, over_runs, rows_of, slices_of
 from panelcast.llm.frames import parts_needed, stage
 from panelcast.llm.phrases import Unit, chunks_of, usual_phrase_step
-from panelcast.llm.shards import PACKED, pack, records_of, salt_crowds, settle_shards
+from panelcast.llm.shards import KeyedRecords, deal, records_of, salt_crowds, settle_shards
 from panelcast.llm.spans import SPAN, merge_spans, pack_spans
 from panelcast.operators.joins import shuffled
 
@@ -37,7 +37,7 @@ def shared_passages(
     shard_cnt = parts_needed(symbol_estimate(texts, unit) / usual_phrase_step(window), shard_records)
     # Salting depends on which rows are neighbours, so a rerun of a task must see them in the same order.
     in_order = texts.sortWithinPartitions("doc_id", "version")
-    seeds = in_order.mapInArrow(partial(_seeds, unit, window, shard_cnt), PACKED)
+    seeds = deal(in_order, partial(_seeds, unit, window), shard_cnt)
     shared = settle_shards(seeds, _SEED, partial(_shared_seeds, shard_cnt), 2 * shard_records)
     regions = stage(merge_spans(shared), "regions", folder)
 
@@ -52,8 +52,8 @@ def symbol_estimate(texts: DataFrame, unit: Unit) -> float:
     return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / unit.usual_bytes
 
 
-def _seeds(unit: Unit, window: int, shard_cnt: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks_of(rows_of(batches), unit, window):
+def _seeds(unit: Unit, window: int, texts: Iterable[tuple]) -> Iterator[KeyedRecords]:
+    for chunk in chunks_of(texts, unit, window):
         phrases = chunk.phrases()
         triggers = chunk.trigger_hashes(phrases)
         firsts, lasts = chunk.periodic_runs(phrases, triggers)
@@ -67,7 +67,7 @@ def _seeds(unit: Unit, window: int, shard_cnt: int, batches: Iterable[pa.RecordB
             trigger=triggers >> 32,
         )
         sent, keys = salt_crowds(triggers, triggers, seeds["doc_id"])
-        yield pack(seeds.take(sent), keys, shard_cnt)
+        yield seeds.take(sent), keys
 
 
 def _shared_seeds(shard_cnt: int, seeds: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:

@@ -22,7 +22,7 @@ from panelcast.llm.arrays import closes_run, enumerate_counts, opens_run, over_r
 from panelcast.llm.frames import parts_needed, spare_name, stage, utf8
 from panelcast.llm.passages import shared_passages, symbol_estimate
 from panelcast.llm.phrases import BYTES, Chunk, Phrases, chunks_of, trigger_width, usual_phrase_step
-from panelcast.llm.shards import PACKED, pack, records_of, salt_crowds, settle_shards
+from panelcast.llm.shards import KeyedRecords, deal, records_of, salt_crowds, settle_shards
 from panelcast.llm.spans import merge_spans, pack_spans, versioned_texts, with_spans
 from panelcast.llm.suffix_order import sort_windows
 from panelcast.sources.workspace import scratch_folder
@@ -59,7 +59,7 @@ def remove_repeated_bytes(
         shard_cnt = parts_needed(symbol_estimate(blocks, BYTES), shard_records)
         shard_entries = shard_records / usual_phrase_step(min_bytes)
         split = _triggers_to_split(blocks, min_bytes, shard_entries / 8)
-        parse = blocks.mapInArrow(partial(_parse, min_bytes, split, shard_cnt), PACKED)
+        parse = deal(blocks, partial(_parse, min_bytes, split), shard_cnt)
         settle = partial(_later_windows, min_bytes, shard_cnt)
         repeats = settle_shards(parse, _entry_type(min_bytes), settle, round(2 * shard_entries))
         spans = stage(merge_spans(repeats), "repeated-bytes")
@@ -112,12 +112,10 @@ def _triggers_to_split(blocks: DataFrame, window: int, most_entries: float) -> n
     return crowded.limit(_MOST_SPLIT_TRIGGERS).toArrow()["trigger"].to_numpy().view(np.uint64)
 
 
-def _parse(
-    window: int, split_triggers: np.ndarray, shard_cnt: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _parse(window: int, split_triggers: np.ndarray, blocks: Iterable[tuple]) -> Iterator[KeyedRecords]:
     entry_type = _entry_type(window)
     (longest,) = entry_type["text"].shape
-    for chunk in chunks_of(rows_of(batches), BYTES, window):
+    for chunk in chunks_of(blocks, BYTES, window):
         phrases, is_split = _split_into_windows(chunk, chunk.phrases(), split_triggers)
         contents = _contents(chunk, phrases)
         keys = np.where(is_split, contents, chunk.trigger_hashes(phrases))
@@ -136,7 +134,7 @@ def _parse(
             size=sent.end - sent.start,
             text=texts * np.tri(longest + 1, longest, -1, np.uint8)[sent.end - sent.start],
         )
-        yield pack(entries, keys, shard_cnt)
+        yield entries, keys
 
 
 def _split_into_windows(chunk: Chunk, phrases: Phrases, triggers: np.ndarray) -> tuple[Phrases, np.ndarray]:

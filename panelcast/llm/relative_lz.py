@@ -24,7 +24,7 @@ from panelcast.llm.arrays import enumerate_counts, opens_run, over_runs, rows_of
 from panelcast.llm.frames import parts_needed, spare_name, stage, utf8
 from panelcast.llm.passages import shared_passages, symbol_estimate
 from panelcast.llm.phrases import WORDS, chunks_of
-from panelcast.llm.shards import PACKED, map_shards, pack, records_of, salt_crowds, settle_shards
+from panelcast.llm.shards import PACKED, KeyedRecords, deal, map_shards, pack, records_of, salt_crowds, settle_shards
 from panelcast.llm.spans import SPAN, merge_spans, pack_spans, versioned_texts, with_spans
 from panelcast.operators.joins import shuffled
 from panelcast.sources.workspace import scratch_folder
@@ -132,26 +132,21 @@ class RelativeParse:
 
 def _find_references(blocks: DataFrame, window: int, shard_cnt: int, shard_records: int) -> DataFrame:
     """Link each block, for every window of it that an earlier document has, to a block of such a document."""
-    labelled = blocks.select("doc_id", "block_id", "start", "text")
-    postings = labelled.mapInArrow(partial(_postings, window, shard_cnt), PACKED)
+    postings = deal(blocks.select("doc_id", "block_id", "start", "text"), partial(_postings, window), shard_cnt)
     links = settle_shards(postings, _POSTING, partial(_link_to_earliest, shard_cnt), 2 * shard_records)
     return map_shards(links, _LINK, _link_rows, "block_id bigint, reference_id bigint")
 
 
-def _postings(window: int, shard_cnt: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks_of(rows_of(batches), WORDS, window):
+def _postings(window: int, blocks: Iterable[tuple]) -> Iterator[KeyedRecords]:
+    for chunk in chunks_of(blocks, WORDS, window):
         piece, offset = enumerate_counts(np.diff(chunk.bounds) - window + 1)
         starts = chunk.bounds[piece] + offset
-        fingerprints = chunk.hashes(starts, starts + window)
-        postings = records_of(_POSTING, fingerprint=fingerprints, doc_id=chunk.doc_id[piece], block_id=chunk.label[piece])
-        sent, keys = salt_crowds(fingerprints, fingerprints, postings["doc_id"])
-        sent, keys = _without_repeats(sent, keys, postings["block_id"][sent])
-        yield pack(postings.take(sent), keys, shard_cnt)
-
-
-def _without_repeats(sent: np.ndarray, keys: np.ndarray, block_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kept = np.sort(_distinct_pairs(keys, block_ids))
-    return sent[kept], keys[kept]
+        prints = chunk.hashes(starts, starts + window)
+        once_per_block = np.sort(_distinct_pairs(prints, piece))
+        piece, prints = piece[once_per_block], prints[once_per_block]
+        postings = records_of(_POSTING, fingerprint=prints, doc_id=chunk.doc_id[piece], block_id=chunk.label[piece])
+        sent, keys = salt_crowds(prints, prints, postings["doc_id"])
+        yield postings.take(sent), keys
 
 
 def _link_to_earliest(shard_cnt: int, postings: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:

@@ -4,19 +4,21 @@ The substring operators make a record every few bytes of text. As Spark rows, th
 than the text itself, so a task sends each shard one binary value that holds all of its records for it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.llm.arrays import opens_run, over_runs, scramble
+from panelcast.llm.arrays import opens_run, over_runs, rows_of, scramble
 
 PACKED = "shard int, records binary"
 
 # A key is salted once it has this many records among those that a task handles together.
 _CROWD = 6
+_PACKED_AT_ONCE_BYTES = 8 << 20
 
+KeyedRecords = tuple[np.ndarray, np.ndarray]
 Settle = Callable[[np.ndarray], tuple[pa.RecordBatch, np.ndarray]]
 
 
@@ -38,6 +40,19 @@ def pack(records: np.ndarray, keys: np.ndarray, shard_cnt: int) -> pa.RecordBatc
     return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "records": values})
 
 
+def pack_all(keyed_records: Iterable[KeyedRecords], shard_cnt: int) -> Iterator[pa.RecordBatch]:
+    """:func:`pack` a stream of records, gathering enough of them first that each shard gets a good share."""
+    held, held_bytes = [], 0
+    for records, keys in keyed_records:
+        held.append((records, keys))
+        held_bytes += records.nbytes
+        if held_bytes >= _PACKED_AT_ONCE_BYTES:
+            yield pack(*map(np.concatenate, zip(*held)), shard_cnt)
+            held, held_bytes = [], 0
+    if held:
+        yield pack(*map(np.concatenate, zip(*held)), shard_cnt)
+
+
 def salt_crowds(contents: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which records to send, and under which keys, so that a common content does not flood one shard.
 
@@ -54,6 +69,11 @@ def salt_crowds(contents: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) ->
     return np.concatenate([unsalted, salted]), np.concatenate([keys[unsalted], salted_keys])
 
 
+def deal(rows: DataFrame, make: Callable[[Iterable[tuple]], Iterable[KeyedRecords]], shard_cnt: int) -> DataFrame:
+    """Pack the records that ``make`` derives from the rows of each partition, by the keys that it gives them."""
+    return rows.mapInArrow(lambda batches: pack_all(make(rows_of(batches)), shard_cnt), PACKED)
+
+
 def map_shards(
     packed: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
