@@ -1,15 +1,16 @@
 """The number of byte-level BPE tokens of every prefix of a text, in one pass.
 
-Dropping the last token of an encoding leaves the encoding of the shorter text. So the encoding of a prefix is that of a
-shorter prefix plus one token: the only one that ends there and that BPE would keep apart from the token before it
-(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). Dynamic programming over the prefixes finds it.
+Dropping the last token of an encoding leaves the encoding of the shorter text (Berglund and van der Merwe, "Formalizing
+BPE Tokenization", 2023). So a prefix has one token more than the prefix before its last token, and dynamic programming
+needs only that last token. It grows from the prefix's last byte, by merging with the ends of shorter, solved prefixes.
 """
 
 import json
 import math
 from array import array
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from operator import sub
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,30 +31,42 @@ _MOST_REMEMBERED = 400_000
 
 
 class Vocabulary(NamedTuple):
-    """A byte-level BPE: each merged pair's rank, and the pair that each token of several bytes is merged from.
+    """A byte-level BPE. Its tokens are numbered in the order in which they form: the 256 bytes, then the merges.
 
     ``stand_ins`` is a translation table for the characters that the tokenizer's version of Unicode classes differently
     from that of :mod:`regex`.
     """
 
-    ranks: dict[tuple[bytes, bytes], int]
-    halves: dict[bytes, tuple[bytes, bytes]]
+    merges: dict[tuple[int, int], int]
+    right_halves: list[int | None]
+    lengths: list[int]
     special_tokens: tuple[str, ...]
     stand_ins: dict[int, str]
 
-    def keeps_apart(self, left: bytes, right: bytes, before_rank: float = math.inf) -> bool:
-        """Whether no merge crosses the border between two tokens. Their own merges are undone, latest first."""
-        while self.ranks.get((left, right), math.inf) >= before_rank:
-            left_rank = self.ranks.get(self.halves.get(left), -1)
-            right_rank = self.ranks.get(self.halves.get(right), -1)
-            if left_rank > right_rank:
-                before_rank, left = left_rank, self.halves[left][1]
-            elif right_rank >= 0:
-                # Of equal merges the leftmost goes first.
-                before_rank, right = right_rank + 1, self.halves[right][0]
-            else:
-                return True
-        return False
+    def first_merge(self, left: int, right: int) -> int | None:
+        """What a text's last token ``right`` becomes after a text that alone ends with ``left``; None if it stays.
+
+        While ``left`` forms, the token at the border is in turn each right half within it. The earliest of those wins
+        that merges with ``right`` before it is used up itself. Of equal merges, the one further left goes first.
+        """
+        merged, used_up = None, math.inf
+        while left is not None:
+            if self.merges.get((left, right), math.inf) < used_up:
+                merged = self.merges[left, right]
+            used_up, left = left, self.right_halves[left]
+        return merged
+
+
+class _Memory(dict):
+    """Remembers a bounded number of a function's results."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= _MOST_REMEMBERED:
+            self.clear()
+        return self.setdefault(key, self._function(key))
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -69,18 +82,20 @@ def load_vocabulary(path: str) -> Vocabulary:
     # The file spells printable bytes as themselves, and the others as the characters from 256 on.
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     spelling = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
-    vocabulary = Vocabulary({}, {}, tuple(token["content"] for token in added), _stand_ins())
-    for rank, merge in enumerate(model["merges"]):
-        spelled = merge.split(" ") if isinstance(merge, str) else merge
-        pair = left, right = tuple(half.translate(spelling).encode("latin-1") for half in spelled)
-        can_happen = all(len(half) == 1 or half in vocabulary.halves for half in pair)
-        if can_happen and vocabulary.keeps_apart(left, right, rank):
-            vocabulary.ranks[pair], vocabulary.halves[left + right] = rank, pair
+    vocabulary = Vocabulary({}, [None] * 256, [1] * 256, tuple(token["content"] for token in added), _stand_ins())
+    numbers = {chr(byte): byte for byte in range(256)}
+    for merge in model["merges"]:
+        left, right = (half.translate(spelling) for half in (merge.split(" ") if isinstance(merge, str) else merge))
+        if left not in numbers or right not in numbers or left + right in numbers:
+            raise ValueError(f"The merges of {path} are not in the order in which they were learned.")
+        vocabulary.merges[numbers[left], numbers[right]] = numbers[left + right] = len(numbers)
+        vocabulary.right_halves.append(numbers[right])
+        vocabulary.lengths.append(len(left + right))
     return vocabulary
 
 
 class PrefixCounter:
-    """Counts the tokens of all prefixes of texts. It remembers a bounded number of solved pieces and their prefixes."""
+    """Counts the tokens of all prefixes of texts. It remembers a bounded number of solved pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -88,9 +103,8 @@ class PrefixCounter:
         longest_first = sorted(vocabulary.special_tokens, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._disputed = frozenset(map(chr, vocabulary.stand_ins))
-        self._steps: dict[str, bytes] = {}
-        self._last_lengths: dict[bytes, tuple[int, ...]] = {}
-        self._apart: dict[tuple[bytes, int], bool] = {}
+        self._steps = _Memory(self._solve)
+        self._first_merges = _Memory(lambda pair: vocabulary.first_merge(*divmod(pair, len(vocabulary.lengths))))
 
     def counts(self, text: str) -> np.ndarray:
         """Element ``i`` is the number of tokens of ``text[:i]``. A whole special token counts as one."""
@@ -124,51 +138,23 @@ class PrefixCounter:
 
     def _steps_of(self, pieces: list[str]) -> np.ndarray:
         """By how much each character changes the count."""
-        known = self._steps.get
-        return np.frombuffer(b"".join([known(piece) or self._solve(piece) for piece in pieces]), np.int16)
+        known = self._steps
+        steps = [known[piece] if len(piece) <= _LONGEST_REMEMBERED else self._solve(piece) for piece in pieces]
+        return np.frombuffer(b"".join(steps), np.int16)
 
     def _solve(self, piece: str) -> bytes:
-        data, counts = piece.encode(), [0]
-        for length in self._last_token_lengths(data):
-            counts.append(counts[-length] + 1)
+        """Find the last token and the count of each prefix of a piece from those of the shorter ones."""
+        lengths, first_merges, token_cnt = self._vocabulary.lengths, self._first_merges, len(self._vocabulary.lengths)
+        data, last_tokens, counts = piece.encode(), [None], [0]
+        for end, token in enumerate(data, 1):
+            start = end - 1
+            while start and (merged := first_merges[last_tokens[start] * token_cnt + token]):
+                token, start = merged, end - lengths[merged]
+            last_tokens.append(token)
+            counts.append(counts[start] + 1)
         if len(data) > len(piece):
             counts = [count for count, following in zip(counts, data + b" ") if following & 0xC0 != 0x80]
-        steps = array("h", [after - before for before, after in pairwise(counts)]).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            _remember(self._steps, piece, steps)
-        return steps
-
-    def _last_token_lengths(self, data: bytes) -> list[int]:
-        """For each prefix of a piece, the length of its last token, going on from the longest solved prefix."""
-        solved = min(len(data), _LONGEST_REMEMBERED)
-        while solved and data[:solved] not in self._last_lengths:
-            solved -= 1
-        lengths = list(self._last_lengths.get(data[:solved], ()))
-        for end in range(solved + 1, len(data) + 1):
-            lengths.append(self._last_token_length(data, end, lengths))
-            if end <= _LONGEST_REMEMBERED:
-                _remember(self._last_lengths, data[:end], tuple(lengths))
-        return lengths
-
-    def _last_token_length(self, data: bytes, end: int, lengths: list[int]) -> int:
-        tokens = self._vocabulary.halves
-        for start in range(end - 1, 0, -1):
-            if start == end - 1 or data[start:end] in tokens:
-                before = lengths[start - 1]
-                both = data[start - before : end]
-                apart = self._apart.get((both, before))
-                if apart is None:
-                    apart = self._vocabulary.keeps_apart(both[:before], both[before:])
-                    _remember(self._apart, (both, before), apart)
-                if apart:
-                    return end - start
-        return end
-
-
-def _remember(memory: dict, key, value) -> None:
-    if len(memory) >= _MOST_REMEMBERED:
-        memory.clear()
-    memory[key] = value
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
 
 def _stand_ins() -> dict[int, str]:
