@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from panelcast.llm.frames import spare_name, utf8
-from panelcast.llm.prefix_bpe import PrefixCounter, load_vocabulary
+from panelcast.llm.prefix_bpe import PrefixCounter, Vocabulary, load_vocabulary
 
 _COUNTS = {"n_bytes": pa.int64(), "n_tokens": pa.int64(), "fitting_chars": pa.int64(), "fitting_tokens": pa.int64()}
 
@@ -41,7 +41,8 @@ def count_tokens(
     """
     if limit < 0:
         raise ValueError("The limit must not be negative.")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
+    # Unlike a task's code, a broadcast value names its class, which an executor may be unable to import.
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(tokenizer_file)))
     fields = pa.struct({**_COUNTS, "prefix_tokens": pa.list_(pa.int32())} if keep_prefix_counts else _COUNTS)
 
     def summary(text: bytes, table: np.ndarray) -> tuple:
@@ -49,7 +50,7 @@ def count_tokens(
         return (len(text), table[-1], fitting, table[fitting], table)[: fields.num_fields]
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(vocabulary.value)
+        counter = PrefixCounter(Vocabulary(*vocabulary.value))
         for batch in batches:
             texts = (text.as_py() for text in batch)
             yield pa.array([summary(text, counter.counts(text.decode(errors="replace"))) for text in texts], fields)

@@ -1,5 +1,6 @@
 """Prefix token counts against the ``tokenizers`` library, which encodes every prefix anew."""
 
+import pickle
 import random
 
 import pytest
@@ -63,6 +64,13 @@ def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), tokenizer_path(FILE_NAME), 5).collect() == []
 
 
+def test_the_broadcast_vocabulary_loads_without_the_package(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    count_tokens(documents(spark, []), tokenizer_path(FILE_NAME), 5)
+    assert sent and b"panelcast" not in pickle.dumps(sent)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_vocabulary(tokenizer_path("word_bpe_49k.json"))
