@@ -18,6 +18,7 @@ from panelcast.llm.arrays import enumerate_counts
 from panelcast.llm.frames import part_of, parts_needed, stage
 from panelcast.operators.partitions import task_count
 from panelcast.operators.ranking import top_k_per_group
+from panelcast.session import available_cores
 
 _IMPACT_BITS = 7
 _LEVELS = 1 << _IMPACT_BITS
@@ -25,6 +26,8 @@ _LEVELS = 1 << _IMPACT_BITS
 _DESCENT = 4
 # Scoring this share of a shard exactly costs less than reading on.
 _RESCORED_SHARE = 1 / 16
+# Indexing a shard costs about as much as this many queries.
+_FEWEST_QUERIES = 32
 # Between vectors below this squared length, every inner product fits 64 bits.
 _LARGEST_SQUARED_LENGTH = 9.2e18
 
@@ -45,7 +48,7 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector_column: str = "vector",
     shard_rows: int = 16_384,
-    block_rows: int = 512,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, as ``(query_id, rank, vec_id, score)``.
 
@@ -58,7 +61,10 @@ def top_inner_products(
         raise ValueError("k must be at least 1.")
     queries = stage(_one_vector_per_id(queries, id_column, vector_column), "search-queries")
     candidates = stage(_one_vector_per_id(candidates, id_column, vector_column), "search-candidates")
-    block_cnt, shard_cnt = parts_needed(queries.count(), block_rows), parts_needed(candidates.count(), shard_rows)
+    query_cnt, shard_cnt = queries.count(), parts_needed(candidates.count(), shard_rows)
+    # Every block costs a copy of all candidates, so blocks are made smaller only to keep idle cores busy.
+    for_idle_cores = parts_needed(available_cores(candidates.sparkSession), shard_cnt)
+    block_cnt = max(parts_needed(query_cnt, block_rows), min(for_idle_cores, parts_needed(query_cnt, _FEWEST_QUERIES)))
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_shard(rows, k)
