@@ -23,8 +23,9 @@ from panelcast.operators.joins import broadcast_if_small, shuffled
 from panelcast.operators.partitions import task_count
 from panelcast.sources.workspace import scratch_folder
 
-_STRIP_ROWS = 256
-_COMPONENTS_AT_ONCE = 1 << 20
+# A tile of wide vectors gets fewer rows, so that it stays under 40 MB.
+_TILE_COMPONENTS = 1 << 22
+_NUMBERS_AT_ONCE = 1 << 20
 # Far more than rounding can change a bound that is computed in single precision.
 _ROUNDING_MARGIN = 1e-5
 
@@ -43,7 +44,7 @@ def near_duplicate_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
-    tile_rows: int = 4_096,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``. Returns for each row:
 
@@ -103,7 +104,8 @@ def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
 def _search_tiles(classes: DataFrame, threshold: float, tile_rows: int, folder: str) -> DataFrame:
     """From every two tiles, one row per linked class: how many rows it is linked with, and a class it reaches."""
     classes = classes.withColumn("width", F.size("vector"))
-    sizes = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tile_cnt"))
+    tile_cnt = F.ceil(F.count("*") / F.least(F.lit(tile_rows), _TILE_COMPONENTS / F.col("width")))
+    sizes = classes.groupBy("label", "width").agg(tile_cnt.cast("int").alias("tile_cnt"))
     groups = stage(sizes.withColumn("group", F.monotonically_increasing_id()), "groups", folder)
     meeting_cnt = groups.agg(F.sum(F.col("tile_cnt") / 2 * (F.col("tile_cnt") + 1))).first()[0] or 0
 
@@ -171,9 +173,9 @@ def _compare_tiles(tiles: list[np.ndarray], threshold: float) -> pa.Table:
 def _possible_links(members: np.ndarray, first_tile_rows: int, threshold: float) -> Iterator[Links]:
     """The pairs whose ceiling reaches the threshold, a bounded number at a time."""
     quantised = [np.ascontiguousarray(members[name]) for name in Quantised._fields]
-    pairs_at_once = max(1, _COMPONENTS_AT_ONCE // members["codes"].shape[1])
-    for top in range(0, first_tile_rows, _STRIP_ROWS):
-        strip = slice(top, min(top + _STRIP_ROWS, first_tile_rows))
+    strip_rows, pairs_at_once = (max(1, _NUMBERS_AT_ONCE // size) for size in members["codes"].shape)
+    for top in range(0, first_tile_rows, strip_rows):
+        strip = slice(top, min(top + strip_rows, first_tile_rows))
         others = slice(first_tile_rows if first_tile_rows < len(members) else top, None)
         ceilings = cosine_ceilings(*(Quantised(*(field[part] for field in quantised)) for part in (strip, others)))
         rows, columns = np.divmod(np.flatnonzero(ceilings >= threshold), ceilings.shape[1])
