@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.sources.readers import literal_table
 from panelcast.sources.workspace import checkpoint
 
 Order = Sequence[str | Column]
@@ -36,11 +35,9 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     parts = placed.groupBy("_part").agg(F.count("*"), F.max("_id")).collect()
-    shifts, rows_so_far = [], 0
+    shifts, rows_so_far = {}, 0
     for part, row_cnt, last_id in sorted(parts):
         rows_so_far += row_cnt
-        shifts.append({"_part": part, "_shift": rows_so_far - last_id})
-    return (
-        placed.join(F.broadcast(literal_table(rows.sparkSession, shifts, "_part int, _shift bigint")), "_part")
-        .select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
-    )
+        shifts[part] = rows_so_far - last_id
+    listed = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    return placed.select(*rows.columns, F.expr(f"_id + get(array({listed}), _part)").alias(name))
