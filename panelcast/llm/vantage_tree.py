@@ -5,6 +5,9 @@ are at most ``reach`` apart differ by at most ``reach`` in that distance. So the
 radius, the inner branch those up to the radius plus ``reach``, and every close pair stays together in a branch. Pairs
 across the two branches are pruned.
 
+In a dense cloud of near-copies, all fingerprints are about equally far from every vantage point, and no radius prunes
+anything. Such a node measures distances on parts of the bits instead, so that the cloud is still spread over tasks.
+
 The top of the tree deals the fingerprints out to overlapping shards, and each shard grows its own part from there.
 """
 
@@ -18,36 +21,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.arrays import scramble
 from panelcast.llm.frames import part_of, parts_needed
 from panelcast.llm.linking import Links, spanning_links
 from panelcast.operators.partitions import task_count
 
 _LEAF_SIZE = 256
 _VANTAGE_TRIALS = 4
-# A split has to save at least a tenth of the comparisons.
-_WORTHWHILE_SHARE = 0.9
+# A split has to save a fifth of the comparisons. Weaker ones copy too many fingerprints for what they prune.
+_WORTHWHILE_SHARE = 0.8
 _COMPARISONS_AT_ONCE = 1 << 20
+_FEWEST_CELLS, _MOST_CELLS = 16, 256
 # The top of the tree is grown from a sample of about this many fingerprints per shard, and this many in all at most.
 _SAMPLE_PER_SHARD = 64
 _LARGEST_SAMPLE = 1 << 18
 
 
 class Split(NamedTuple):
+    """An inner and an outer branch around a vantage point, which overlap by ``reach``."""
+
     vantage: np.uint64
     radius: int
     reach: int
 
-    def branches(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def branches(self, points: np.ndarray) -> list[np.ndarray]:
         distances = np.bitwise_count(points ^ self.vantage)
-        return points[distances <= self.radius + self.reach], points[distances > self.radius]
+        return [points[distances <= self.radius + self.reach], points[distances > self.radius]]
+
+
+class CloudSplit(NamedTuple):
+    """For each of ``reach + 1`` disjoint masks, ``cell_cnt`` branches that keep equal bits under the mask together.
+
+    A close pair differs in too few bits to touch every mask, so it stays together in a branch.
+    """
+
+    masks: np.ndarray
+    cell_cnt: int
+
+    def branches(self, points: np.ndarray) -> list[np.ndarray]:
+        branches = []
+        for mask in self.masks:
+            cells = (scramble(points & mask) % np.uint64(self.cell_cnt)).astype(np.uint16)
+            order = np.argsort(cells, kind="stable")
+            branches += np.split(points[order], np.searchsorted(cells[order], np.arange(1, self.cell_cnt)))
+        return branches
 
 
 class Node(NamedTuple):
     """A node of the top of the tree. Its branches are nodes or the numbers of shards."""
 
-    split: Split
-    inner: "Node | int"
-    outer: "Node | int"
+    split: Split | CloudSplit
+    branches: "list[Node | int]"
 
 
 def close_pairs(distinct: DataFrame, reach: int, shard_size: int = 32_768, spanning: bool = False) -> DataFrame:
@@ -55,36 +79,39 @@ def close_pairs(distinct: DataFrame, reach: int, shard_size: int = 32_768, spann
 
     ``distinct`` is a stored table of different values of the bigint column ``fingerprint``. With ``spanning``, each
     shard reports only enough links to connect what its pairs connect, so a dense group costs one row per member.
-    The sample that shapes the shards decides their balance, and never the result.
     """
-    points = distinct.select("fingerprint")
-    point_cnt = points.count()
-    stride = max(parts_needed(shard_size, _SAMPLE_PER_SHARD), parts_needed(point_cnt, _LARGEST_SAMPLE))
-    sample = points.where(part_of(stride, "fingerprint") == 0).toArrow()
-    shard_numbers = count()
-    top = _grow_top(np.sort(_points_of(sample)), reach, shard_numbers)
 
     def search(shard: pa.Table) -> pa.Table:
         found = pairs_within(np.sort(_points_of(shard)), reach)
         ends = spanning_links(found) if spanning else map(np.concatenate, zip(*found))
         return pa.table(list(ends), ["left", "right"])
 
-    pairs = (
-        points.mapInArrow(partial(_deal, top), "shard int, fingerprint bigint")
-        .repartition(task_count(distinct.sparkSession, next(shard_numbers)), "shard")
-        .groupBy("shard")
-        .applyInArrow(search, "left bigint, right bigint")
-    )
+    shards = overlapping_shards(distinct, reach, shard_size).groupBy("shard")
+    pairs = shards.applyInArrow(search, "left bigint, right bigint")
     return pairs.select(F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")).distinct()
 
 
+def overlapping_shards(distinct: DataFrame, reach: int, shard_size: int) -> DataFrame:
+    """Rows ``(shard, fingerprint)``, about ``shard_size`` to a shard at most, in which every close pair shares a shard.
+
+    The sample that shapes the shards decides their balance, and never which pairs are found.
+    """
+    points = distinct.select("fingerprint")
+    stride = max(parts_needed(shard_size, _SAMPLE_PER_SHARD), parts_needed(points.count(), _LARGEST_SAMPLE))
+    sample = points.where(part_of(stride, "fingerprint") == 0).toArrow()
+    shard_numbers = count()
+    top = _grow_top(np.sort(_points_of(sample)), reach, shard_numbers)
+    dealt = points.mapInArrow(partial(_deal, top), "shard int, fingerprint bigint")
+    return dealt.repartition(task_count(distinct.sparkSession, next(shard_numbers)), "shard")
+
+
 def pairs_within(points: np.ndarray, reach: int) -> Iterator[Links]:
     """All close pairs of some different fingerprints, leaf by leaf. A pair in an overlap may come more than once."""
     pending = [points]
     while pending:
         points = pending.pop()
         if split := _best_split(points, reach, _LEAF_SIZE):
-            pending += split.branches(points)
+            pending += filter(len, split.branches(points))
             continue
         strip = max(1, _COMPARISONS_AT_ONCE // len(points))
         for first in range(0, len(points), strip):
@@ -93,10 +120,15 @@ def pairs_within(points: np.ndarray, reach: int) -> Iterator[Links]:
             yield rest[rows[rows < columns]].view(np.int64), rest[columns[rows < columns]].view(np.int64)
 
 
-def _best_split(points: np.ndarray, reach: int, leaf_size: int) -> Split | None:
-    """Of a few vantage points and all radii, the split that leaves the fewest comparisons; None for a leaf."""
+def _best_split(points: np.ndarray, reach: int, leaf_size: int) -> Split | CloudSplit | None:
+    """None for a leaf: few fingerprints, or so close together that a large share of their pairs is within reach."""
     if len(points) <= leaf_size:
         return None
+    return _split_by_radius(points, reach) or _split_cloud(points, reach, leaf_size)
+
+
+def _split_by_radius(points: np.ndarray, reach: int) -> Split | None:
+    """Of a few vantage points and all radii, the split that leaves the fewest comparisons, if that is worthwhile."""
     best, least = None, _WORTHWHILE_SHARE * len(points) ** 2
     for vantage in points[:: parts_needed(len(points), _VANTAGE_TRIALS)]:
         within = np.cumsum(np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach))
@@ -106,9 +138,19 @@ def _best_split(points: np.ndarray, reach: int, leaf_size: int) -> Split | None:
     return best
 
 
+def _split_cloud(points: np.ndarray, reach: int, leaf_size: int) -> CloudSplit | None:
+    """Deal the bits to the masks in turn, from the one that varies most, so that all masks tell as much apart."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    bits = bits[np.argsort([abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits], kind="stable")]
+    masks = np.array([bits[first :: reach + 1].sum() for first in range(reach + 1)])
+    split = CloudSplit(masks, min(max(parts_needed(2 * len(points), leaf_size), _FEWEST_CELLS), _MOST_CELLS))
+    comparisons = sum(len(branch) ** 2 for branch in split.branches(points))
+    return split if comparisons < _WORTHWHILE_SHARE * len(points) ** 2 else None
+
+
 def _grow_top(sample: np.ndarray, reach: int, shard_numbers: Iterator[int]) -> Node | int:
     if split := _best_split(sample, reach, _SAMPLE_PER_SHARD):
-        return Node(split, *(_grow_top(branch, reach, shard_numbers) for branch in split.branches(sample)))
+        return Node(split, [_grow_top(branch, reach, shard_numbers) for branch in split.branches(sample)])
     return next(shard_numbers)
 
 
@@ -117,10 +159,12 @@ def _deal(top: Node | int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         pending = [(top, _points_of(batch))]
         while pending:
             node, points = pending.pop()
+            if not len(points):
+                continue
             if isinstance(node, int):
                 yield pa.record_batch({"shard": np.full(len(points), node, "i4"), "fingerprint": points.view(np.int64)})
-            elif len(points):
-                pending += zip((node.inner, node.outer), node.split.branches(points))
+            else:
+                pending += zip(node.branches, node.split.branches(points))
 
 
 def _points_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from panelcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from panelcast.llm.vantage_tree import close_pairs, pairs_within
+from panelcast.llm.vantage_tree import close_pairs, overlapping_shards, pairs_within
 from tests.comparing import tuples
 from tests.llm.corpus import documents, prose, smallest_reachable, table
 
@@ -20,10 +20,10 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def clustered_points(seed: int, center_cnt: int, per_center: int) -> np.ndarray:
+def clustered_points(seed: int, center_cnt: int, per_center: int, most_flips: int = 3) -> np.ndarray:
     rng = np.random.default_rng(seed)
     points = np.repeat(rng.integers(0, 1 << 64, center_cnt, np.uint64), per_center)
-    for _ in range(3):
+    for _ in range(most_flips):
         points ^= rng.integers(0, 2, len(points), np.uint64) << rng.integers(0, 64, len(points), np.uint64)
     return np.unique(points)
 
@@ -35,7 +35,14 @@ def pairs_by_brute_force(points: np.ndarray, reach: int) -> list[tuple[int, int]
     return sorted(zip(left[left > right].tolist(), right[left > right].tolist()))
 
 
-@pytest.mark.parametrize(("center_cnt", "per_center", "reach"), [(800, 6, 2), (1, 6_000, 2), (300, 9, 5), (500, 2, 0)])
+def fingerprint_table(spark, points: np.ndarray):
+    return table(spark, [(point,) for point in points.view(np.int64).tolist()], "fingerprint bigint")
+
+
+@pytest.mark.parametrize(
+    ("center_cnt", "per_center", "reach"),
+    [(800, 6, 2), (1, 6_000, 1), (1, 6_000, 2), (1, 2_000, 3), (300, 9, 5), (500, 2, 0), (300, 1, 64)],
+)
 def test_a_tree_finds_exactly_the_close_pairs(center_cnt, per_center, reach):
     points = clustered_points(1, center_cnt, per_center)
     found = {(max(pair), min(pair)) for ends in pairs_within(points, reach) for pair in zip(*map(list, ends))}
@@ -44,8 +51,19 @@ def test_a_tree_finds_exactly_the_close_pairs(center_cnt, per_center, reach):
 
 def test_overlapping_shards_lose_no_pair(spark):
     points = clustered_points(2, 900, 6)
-    distinct = table(spark, [(point,) for point in points.view(np.int64).tolist()], "fingerprint bigint")
-    assert tuples(close_pairs(distinct, 2, shard_size=300)) == pairs_by_brute_force(points, 2)
+    assert tuples(close_pairs(fingerprint_table(spark, points), 2, shard_size=300)) == pairs_by_brute_force(points, 2)
+
+
+@pytest.mark.parametrize(
+    "points",
+    [clustered_points(3, 1, 6_000, most_flips=7), np.arange(1 << 11, dtype=np.uint64) << np.uint64(53)],
+    ids=["few flips of any bits", "all flips of a few bits"],
+)
+def test_a_dense_cloud_is_spread_over_small_shards_and_loses_no_pair(spark, points):
+    cloud = fingerprint_table(spark, points)
+    shard_sizes = overlapping_shards(cloud, 2, shard_size=256).groupBy("shard").count()
+    assert shard_sizes.agg(F.max("count")).first()[0] <= 2 * 256
+    assert tuples(close_pairs(cloud, 2, shard_size=256)) == pairs_by_brute_force(points, 2)
 
 
 def test_groups_equal_brute_force_on_awkward_rows(spark):
