@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import spare_name, stage
 from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.ranking import number_rows
 from panelcast.sources.workspace import scratch_folder
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -45,7 +46,7 @@ def mix_sources(
         sizes = sizes.withColumn("slice", F.shiftright("draw", _SLICE_SHIFT))
         slices = stage(sizes.groupBy("source", "slice").agg(F.sum("size").alias("size")), "slices", folder)
         totals = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
-        sources = stage(totals.withColumn("weight", _weight(weights)), "sources", folder)
+        sources = stage(_with_weights(totals, weights), "sources", folder)
         plan = stage(_with_cutoffs(fill_to_caps(sources, budget_share, max_epochs), slices, sizes), "mixing-plan")
 
     name = spare_name(docs, "plan")
@@ -80,17 +81,18 @@ def fill_to_caps(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level, open_cnt = max(level, raised), still_open
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError("Give at least one weight, and none below 0.")
     listed = F.array(*(F.lit(float(value)) for value in values))
     if not isinstance(weights, Mapping):
-        # This window holds one row per source.
-        return F.get(listed, (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(values))
+        # Sources can be as many as web hosts, so no single task ranks them all.
+        ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank")
+        return ranked.withColumn("weight", F.get(listed, ((F.col("rank") - 1) % len(values)).cast("int"))).drop("rank")
     place = F.array_position(F.lit(list(weights)).cast("array<string>"), F.col("source").cast("string"))
     named = F.coalesce(F.get(listed, place.cast("int") - 1), F.lit(0.0))
-    return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(named)
+    return sources.withColumn("weight", F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(named))
 
 
 def _with_cutoffs(sources: DataFrame, slices: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import word_count
 from panelcast.llm.mixing import fill_to_caps, mix_sources, repeat_copies
+from panelcast.session import temporary_settings
 from tests.comparing import tuples
 from tests.llm.corpus import table
 
@@ -47,11 +48,18 @@ def test_each_source_comes_within_half_a_document_of_its_target_in_any_layout(sp
     assert tuples(mixed) == tuples(mix_sources(docs.repartition(5), F.col("size"), (5, 2, 1), budget_share=1.1))
 
 
+def test_a_pattern_of_weights_runs_through_many_sources_by_code_point_with_null_last(spark):
+    names = [*sorted(f"{letter}{number}" for letter in "Zaé\uffff😀" for number in range(400)), None]
+    docs = table(spark, [(doc_id, name, 1_000) for doc_id, name in enumerate(names)], SIZED).repartition(3)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mix_sources(docs, F.col("size"), (5, 2, 1), budget_share=0.8)
+    assert [target for _, target in tuples(mixed, "doc_id", "target")] == pytest.approx([1_500, 600, 300] * 667)
+
+
 def test_named_weights_awkward_rows_and_clashing_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (3, None, "w " * 100_000), (4, "b", "x"), (5, "c", "")]
-    docs = table(
-        spark, rows, "doc_id bigint, source string, text string"
-    ).withColumns({"plan": F.lit(7), "size": F.lit("")})
+    clashing = {"plan": F.lit(7), "size": F.lit("")}
+    docs = table(spark, rows, "doc_id bigint, source string, text string").withColumns(clashing)
     mixed = mix_sources(docs, word_count("text"), {"a": 1, None: 1, "c": 1}, budget_share=3)
     assert tuples(mixed, "doc_id", "size", "target", "copies", "plan") == [
         (None, 0, 8, 2, 7),
