@@ -13,9 +13,9 @@ _FUNCTION_WORDS = "the of and to in a is that for with".split()
 
 def words(rng: random.Random, count: int) -> list[str]:
     def word() -> str:
-        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.3 else "".join(
-            rng.choices(_SYLLABLES, k=rng.randint(1, 4))
-        )
+        if rng.random() < 0.3:
+            return rng.choice(_FUNCTION_WORDS)
+        return "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
 
     return [word() for _ in range(count)]
 

@@ -39,9 +39,8 @@ def test_links_and_groups_equal_brute_force_across_tiles(spark):
     rows += [rows[5], (None, *rows[6][1:])]
 
     def direction(vector, label):
-        usable = label is not None and vector and all(
-            x is not None and math.isfinite(x) for x in vector
-        ) and any(vector)
+        is_finite = vector and all(x is not None and math.isfinite(x) for x in vector)
+        usable = label is not None and is_finite and any(vector)
         return np.array(vector) / np.linalg.norm(vector) if usable else None
 
     units = [direction(vector, label) for _, vector, label in rows]
@@ -69,9 +68,8 @@ def test_extreme_magnitudes_keep_their_direction(spark):
 def test_the_index_finds_the_exact_best_whatever_the_magnitudes_and_ties(matrix):
     query, vectors = matrix[0], matrix[1:]
     best = np.argsort(-(vectors @ query), kind="stable")[:3]
-    assert [
-        part.tolist() for part in ImpactIndex(vectors).search(query, 3)
-    ] == [best.tolist(), (vectors[best] @ query).tolist()]
+    found, scores = ImpactIndex(vectors).search(query, 3)
+    assert (found.tolist(), scores.tolist()) == (best.tolist(), (vectors[best] @ query).tolist())
 
 
 def test_a_proof_ends_the_search_before_all_postings_are_read():
