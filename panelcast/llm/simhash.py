@@ -5,7 +5,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import spare_name, stage, utf8
@@ -51,24 +51,44 @@ def near_duplicate_groups(
     """
     columns = F.col(id_column).alias("doc_id"), simhash(text_column, shingle_words).alias("fingerprint")
     members = stage(docs.select(*columns), "fingerprints")
-    with scratch_folder(docs.sparkSession, "simhash") as folder:
-        classes = stage(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes", folder)
-        links = stage(close_pairs(classes, max_distance, shard_size, spanning=True), "links", folder)
-        groups = stage(with_component_ids(classes, "fingerprint", links, folder), "fingerprint-groups")
+    groups = _fingerprint_groups(members, max_distance, shard_size)
     return members.join(shuffled(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shard_size: int = 32_768,
 ) -> DataFrame:
-    """Of each of the :func:`near_duplicate_groups`, the row with the smallest id, once, with all of its columns.
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all of its columns: that with the smallest id.
 
-    Rows without an id are dropped. Different rows that share a kept id all stay.
+    A row without an id stays only if no row of its group has one. Between rows of the same id their contents decide, so
+    reruns agree.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
-    keeper = spare_name(docs, "keeper")
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(keeper))
-    return docs.join(shuffled(keepers), F.col(id_column) == F.col(keeper), "left_semi").distinct()
+    key, place = spare_name(docs, "key"), spare_name(docs, "place")
+    doc_id = F.col(id_column)
+    precedence = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), F.xxhash64(text_column).alias("text"))
+    members = docs.select(precedence.alias("doc_id"), simhash(text_column, shingle_words).alias("fingerprint"))
+    groups = _fingerprint_groups(members, max_distance, shard_size)
+    keepers = groups.where(F.col("first_id") == F.col("component_id")).select(F.col("first_id").alias(key))
+    return (
+        docs.withColumns({key: precedence, place: F.to_json(F.struct("*").dropFields(text_column))})
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+        .where(F.col(place) == 1)
+        .join(shuffled(keepers), key)
+        .drop(key, place)
+    )
+
+
+def _fingerprint_groups(members: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """For each different fingerprint, the smallest id that has it (``first_id``), and that of its group."""
+    with scratch_folder(members.sparkSession, "simhash") as folder:
+        classes = stage(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes", folder)
+        links = stage(close_pairs(classes, max_distance, shard_size, spanning=True), "links", folder)
+        return stage(with_component_ids(classes, "fingerprint", links, folder), "fingerprint-groups")
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:

@@ -84,9 +84,20 @@ def test_groups_equal_brute_force_on_awkward_rows(spark):
 
 def test_one_row_of_each_group_stays_with_its_other_columns(spark):
     rows = [(5, "a b c d e"), (2, "A B C D E"), (2, "A B C D E"), (7, "something else entirely"), (8, None), (9, "")]
-    docs = documents(spark, rows).withColumns({"keeper": F.lit(1), "fingerprint": F.lit("mine")})
+    docs = documents(spark, rows).withColumns({"key": F.lit(1), "fingerprint": F.lit("mine")})
     assert tuples(drop_near_duplicates(docs)) == [(*rows[index], 1, "mine") for index in (1, 3, 4)]
 
 
+def test_exactly_one_row_of_each_group_stays_although_ids_are_missing_or_shared(spark):
+    kept = [(1, "a b c d", "x"), (2, "e f g h", "x"), (None, "only without an id", "x")]
+    dropped = [(1, "a b c d", "y"), (2, "A B C D", "x"), (None, "e f g h", "x"), (None, "only without an id", "x")]
+    docs = table(spark, dropped + kept, "doc_id bigint, text string, source string").repartition(3)
+    found = drop_near_duplicates(docs.withColumn("place", F.create_map(F.lit("a"), F.lit(1))))
+    assert found.columns == ["doc_id", "text", "source", "place"]
+    assert sorted((row[:3] for row in found.collect()), key=repr) == kept
+    # Repeats of a row are thinned out before the shuffle, however many they are.
+    assert "row_number(), 1, Partial" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
