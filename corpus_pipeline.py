@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id, once. Rows without an id go."""
+    """Of each group of near-duplicates, keep exactly one row: that with the smallest id. A missing id comes last."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), **recipe.SIMHASH)
 
 
