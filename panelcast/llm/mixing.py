@@ -37,10 +37,11 @@ def mix_sources(
 
     Every row comes back with ``size``, ``source_size``, ``target`` (its source's), ``copies`` and ``taken`` (size times
     copies), which replace any columns of the same names. A null source is a source like any other. A null or negative
-    size counts as 0, and a source of size 0 is not taken. Rows with the same id, or with none, are drawn together.
+    size counts as 0, and a source of size 0 is not taken. Rows with the same id are drawn together, like one document,
+    and so are rows of the same size that have no id.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 2)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, F.when(F.col(id_column).isNull(), size)), 2)
     with scratch_folder(docs.sparkSession, "mixing") as folder:
         sizes = stage(docs.select(source_column, size, draw).toDF("source", "size", "draw"), "sizes", folder)
         sizes = sizes.withColumn("slice", F.shiftright("draw", _SLICE_SHIFT))

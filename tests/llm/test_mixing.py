@@ -48,6 +48,13 @@ def test_each_source_comes_within_half_a_document_of_its_target_in_any_layout(sp
     assert tuples(mixed) == tuples(mix_sources(docs.repartition(5), F.col("size"), (5, 2, 1), budget_share=1.1))
 
 
+def test_rows_without_an_id_are_not_all_taken_or_left_together(spark):
+    docs = table(spark, [(None, "a", size) for size in range(1, 401)], SIZED)
+    mixed = mix_sources(docs, F.col("size"), [1], budget_share=1.5)
+    taken, target = mixed.agg(F.sum("taken"), F.max("target")).first()
+    assert abs(taken - target) <= 200
+
+
 def test_a_pattern_of_weights_runs_through_many_sources_by_code_point_with_null_last(spark):
     names = [*sorted(f"{letter}{number}" for letter in "Zaé\uffff😀" for number in range(400)), None]
     docs = table(spark, [(doc_id, name, 1_000) for doc_id, name in enumerate(names)], SIZED).repartition(3)
