@@ -43,14 +43,8 @@ def pack_sequences(
     """
     if not costs or min(costs) < 1:
         raise ValueError("Permit at least one sequence length, and only positive ones.")
-    longest = max(costs)
     sizes = docs.select(id_column, F.greatest(size.cast("bigint"), F.lit(0))).toDF("doc_id", "size")
-    pieces = (
-        stage(sizes.groupBy("doc_id", "size").count(), "document-sizes")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))))
-        .select("doc_id", "copy", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"))
-    )
+    pieces = stage(_pieces(sizes, max(costs), shard_pieces), "pieces")
 
     def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "copy", "start"))]
@@ -97,6 +91,25 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
     return bins, positions, [next(size for size in cheapest_first if size >= load) for load in loads]
 
 
+def _pieces(sizes: DataFrame, longest: int, lot_size: int) -> DataFrame:
+    """``(doc_id, copy, start, length)`` of all rows. Very many equal rows are numbered in lots, by several tasks."""
+    last_copy = F.least(F.col("first_copy") + lot_size, "count") - 1
+    return (
+        sizes.groupBy("doc_id", "size")
+        .count()
+        .withColumn("first_copy", _starts(F.col("count"), lot_size))
+        .repartition("doc_id", "size", "first_copy")
+        .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+        .withColumn("start", _starts(F.col("size"), longest))
+        .select("doc_id", "copy", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"))
+    )
+
+
+def _starts(total: Column, step: int) -> Column:
+    """One row for 0 and for each further multiple of ``step`` below ``total``."""
+    return F.explode(F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(step)))
+
+
 def _size_to_open(costs: Mapping[int, float], length: int, shortest: int, unpacked: int) -> int:
     def cost_per_word(size: int) -> float:
         # The next pieces are about as long as this one. The gap after them is lost if even the shortest is longer.

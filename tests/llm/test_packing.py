@@ -66,5 +66,11 @@ def test_every_word_is_placed_once_with_little_padding_in_any_layout(spark):
     assert tuples(packed) == tuples(pack_sequences(docs.repartition(3), F.col("length"), COSTS, shard_pieces=1_500))
 
 
+def test_more_copies_of_a_row_than_a_shard_holds_are_each_numbered_once(spark):
+    docs = table(spark, [(None, 5)] * 250 + [(1, 5)] * 200, "doc_id bigint, size bigint")
+    packed = pack_sequences(docs, F.col("size"), COSTS, shard_pieces=100)
+    assert tuples(packed, "doc_id", "copy") == [(None, n) for n in range(250)] + [(1, n) for n in range(200)]
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_sequences(table(spark, [], "doc_id bigint, size bigint"), F.col("size"), COSTS).collect() == []
