@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm.packing import best_fit, pack_sequences, sequence_costs
+from panelcast.llm.training_sequences import build_sequences
 from tests.comparing import tuples
 from tests.llm.corpus import table
 
@@ -72,5 +73,25 @@ def test_more_copies_of_a_row_than_a_shard_holds_are_each_numbered_once(spark):
     assert tuples(packed, "doc_id", "copy") == [(None, n) for n in range(250)] + [(1, n) for n in range(200)]
 
 
+def test_built_sequences_hold_every_piece_of_every_row_where_they_say(spark):
+    rng = random.Random(2)
+    rows = [(doc_id, rng.choices(range(999), k=rng.randint(1, 40))) for doc_id in range(200)]
+    rows += [(-1, None), (-2, []), (-3, list(range(5_000))), (-4, [1] * 32), (None, [None, 1]), (None, [1, None])]
+    rows += [(7, [1, 2, 3])] * 100 + [(7, [4, 5, 6])]
+    docs = table(spark, rows, "doc_id bigint, key array<int>").withColumn("items", F.lit("mine"))
+
+    found = Counter()
+    for sequence in build_sequences(docs, F.col("key"), sequence_costs([16, 32]), shard_pieces=200).collect():
+        *positions, load = accumulate((piece.length for piece in sequence.pieces), initial=0)
+        assert [piece.position for piece in sequence.pieces] == positions
+        assert len(sequence.items) == load <= sequence.capacity
+        for position, doc_id, start, length in sequence.pieces:
+            found[doc_id, start, *sequence.items[position : position + length]] += 1
+    cuts = ((doc_id, items, start) for doc_id, items in rows for start in range(0, len(items or []), 32))
+    assert found == Counter((doc_id, start, *items[start : start + 32]) for doc_id, items, start in cuts)
+
+
 def test_an_empty_table_has_no_sequences(spark):
-    assert pack_sequences(table(spark, [], "doc_id bigint, size bigint"), F.col("size"), COSTS).collect() == []
+    docs = table(spark, [], "doc_id bigint, size bigint")
+    assert pack_sequences(docs, F.col("size"), COSTS).collect() == []
+    assert build_sequences(docs, F.array("size"), COSTS).collect() == []
