@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm.capture_index import capture_histories, merge_runs, url_key
+from panelcast.llm.capture_lookup import with_payloads
 from panelcast.llm.warc import read_archives, write_archives
 from panelcast.llm.warc_records import Page, page_record, read_captures
 from tests.llm.corpus import prose, table
@@ -47,6 +48,11 @@ def archives(spark, pages, folder):
     return write_archives(rows, str(folder), F.timestamp_seconds("seconds"), max_archive_bytes=20_000)
 
 
+@pytest.fixture(scope="module")
+def index(archives):
+    return capture_histories(archives, run_lines=30, range_lines=25)
+
+
 def test_every_page_reads_back_as_a_response_or_a_revisit_of_the_first(pages, archives):
     expected = []
     for page_id, _, html, _ in pages:
@@ -70,13 +76,13 @@ def test_the_files_are_plain_gzip_with_unique_and_resolvable_record_ids(pages, a
     assert set(re.findall(rb"\r\nWARC-Refers-To: (\S+)", content)) < set(record_ids)
 
 
-def test_histories_are_in_one_global_order_although_a_url_spans_ranges(pages, archives, folder):
+def test_histories_are_in_one_global_order_although_a_url_spans_ranges(pages, index, folder):
     def timestamp(seconds: int | None) -> str:
         return datetime.fromtimestamp(seconds or 0, UTC).strftime("%Y%m%d%H%M%S")
 
     captures = [(url_key(url), timestamp(seconds), page_id) for page_id, url, _, seconds in pages]
     captures.sort(key=lambda capture: (*capture[:2], capture[2] is not None, capture[2]))
-    found = capture_histories(archives, run_lines=30, range_lines=25).orderBy("index_position").collect()
+    found = index.orderBy("index_position").collect()
     assert [(row.url_key, row.timestamp, row.page_id) for row in found] == captures
 
     seen = Counter()
@@ -87,13 +93,25 @@ def test_histories_are_in_one_global_order_although_a_url_spans_ranges(pages, ar
         assert [capture.page_id for capture in read_captures(io.BytesIO(stored))] == [row.page_id]
 
 
+def test_the_index_leads_to_the_payload_of_every_response_and_revisit(pages, index):
+    found = with_payloads(index.withColumn("payload", F.lit("stale")), index).select("page_id", "payload")
+    expected = [(page_id, (html or "").encode()) for page_id, _, html, _ in pages]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_a_revisit_whose_response_is_not_in_the_index_has_no_payload(index):
+    revisits = index.where("record_type = 'revisit'")
+    assert Counter(row.payload for row in with_payloads(revisits, revisits).collect()) == {None: revisits.count()}
+
+
 def test_existing_archives_are_not_overwritten(spark, archives, folder):
     with pytest.raises(FileExistsError):
         write_archives(table(spark, [], PAGES), str(folder))
 
 
 def test_no_pages_give_no_archives_and_no_history(spark, tmp_path):
-    assert capture_histories(write_archives(table(spark, [], PAGES), str(tmp_path))).collect() == []
+    index = capture_histories(write_archives(table(spark, [], PAGES), str(tmp_path)))
+    assert index.collect() == with_payloads(index, index).collect() == []
 
 
 def test_a_cut_archive_is_an_error():
