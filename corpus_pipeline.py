@@ -15,6 +15,7 @@ from panelcast.llm.quality import fit_quality_model, score_quality
 from panelcast.llm.queries import read_corpus_table
 from panelcast.llm.relative_lz import remove_repeated_passages
 from panelcast.llm.simhash import drop_near_duplicates
+from panelcast.sources.workspace import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,9 +63,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored in the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the places of the words that the mixing stage wrote.
+
+    Each result is stored under its stage's name and read back. ``output_path`` must not hold these names yet, and is a
+    new folder in the shared one by default.
+    """
+    folder = output_path or new_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        docs = stage(function(spark, docs, sf_dir), name, folder)
     return docs
