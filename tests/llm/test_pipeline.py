@@ -55,6 +55,7 @@ def test_every_word_of_the_mix_is_packed(results):
     assert max(Counter(row.doc_id for row in results["source_mixing"]).values()) == 2
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_a_table_for_each_stage(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {name for name, _ in corpus_pipeline.STAGES}
