@@ -74,6 +74,8 @@ def drop_near_duplicates(
     members = docs.select(precedence.alias("doc_id"), simhash(text_column, shingle_words).alias("fingerprint"))
     groups = _fingerprint_groups(members, max_distance, shard_size)
     keepers = groups.where(F.col("first_id") == F.col("component_id")).select(F.col("first_id").alias(key))
+    # A stored struct has nullable fields. If the join had to cast its key, it would shuffle the texts a second time.
+    precedence = precedence.cast(keepers.schema[key].dataType)
     return (
         docs.withColumns({key: precedence, place: F.to_json(F.struct("*").dropFields(text_column))})
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))

@@ -94,9 +94,10 @@ def test_exactly_one_row_of_each_group_stays_although_ids_are_missing_or_shared(
     docs = table(spark, dropped + kept, "doc_id bigint, text string, source string").repartition(3)
     found = drop_near_duplicates(docs.withColumn("place", F.create_map(F.lit("a"), F.lit(1))))
     assert found.columns == ["doc_id", "text", "source", "place"]
+    # The texts and the keepers are shuffled once each, and repeats of a row are thinned out before that.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "row_number(), 1, Partial" in plan
     assert sorted((row[:3] for row in found.collect()), key=repr) == kept
-    # Repeats of a row are thinned out before the shuffle, however many they are.
-    assert "row_number(), 1, Partial" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_empty_table_has_no_groups(spark):
