@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
+from panelcast.models.pruning import cut_forest
+from panelcast.session import map_concurrently
 
 # With fewer rows, a task spends more time on being scheduled than on its trees. With more, they outgrow its memory.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
@@ -77,6 +80,26 @@ class TreeEnsemble:
         model = PipelineModel([*encoder.stages, trees, clamp])
         return FittedEnsemble(self, model, labels.row_cnt, labels.total / labels.row_cnt)
 
+    def fit_depths(self, train: DataFrame, depths: Sequence[int]) -> list["FittedEnsemble"]:
+        """:meth:`fit` with each of ``depths`` as ``max_depth``.
+
+        A forest grows level by level, so with the same rows and seed a shallow one is the top of a deeper one, and the
+        levels that they share are grown only once. Boosted trees share none, since each corrects the ones before it.
+        """
+        spark = train.sparkSession
+        if self.boosted or not depths:
+            return map_concurrently(spark, lambda depth: replace(self, max_depth=depth).fit(train), depths)
+        deepest = replace(self, max_depth=max(depths)).fit(train)
+
+        def cut_to(depth: int) -> FittedEnsemble:
+            model = deepest.model
+            if model is not None and depth < deepest.spec.max_depth:
+                *encoding, forest, clamp = model.stages
+                model = PipelineModel([*encoding, cut_forest(spark, forest, depth), clamp])
+            return replace(deepest, spec=replace(self, max_depth=depth), model=model)
+
+        return map_concurrently(spark, cut_to, depths)
+
     def trial(self, train: DataFrame, test: DataFrame, labels: Labels | None = None) -> dict[str, float | None]:
         """Fit and :meth:`~FittedEnsemble.evaluate`."""
         return self.fit(train, labels).evaluate(test)

@@ -94,10 +94,13 @@ def tune_forest(
     Ties go to the shallower, then the smaller forest. Only the chosen one is tested, on the years after.
     """
     spark = rows.sparkSession
-    grid = [{"max_depth": depth, "tree_cnt": size} for depth in sorted(depths) for size in sorted(tree_cnts)]
+    depths, tree_cnts = sorted(depths), sorted(tree_cnts)
+    grid = [{"max_depth": depth, "tree_cnt": size} for depth in depths for size in tree_cnts]
+    ensembles = [replace(PROFIT_FOREST, tree_cnt=size) for size in tree_cnts]
     with staged(rows) as table:
         train, validation, test = split_at_year(table, validation_year)
-        forests = map_concurrently(spark, lambda shape: replace(PROFIT_FOREST, **shape).fit(train), grid)
+        by_size = map_concurrently(spark, lambda ensemble: ensemble.fit_depths(train, depths), ensembles)
+        forests = [forest for equally_deep in zip(*by_size) for forest in equally_deep]
         scores = map_concurrently(spark, lambda forest: forest.evaluate(validation), forests)
         rated = [index for index, score in enumerate(scores) if score["mse"] is not None]
         best = min(rated, key=lambda index: scores[index]["mse"], default=None)

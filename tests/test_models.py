@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -93,6 +94,18 @@ def test_the_seed_fixes_a_forest_whatever_the_layout_and_the_number_of_threads(s
     assert all(other == predictions[0] for other in predictions)
 
 
+@pytest.mark.parametrize("ensemble", [FOREST, replace(FOREST, boosted=True, tree_cnt=2)])
+def test_depths_fitted_together_equal_those_fitted_one_by_one(spark, ensemble):
+    rows = spark.range(6_000, numPartitions=1).selectExpr("string(id % 3) kind", "id % 97 x", "hash(id) % 9 + x y")
+    depths = [3, 6, 0]
+    for depth, together in zip(depths, ensemble.fit_depths(rows, depths), strict=True):
+        alone = replace(ensemble, max_depth=depth).fit(rows)
+        assert together.spec == alone.spec
+        assert together.model.stages[-2].getMaxDepth() == depth
+        assert tuples(together.score(rows)) == tuples(alone.score(rows))
+        assert together.importances(rows) == pytest.approx(alone.importances(rows))
+
+
 def test_an_expanding_window_orders_odd_months_by_year_then_month():
     tests_january_2015 = half_year_folds(range(2014, 2015))[1]
     months = [(2 * 2014 + 1, 13), (2 * 2015, 0), (2 * 2015, 1)]

@@ -2,6 +2,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from panelcast.models.splits import half_year_folds
 from panelcast.models.trees import TreeEnsemble, load_model, predict
@@ -161,6 +162,25 @@ def test_tuning_tests_only_the_forest_that_validates_best(spark, generated_dir,
         assert trial.chosen == (trial is best) == (trial.test_mse is not None)
 
 
+def test_tuning_grows_the_levels_that_its_forests_share_only_once(spark, monkeypatch):
+    grown, real_fit = [], RandomForestRegressor.fit
+
+    def recorded_fit(learner, examples):
+        grown.append((learner.getMaxDepth(), learner.getNumTrees()))
+        return real_fit(learner, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded_fit)
+    columns = (f"hash(id, '{name}') % 9 AS {name}" for name in ("profit", *INPUTS))
+    rows = spark.range(300, numPartitions=1).selectExpr("2 * (2013 + id % 3) AS half", *columns)
+    trials = profit_backtest.tune_forest(rows, depths=(3, 1), tree_cnts=(4, 2)).collect()
+    assert sorted(grown) == [(3, 2), (3, 4)]
+    assert [trial[:2] for trial in trials] == [(1, 2), (1, 4), (3, 2), (3, 4)]
+    for trial in trials:
+        forest = TreeEnsemble("profit", INPUTS, tree_cnt=trial.tree_cnt, max_depth=trial.max_depth)
+        alone = forest.trial(rows.where("half = 2 * 2013"), rows.where("half = 2 * 2014"))
+        assert trial.validation_mse == pytest.approx(alone["mse"], rel=1e-12)
+
+
 def test_a_restarted_expanding_backtest_fits_only_unfinished_folds(spark, tmp_path, monkeypatch, generated_dir, rows):
     histories = {
         fold: [row for row in rows if (row["year"], row["month"]) < tuple(fold.labels.values())[2:]]
