@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
+from panelcast.models.memory import reserved_cache
 from panelcast.models.pruning import cut_forest
 from panelcast.session import map_concurrently
 
 # With fewer rows, a task spends more time on being scheduled than on its trees. With more, they outgrow its memory.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
 
+# The learner caches each row as a few objects, with an integer for each slot's bin and for each tree's sample.
+_BYTES_PER_ROW, _BYTES_PER_INTEGER = 96, 4
+
 
 class Labels(NamedTuple):
     """What a fit needs to know about its training labels before it starts."""
@@ -57,7 +62,7 @@ class TreeEnsemble:
         """Learn the categories and the trees from ``train`` alone. Without rows, the result has no model.
 
         The rows and the seed fix the model, whatever the rows' layout and the size of the cluster. A caller that knows
-        the ``labels`` already saves a pass by giving them.
+        the ``labels`` already saves a pass by giving them. Fits in several threads take turns if memory is short.
         """
         labels = labels or Labels(*train.agg(*Labels.aggregates(self.label)).first())
         if labels.row_cnt == 0:
@@ -66,13 +71,15 @@ class TreeEnsemble:
         encoder = feature_encoder(self.categories, self.numbers).fit(train)
         encoded = encoder.transform(self._in_fixed_layout(train, labels.row_cnt)).select(FEATURES, self.label)
         # One-hot slots split just as well as plain numbers, and as categories MLlib refuses them in a single row.
-        width = {"ml_attr": {"num_attrs": encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]}}
-        # The learner reads its input three times before it has a binned copy of its own.
-        examples = encoded.withMetadata(FEATURES, width).persist()
-        try:
-            trees = self._learner().fit(examples)
-        finally:
-            examples.unpersist()
+        slots = encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+        examples = encoded.withMetadata(FEATURES, {"ml_attr": {"num_attrs": slots}})
+        with reserved_cache(train.sparkSession, self._binned_bytes(labels.row_cnt, slots)):
+            # The learner reads its input three times before it has a binned copy of its own, which needs the memory.
+            examples.persist(StorageLevel.DISK_ONLY)
+            try:
+                trees = self._learner().fit(examples)
+            finally:
+                examples.unpersist()
 
         # A tree whose bootstrap sample is empty predicts 0, which can pull a tiny forest out of its labels' range.
         within_range = f"greatest(double({labels.lowest}), least(double({labels.highest}), estimate))"
@@ -110,6 +117,10 @@ class TreeEnsemble:
             return GBTRegressor(maxIter=self.tree_cnt, maxDepth=self.max_depth, seed=self.seed, **columns)
         return RandomForestRegressor(numTrees=self.tree_cnt, maxDepth=self.max_depth, seed=self.seed, **columns)
 
+    def _binned_bytes(self, row_cnt: int, slots: int) -> int:
+        samples = 1 if self.boosted else self.tree_cnt
+        return row_cnt * (_BYTES_PER_ROW + _BYTES_PER_INTEGER * (slots + samples))
+
     def _in_fixed_layout(self, train: DataFrame, row_cnt: int) -> DataFrame:
         """Partition and sort the rows by a hash of their content, because MLlib draws its samples by position."""
         tasks = math.ceil(max(math.sqrt(row_cnt / _FEWEST_ROWS_PER_TASK), row_cnt / _MOST_ROWS_PER_TASK))

@@ -1,14 +1,17 @@
 import math
 import random
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelcast.models.clustering import settle_clusters, stable_clusters
 from panelcast.models.encoding import FEATURES, category_indexes, feature_encoder, nonzero_entries
+from panelcast.models.memory import cache_room, reserved_cache
 from panelcast.models.splits import half_year_folds, in_training
 from panelcast.models.trees import TreeEnsemble, load_model, predict
 from panelcast.plans.profiles import beat_hour_clusters
@@ -106,6 +109,36 @@ def test_depths_fitted_together_equal_those_fitted_one_by_one(spark, ensemble):
         assert together.importances(rows) == pytest.approx(alone.importances(rows))
 
 
+def test_forests_take_turns_if_their_rows_do_not_fit_in_memory_together(spark, monkeypatch):
+    rows = spark.range(1_000, numPartitions=1).selectExpr("string(id % 3) kind", "id % 97 x", "hash(id) % 9 y")
+    steps, real_fit = [], RandomForestRegressor.fit
+
+    def recorded_fit(learner, examples):
+        assert examples.storageLevel.useDisk and not examples.storageLevel.useMemory
+        steps.append("start")
+        forest = real_fit(learner, examples)
+        steps.append("end")
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded_fit)
+    monkeypatch.setattr("panelcast.models.memory.cache_room", lambda _: 300_000)
+    map_concurrently(spark, lambda size: replace(FOREST, tree_cnt=size).fit(rows), [20, 21, 50])
+    assert steps == ["start", "end"] * 3
+
+
+def test_reservations_that_fit_are_held_together_and_a_failure_frees_its_own(spark):
+    room, both = cache_room(spark), Barrier(2, timeout=30)
+    assert room > 0
+    with pytest.raises(TimeoutError), reserved_cache(spark, room // 2):
+        raise TimeoutError
+
+    def meet(size: int) -> int:
+        with reserved_cache(spark, size):
+            return both.wait()
+
+    assert sorted(map_concurrently(spark, meet, [room // 2] * 2)) == [0, 1]
+
+
 def test_an_expanding_window_orders_odd_months_by_year_then_month():
     tests_january_2015 = half_year_folds(range(2014, 2015))[1]
     months = [(2 * 2014 + 1, 13), (2 * 2015, 0), (2 * 2015, 1)]
