@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from panelcast.functions.metrics import mape, mse
 from panelcast.models.encoding import FEATURES, feature_encoder, slot_sources
 from panelcast.models.memory import reserved_cache
 from panelcast.models.pruning import cut_forest
+from panelcast.operators.projection import has_no_null
 from panelcast.session import map_concurrently
 
 # With fewer rows, a task spends more time on being scheduled than on its trees. With more, they outgrow its memory.
@@ -69,9 +71,9 @@ class TreeEnsemble:
             return FittedEnsemble(self, model=None, train_rows=0, baseline=None)
 
         encoder = feature_encoder(self.categories, self.numbers).fit(train)
-        encoded = encoder.transform(self._in_fixed_layout(train, labels.row_cnt)).select(FEATURES, self.label)
+        slots = encoder.transform(train.select(*self._inputs)).schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+        encoded = self._encoded(train, encoder, labels.row_cnt)
         # One-hot slots split just as well as plain numbers, and as categories MLlib refuses them in a single row.
-        slots = encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
         examples = encoded.withMetadata(FEATURES, {"ml_attr": {"num_attrs": slots}})
         with reserved_cache(train.sparkSession, self._binned_bytes(labels.row_cnt, slots)):
             # The learner reads its input three times before it has a binned copy of its own, which needs the memory.
@@ -111,6 +113,10 @@ class TreeEnsemble:
         """Fit and :meth:`~FittedEnsemble.evaluate`."""
         return self.fit(train, labels).evaluate(test)
 
+    @property
+    def _inputs(self) -> tuple[str, ...]:
+        return (*self.categories, *self.numbers)
+
     def _learner(self) -> GBTRegressor | RandomForestRegressor:
         columns = {"featuresCol": FEATURES, "labelCol": self.label, "predictionCol": "estimate"}
         if self.boosted:
@@ -121,11 +127,26 @@ class TreeEnsemble:
         samples = 1 if self.boosted else self.tree_cnt
         return row_cnt * (_BYTES_PER_ROW + _BYTES_PER_INTEGER * (slots + samples))
 
-    def _in_fixed_layout(self, train: DataFrame, row_cnt: int) -> DataFrame:
+    def _encoded(self, train: DataFrame, encoder: PipelineModel, row_cnt: int) -> DataFrame:
+        """The ``encoder``'s vectors and the labels, in the fixed layout.
+
+        Without categories, the inputs are shuffled as one array. That halves a row of integers, and turns into a vector
+        faster than separate columns do. A null stops the fit, as it does in the encoder.
+        """
+        if self.categories:
+            return encoder.transform(self._in_fixed_layout(train, row_cnt, self._inputs)).select(FEATURES, self.label)
+        types = dict(train.dtypes)
+        element = "int" if all(types.get(name) == "int" for name in self.numbers) else "double"
+        array = F.expr(f"array({', '.join(f'{element}({name})' for name in self.numbers)})")
+        checked = F.when(has_no_null(self.numbers), array).otherwise(F.raise_error("Encountered null in an input."))
+        packed = self._in_fixed_layout(train, row_cnt, [checked.alias(FEATURES)])
+        return packed.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), self.label)
+
+    def _in_fixed_layout(self, train: DataFrame, row_cnt: int, inputs: Sequence[str | Column]) -> DataFrame:
         """Partition and sort the rows by a hash of their content, because MLlib draws its samples by position."""
         tasks = math.ceil(max(math.sqrt(row_cnt / _FEWEST_ROWS_PER_TASK), row_cnt / _MOST_ROWS_PER_TASK))
         content = f"xxhash64({', '.join(sorted(train.columns))}) AS _content"
-        hashed = train.selectExpr(*self.categories, *self.numbers, self.label, content)
+        hashed = train.select(*inputs, self.label, F.expr(content))
         return hashed.repartition(tasks, "_content").sortWithinPartitions("_content")
 
 

@@ -139,6 +139,28 @@ def test_reservations_that_fit_are_held_together_and_a_failure_frees_its_own(spa
     assert sorted(map_concurrently(spark, meet, [room // 2] * 2)) == [0, 1]
 
 
+@pytest.mark.parametrize("other", ["hash(id) % 2", "id / 7", "id * 3000000000", "id % 5 = 0"])
+def test_plain_numbers_are_shuffled_as_one_array_and_give_the_encoders_forest(spark, monkeypatch, other):
+    rows = spark.range(500, numPartitions=1).selectExpr(f"{other} w", "int(id % 97) x", "hash(id) % 9 + x y")
+    encoded = feature_encoder([], ["x", "w"]).fit(rows).transform(rows.sortWithinPartitions(F.xxhash64("w", "x", "y")))
+    expected = RandomForestRegressor(labelCol="y", numTrees=3, seed=10).fit(encoded).transform(encoded)
+    plans, real_fit = [], RandomForestRegressor.fit
+
+    def recorded_fit(learner, examples):
+        plans.append(examples._jdf.queryExecution().analyzed().toString())
+        return real_fit(learner, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded_fit)
+    scored = TreeEnsemble("y", numbers=("x", "w"), tree_cnt=3).fit(rows).score(rows)
+    assert tuples(scored, "w", "x", "prediction") == tuples(expected, "w", "x", "prediction")
+    assert "array(" in plans[0].partition("RepartitionByExpression")[2]
+
+
+def test_a_null_input_stops_the_fit(spark):
+    with pytest.raises(Exception, match="(?i)MUST NOT be Null|Encountered null"):
+        TreeEnsemble("y", numbers=("x",)).fit(table_of(spark, SCHEMA, [("a", 1, 0), ("a", None, 2)]))
+
+
 def test_an_expanding_window_orders_odd_months_by_year_then_month():
     tests_january_2015 = half_year_folds(range(2014, 2015))[1]
     months = [(2 * 2014 + 1, 13), (2 * 2015, 0), (2 * 2015, 1)]
