@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
+# A CSV file whose records may span lines cannot be split, so one task has to read all of it.
+_MOST_ROWS_PER_CSV_FILE = 100_000
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at ``path`` with ``rows``, just as they are partitioned."""
@@ -24,8 +27,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), re
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headered CSV that keeps quotes, line breaks and outer spaces; ``mode`` may be ``append``."""
-    _writer(rows, mode).csv(
+    """Write headered CSV that keeps quotes, line breaks and outer spaces; ``mode`` may be ``append``.
+
+    A task with many rows writes several files, each with its own header.
+    """
+    _writer(rows, mode).option("maxRecordsPerFile", _MOST_ROWS_PER_CSV_FILE).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

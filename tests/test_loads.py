@@ -89,6 +89,17 @@ def test_published_csv_reads_back_without_loss(spark, tmp_path):
         assert_same_rows(loads.export_incidents(spark, path, str(tmp_path)), rows)
 
 
+def test_a_large_delivery_is_published_in_files_that_separate_tasks_read_back(spark, tmp_path):
+    row_cnt, path = 200_002, str(tmp_path / "incidents.parquet")
+    values = {"incident_id": "id", "incident_year": "string(2017 + id % 2)", "description": r"'two\nlines'"}
+    columns = (f"{values.get(name, 'string(NULL)')} AS {name}" for name in INCIDENTS.columns)
+    spark.range(row_cnt, numPartitions=1).selectExpr(*columns).write.parquet(path)
+    published = loads.export_incidents(spark, path, str(tmp_path))
+    assert tuples(published.groupBy("_metadata.file_name").count(), "count") == [(1,), (1,), (100_000,), (100_000,)]
+    totals = published.selectExpr("count(DISTINCT incident_id)", r"count_if(description = 'two\nlines')")
+    assert tuples(totals) == [(row_cnt, row_cnt)]
+
+
 def test_late_and_repeated_updates_change_nothing(spark, tmp_path):
     store = updates.IncidentStore(spark, str(tmp_path))
     store.start_from(samples.frame(spark, INCIDENTS, [incident(number) for number in (1, 2, 3)]))
